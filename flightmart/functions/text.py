@@ -31,6 +31,11 @@ def fold(text: Column | str) -> Column:
     return F.translate(F.upper(text), ACCENTED_LETTERS, PLAIN_LETTERS)
 
 
+def plain_label(text: Column | str) -> Column:
+    """Reduce all spellings of a label to one: stripped, folded and without combining accents."""
+    return F.regexp_replace(fold(strip(text)), r"\p{InCombiningDiacriticalMarks}", "")
+
+
 def empty_as_null(text: Column | str) -> Column:
     """Turn empty text into null, as a trip through CSV does."""
     return F.nullif(text, F.lit(""))
