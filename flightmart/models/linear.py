@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.models.fitting import fit
-from flightmart.runtime import cached
+from flightmart.runtime import checkpoint_measuring
 
 FEATURE_SLOTS = 1 << 15
 
@@ -57,10 +57,9 @@ def _fit_and_apply(
     inputs = {f"feature_{name}": value for name, value in features.items()}
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)
     labelled = training.dropna(subset=label).withColumns(inputs).select(label, *inputs)
-    with cached(labelled) as examples:
-        count = examples.count()
-        if count == 0:
-            return None
-        estimator.setLabelCol(label).setRegParam(PRIOR_STRENGTH / count)
-        model = fit(estimator, hasher.transform(examples))
+    examples, measured = checkpoint_measuring(labelled, examples=F.count("*"))
+    if not measured["examples"]:
+        return None
+    estimator.setLabelCol(label).setRegParam(PRIOR_STRENGTH / measured["examples"])
+    model = fit(estimator, hasher.transform(examples))
     return model.transform(hasher.transform(scoring.withColumns(inputs)))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import epoch_minute_of, minute_timestamp
 from flightmart.network.connections import MIN_CONNECTION_MINUTES
 from flightmart.network.timetable import timed_flights
-from flightmart.operators.graph.links import prepare_links
-from flightmart.operators.joins import checkpoint_for_joins, lookup
-from flightmart.runtime import checkpoint_measuring
+from flightmart.operators.graph.links import Links
+from flightmart.operators.joins import lookup
+from flightmart.runtime import checkpoint_measuring, in_session, sized_for_iteration
 from flightmart.sources.operational import Sources
 
 SETTING_OUT = datetime(2025, 1, 1)
@@ -24,22 +24,24 @@ def earliest_by_airport(timed: DataFrame, start: str, not_before: int, transfer:
     their destination is already reached can never help and are dropped along the way, which soon
     leaves a sliver of the timetable.
     """
-    flights = timed.where(F.col("departs") >= not_before).groupBy(
-        F.col("origen").alias("src"), F.col("destino").alias("dst"), "departs"
-    )
-    links = prepare_links(flights.agg(F.min("arrives").alias("arrives")))
-    best = links.where(F.col("stay") & (F.col("src") == start)).selectExpr(
-        "src AS airport", f"bigint({not_before - transfer}) AS reached", "true AS improved"
+    spark = timed.sparkSession
+    flights = timed.where(F.col("departs") >= not_before)
+    links = Links.of(flights.selectExpr("origen AS src", "destino AS dst", "departs", "arrives"))
+    best = links.nodes.where(F.col("node") == start).selectExpr(
+        "node AS airport", f"bigint({not_before - transfer}) AS reached", "true AS improved"
     )
     while True:
+        best = sized_for_iteration(best, links.count)
         for _ in range(LEGS_PER_CHECKPOINT):
             best = _one_leg_further(best, links, transfer)
         best, status = checkpoint_measuring(best, improved=F.count_if("improved"))
+        best = in_session(spark, best)
         if not status["improved"]:
             return best.where(F.col("airport") != start).drop("improved")
-        known = lookup(links, best.selectExpr("airport AS dst", "reached"), "dst")
+        reached = links.per_node(best.selectExpr("airport AS dst", "reached"))
+        known = lookup(links.rows, reached, "dst")
         useful = known.where("stay OR reached IS NULL OR arrives < reached")
-        links = checkpoint_for_joins(useful.drop("reached"))
+        links = Links.storing(useful.drop("reached"))
 
 
 def earliest_arrivals(
@@ -58,9 +60,10 @@ def earliest_arrivals(
     )
 
 
-def _one_leg_further(best: DataFrame, links: DataFrame, transfer: int) -> DataFrame:
+def _one_leg_further(best: DataFrame, links: Links, transfer: int) -> DataFrame:
     catchable = f"airport = src AND (stay OR (improved AND departs >= reached + {transfer}))"
-    return links.join(best, F.expr(catchable)).groupBy(F.expr("dst AS airport")).agg(
-        F.expr("min(IF(stay, reached, arrives)) AS reached"),
-        F.expr("min(IF(stay, reached, arrives)) IS DISTINCT FROM min(IF(stay, reached, NULL)) AS improved"),
+    soonest, before = "min(IF(stay, reached, arrives))", "min(IF(stay, reached, NULL))"
+    offers = links.joined_to(links.per_node(best), catchable).groupBy(F.expr("dst AS airport"))
+    return offers.agg(
+        F.expr(f"{soonest} AS reached"), F.expr(f"{soonest} IS DISTINCT FROM {before} AS improved")
     )

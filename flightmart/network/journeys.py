@@ -1,11 +1,15 @@
-"""Customers' flights chained into journeys, to see where they really start and end."""
+"""Customers' flights chained into journeys, to see where they really start and end.
 
-from pyspark.sql import DataFrame, SparkSession
+A window per customer would put all of an agency's legs into one task. Legs are therefore chained
+within each hour of departure first. Only the first and the last stretch of an hour can belong to a
+longer journey, so the window that joins the hours sees at most two rows per hour.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import minute_timestamp
 from flightmart.network.timetable import timed_flights
-from flightmart.operators.blocks import BlockWindow
 from flightmart.operators.joins import lookup
 from flightmart.schemas.operational import ROUTE
 from flightmart.sources.operational import Sources
@@ -15,30 +19,73 @@ MAX_LAYOVER_MINUTES = 360
 
 def chain_legs(legs: DataFrame, max_layover: int) -> DataFrame:
     """Merge each customer's consecutive legs while one leaves from where the last has landed."""
-    itinerary = BlockWindow(["id_cliente"], ["departs", "id_vuelo"])
-    linked = itinerary.with_previous(itinerary.cut_by_size(legs), "before", "destino", "arrives")
-    continues = f"origen = before.destino AND departs - before.arrives BETWEEN 0 AND {max_layover}"
-    numbered = itinerary.with_running_sums(linked, journey=F.expr(f"IF({continues}, 0, 1)"))
-    leg = F.struct(*itinerary.order, *ROUTE, "arrives")
-    journeys = numbered.groupBy("id_cliente", "journey").agg(
-        F.min(leg).alias("first"), F.max(leg).alias("last"), F.count("*").alias("legs")
+    connects = f"origen = before.destino AND departs - before.arrives BETWEEN 0 AND {max_layover}"
+    single_legs = legs.selectExpr(
+        "id_cliente",
+        "floor(departs / 60) AS hour",
+        "id_vuelo AS first_flight",
+        *ROUTE,
+        "departs",
+        "arrives",
+        "1L AS legs",
     )
-    return journeys.select(
+    stretches = _chained(single_legs, connects)
+    # Inner stretches keep their hour and pass through unchanged, since none of them opens it.
+    regrouped = stretches.withColumn("hour", F.expr("IF(opens OR closes, NULL, hour)"))
+    return _chained(regrouped, f"opens AND {connects}").select(
         "id_cliente",
-        F.col("first.id_vuelo").alias("first_flight"),
-        "first.origen",
-        "last.destino",
-        minute_timestamp("first.departs").alias("departs_at"),
-        minute_timestamp("last.arrives").alias("arrives_at"),
+        "first_flight",
+        *ROUTE,
+        minute_timestamp("departs").alias("departs_at"),
+        minute_timestamp("arrives").alias("arrives_at"),
         "legs",
     )
 
 
+def journeys(sources: Sources, max_layover: int = MAX_LAYOVER_MINUTES) -> DataFrame:
+    """Return the journeys made of the distinct timed flights that each customer has booked."""
+    booked = sources.bookings.select("id_cliente", "id_vuelo").dropna().distinct()
+    flights = timed_flights(sources.flights).select("id_vuelo", *ROUTE, "departs", "arrives")
+    return chain_legs(lookup(booked, flights, "id_vuelo", "inner"), max_layover)
+
+
 def customer_journeys(
     spark: SparkSession, source_dir: str, max_layover: int = MAX_LAYOVER_MINUTES
 ) -> DataFrame:
     """Chain each customer's connecting flights into journeys from true origin to final stop."""
-    sources = Sources(spark, source_dir)
-    booked = sources.bookings.select("id_cliente", "id_vuelo").dropna().distinct()
-    flights = timed_flights(sources.flights).select("id_vuelo", *ROUTE, "departs", "arrives")
-    return chain_legs(lookup(booked, flights, "id_vuelo", "inner"), max_layover)
+    return journeys(Sources(spark, source_dir), max_layover)
+
+
+def _chained(stretches: DataFrame, continues: str) -> DataFrame:
+    """Within a customer and ``hour``, append each stretch that ``continues`` the one ``before``.
+
+    The result tells whether a merged stretch ``opens`` or ``closes`` that customer and hour.
+    """
+    in_order = Window.partitionBy("id_cliente", "hour").orderBy("departs", "first_flight")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = stretches.withColumns(
+        {
+            "before": F.lag(F.struct("destino", "arrives")).over(in_order),
+            "legs_so_far": F.sum("legs").over(so_far),
+        }
+    )
+    own_start = "struct(first_flight, origen, departs, legs_so_far - legs AS earlier_legs)"
+    started = linked.withColumn("own_start", F.expr(f"IF({continues}, NULL, {own_start})"))
+    spanned = started.withColumns(
+        {
+            "start": F.last("own_start", ignorenulls=True).over(so_far),
+            "next_starts": F.lead(F.isnotnull("own_start")).over(in_order),
+        }
+    )
+    return spanned.where("next_starts IS NOT FALSE").selectExpr(
+        "id_cliente",
+        "hour",
+        "start.first_flight",
+        "start.origen",
+        "destino",
+        "start.departs",
+        "arrives",
+        "legs_so_far - start.earlier_legs AS legs",
+        "start.earlier_legs = 0 AS opens",
+        "next_starts IS NULL AS closes",
+    )

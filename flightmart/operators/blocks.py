@@ -1,8 +1,9 @@
 """Window functions for groups that are too large for one task.
 
-``Window.partitionBy(group)`` sends a whole group to one task. Here each group is first cut into
-blocks of consecutive rows. The window runs inside each block, and what a block needs to know
-about its neighbours comes from a second window over one summary row per block.
+``Window.partitionBy(group)`` sends a whole group to one task. Here the rows, sorted by group and
+order, are first cut into blocks of equal size. The window runs inside each block. Only one group
+can run across each cut, so what a block must know about its neighbours is a single row. There are
+no more blocks than shuffle partitions, which bounds the rows that are windowed and broadcast.
 """
 
 from collections.abc import Sequence
@@ -21,29 +22,21 @@ BLOCK = "_block"
 class BlockWindow:
     """A window over each ``group``, ascending by an ``order`` that is unique within the group.
 
-    Cut the rows with :meth:`cut_by_size` or :meth:`cut_by_value` first. The other methods take
-    such rows, also after filtering them. Null is a group like any other.
+    :meth:`cut` the rows first. The other methods take such rows, also after filtering them. Null
+    is a group like any other, and without a group the window spans the whole table.
     """
 
     group: Sequence[str]
     order: Sequence[str]
 
-    def cut_by_size(self, rows: DataFrame) -> DataFrame:
-        """Cut any rows into blocks of about one shuffle partition each.
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Assign each row to a block.
 
         The cuts are sampled, so the rows are checkpointed to make every reader see the same ones.
         """
         ranged = rows.repartitionByRange(*self.group, *self.order)
         return checkpoint(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
-    def cut_by_value(self, rows: DataFrame) -> DataFrame:
-        """Cut rows that are ordered by a single ``int`` column, without a pass over them.
-
-        A group gets at most 65,536 blocks of at most 65,536 rows.
-        """
-        (value,) = self.order
-        return rows.withColumn(BLOCK, F.shiftright(value, 16))
-
     def with_previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
         """Add ``columns`` of the row before as the struct ``name``; null in a group's first row."""
         return self._with_neighbour(rows, name, F.struct(*columns), step=-1)
@@ -53,33 +46,34 @@ class BlockWindow:
         return self._with_neighbour(rows, name, F.struct(*columns), step=1)
 
     def with_running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """For each non-null value, add its sum up to and including the row.
-
-        The sum over the whole group is added too, under the same name followed by ``_total``.
-        """
-        sums = [F.sum(value).alias(name) for name, value in values.items()]
-        earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-        whole_group = Window.partitionBy(*self.group)
-        blocks = rows.groupBy(*self._block_key).agg(*sums)
-        carried = blocks.select(
-            *self._block_key,
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in values)).alias("_earlier"),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in values),
-        )
-        so_far = self._inside_block().rowsBetween(Window.unboundedPreceding, 0)
-        local = rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-        running = {name: F.expr(f"{name} + coalesce(_earlier.{name}, 0)") for name in values}
-        joined = lookup(local, carried, self._block_key, match_nulls=True)
-        return joined.withColumns(running).drop("_earlier")
+        """For each non-null value, add its sum over the group up to and including the row."""
+        sums = (F.sum(value).alias(name) for name, value in values.items())
+        parts = rows.groupBy(*self._block_key).agg(*sums)
+        tails = self._one_per_block(parts, F.max(F.struct(*self.group, *values)))
+        so_far = Window.partitionBy(*self.group).orderBy(BLOCK)
+        totals = F.struct(*(F.sum(name).over(so_far).alias(name) for name in values))
+        local = {name: F.sum(value).over(self._inside_block()) for name, value in values.items()}
+        carried = self._carry(rows.withColumns(local), tails.withColumn("_carry", totals), step=1)
+        running = {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in values}
+        return carried.withColumns(running).drop("_carry")
 
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
-        facing_row = F.max_by if step < 0 else F.min_by
-        edge = facing_row(value, F.struct(*self.order)).alias("_edge")
-        blocks = rows.groupBy(*self._block_key).agg(edge)
-        carried = blocks.withColumn("_edge", F.lead("_edge", step).over(self._across_blocks()))
+        outermost = F.max if step < 0 else F.min
+        placed = F.struct(*self.group, *self.order, value.alias("_carry"))
+        edges = self._one_per_block(rows, outermost(placed))
         local = rows.withColumn(name, F.lead(value, step).over(self._inside_block()))
-        joined = lookup(local, carried.dropna(subset="_edge"), self._block_key, match_nulls=True)
-        return joined.withColumn(name, F.coalesce(name, "_edge")).drop("_edge")
+        carried = self._carry(local, edges, -step)
+        return carried.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
+
+    @staticmethod
+    def _one_per_block(rows: DataFrame, chosen_row: Column) -> DataFrame:
+        return rows.groupBy(BLOCK).agg(chosen_row.alias("_row")).select(BLOCK, "_row.*")
+
+    def _carry(self, rows: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+        """Hand each block's ``_carry`` to the same group in the next or the previous block."""
+        receiver = F.lead(BLOCK, step).over(Window.orderBy(BLOCK)).alias(BLOCK)
+        handed = F.broadcast(edges.select(*self.group, receiver, "_carry"))
+        return lookup(rows, handed, self._block_key, match_nulls=True)
 
     @property
     def _block_key(self) -> list[str]:
@@ -87,6 +81,3 @@ class BlockWindow:
 
     def _inside_block(self) -> WindowSpec:
         return Window.partitionBy(*self._block_key).orderBy(*self.order)
-
-    def _across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(BLOCK)

@@ -3,57 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.graph.links import nodes_of
 from flightmart.operators.joins import lookup
-from flightmart.runtime import checkpoint_measuring, scratch_folder
+from flightmart.runtime import (
+    checkpoint,
+    checkpoint_measuring,
+    in_session,
+    scratch_folder,
+    sized_for_iteration,
+    write_counting,
+)
 
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` the lowest node of its ``component``, and the ``component_size``.
 
     Direction is ignored, and a node with only an edge to itself is a component of its own. Nodes
-    may be of any orderable type, also structs.
+    may be of any orderable type, also structs; the search itself runs on numbers.
     """
-    labels = _labels(edges, seed=0)
-    components = labels.groupBy("label").agg(
+    numbered = nodes_of(edges).sortWithinPartitions("node")
+    numbers = checkpoint(numbered.withColumn("number", F.monotonically_increasing_id()))
+    labels = _labels(_renamed(edges, numbers)).toDF("number", "label", "pass")
+    members = numbers.join(labels, "number")
+    components = members.groupBy("label", "pass").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(labels, components, "label").drop("label")
+    return lookup(members, components, ["label", "pass"]).drop("number", "label", "pass")
 
 
-def _labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a ``label`` that it shares with exactly the nodes of its component.
+def _labels(edges: DataFrame) -> DataFrame:
+    """Give each numbered ``node`` a ``label`` and ``pass`` that together name its component.
 
-    Nodes adopt the label with the lowest hash within a few steps. Where that does not settle, the
-    nodes with one label are merged and the much smaller graph is labelled in turn. Hashing makes
-    even a long chain shrink by a constant factor per pass (Bögeholz, Brand and Todor, 2020).
+    Nodes adopt the lowest hash within a few steps. Where that does not settle, the nodes with one
+    label are merged and the much smaller graph is labelled in turn. Hashing makes even a long
+    chain shrink by a constant factor per pass (Bögeholz, Brand and Todor, 2020). It cannot merge
+    strangers, because ``xxhash64`` is one-to-one on a single 64-bit number.
     """
-    links = _undirected_links(edges)
-    labels = links.where("src = dst").selectExpr(
-        "src AS node", f"struct(xxhash64({seed}, src) AS hash, src AS node) AS best"
-    )
+    links, count = _undirected_links(edges)
+    labels = links.where("src = dst").selectExpr("src AS node", "xxhash64(src) AS label")
+    labels = sized_for_iteration(labels, count)
     for _ in range(STEPS_PER_PASS):
-        offers = labels.select("node", "best").join(links, F.expr("node = src"))
-        labels = offers.groupBy(F.expr("dst AS node")).agg(
-            F.min("best").alias("best"), F.expr("min(best) = max(best) AS settled")
-        )
-    labels, status = checkpoint_measuring(
-        labels.selectExpr("node", "best.node AS label", "settled"),
-        unsettled=F.expr("count_if(NOT settled)"),
+        offers = labels.join(links, F.expr("node = src")).groupBy(F.expr("dst AS node"))
+        labels = offers.agg(F.expr("min(label) AS label"), F.expr("min(label) < max(label) AS open"))
+    labels, status = checkpoint_measuring(labels, open=F.count_if("open"))
+    labels = in_session(edges.sparkSession, labels.drop("open"))
+    if not status["open"]:
+        return labels.withColumn("pass", F.lit(0))
+    merged = _renamed(links.where("src < dst"), labels).where("src <> dst")
+    later = _labels(merged).toDF("label", "later_label", "later_pass")
+    return lookup(labels, later, "label").selectExpr(
+        "node", "coalesce(later_label, label) AS label", "coalesce(later_pass + 1, 0) AS pass"
     )
-    labels = labels.drop("settled")
-    if not status["unsettled"]:
-        return labels
-    ends = lookup(links.where("src < dst"), labels.toDF("src", "src_label"), "src")
-    ends = lookup(ends, labels.toDF("dst", "dst_label"), "dst")
-    merged = ends.where("src_label <> dst_label").selectExpr("src_label AS src", "dst_label AS dst")
-    relabelled = lookup(labels, _labels(merged, seed + 1).toDF("label", "final"), "label")
-    return relabelled.selectExpr("node", "coalesce(final, label) AS label")
 
 
-def _undirected_links(edges: DataFrame) -> DataFrame:
-    """Store each edge in both directions, with a loop at each end.
+def _renamed(edges: DataFrame, new_names: DataFrame) -> DataFrame:
+    """Replace both ends of each edge according to a table of old and new names."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, new_names.toDF(end, f"new_{end}"), end, "inner")
+    return edges.selectExpr("new_src AS src", "new_dst AS dst")
+
+
+def _undirected_links(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count each edge in both directions, with a loop at each end.
 
     A written table is used rather than a checkpoint, which would inherit a size estimate that
     multiplies with every pass.
@@ -61,5 +74,5 @@ def _undirected_links(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     links = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
     folder = scratch_folder(spark, "links")
-    links.distinct().write.parquet(folder)
-    return spark.read.schema(links.schema).parquet(folder)
+    count = write_counting(links.distinct(), folder)
+    return spark.read.schema(links.schema).parquet(folder), count

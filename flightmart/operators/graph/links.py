@@ -1,23 +1,58 @@
 """Preparing edges for repeated joins."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.frames import union_all
-from flightmart.operators.joins import checkpoint_for_joins
+from flightmart.operators.joins import broadcast_if_small, row_bytes
+from flightmart.runtime import checkpoint_measuring
+
+
+@dataclass(frozen=True)
+class Links:
+    """Checkpointed edges and ``stay`` edges, with their measured size."""
+
+    rows: DataFrame
+    count: int
+    node_count: int
+    size_bytes: int
+    node_bytes: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Links":
+        """Add an edge from each node to itself, marked ``stay`` and null in all other columns."""
+        stays = nodes_of(edges).selectExpr("node AS src", "node AS dst", "true AS stay")
+        return cls.storing(union_all([edges.withColumn("stay", F.lit(False)), stays]))
+
+    @classmethod
+    def storing(cls, links: DataFrame) -> "Links":
+        """Store rows that include their ``stay`` edges already."""
+        size = row_bytes(links)
+        rows, measured = checkpoint_measuring(
+            links,
+            count=F.count("*"),
+            node_count=F.count_if("stay"),
+            size_bytes=F.zeroifnull(F.sum(size)),
+            node_bytes=F.zeroifnull(F.sum(F.when(F.col("stay"), size))),
+        )
+        return cls(rows, **measured)
+
+    @property
+    def nodes(self) -> DataFrame:
+        """One row per ``node``."""
+        return self.rows.where("stay").selectExpr("src AS node")
+
+    def per_node(self, state: DataFrame) -> DataFrame:
+        """Mark for broadcast, if nodes are few, a state no larger than their ``stay`` edges."""
+        return broadcast_if_small(state, self.node_bytes)
+
+    def joined_to(self, state: DataFrame, condition: str) -> DataFrame:
+        """Join a loop's state to the links, which are broadcast if they are small."""
+        return state.join(broadcast_if_small(self.rows, self.size_bytes), F.expr(condition))
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Return each ``node`` at either end of an edge."""
     return edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-
-
-def with_stay_edges(edges: DataFrame) -> DataFrame:
-    """Add an edge from each node to itself, marked ``stay`` and null in all other columns."""
-    stays = nodes_of(edges).selectExpr("node AS src", "node AS dst", "true AS stay")
-    return union_all([edges.withColumn("stay", F.lit(False)), stays])
-
-
-def prepare_links(edges: DataFrame) -> DataFrame:
-    """Return the edges and the ``stay`` edges, computed once and broadcast if they are small."""
-    return checkpoint_for_joins(with_stay_edges(edges))

@@ -9,17 +9,17 @@ a few steps and then the combination of them that leaves the least error, as res
 (Gleich, Zhukov and Berkhin, 2004). Only a small matrix of inner products leaves the cluster.
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.graph.links import prepare_links
+from flightmart.operators.graph.links import Links
 from flightmart.operators.joins import lookup
-from flightmart.runtime import checkpoint, checkpoint_measuring
+from flightmart.runtime import checkpoint_measuring, in_session, sized_for_iteration
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 12
 
 # The error that is left in ``x``, and what becomes of it after each step of a cycle.
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
@@ -34,35 +34,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError("damping must be at least 0 and below 1")
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    links = prepare_links(lookup(edges, outgoing, "src").select("src", "dst", share))
+    links = Links.of(lookup(edges, outgoing, "src").select("src", "dst", share))
 
-    estimate, status = _measured(
-        links.where("stay").selectExpr("src AS node", "0D AS x", "1D AS error")
-    )
+    estimate = links.nodes.selectExpr("node", "0D AS x", "1D AS error")
+    estimate, status = _measured(sized_for_iteration(estimate, links.count))
     combining = True
     while status["largest_error"] > tolerance:
         stepped, products = _cycle(estimate, links)
-        plain_iteration_reaches = status["total_error"] * damping**STEPS_PER_CYCLE
+        fair_progress = status["total_error"] * damping ** (STEPS_PER_CYCLE / 2)
         weights = _least_error_weights(products) if combining else np.eye(len(_ERRORS))[-1]
         estimate, status = _measured(_combined(stepped, weights))
         # Combining can stall on rare graphs, whereas plain iteration always converges.
-        combining = combining and status["total_error"] <= 2 * plain_iteration_reaches
-    return estimate.select("node", (F.col("x") / status["total"]).alias("score"))
-
-
-def _cycle(estimate: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Pass the error along the edges repeatedly. Returns each step and their inner products."""
-    stepped = estimate.withColumnRenamed("error", _ERRORS[0])
-    for step in range(1, len(_ERRORS)):
-        kept = (F.expr(f"sum(IF(stay, {name}, 0)) AS {name}") for name in ("x", *_ERRORS[:step]))
-        passed = F.expr(f"sum(IF(stay, 0, share * {_ERRORS[step - 1]})) AS {_ERRORS[step]}")
-        moved = stepped.join(links, F.expr("node = src"))
-        stepped = moved.groupBy(F.expr("dst AS node")).agg(*kept, passed)
-    pairs = list(combinations_with_replacement(_ERRORS, 2))
+        combining = combining and status["total_error"] <= fair_progress
+    scores = estimate.select("node", (F.col("x") / status["total"]).alias("score"))
+    return in_session(edges.sparkSession, scores)
+
+
+def _cycle(estimate: DataFrame, links: Links) -> tuple[DataFrame, np.ndarray]:
+    """Pass the error along the edges repeatedly. Returns each step and their inner products.
+
+    Every step shifts the error columns down by one, so all steps have the same shape.
+    """
+    *earlier, newest = _ERRORS
+    kept = [("x", "x"), *pairwise(_ERRORS)]
+    step = [F.expr(f"sum(IF(stay, {value}, 0)) AS {name}") for name, value in kept]
+    step.append(F.expr(f"sum(IF(stay, 0, share * {newest})) AS {newest}"))
+    unused = (f"0D AS {name}" for name in earlier)
+    stepped = estimate.selectExpr("node", "x", *unused, f"error AS {newest}")
+    for _ in range(STEPS_PER_CYCLE):
+        stepped = links.joined_to(stepped, "node = src").groupBy(F.expr("dst AS node")).agg(*step)
+    pairs = combinations_with_replacement(_ERRORS, 2)
     sums = F.expr(f"array({', '.join(f'sum({left} * {right})' for left, right in pairs)})")
     stepped, measured = checkpoint_measuring(stepped, products=sums)
     upper = np.zeros((len(_ERRORS), len(_ERRORS)))
-    upper[np.triu_indices(len(_ERRORS))] = list(measured["products"])
+    upper[np.triu_indices(len(_ERRORS))] = measured["products"]
     return stepped, upper + np.triu(upper, 1).T
 
 

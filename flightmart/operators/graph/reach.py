@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.graph.links import prepare_links
+from flightmart.operators.graph.links import Links
 from flightmart.operators.numbering import number_rows
-from flightmart.runtime import checkpoint_measuring
+from flightmart.runtime import checkpoint_measuring, in_session, sized_for_iteration
 
 STEPS_PER_CHECKPOINT = 4
 
@@ -19,8 +19,8 @@ def reach(edges: DataFrame) -> DataFrame:
     This is a multi-source breadth-first search (Then et al., 2014). No pairs of nodes are listed:
     a row holds 64 targets as the bits of a ``word``, and only newly found bits move on.
     """
-    links = prepare_links(edges)
-    nodes = number_rows(links.where("stay").selectExpr("src AS node"), ["node"], "number")
+    links = Links.of(edges)
+    nodes = number_rows(links.nodes, ["node"], "number")
     found = nodes.selectExpr(
         "node",
         "number DIV 64 AS word",
@@ -31,13 +31,14 @@ def reach(edges: DataFrame) -> DataFrame:
         "0 AS max_hops",
         "0L AS total_hops",
     )
+    found = sized_for_iteration(found, links.count * (1 + links.node_count // 64))
     growing = True
     while growing:
         for _ in range(STEPS_PER_CHECKPOINT):
             found = _one_hop_further(found, links)
         found, progress = checkpoint_measuring(found, growing=F.expr("count_if(fresh <> 0)"))
         growing = progress["growing"]
-    return found.groupBy("node").agg(
+    return in_session(edges.sparkSession, found).groupBy("node").agg(
         F.expr("sum(bit_count(seen)) - 1 AS reachable"),
         F.sum("direct").alias("direct"),
         F.max("max_hops").alias("max_hops"),
@@ -45,8 +46,8 @@ def reach(edges: DataFrame) -> DataFrame:
     )
 
 
-def _one_hop_further(found: DataFrame, links: DataFrame) -> DataFrame:
-    offers = found.join(links, F.expr("node = dst AND (stay OR fresh <> 0)"))
+def _one_hop_further(found: DataFrame, links: Links) -> DataFrame:
+    offers = links.joined_to(found, "node = dst AND (stay OR fresh <> 0)")
     own = (
         F.expr(f"bit_or(IF(stay, {name}, 0)) AS {name}")
         for name in ("seen", "direct", "max_hops", "total_hops")

@@ -1,12 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from flightmart.runtime import checkpoint_measuring
 
 
 def lookup(
@@ -46,23 +43,16 @@ def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> Data
     return lookup(children, parents, on, "inner").unionByName(childless, allowMissingColumns=True)
 
 
-def checkpoint_for_joins(table: DataFrame) -> DataFrame:
-    """Checkpoint a table that many joins will use, and mark it for broadcast if it is small.
+def row_bytes(rows: DataFrame) -> Column:
+    """Return the size of a flat row in memory: a word per value, plus the content of each text."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    return F.expr(" + ".join([str(8 * (1 + len(rows.columns))), *texts]))
 
-    Spark only guesses the size of a checkpoint, so it is measured while it is written. A table
-    above the session's broadcast threshold is shuffled as usual.
-    """
-    row_bytes = " + ".join(_size_terms(table.schema))
-    stored, measured = checkpoint_measuring(table, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(stored) if measured["size"] <= threshold else stored
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if its measured size is within the session's threshold.
 
-def _size_terms(schema: StructType, prefix: str = "") -> Iterator[str]:
-    """Yield SQL for the bytes of each value in a row: a word, plus the content of a text."""
-    for field in schema:
-        yield "8"
-        if isinstance(field.dataType, StructType):
-            yield from _size_terms(field.dataType, f"{prefix}{field.name}.")
-        elif isinstance(field.dataType, StringType):
-            yield f"coalesce(octet_length({prefix}{field.name}), 0)"
+    This is for checkpoints, whose size Spark only guesses. A larger table is shuffled as usual.
+    """
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(table) if measured_bytes <= threshold else table

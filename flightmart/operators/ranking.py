@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.blocks import BLOCK, BlockWindow
+from flightmart.operators.joins import lookup
 
 
 def top_per_group(
@@ -23,12 +23,22 @@ def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Count each group's rows per non-null ``int`` value, and place them in ascending order.
 
     Returns the group and the value with ``frequency``, the ``last_position`` (from 1) of the rows
-    with that value, and the ``group_size``.
+    with that value, and the ``group_size``. Positions are added up inside bands of 65,536 values
+    and then across the bands, so no window sees more rows than that.
     """
     counted = rows.dropna(subset=value).groupBy(*group, value).agg(F.count("*").alias("frequency"))
-    window = BlockWindow(group, [value])
-    placed = window.with_running_sums(window.cut_by_value(counted), last_position=F.col("frequency"))
-    return placed.withColumnRenamed("last_position_total", "group_size").drop(BLOCK)
+    banded = counted.withColumn("_band", F.shiftright(value, 16))
+    band = [*group, "_band"]
+    whole_group = Window.partitionBy(*group)
+    sizes = banded.groupBy(*band).agg(F.sum("frequency").alias("size"))
+    bands = sizes.select(
+        *band,
+        (F.sum("size").over(whole_group.orderBy("_band")) - F.col("size")).alias("_below"),
+        F.sum("size").over(whole_group).alias("group_size"),
+    )
+    inside_band = F.sum("frequency").over(Window.partitionBy(*band).orderBy(value))
+    placed = lookup(banded, bands, band, match_nulls=True)
+    return placed.withColumn("last_position", F.col("_below") + inside_band).drop("_band", "_below")
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -10,6 +10,7 @@ from flightmart.operators.blocks import BlockWindow
 from flightmart.operators.dedupe import keep_last
 from flightmart.operators.frames import union_all
 from flightmart.operators.joins import lookup
+from flightmart.runtime import checkpoint
 from flightmart.schemas.operational import CHANGE_ORDER, CUSTOMER_CHANGES, CUSTOMERS
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
@@ -42,12 +43,12 @@ def tier_periods(states: DataFrame) -> DataFrame:
         "id_cliente", *CHANGE_ORDER, "borrado", normalize_label("nivel_frecuencia").alias("tier")
     )
     timeline = BlockWindow(["id_cliente"], ["registrado"])
-    moments = timeline.cut_by_size(keep_last(tiers, ["id_cliente", "registrado"], ["id_cambio"]))
-    turns = timeline.with_previous(moments, "before", "borrado", "tier").where(
-        "before IS DISTINCT FROM struct(borrado, tier)"
-    )
-    periods = timeline.with_next(turns, "ending", "registrado").where("NOT borrado")
-    return timeline.with_running_sums(periods, period_no=F.lit(1)).selectExpr(
+    moments = timeline.cut(keep_last(tiers, ["id_cliente", "registrado"], ["id_cambio"]))
+    compared = timeline.with_previous(moments, "before", "borrado", "tier")
+    turns = checkpoint(compared.where("before IS DISTINCT FROM struct(borrado, tier)").drop("before"))
+    numbered = timeline.with_running_sums(turns, period_no=F.expr("int(NOT borrado)"))
+    periods = timeline.with_next(numbered, "ending", "registrado").where("NOT borrado")
+    return periods.selectExpr(
         "id_cliente",
         "period_no",
         "tier",

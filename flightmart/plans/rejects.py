@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.constraints import accepted, rejected
-from flightmart.runtime import cached, concurrently
+from flightmart.runtime import checkpoint_measuring, concurrently
 from flightmart.sources.table import Table
 from flightmart.tablespec import REASONS
 
@@ -32,13 +32,14 @@ def keep_rejects(assessed: DataFrame, rejects: Table) -> None:
 def load_with_rejects(assessed: DataFrame, target: Table, rejects: Table) -> LoadReport:
     """Replace by key the accepted rows of a batch in ``target``, and keep the others."""
     is_accepted = F.col(REASONS) == ""
-    with cached(assessed):
-        counts = assessed.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
-        changed, _ = concurrently(
-            target.spark,
-            lambda: target.replace_by_key(accepted(assessed)),
-            lambda: keep_rejects(assessed, rejects),
-        )
-    report = LoadReport(*counts, changed)
+    assessed, counts = checkpoint_measuring(
+        assessed, loaded=F.count_if(is_accepted), rejected=F.count_if(~is_accepted)
+    )
+    changed, _ = concurrently(
+        target.spark,
+        lambda: target.replace_by_key(accepted(assessed)),
+        lambda: keep_rejects(assessed, rejects),
+    )
+    report = LoadReport(**counts, changed=changed)
     log.info("%s: %s", target.spec.name, report)
     return report

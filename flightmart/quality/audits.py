@@ -83,7 +83,7 @@ def customer_summary_merge_audit(spark: SparkSession, source_dir: str) -> DataFr
         F.expr("count_if(effect = 'unchanged') AS unchanged"),
     )
     in_order = BlockWindow([], ["lote"])
-    sized = in_order.with_running_sums(in_order.cut_by_size(account), stored_rows=F.col("inserted"))
+    sized = in_order.with_running_sums(in_order.cut(account), stored_rows=F.col("inserted"))
     return sized.select(*account.columns, "stored_rows")
 
 

@@ -45,12 +45,10 @@ def delay_reason_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     worst_first = BlockWindow([], ["negated_minutes", "motivo"])
-    ranked = worst_first.with_running_sums(
-        worst_first.cut_by_size(reasons.withColumn("negated_minutes", -F.col("total_minutes"))),
-        place=F.lit(1),
-        minutes=F.col("total_minutes"),
-    )
-    share = percent("minutes", "minutes_total").alias("cumulative_pct")
+    blocks = worst_first.cut(reasons.withColumn("negated_minutes", -F.col("total_minutes")))
+    ranked = worst_first.with_running_sums(blocks, place=F.lit(1), minutes=F.col("total_minutes"))
+    all_minutes = blocks.agg(F.sum("total_minutes")).scalar()
+    share = percent("minutes", all_minutes).alias("cumulative_pct")
     return ranked.select(*reasons.columns, "place", share)
 
 

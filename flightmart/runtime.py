@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,9 +18,21 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+SMALL_LOOP_ROWS = 1_000_000
+SMALL_LOOP_TASK_ROWS = 25_000
+
+# A fixed plan, in which equal steps share their generated code.
+_SMALL_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -77,14 +88,25 @@ def write_counting(rows: DataFrame, folder: str) -> int:
     return observation.get["written"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Return the same rows, to be planned with the settings of another session of this context."""
+    return spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
+
+
+def sized_for_iteration(state: DataFrame, rows_per_step: int) -> DataFrame:
+    """Prepare the state of a loop. Hand the loop's result back with :func:`in_session`.
+
+    Adaptive execution plans a query afresh after every stage, which for a long chain of tiny steps
+    takes longer than the steps. Such a loop gets a session of its own with a fixed plan, and as
+    many partitions as its rows fill. Larger loops stay adaptive.
+    """
+    if rows_per_step > SMALL_LOOP_ROWS:
+        return state
+    session = state.sparkSession.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1 + rows_per_step // SMALL_LOOP_TASK_ROWS)
+    for name, value in _SMALL_LOOP_SETTINGS.items():
+        session.conf.set(name, value)
+    return in_session(session, state)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -135,4 +135,6 @@ CUSTOMER_SUMMARY = TableSpec(
     max_length={"nombre": 100},
 )
 
-WAREHOUSE_TABLES = (*DIMENSIONS, FACT_FLIGHT, ROUTE_STATS, CUSTOMER_STATS, CUSTOMER_SUMMARY)
+SUMMARIES = (ROUTE_STATS, CUSTOMER_STATS, CUSTOMER_SUMMARY)
+
+WAREHOUSE_TABLES = (*DIMENSIONS, FACT_FLIGHT, *SUMMARIES)
