@@ -14,7 +14,7 @@ from flightmart.models.recommendations import destination_recommendations
 from flightmart.models.segments import customer_segments
 from flightmart.network.arrivals import earliest_arrivals
 from flightmart.network.connections import flight_connections
-from flightmart.network.journeys import customer_journeys
+from flightmart.network.journeys import customer_journeys, journey_demand
 from flightmart.network.routes import airport_rank, airport_reach, route_network_components
 from flightmart.plans.booking_fact import fact_booking
 from flightmart.plans.customer_share import frequent_customer_share
@@ -49,14 +49,14 @@ from flightmart.plans.reloads import (
     fact_late_dimension_recovery,
     route_occupancy_reload,
 )
-from flightmart.plans.restore import dump_load_customers, dump_restore
+from flightmart.plans.restore import dump_load_customers, dump_restore, refresh_from_dump
 from flightmart.quality.audits import (
     customer_summary_merge_audit,
     dimension_drift,
     fact_load_audit,
     fact_rejects,
 )
-from flightmart.quality.duplicates import duplicate_customers
+from flightmart.quality.duplicates import duplicate_customers, duplicate_delays
 from flightmart.quality.identity import customer_identity_resolution
 from flightmart.quality.profile import source_profile
 from flightmart.quality.source_checks import (
@@ -65,8 +65,10 @@ from flightmart.quality.source_checks import (
     check_unique_bookings,
     check_warehouse_fit,
 )
+from flightmart.quality.spellings import label_spellings
 from flightmart.reports.bookings import (
     approx_route_customers,
+    booking_curve,
     booking_market_report,
     customer_cohort_retention,
 )
@@ -127,18 +129,22 @@ _JOBS = (
     booking_tier_as_of,
     dump_restore,
     dump_load_customers,
+    refresh_from_dump,
     fact_rejects,
     fact_load_audit,
     customer_summary_merge_audit,
     dimension_drift,
     duplicate_customers,
+    duplicate_delays,
     customer_identity_resolution,
     source_profile,
     check_primary_key,
     check_unique_bookings,
     check_foreign_keys,
     check_warehouse_fit,
+    label_spellings,
     booking_market_report,
+    booking_curve,
     customer_cohort_retention,
     approx_route_customers,
     approx_heavy_hitters,
@@ -157,6 +163,7 @@ _JOBS = (
     earliest_arrivals,
     flight_connections,
     customer_journeys,
+    journey_demand,
     airport_reach,
     airport_rank,
     route_network_components,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.airline import booking_is_cancelled, days_ahead
 from flightmart.functions.dates import MINUTES_PER_DAY, minute_of_day
-from flightmart.functions.text import plain_label
+from flightmart.functions.text import normalize_label
 from flightmart.models.linear import predict_chance, predict_value
 from flightmart.operators.joins import lookup
 from flightmart.sources.operational import Sources
@@ -30,7 +30,7 @@ def delay_risk_model(spark: SparkSession, source_dir: str, year: int = SCORED_YE
     delayed = late.selectExpr("id_vuelo", "1 AS delayed").distinct()
     flights = sources.flights.join(delayed, "id_vuelo", "left").fillna({"delayed": 0})
     features = {
-        "origin": plain_label("origen"),
+        "origin": normalize_label("origen"),
         "time_of_day": minute_of_day("hora_salida") / MINUTES_PER_DAY - 0.5,
         **_calendar_features(),
     }
@@ -44,8 +44,8 @@ def occupancy_forecast(spark: SparkSession, source_dir: str, year: int = SCORED_
     load_factor = F.expr(f"IF({plausible}, ocupacion / capacidad, NULL)")
     flights = Sources(spark, source_dir).flights.withColumn("load_factor", load_factor)
     features = {
-        "destination": plain_label("destino"),
-        "class": plain_label("clase"),
+        "destination": normalize_label("destino"),
+        "class": normalize_label("clase"),
         **_calendar_features(),
     }
     training, scoring = _of_year(flights, year - 1), _of_year(flights, year)
@@ -66,9 +66,9 @@ def booking_cancellation_model(
     months_ahead = (F.when(days_ahead() < 0, 0).otherwise(days_ahead()) + 1) / 30
     features = {
         "lead_time": F.log(months_ahead),
-        "class": plain_label("clase"),
-        "country": plain_label("pais"),
-        "tier": plain_label("nivel_frecuencia"),
+        "class": normalize_label("clase"),
+        "country": normalize_label("pais"),
+        "tier": normalize_label("nivel_frecuencia"),
         "frequent": F.col("cliente_frecuente").cast("string"),
     }
     earlier = F.year("fecha_reserva") < year

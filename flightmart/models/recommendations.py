@@ -14,38 +14,39 @@ from flightmart.functions.text import plain_label
 from flightmart.operators.dedupe import keep_first
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import top_per_group
-from flightmart.runtime import checkpoint
+from flightmart.runtime import written
 from flightmart.schemas.operational import ROUTE
 from flightmart.sources.operational import Sources
 
-# Added to the size of each peer group, so that the habits of a handful of people score low.
-IMAGINED_PEERS = 10
+# The habits of fewer people than this say less than those of the next wider group.
+MIN_PEERS = 50
 
 _PEER_GROUP = ["basis", "peer_group"]
 
 
-def recommend_destinations(sources: Sources, per_customer: int) -> DataFrame:
-    """Return each customer's best-scoring airports among those they have not flown to or from.
+def recommend_destinations(
+    sources: Sources, per_customer: int, min_peers: int = MIN_PEERS
+) -> DataFrame:
+    """Return each customer's best airports among those they have not flown to or from.
 
-    ``score`` is the damped share of the customer's peers who have booked a flight there, and
-    ``basis`` names the peer group in which that share is greatest.
+    ``basis`` names the customer's closest peer group that is large enough, and ``score`` is the
+    share of that group which has booked a flight there.
     """
-    known = checkpoint(_known_airports(sources))
-    members = checkpoint(_peer_groups(sources.customers, known))
+    known = written(_known_airports(sources))
+    members = written(_peer_groups(sources.customers, known))
+    sizes = members.groupBy(*_PEER_GROUP).agg(F.count("*").alias("peers"))
+    usable = sizes.where(f"peers >= {min_peers} OR basis = 'everyone'")
+    closest = keep_first(lookup(members, usable, _PEER_GROUP, "inner"), ["id_cliente"], ["width"])
     depth = F.sequence(F.lit(1), F.col("known_airports") + per_customer)
     offers = lookup(
-        members.withColumn("popularity_rank", F.explode(depth)),
+        closest.withColumn("popularity_rank", F.explode(depth)),
         _ranked_destinations(members, known),
         [*_PEER_GROUP, "popularity_rank"],
         "inner",
     )
-    customer_airport = ["id_cliente", "airport"]
-    offers = offers.selectExpr(*customer_airport, "-score AS negated_score", "basis")
-    best = keep_first(offers, customer_airport, ["negated_score"])
-    new = best.join(known, customer_airport, "left_anti")
-    ranked = top_per_group(new, ["id_cliente"], ["negated_score", "airport"], per_customer)
-    return ranked.selectExpr(
-        "id_cliente", "place", "airport AS destino", "-negated_score AS score", "basis"
+    new = offers.join(known, ["id_cliente", "airport"], "left_anti")
+    return top_per_group(new, ["id_cliente"], ["popularity_rank"], per_customer).selectExpr(
+        "id_cliente", "place", "airport AS destino", "visitors / peers AS score", "basis"
     )
 
 
@@ -78,7 +79,8 @@ def _peer_groups(customers: DataFrame, known: DataFrame) -> DataFrame:
     groups = countries.join(travellers, "id_cliente", "left").selectExpr(
         "id_cliente",
         "int(coalesce(known_airports, 0)) AS known_airports",
-        "stack(3, 'home_airport', home, 'country', country, 'everyone', '') AS (basis, peer_group)",
+        "stack(3, 1, 'home_airport', home, 2, 'country', country, 3, 'everyone', '')"
+        " AS (width, basis, peer_group)",
     )
     return groups.dropna(subset="peer_group")
 
@@ -87,11 +89,5 @@ def _ranked_destinations(members: DataFrame, known: DataFrame) -> DataFrame:
     """Rank the airports of each peer group. The window sees one row per airport."""
     visits = lookup(known.where("arrivals > 0"), members, "id_cliente", "inner")
     visitors = visits.groupBy(*_PEER_GROUP, "airport").agg(F.count("*").alias("visitors"))
-    sizes = members.groupBy(*_PEER_GROUP).agg(F.count("*").alias("peers"))
     most_visited_first = Window.partitionBy(*_PEER_GROUP).orderBy(F.desc("visitors"), "airport")
-    return lookup(visitors, sizes, _PEER_GROUP).withColumns(
-        {
-            "score": F.col("visitors") / (F.col("peers") + IMAGINED_PEERS),
-            "popularity_rank": F.row_number().over(most_visited_first),
-        }
-    )
+    return visitors.withColumn("popularity_rank", F.row_number().over(most_visited_first))

@@ -56,6 +56,20 @@ def customer_journeys(
     return journeys(Sources(spark, source_dir), max_layover)
 
 
+def journey_demand(
+    spark: SparkSession, source_dir: str, max_layover: int = MAX_LAYOVER_MINUTES
+) -> DataFrame:
+    """Count journeys by true origin and destination, to find markets that lack a direct flight."""
+    minutes = "timestampdiff(MINUTE, departs_at, arrives_at)"
+    one_way = journeys(Sources(spark, source_dir), max_layover).where("origen <> destino")
+    return one_way.groupBy(*ROUTE).agg(
+        F.expr("count(*) AS journeys"),
+        F.expr("count_if(legs > 1) AS connecting"),
+        F.expr(f"avg({minutes}) FILTER (WHERE legs = 1) AS direct_minutes"),
+        F.expr(f"avg({minutes}) FILTER (WHERE legs > 1) AS connecting_minutes"),
+    )
+
+
 def _chained(stretches: DataFrame, continues: str) -> DataFrame:
     """Within a customer and ``hour``, append each stretch that ``continues`` the one ``before``.
 

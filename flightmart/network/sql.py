@@ -84,3 +84,11 @@ EARLIEST_ARRIVALS = f"""
     )
     SELECT airport, (FROM hub) AS start_airport, arrives_at FROM best WHERE airport <> (FROM hub)
 """
+
+JOURNEY_DEMAND = f"""
+    SELECT origen, destino, count(*) AS journeys, count(*) FILTER (legs > 1) AS connecting,
+           avg(minutes) FILTER (legs = 1) AS direct_minutes,
+           avg(minutes) FILTER (legs > 1) AS connecting_minutes
+    FROM (SELECT *, epoch(arrives_at - departs_at) / 60 AS minutes FROM ({CUSTOMER_JOURNEYS}))
+    WHERE origen <> destino GROUP BY origen, destino
+"""

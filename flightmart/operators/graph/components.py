@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.graph.links import nodes_of
 from flightmart.operators.joins import lookup
-from flightmart.runtime import (
-    checkpoint,
-    checkpoint_measuring,
-    in_session,
-    scratch_folder,
-    sized_for_iteration,
-    write_counting,
-)
+from flightmart.runtime import checkpoint, checkpoint_measuring, written
 
 STEPS_PER_PASS = 6
 
@@ -41,14 +34,14 @@ def _labels(edges: DataFrame) -> DataFrame:
     chain shrink by a constant factor per pass (Bögeholz, Brand and Todor, 2020). It cannot merge
     strangers, because ``xxhash64`` is one-to-one on a single 64-bit number.
     """
-    links, count = _undirected_links(edges)
+    both_ways = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
+    links = written(both_ways.distinct())
     labels = links.where("src = dst").selectExpr("src AS node", "xxhash64(src) AS label")
-    labels = sized_for_iteration(labels, count)
     for _ in range(STEPS_PER_PASS):
         offers = labels.join(links, F.expr("node = src")).groupBy(F.expr("dst AS node"))
         labels = offers.agg(F.expr("min(label) AS label"), F.expr("min(label) < max(label) AS open"))
     labels, status = checkpoint_measuring(labels, open=F.count_if("open"))
-    labels = in_session(edges.sparkSession, labels.drop("open"))
+    labels = labels.drop("open")
     if not status["open"]:
         return labels.withColumn("pass", F.lit(0))
     merged = _renamed(links.where("src < dst"), labels).where("src <> dst")
@@ -63,16 +56,3 @@ def _renamed(edges: DataFrame, new_names: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = lookup(edges, new_names.toDF(end, f"new_{end}"), end, "inner")
     return edges.selectExpr("new_src AS src", "new_dst AS dst")
-
-
-def _undirected_links(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store and count each edge in both directions, with a loop at each end.
-
-    A written table is used rather than a checkpoint, which would inherit a size estimate that
-    multiplies with every pass.
-    """
-    spark = edges.sparkSession
-    links = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
-    folder = scratch_folder(spark, "links")
-    count = write_counting(links.distinct(), folder)
-    return spark.read.schema(links.schema).parquet(folder), count

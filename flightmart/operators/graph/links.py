@@ -15,8 +15,6 @@ class Links:
     """Checkpointed edges and ``stay`` edges, with their measured size."""
 
     rows: DataFrame
-    count: int
-    node_count: int
     size_bytes: int
     node_bytes: int
 
@@ -32,8 +30,6 @@ class Links:
         size = row_bytes(links)
         rows, measured = checkpoint_measuring(
             links,
-            count=F.count("*"),
-            node_count=F.count_if("stay"),
             size_bytes=F.zeroifnull(F.sum(size)),
             node_bytes=F.zeroifnull(F.sum(F.when(F.col("stay"), size))),
         )

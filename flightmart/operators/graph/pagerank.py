@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.graph.links import Links
 from flightmart.operators.joins import lookup
-from flightmart.runtime import checkpoint_measuring, in_session, sized_for_iteration
+from flightmart.runtime import checkpoint_measuring
 
-STEPS_PER_CYCLE = 12
+STEPS_PER_CYCLE = 8
 
 # The error that is left in ``x``, and what becomes of it after each step of a cycle.
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Return the ``score`` of each ``node``, given edges with a positive ``weight``.
 
     Scores add up to 1, and each has a relative error of at most about twice ``tolerance``.
@@ -36,8 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
     links = Links.of(lookup(edges, outgoing, "src").select("src", "dst", share))
 
-    estimate = links.nodes.selectExpr("node", "0D AS x", "1D AS error")
-    estimate, status = _measured(sized_for_iteration(estimate, links.count))
+    estimate, status = _measured(links.nodes.selectExpr("node", "0D AS x", "1D AS error"))
     combining = True
     while status["largest_error"] > tolerance:
         stepped, products = _cycle(estimate, links)
@@ -46,8 +45,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         estimate, status = _measured(_combined(stepped, weights))
         # Combining can stall on rare graphs, whereas plain iteration always converges.
         combining = combining and status["total_error"] <= fair_progress
-    scores = estimate.select("node", (F.col("x") / status["total"]).alias("score"))
-    return in_session(edges.sparkSession, scores)
+    return estimate.select("node", (F.col("x") / status["total"]).alias("score"))
 
 
 def _cycle(estimate: DataFrame, links: Links) -> tuple[DataFrame, np.ndarray]:

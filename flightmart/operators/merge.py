@@ -9,11 +9,7 @@ from flightmart.operators.joins import lookup
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``other``.
-
-    When ``other`` is small this only scans ``rows``, so it is the way to narrow a large table
-    to a small batch before a join that would shuffle it.
-    """
+    """Keep the rows whose key occurs in ``other``."""
     return lookup(rows, other.select(*key), key, "left_semi", match_nulls=True)
 
 
@@ -49,10 +45,10 @@ def upserted_rows(
 def newer_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Keep the rows of a small batch that are new, or later by ``version`` than the stored row.
+    """Keep the rows of a batch that are new, or later by ``version`` than the stored row.
 
     The stored row comes along as the struct ``replaced``, which is null for a new key.
     """
-    old = with_keys_of(stored, batch, key).selectExpr(*key, "struct(*) AS replaced")
+    old = stored.selectExpr(*key, "struct(*) AS replaced")
     is_later = F.struct(*version) > F.struct(*(f"replaced.{name}" for name in version))
     return lookup(batch, old, key, match_nulls=True).where(F.isnull("replaced") | is_later)

@@ -7,7 +7,6 @@ from flightmart.functions.airline import route_label
 from flightmart.functions.ratios import percent_decimal
 from flightmart.functions.text import fold
 from flightmart.operators.constraints import accepted, with_reasons
-from flightmart.operators.dedupe import keep_last
 from flightmart.plans.rejects import keep_rejects
 from flightmart.runtime import concurrently
 from flightmart.schemas.operational import FLIGHTS, ROUTE
@@ -43,10 +42,9 @@ def load_route_occupancy(flights: DataFrame, warehouse: Warehouse) -> None:
     """
     routes = with_occupancy(route_totals(flights)).withColumn("ruta", route_label())
     assessed = with_reasons(routes, ROUTE_STATS)
-    labelled = keep_last(accepted(assessed), ROUTE_STATS.key, ["origen"])
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(ROUTE_STATS).replace_by_key(labelled),
+        lambda: warehouse.table(ROUTE_STATS).replace_by_key(accepted(assessed), order=["origen"]),
         lambda: keep_rejects(assessed, warehouse.table(UNLABELLED_ROUTES)),
     )
 

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.dedupe import keep_first
 from flightmart.operators.joins import lookup
-from flightmart.runtime import concurrently, scratch_folder
-from flightmart.schemas.operational import CUSTOMERS, DUMP_LINES, OPERATIONAL_TABLES
+from flightmart.plans.refresh import refresh
+from flightmart.runtime import concurrently, written
+from flightmart.schemas.operational import CUSTOMERS, DELIVERIES, DUMP_LINES, OPERATIONAL_TABLES
+from flightmart.schemas.star import WAREHOUSE_TABLES
 from flightmart.sources.lines import inserted_rows, parse_inserts, read_numbered_lines
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
@@ -30,12 +31,11 @@ def restore(
     The first well-formed statement for a key is ``loaded``; later ones are ``repeated``. Those and
     the ``malformed`` ones go to quarantine. Rows that are stored already are left as they are.
     """
-    statements = _filed_by_table(parse_inserts(lines, tables))
+    statements = written(parse_inserts(lines, tables), partition_by="tabla")
     account = _with_outcome(statements)
 
     def load(table: TableSpec) -> None:
-        rows = keep_first(inserted_rows(statements, table), table.key, ["posicion"])
-        database.table(table).insert_unseen(rows)
+        database.table(table).insert_unseen(inserted_rows(statements, table), order=["posicion"])
 
     concurrently(
         database.spark,
@@ -55,10 +55,7 @@ def dump_restore(
 
     The dump is the text file ``dump_file`` in the source folder, or else the table of its lines.
     """
-    if dump_file is None:
-        lines = Sources(spark, source_dir).read(DUMP_LINES)
-    else:
-        lines = read_numbered_lines(spark, f"{source_dir}/{dump_file}")
+    lines = _dump_lines(Sources(spark, source_dir), dump_file)
     return restore(lines, Warehouse(spark, warehouse_dir))
 
 
@@ -71,12 +68,28 @@ def dump_load_customers(
     return database.read(CUSTOMERS)
 
 
-def _filed_by_table(statements: DataFrame) -> DataFrame:
-    """Parse the dump once, and let each table's load read only its own statements."""
-    spark = statements.sparkSession
-    folder = scratch_folder(spark, "statements")
-    statements.write.partitionBy("tabla").parquet(folder)
-    return spark.read.schema(statements.schema).parquet(folder)
+def refresh_from_dump(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    dump_file: str | None = None,
+) -> DataFrame:
+    """Build the warehouse from nothing but a SQL dump, and report how many rows each table holds.
+
+    The restored tables are kept beside the warehouse's own. A dump has no customer totals, so the
+    customer summary is created but gains no rows.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    restore(_dump_lines(sources, dump_file), warehouse)
+    restored = {table: warehouse.read(table) for table in OPERATIONAL_TABLES}
+    refresh(sources.replacing({**restored, DELIVERIES: DELIVERIES.empty(spark)}), warehouse)
+    return warehouse.row_counts([*OPERATIONAL_TABLES, *WAREHOUSE_TABLES])
+
+
+def _dump_lines(sources: Sources, dump_file: str | None) -> DataFrame:
+    if dump_file is None:
+        return sources.read(DUMP_LINES)
+    return read_numbered_lines(sources.spark, f"{sources.location}/{dump_file}")
 
 
 def _with_outcome(statements: DataFrame) -> DataFrame:

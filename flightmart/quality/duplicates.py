@@ -1,9 +1,9 @@
-"""Customers who are registered more than once with the same details."""
+"""Customers and delays that were entered more than once, under different ids."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.text import fold, strip
+from flightmart.functions.text import fold, plain_label, strip
 from flightmart.operators.constraints import repeated_keys
 from flightmart.operators.joins import lookup
 from flightmart.sources.operational import Sources
@@ -20,3 +20,17 @@ def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = repeated_keys(customers, person, F.min("id_cliente").alias("kept_id"))
     members = lookup(customers, groups, person, "inner")
     return members.selectExpr("id_cliente", "kept_id", "row_count AS group_size")
+
+
+def duplicate_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find delays logged again under a new id, and the minutes by which they inflate any sum.
+
+    Entries are the same delay if flight, day, minutes and reason agree, in any spelling.
+    """
+    delays = Sources(spark, source_dir).delays.fillna({"motivo": ""})
+    repeated = repeated_keys(
+        delays.withColumn("motivo", plain_label("motivo")),
+        ["id_vuelo", "fecha", "motivo", "minutos_retraso"],
+        F.min("id_retraso").alias("kept_id"),
+    )
+    return repeated.withColumn("excess_minutes", F.expr("(row_count - 1) * minutos_retraso"))

@@ -1,7 +1,7 @@
 """Recognising one person behind several customer records.
 
 Records are never compared in pairs. Each rule gives records match keys that are equal only when
-the rule holds between them, and links every record to the lowest id with that key. People are the
+the rule holds between them, and links every record to one id with that key. People are the
 connected components of the links, so even a name held by millions costs linear work.
 
 The rules, from the strongest:
@@ -17,7 +17,8 @@ The rules, from the strongest:
 ``rare_name``
     A record that lacks its country or age agrees on the other with the only person of its name.
 
-An incomplete record is linked only if it fits one person, so it can never join two different ones.
+Strangers often share a short name and a country, so without an age only a shared flight links such
+a record. An incomplete record is linked only if it fits one person, so it never joins two people.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from flightmart.functions.text import empty_as_null, plain_label
 from flightmart.operators.frames import union_all
 from flightmart.operators.graph.components import connected_components
 from flightmart.operators.joins import lookup
-from flightmart.runtime import checkpoint
+from flightmart.runtime import written
 from flightmart.sources.operational import Sources
 
 # Other ages are placeholders such as 0, -1 and 999.
@@ -36,7 +37,7 @@ PLAUSIBLE_AGES = (1, 120)
 # Shorter words that differ by a letter are usually different names.
 SHORTEST_MISTYPED_WORD = 4
 
-_DETAILS = ["words", "country", "age"]
+_DETAILS = ["name", "country", "age"]
 
 
 def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -45,17 +46,18 @@ def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     ``records`` counts that person's ids, and ``matched_by`` lists the rules that link this record
     to another. A name of fewer than two words identifies nobody.
     """
-    records = checkpoint(_with_profile(_comparable(customers)))
+    records = written(_with_profile(written(_comparable(customers))))
     profiles = records.where("id_cliente = profile")
-    rules = {
+    pairs_by_rule = {
         "same_details": records.where("id_cliente <> profile").select("id_cliente", "profile"),
-        "typing_error": _mistyped(profiles),
+        "typing_error": _mistyped(profiles.where("complete")),
         "shared_flight": _completed_by_flight(records, bookings),
-        "rare_name": _completed_by_name(records, profiles),
+        "rare_name": _completed_by_name(profiles),
     }
-    links = checkpoint(
+    links = written(
         union_all(
-            pairs.toDF("src", "dst").withColumn("rule", F.lit(rule)) for rule, pairs in rules.items()
+            pairs.toDF("src", "dst").withColumn("rule", F.lit(rule))
+            for rule, pairs in pairs_by_rule.items()
         )
     )
     people = connected_components(links).toDF("id_cliente", "person_id", "records")
@@ -83,71 +85,85 @@ def _comparable(customers: DataFrame) -> DataFrame:
     age = F.col("edad")
     return customers.select(
         "id_cliente",
-        F.sort_array(words).alias("words"),
+        F.array_join(F.sort_array(words), " ").alias("name"),
         empty_as_null(plain_label("pais")).alias("country"),
         F.when(age.between(*PLAUSIBLE_AGES), age).alias("age"),
-    ).where("size(words) >= 2")
+    )
 
 
 def _with_profile(records: DataFrame) -> DataFrame:
-    """Add to complete records the lowest id with the same details, as their ``profile``."""
-    profiles = records.groupBy(*_DETAILS).agg(F.min("id_cliente").alias("profile"))
-    return lookup(records, profiles, _DETAILS)
+    """Add as ``profile`` the lowest id with the same, sufficient details, or else the own id."""
+    named = records.where("name LIKE '% %'")
+    sufficient = named.where("age IS NOT NULL OR (country IS NOT NULL AND name LIKE '% % %')")
+    repeated = sufficient.groupBy(*_DETAILS).agg(*_id_range("id_cliente")).where("lowest < highest")
+    return lookup(named, repeated, _DETAILS, match_nulls=True).selectExpr(
+        *records.columns,
+        "coalesce(lowest, id_cliente) AS profile",
+        "country IS NOT NULL AND age IS NOT NULL AS complete",
+    )
 
 
 def _mistyped(profiles: DataFrame) -> DataFrame:
     """Link profiles that agree in all but one word, where that word is one slip apart."""
     all_but_one_word = ["other_words", "country", "age"]
-    words = profiles.selectExpr("*", "posexplode(words) AS (position, word)")
-    words = words.where(F.length("word") >= SHORTEST_MISTYPED_WORD).withColumn(
-        "other_words", F.expr("array_join(filter(words, (each, at) -> at <> position), ' ')")
+    before = "substring_index(name, ' ', position)"
+    after = "substring_index(name, ' ', position + 1 - size(words))"
+    words = (
+        profiles.withColumn("words", F.split("name", " "))
+        .selectExpr("*", "posexplode(words) AS (position, word)")
+        .where(F.length("word") >= SHORTEST_MISTYPED_WORD)
+        .withColumn("other_words", F.expr(f"trim(concat({before}, ' ', {after}))"))
+        .withColumn("crowd", F.xxhash64(*all_but_one_word))
     )
     # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
-    crowded = words.groupBy(*all_but_one_word).count().where("count > 1")
-    suspects = lookup(words, crowded, all_but_one_word, "left_semi")
-    keyed = suspects.select("profile", *all_but_one_word, F.explode(_slips("word")).alias("slip"))
-    lowest = keyed.groupBy(*all_but_one_word, "slip").agg(F.min("profile").alias("lowest"))
-    linked = lookup(keyed, lowest, [*all_but_one_word, "slip"], "inner")
-    return linked.where("profile <> lowest").select("profile", "lowest")
-
-
-def _slips(word: str) -> Column:
-    """Return patterns of which two words share one exactly if they are at most one slip apart."""
-    head, this, following = (f"left({word}, i - 1)", f"substr({word}, i, 1)", f"substr({word}, i + 1, 1)")
-    any_letter = f"concat({head}, '?', substr({word}, i + 1))"
-    extra_letter = f"concat({head}, '?', substr({word}, i))"
+    crowds = words.groupBy("crowd").count().where("count > 1")
+    suspects = lookup(words, crowds, "crowd", "left_semi")
+    keyed = suspects.select("profile", *all_but_one_word, F.explode(_slips()).alias("slip"))
+    keyed = written(keyed)
+    key = [*all_but_one_word, "slip"]
+    shared = keyed.groupBy(*key).agg(*_id_range("profile")).where("lowest < highest")
+    return lookup(keyed, shared, key, "inner").where("profile > lowest").select("profile", "lowest")
+
+
+def _slips() -> Column:
+    """Return patterns for ``word``. Two words share one if they are at most one slip apart."""
+    head, this, following = "left(word, i - 1)", "substr(word, i, 1)", "substr(word, i + 1, 1)"
+    any_letter = f"concat({head}, '?', substr(word, i + 1))"
+    extra_letter = f"concat({head}, '?', substr(word, i))"
     pair = f"least({this}, {following}), '~', greatest({this}, {following})"
-    either_order = f"concat({head}, {pair}, substr({word}, i + 2))"
-    patterns = f"array({any_letter}, {extra_letter}, {either_order})"
-    return F.expr(f"array_distinct(flatten(transform(sequence(1, length({word}) + 1), i -> {patterns})))")
+    either_order = f"concat({head}, {pair}, substr(word, i + 2))"
+    patterns = f"i -> array({any_letter}, {extra_letter}, {either_order})"
+    return F.expr(f"flatten(transform(sequence(1, length(word) + 1), {patterns}))")
 
 
-def _completed_by_name(records: DataFrame, profiles: DataFrame) -> DataFrame:
-    bearers = profiles.groupBy("words").agg(
-        F.count("*").alias("bearers"), F.min(F.struct("profile", "country", "age")).alias("bearer")
-    )
-    named = lookup(records.where("profile IS NULL"), bearers.where("bearers = 1"), "words", "inner")
-    agreeing = named.where("country = bearer.country OR age = bearer.age")
-    return agreeing.select("id_cliente", "bearer.profile")
+def _completed_by_name(profiles: DataFrame) -> DataFrame:
+    bearer = F.min(F.struct("profile", "country", "age")).alias("bearer")
+    complete = _namesakes_of_incomplete(profiles).where("complete")
+    sole = complete.groupBy("name").agg(bearer, F.count("*").alias("bearers")).where("bearers = 1")
+    named = lookup(profiles.where("NOT complete"), sole, "name", "inner")
+    agreeing = named.where("age = bearer.age OR (country = bearer.country AND name LIKE '% % %')")
+    return agreeing.select("profile", "bearer.profile")
 
 
 def _completed_by_flight(records: DataFrame, bookings: DataFrame) -> DataFrame:
-    incomplete_names = records.where("profile IS NULL").select("words").distinct()
-    namesakes = lookup(records, incomplete_names, "words", "left_semi")
-    seats = lookup(bookings.select("id_cliente", "id_vuelo").dropna(), namesakes, "id_cliente", "inner")
+    booked = bookings.select("id_cliente", "id_vuelo").dropna()
+    seats = written(lookup(booked, _namesakes_of_incomplete(records), "id_cliente", "inner"))
     # A complete record is listed under each way in which a copy of it could be incomplete.
-    as_incomplete = seats.dropna(subset="profile").selectExpr(
-        "id_vuelo",
-        "words",
-        "profile",
-        "stack(3, country, NULL, NULL, age, NULL, NULL) AS (country, age)",
-    )
+    gaps = "stack(3, country, NULL, NULL, age, NULL, NULL) AS (country, age)"
+    copies = seats.where("complete").selectExpr("id_vuelo", "name", "profile", gaps)
     key = ["id_vuelo", *_DETAILS]
-    aboard = as_incomplete.groupBy(*key).agg(
-        F.min("profile").alias("lowest"), F.max("profile").alias("highest")
-    )
-    fitting = lookup(seats.where("profile IS NULL"), aboard, key, "inner", match_nulls=True)
-    choices = fitting.groupBy("id_cliente").agg(
+    aboard = copies.groupBy(*key).agg(*_id_range("profile"))
+    fitting = lookup(seats.where("NOT complete"), aboard, key, "inner", match_nulls=True)
+    choices = fitting.groupBy("profile").agg(
         F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
-    return choices.where("lowest = highest").select("id_cliente", "lowest")
+    return choices.where("lowest = highest").select("profile", "lowest")
+
+
+def _namesakes_of_incomplete(records: DataFrame) -> DataFrame:
+    names = records.where("NOT complete").select("name").distinct()
+    return lookup(records, names, "name", "left_semi")
+
+
+def _id_range(column: str) -> list[Column]:
+    return [F.min(column).alias("lowest"), F.max(column).alias("highest")]

@@ -1,5 +1,6 @@
 """What each data-quality job returns, restated in DuckDB SQL under the job's name."""
 
+from flightmart.quality.spellings import LABEL_COLUMNS
 from flightmart.schemas.operational import OPERATIONAL_TABLES
 from flightmart.sql_fragments import (
     FITS_DIM_FLIGHT,
@@ -12,6 +13,7 @@ from flightmart.sql_fragments import (
     folded,
     label,
     latest_changes,
+    plain_label,
     with_last_delay,
 )
 
@@ -177,3 +179,30 @@ DUPLICATE_CUSTOMERS = f"""
     WINDOW person AS (PARTITION BY {folded(label("nombre"))}, {folded(label("pais"))}, edad)
     QUALIFY group_size > 1
 """
+
+DUPLICATE_DELAYS = f"""
+    SELECT id_vuelo, fecha, coalesce({plain_label("motivo")}, '') AS motivo, minutos_retraso,
+           count(*) AS row_count, min(id_retraso) AS kept_id,
+           (sum(minutos_retraso) - minutos_retraso)::BIGINT AS excess_minutes
+    FROM retrasos WHERE id_vuelo IS NOT NULL AND fecha IS NOT NULL AND minutos_retraso IS NOT NULL
+    GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
+
+_LABEL_CELLS = " UNION ALL ".join(
+    f"SELECT '{table.name}' AS tabla, '{column}' AS column_name, {column} AS spelling"
+    f" FROM {table.name}"
+    for table, columns in LABEL_COLUMNS.items()
+    for column in columns
+)
+
+LABEL_SPELLINGS = f"""
+    SELECT *, {label("spelling")} <> {label("usual_spelling")} AS splits_reports FROM (
+        SELECT tabla, column_name, spelling, count(*) AS row_count,
+               first_value(spelling) OVER commonest_first AS usual_spelling
+        FROM ({_LABEL_CELLS}) WHERE spelling IS NOT NULL GROUP BY tabla, column_name, spelling
+        WINDOW commonest_first AS (
+            PARTITION BY tabla, column_name, {plain_label("spelling")}
+            ORDER BY count(*) DESC, spelling
+        )
+    ) WHERE spelling <> usual_spelling
+"""

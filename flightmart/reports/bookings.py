@@ -7,6 +7,7 @@ from flightmart.functions.airline import (
     BOOKING_CANCELLED,
     BOOKING_CHANGED,
     BOOKING_ISSUED,
+    booking_is_cancelled,
     days_ahead,
 )
 from flightmart.functions.dates import month_number
@@ -53,6 +54,24 @@ def booking_market_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup(counts, medians, market, match_nulls=True)
 
 
+def booking_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show per cabin class what share of bookings is in hand each number of days before take-off.
+
+    Cancelled bookings, and those entered after the flight, are left out.
+    """
+    sources = Sources(spark, source_dir)
+    standing = sources.bookings.where(~booking_is_cancelled())
+    dated = lookup(standing, sources.flights.select("id_vuelo", "fecha_salida"), "id_vuelo", "inner")
+    lead_times = dated.select(normalize_label("clase").alias("clase"), days_ahead().alias("days_ahead"))
+    in_hand = F.expr("group_size - last_position + frequency")
+    return histogram(lead_times.where("days_ahead >= 0"), ["clase"], "days_ahead").select(
+        "clase",
+        "days_ahead",
+        F.col("frequency").alias("bookings"),
+        percent(in_hand, "group_size").alias("in_hand_pct"),
+    )
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group customers by the month of their first booking and count who books in later months.
 

@@ -2,6 +2,7 @@
 
 from flightmart.sql_fragments import (
     FACTS,
+    IS_ANNULLED,
     IS_CANCELLED,
     STANDING_BOOKINGS,
     SUMMED_DELAYS,
@@ -126,6 +127,18 @@ BOOKING_MARKET_REPORT = f"""
     WHERE fecha_reserva IS NOT NULL GROUP BY 1, 2
 """
 
+BOOKING_CURVE = f"""
+    WITH days AS (
+        SELECT {label("clase")} AS clase, (fecha_salida - fecha_reserva)::INT AS days_ahead,
+               count(*) AS bookings
+        FROM reservas JOIN (SELECT id_vuelo, fecha_salida FROM vuelos) USING (id_vuelo)
+        WHERE fecha_reserva <= fecha_salida AND NOT ({IS_ANNULLED}) GROUP BY 1, 2
+    )
+    SELECT *, 100 * sum(bookings) OVER (PARTITION BY clase ORDER BY days_ahead DESC)
+                  / sum(bookings) OVER (PARTITION BY clase) AS in_hand_pct
+    FROM days
+"""
+
 CUSTOMER_COHORT_RETENTION = """
     WITH bookings AS (
         SELECT id_cliente, fecha_reserva,

@@ -23,16 +23,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-SMALL_LOOP_ROWS = 1_000_000
-SMALL_LOOP_TASK_ROWS = 25_000
-
-# A fixed plan, in which equal steps share their generated code.
-_SMALL_LOOP_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -81,6 +71,17 @@ def checkpoint_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
+def written(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in shared storage, and read that.
+
+    Unlike a checkpoint it can be pruned by column and partition, and Spark knows its true size.
+    A checkpoint inherits an estimate, which a loop of self-joins would multiply without end.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def write_counting(rows: DataFrame, folder: str) -> int:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and return their number."""
     observation = Observation()
@@ -88,27 +89,6 @@ def write_counting(rows: DataFrame, folder: str) -> int:
     return observation.get["written"]
 
 
-def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Return the same rows, to be planned with the settings of another session of this context."""
-    return spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
-
-
-def sized_for_iteration(state: DataFrame, rows_per_step: int) -> DataFrame:
-    """Prepare the state of a loop. Hand the loop's result back with :func:`in_session`.
-
-    Adaptive execution plans a query afresh after every stage, which for a long chain of tiny steps
-    takes longer than the steps. Such a loop gets a session of its own with a fixed plan, and as
-    many partitions as its rows fill. Larger loops stay adaptive.
-    """
-    if rows_per_step > SMALL_LOOP_ROWS:
-        return state
-    session = state.sparkSession.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 1 + rows_per_step // SMALL_LOOP_TASK_ROWS)
-    for name, value in _SMALL_LOOP_SETTINGS.items():
-        session.conf.set(name, value)
-    return in_session(session, state)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.dedupe import keep_last
+from flightmart.operators.dedupe import keep_first, keep_last
 from flightmart.operators.frames import union_all
 from flightmart.operators.merge import replace_rows, upserted_rows, with_keys_of, without_keys_of
 from flightmart.runtime import write_counting
@@ -48,8 +48,8 @@ class _Version:
 class Table:
     """A stored table. It reads as empty until its first load creates it.
 
-    The keyed loads expect one row per key in a batch. Every load returns the number of rows it
-    wrote, and leaves an existing table as it is when that number is 0.
+    A batch must hold one row per key, unless the load is given an order to choose by. Loads return
+    the number of rows they added or changed, and leave an existing table as it is when that is 0.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
@@ -69,25 +69,32 @@ class Table:
         """Tell, without reading data, whether the table has no rows."""
         return not self._current().base
 
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """Return the stored rows whose natural key occurs in ``batch``.
+
+        For a small batch this only scans the table, and spares later joins from shuffling it.
+        """
+        key = self.spec.natural_key
+        return with_keys_of(self.read(), batch.select(*key).distinct(), key)
+
     def unseen(self, batch: DataFrame, small_batch: bool = False) -> DataFrame:
         """Keep the rows of ``batch`` whose natural key is not stored.
 
-        Say ``small_batch`` when it is tiny beside the table, which is then scanned instead of
-        shuffled.
+        Say ``small_batch`` when it is tiny beside the table; see :meth:`read_for`.
         """
         if self.is_empty():
             return batch
-        key = self.spec.unique or self.spec.key
-        stored = with_keys_of(self.read(), batch, key) if small_batch else self.read()
-        return without_keys_of(batch, stored, key)
+        stored = self.read_for(batch) if small_batch else self.read()
+        return without_keys_of(batch, stored, self.spec.natural_key)
 
-    def insert_unseen(self, batch: DataFrame, small_batch: bool = False) -> int:
-        """Add the :meth:`unseen` rows. A stored row always wins."""
-        return self.append(self.unseen(batch, small_batch))
+    def insert_unseen(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
+        """Add the rows with new keys. The stored row wins, then the first by ``order``."""
+        rows = keep_first(batch, self.spec.natural_key, order) if order else batch
+        return self.append(self.unseen(rows))
 
-    def replace_by_key(self, batch: DataFrame) -> int:
-        """Add new keys and replace the rows of known ones, writing only those that differ."""
-        rows = self.spec.conform(batch)
+    def replace_by_key(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
+        """Add new keys and replace the rows of known ones. The last by ``order`` wins."""
+        rows = self.spec.conform(keep_last(batch, self.spec.key, order) if order else batch)
         if not self.is_empty():
             rows = without_keys_of(rows, self.read(), list(self.spec.columns))
         return self.patch(rows)
@@ -179,7 +186,7 @@ class Table:
 
     def _scan(self, *names: str) -> DataFrame:
         if not names:
-            return self.spec.conform(self.spark.range(0).select()).limit(0)
+            return self.spec.empty(self.spark)
         return self.spark.read.schema(self.spec.schema).parquet(*map(self._folder.path, names))
 
     def _current(self) -> _Version:

@@ -35,7 +35,20 @@ class Warehouse:
             for spec in specs
         )
 
-    def create_views(self, specs: Iterable[TableSpec]) -> None:
-        """Make the current rows of each table available to ``spark.sql`` under its name."""
+    def register(self, database: str, specs: Iterable[TableSpec]) -> None:
+        """Let SQL users query the tables as views in a catalog database, created if missing.
+
+        The views show the tables as they are now. Registering again after a refresh therefore
+        moves dashboards from one complete warehouse to the next.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
+            folders = self.table(spec).data_folders()
+            scans = [f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders]
+            rows = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{spec.name} AS {rows}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

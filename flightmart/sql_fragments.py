@@ -16,6 +16,12 @@ def folded(text: str) -> str:
     return f"translate(upper({text}), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')"
 
 
+def plain_label(text: str) -> str:
+    """Return SQL for ``text`` as a folded label without combining accents."""
+    combining = r"[\x{300}-\x{36f}]"
+    return f"regexp_replace({folded(label(text))}, '{combining}', '', 'g')"
+
+
 def category(flights: str) -> str:
     """Return SQL for the category of a customer with that many ``flights``."""
     return f"CASE WHEN {flights} >= 10 THEN 'Frecuente' ELSE 'Ocasional' END"

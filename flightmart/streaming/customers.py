@@ -50,7 +50,7 @@ def start_customer_summary(
 
     def apply(batch: DataFrame, _batch_id: str) -> None:
         latest = keep_last(accepted(batch), LIVE_SUMMARY.key, DELIVERY_ORDER)
-        newer = newer_rows(summary.read(), latest, LIVE_SUMMARY.key, DELIVERY_ORDER)
+        newer = newer_rows(summary.read_for(batch), latest, LIVE_SUMMARY.key, DELIVERY_ORDER)
         concurrently(
             warehouse.spark,
             lambda: summary.patch(newer),

@@ -14,7 +14,7 @@ from flightmart.functions.airline import booking_is_cancelled, flight_is_cancell
 from flightmart.operators.frames import union_all
 from flightmart.operators.joins import lookup
 from flightmart.operators.merge import with_keys_of, without_keys_of
-from flightmart.runtime import concurrently
+from flightmart.runtime import checkpoint, concurrently
 from flightmart.schemas.operational import BOOKINGS, FLIGHT_CHANGES, FLIGHTS
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
@@ -37,20 +37,17 @@ def issue_notices(events: DataFrame, warehouse: Warehouse) -> None:
     bookings, cancellations = warehouse.table(STANDING_BOOKINGS), warehouse.table(CANCELLATIONS)
     booked = events.where("id_reserva IS NOT NULL").select(*STANDING_BOOKINGS.columns)
     heard = events.where("id_reserva IS NULL").select(*CANCELLATIONS.columns)
-    cancelled_now = heard.select("id_vuelo").distinct()
-    heard_before = with_keys_of(cancellations.read(), cancelled_now, FLIGHTS.key)
-    earliest = heard_before.unionByName(heard).groupBy("id_vuelo").agg(
-        F.min("cancelled_at").alias("cancelled_at")
-    )
+    flights = cancellations.read_for(heard).unionByName(heard).groupBy("id_vuelo")
     concurrently(
         warehouse.spark,
-        lambda: bookings.insert_unseen(booked, small_batch=True),
-        lambda: cancellations.patch(earliest),
+        lambda: bookings.append(bookings.unseen(booked, small_batch=True)),
+        lambda: cancellations.patch(flights.agg(F.min("cancelled_at").alias("cancelled_at"))),
     )
-    on_cancelled_flights = with_keys_of(bookings.read(), cancelled_now, FLIGHTS.key)
-    touched = on_cancelled_flights.unionByName(without_keys_of(booked, cancelled_now, FLIGHTS.key))
-    relevant = with_keys_of(cancellations.read(), events.select("id_vuelo").distinct(), FLIGHTS.key)
-    warehouse.table(NOTICES).patch(lookup(touched, relevant, "id_vuelo", "inner"))
+    cancelled_now = heard.select("id_vuelo").distinct()
+    affected = with_keys_of(bookings.read(), cancelled_now, FLIGHTS.key)
+    touched = affected.unionByName(without_keys_of(booked, cancelled_now, FLIGHTS.key))
+    notices = lookup(touched, cancellations.read_for(events), "id_vuelo", "inner")
+    warehouse.table(NOTICES).patch(notices)
 
 
 def start_cancellation_notices(
@@ -67,7 +64,7 @@ def start_cancellation_notices(
     )
 
     def apply(batch: DataFrame, _batch_id: str) -> None:
-        issue_notices(batch, warehouse)
+        issue_notices(checkpoint(batch), warehouse)
 
     return start_stream(events, apply, warehouse, NOTICES, every)
 

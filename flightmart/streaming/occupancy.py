@@ -51,7 +51,7 @@ def apply_occupancy_changes(changes: DataFrame, batch_id: str, warehouse: Wareho
     """Move the route totals by the difference that a batch of changes makes."""
     states, routes = warehouse.table(FLIGHT_STATES), warehouse.table(LIVE_OCCUPANCY)
     latest = keep_last(FLIGHT_STATES.conform(changes), FLIGHTS.key, CHANGE_ORDER)
-    newer = checkpoint(newer_rows(states.read(), latest, FLIGHTS.key, CHANGE_ORDER))
+    newer = checkpoint(newer_rows(states.read_for(changes), latest, FLIGHTS.key, CHANGE_ORDER))
     added, taken_back = _contributions(newer, 1), _contributions(newer.select("replaced.*"), -1)
     # States go last. After a stop in between, the batch id keeps the totals from moving twice.
     routes.overwrite(_totals(routes.read(), added, taken_back), batch_id)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 REASONS = "reasons"
 
@@ -36,6 +36,11 @@ class TableSpec:
         """The columns as a DDL string."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def natural_key(self) -> tuple[str, ...]:
+        """The columns by which a source row finds its stored row."""
+        return self.unique or self.key
+
     def types_of(self, *names: str) -> dict[str, str]:
         """Return the named columns with their types, to declare a related table."""
         return {name: self.columns[name] for name in names}
@@ -53,6 +58,10 @@ class TableSpec:
 
         return batch.selectExpr(*(typed(*column) for column in self.columns.items()))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """Return a DataFrame with this table's columns and no rows."""
+        return self.conform(spark.range(0).select()).limit(0)
+
     def rejects(self, columns: Mapping[str, str], key: tuple[str, ...]) -> "TableSpec":
         """Declare the companion table that keeps the rows this one refuses, with the reasons."""
         return TableSpec(f"{self.name}_rechazos", {**columns, REASONS: "string"}, key)
