@@ -35,10 +35,11 @@ def customer_segments(
     Bookings count on a logarithmic scale, or an agency would be a segment by itself.
     """
     sources = Sources(spark, source_dir)
+    point = F.struct("bookings", "mean_days_ahead", "cancelled_share")
     habits, measured = checkpoint_measuring(
-        booking_habits(sources.bookings, sources.flights), customers=F.count("*")
+        booking_habits(sources.bookings, sources.flights), varied=F.min(point) < F.max(point)
     )
-    if measured["customers"] == 0:
+    if not measured["varied"]:
         return habits.withColumn("segment", F.lit(0))
     axes = ["volume", "mean_days_ahead", "cancelled_share"]
     with_volume = habits.withColumn("volume", F.log("bookings"))

@@ -60,7 +60,7 @@ def journey_demand(
     spark: SparkSession, source_dir: str, max_layover: int = MAX_LAYOVER_MINUTES
 ) -> DataFrame:
     """Count journeys by true origin and destination, to find markets that lack a direct flight."""
-    minutes = "timestampdiff(MINUTE, departs_at, arrives_at)"
+    minutes = "bigint(CAST(arrives_at - departs_at AS INTERVAL MINUTE))"
     one_way = journeys(Sources(spark, source_dir), max_layover).where("origen <> destino")
     return one_way.groupBy(*ROUTE).agg(
         F.expr("count(*) AS journeys"),

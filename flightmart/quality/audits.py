@@ -59,7 +59,7 @@ def customer_summary_merge_audit(spark: SparkSession, source_dir: str) -> DataFr
 
     What a delivery finds stored for a customer is the row applied by their delivery before it.
     """
-    deliveries = without_empty_text(Sources(spark, source_dir).read(DELIVERIES))
+    deliveries = without_empty_text(Sources(spark, source_dir).deliveries)
     refused = breaks_any(declared_rules(CUSTOMER_SUMMARY, DELIVERIES.columns))
     # The rejected rows of a delivery form one group, with a null customer.
     customer = F.when(~refused, F.col("cliente_id")).alias("customer")

@@ -32,7 +32,7 @@ def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     ``versions`` tells harmless copies (1) from rows that contradict each other.
     """
     broken = broken_primary_keys(
-        Sources(spark, source_dir).read(DELIVERIES),
+        Sources(spark, source_dir).deliveries,
         ["lote", "cliente_id"],
         F.expr("count(DISTINCT struct(nombre, total_vuelos, destinos_frecuentes)) AS versions"),
         F.min("posicion").alias("first_posicion"),

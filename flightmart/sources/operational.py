@@ -53,6 +53,11 @@ class Sources:
         """One row per logged delay; a flight has any number."""
         return self.read(operational.DELAYS)
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """Customer totals as delivered; a customer may recur within and across deliveries."""
+        return self.read(operational.DELIVERIES)
+
     def replacing(self, overrides: Mapping[TableSpec, DataFrame]) -> "Sources":
         """Return these sources with other rows for some tables."""
         return Sources(self.spark, self.location, {**self._overrides, **overrides})

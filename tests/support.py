@@ -3,21 +3,50 @@
 import importlib.util
 import math
 from collections.abc import Callable
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.schemas import operational
+from flightmart.sources.files import Folder
+from flightmart.tablespec import TableSpec
+from tests.rows import SOURCE_TABLES, arrow_schema
 
-SOURCE_TABLES = (
-    *operational.OPERATIONAL_TABLES,
-    *operational.CHANGE_LOGS.values(),
-    operational.DELIVERIES,
-    operational.SUMMARY_LINES,
-    operational.DUMP_LINES,
-)
+
+def frame(spark: SparkSession, ddl: str, rows) -> DataFrame:
+    """Build a DataFrame from tuples."""
+    schema = arrow_schema(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def failing_once(table: TableSpec, successes: int = 0, after_storing: bool = False):
+    """Let ``successes`` loads of a table pass, and stop the next just before or after it counts."""
+    publish, attempts = Folder.publish_text, count()
+
+    def publish_or_stop(folder, name, text):
+        stops = folder.location.endswith(f"/{table.name}") and next(attempts) == successes
+        if after_storing or not stops:
+            publish(folder, name, text)
+        if stops:
+            raise OSError("stopped by the test")
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
 
 
 def ordered(rows) -> list[tuple]:
@@ -25,9 +54,9 @@ def ordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Collect some or all columns of a DataFrame as sorted tuples."""
-    return ordered((frame.select(*columns) if columns else frame).collect())
+    return ordered((result.select(*columns) if columns else result).collect())
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -35,8 +64,7 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SOURCE_TABLES:
         path = Path(source_dir, f"{table.name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table.name)
+        connection.read_parquet(str(path)).create_view(table.name)
     return connection
 
 
