@@ -34,7 +34,8 @@ def delay_risk_model(spark: SparkSession, source_dir: str, year: int = SCORED_YE
         "time_of_day": minute_of_day("hora_salida") / MINUTES_PER_DAY - 0.5,
         **_calendar_features(),
     }
-    scored = predict_chance(_of_year(flights, year - 1), _of_year(flights, year), features, "delayed")
+    training, scoring = _of_year(flights, year - 1), _of_year(flights, year)
+    scored = predict_chance(training, scoring, features, "delayed")
     return scored.select("id_vuelo", "delayed", "probability")
 
 
@@ -72,12 +73,13 @@ def booking_cancellation_model(
         "frequent": F.col("cliente_frecuente").cast("string"),
     }
     earlier = F.year("fecha_reserva") < year
-    scored = predict_chance(bookings.where(earlier), bookings.where(~earlier), features, "cancelled")
+    training, scoring = bookings.where(earlier), bookings.where(~earlier)
+    scored = predict_chance(training, scoring, features, "cancelled")
     return scored.select("id_reserva", "cancelled", "probability")
 
 
 def _of_year(flights: DataFrame, year: int) -> DataFrame:
-    return flights.where(f"fecha_salida BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)")
+    return flights.where(f"fecha_salida BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'")
 
 
 def _calendar_features() -> dict[str, Column]:

@@ -8,7 +8,7 @@ Windows cover one airport for one day, plus the departures just after it, so a h
 as many tasks as there are days.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import MINUTES_PER_DAY
@@ -78,7 +78,7 @@ def _onward_by_route(route_minutes: DataFrame, span: int) -> DataFrame:
     airport_day = Window.partitionBy("airport", "day")
     route_day = Window.partitionBy("airport", "day", "other")
 
-    def to_elsewhere(name: str):
+    def to_elsewhere(name: str) -> Column:
         sums = []
         for scope in (airport_day, route_day):
             in_order = scope.orderBy("minute")
@@ -105,8 +105,10 @@ def _with_next_departure(route_minutes: DataFrame) -> DataFrame:
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     from_here = backwards.rowsBetween(Window.unboundedPreceding, 0)
     following = F.expr("last(IF(flights > 0, struct(other, first_flight), NULL), true)")
-    change = F.expr("last(IF(flights > 0 AND after.other <> other, after.first_flight, NULL), true)")
-    earliest = F.expr("min(IF(flights > 0, struct(minute, first_flight, other, alternative), NULL))")
+    turns_elsewhere = "flights > 0 AND after.other <> other"
+    change = F.expr(f"last(IF({turns_elsewhere}, after.first_flight, NULL), true)")
+    departure = "struct(minute, first_flight, other, alternative)"
+    earliest = F.expr(f"min(IF(flights > 0, {departure}, NULL))")
     return (
         route_minutes.withColumn("after", following.over(later))
         .withColumn("alternative", change.over(from_here))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.graph.links import nodes_of
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import lookup, with_group_figures
 from flightmart.runtime import checkpoint, checkpoint_measuring, written
 
 STEPS_PER_PASS = 6
@@ -19,11 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     numbered = nodes_of(edges).sortWithinPartitions("node")
     numbers = checkpoint(numbered.withColumn("number", F.monotonically_increasing_id()))
     labels = _labels(_renamed(edges, numbers)).toDF("number", "label", "pass")
+    figures = [F.min("node").alias("component"), F.count("*").alias("component_size")]
     members = numbers.join(labels, "number")
-    components = members.groupBy("label", "pass").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, components, ["label", "pass"]).drop("number", "label", "pass")
+    described = with_group_figures(members, ["label", "pass"], "number", *figures)
+    return described.select("node", "component", "component_size")
 
 
 def _labels(edges: DataFrame) -> DataFrame:
@@ -39,7 +38,8 @@ def _labels(edges: DataFrame) -> DataFrame:
     labels = links.where("src = dst").selectExpr("src AS node", "xxhash64(src) AS label")
     for _ in range(STEPS_PER_PASS):
         offers = labels.join(links, F.expr("node = src")).groupBy(F.expr("dst AS node"))
-        labels = offers.agg(F.expr("min(label) AS label"), F.expr("min(label) < max(label) AS open"))
+        lowest = F.min("label")
+        labels = offers.agg(lowest.alias("label"), (lowest < F.max("label")).alias("open"))
     labels, status = checkpoint_measuring(labels, open=F.count_if("open"))
     labels = labels.drop("open")
     if not status["open"]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -19,7 +21,8 @@ def lookup(
     the partitions of hot keys, but only when both sides come straight out of a shuffle and no
     later step counts on the join's partitioning. A plain equi-join beside a ``groupBy`` on the
     same key meets neither condition. A null-safe comparison is partitioned by expressions of
-    its own, so it always meets both; that is why it is used even where nulls must not match.
+    its own and meets both; that is why it is used even where nulls must not match. Two lookups in
+    a row on the same key do share a partitioning, so join their tables to each other first.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -33,6 +36,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def with_group_figures(
+    rows: DataFrame, group: Sequence[str], row_id: str, *figures: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, without gathering the group.
+
+    Rows are salted by a stable ``row_id``. A group's figures are copied only to the salts that its
+    rows use, so a huge group is spread over many tasks while a group of one costs nothing extra.
+    Null is a group like any other.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {SALTS})"))
+    groups = salted.groupBy(*group).agg(*figures, F.collect_set("_salt").alias("_salt"))
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return lookup(salted, copies, [*group, "_salt"], "inner", match_nulls=True).drop("_salt")
+
+
 def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """Return each parent once per child, and once with nulls if it has none.
 

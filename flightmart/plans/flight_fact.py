@@ -133,7 +133,7 @@ def unresolvable_keys() -> dict[str, Column]:
 def with_reject_reasons(
     measured: DataFrame, lacking_keys: Mapping[str, Column], fact: TableSpec = FACT_FLIGHT
 ) -> DataFrame:
-    """Add ``reasons``: the keys that a flight lacks, then the measures that ``fact`` cannot hold."""
+    """Add ``reasons``: the keys that a flight lacks, then its measures too large for ``fact``."""
     too_large = {name: fits_type(name, fact.columns[name]).broken for name in FACT_MEASURES}
     return measured.withColumn(REASONS, list_reasons({**lacking_keys, **too_large}))
 

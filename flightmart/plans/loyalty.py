@@ -45,7 +45,8 @@ def tier_periods(states: DataFrame) -> DataFrame:
     timeline = BlockWindow(["id_cliente"], ["registrado"])
     moments = timeline.cut(keep_last(tiers, ["id_cliente", "registrado"], ["id_cambio"]))
     compared = timeline.with_previous(moments, "before", "borrado", "tier")
-    turns = checkpoint(compared.where("before IS DISTINCT FROM struct(borrado, tier)").drop("before"))
+    is_turn = "before IS DISTINCT FROM struct(borrado, tier)"
+    turns = checkpoint(compared.where(is_turn).drop("before"))
     numbered = timeline.with_running_sums(turns, period_no=F.expr("int(NOT borrado)"))
     periods = timeline.with_next(numbered, "ending", "registrado").where("NOT borrado")
     return periods.selectExpr(

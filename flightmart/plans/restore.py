@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import with_group_figures
 from flightmart.plans.refresh import refresh
 from flightmart.runtime import concurrently, written
 from flightmart.schemas.operational import CUSTOMERS, DELIVERIES, DUMP_LINES, OPERATIONAL_TABLES
@@ -93,11 +93,11 @@ def _dump_lines(sources: Sources, dump_file: str | None) -> DataFrame:
 
 
 def _with_outcome(statements: DataFrame) -> DataFrame:
-    key = ["tabla", "row_id"]
-    firsts = statements.groupBy(*key).agg(F.min("posicion").alias("first_posicion"))
+    first = F.min("posicion").alias("first_posicion")
+    compared = with_group_figures(statements, ["row_id", "tabla"], "posicion", first)
     outcome = (
         F.when(F.isnull("row_id"), "malformed")
         .when(F.col("posicion") > F.col("first_posicion"), "repeated")
         .otherwise("loaded")
     )
-    return lookup(statements, firsts, key).withColumn("outcome", outcome)
+    return compared.withColumn("outcome", outcome)

@@ -75,7 +75,7 @@ DIM_DATE_EXTEND = """
         SELECT year(fecha_salida) AS y FROM vuelos WHERE fecha_salida IS NOT NULL
         UNION SELECT 2025 UNION SELECT 2026
     ), days AS (
-        SELECT unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY)) AS d
+        SELECT unnest(range(make_date(y, 1, 1), make_date(y + 1, 1, 1), INTERVAL 1 DAY)) AS d
         FROM years
     )
     SELECT strftime(d, '%Y%m%d')::INT AS fecha_key, d::DATE AS fecha_cal, year(d)::SMALLINT AS anio,
@@ -192,6 +192,7 @@ CUSTOMER_SUMMARY_FROM_BOOKINGS = f"""
 """
 
 _CSV_RECORD = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 4)
+_CSV_INTEGER = "^(-?[0-9]+)([.]0)?$"
 
 SUMMARY_CSV_INGEST = f"""
     WITH lines AS (
@@ -208,9 +209,9 @@ SUMMARY_CSV_INGEST = f"""
         WHERE texto NOT IN ('', 'cliente_id,nombre,total_vuelos,destinos_frecuentes')
     ), records AS (
         SELECT posicion,
-               try_cast(regexp_extract(fields[1], '^(-?[0-9]+)([.]0)?$', 1) AS BIGINT) AS cliente_id,
+               try_cast(regexp_extract(fields[1], '{_CSV_INTEGER}', 1) AS BIGINT) AS cliente_id,
                fields[2] AS nombre,
-               try_cast(regexp_extract(fields[3], '^(-?[0-9]+)([.]0)?$', 1) AS INT) AS total_vuelos,
+               try_cast(regexp_extract(fields[3], '{_CSV_INTEGER}', 1) AS INT) AS total_vuelos,
                fields[4] AS destinos_frecuentes,
                {category("total_vuelos")} AS categoria,
                CASE WHEN NOT is_record THEN 'malformed'
@@ -253,7 +254,7 @@ DIM_LABELS_RELOAD = f"""
         FROM {_BOTH_LOADS_OF_FLIGHTS}
     )
     SELECT tabla, spelling,
-           (row_number() OVER (PARTITION BY tabla ORDER BY min(load_no), spelling))::INT AS label_key,
+           row_number() OVER (PARTITION BY tabla ORDER BY min(load_no), spelling)::INT AS label_key,
            min(load_no) AS first_load
     FROM spellings WHERE spelling IS NOT NULL GROUP BY tabla, spelling
 """
@@ -352,7 +353,8 @@ DATABASE_PUBLISH = f"""
     WITH batch AS {_CUSTOMER_BATCH}
     SELECT id_cliente, nombre, pais, nivel_frecuencia FROM batch
     UNION ALL
-    SELECT id_cliente, nombre, pais, nivel_frecuencia FROM clientes ANTI JOIN batch USING (id_cliente)
+    SELECT id_cliente, nombre, pais, nivel_frecuencia
+    FROM clientes ANTI JOIN batch USING (id_cliente)
 """
 
 # The column types of each dumped table, and the pattern of a literal of each type.
@@ -388,7 +390,9 @@ def _statements(table: str) -> str:
                 IF(x LIKE $$'%$$, replace(x[2:-2], $$''$$, $$'$$), nullif(x, 'NULL'))
                 FOR x IN [{", ".join(f"parts.{name}" for name in names)}]
             ] AS v
-            FROM (SELECT *, regexp_extract(texto, $re${shape}$re$, {names}) AS parts FROM volcado_sql)
+            FROM (
+                SELECT *, regexp_extract(texto, $re${shape}$re$, {names}) AS parts FROM volcado_sql
+            )
             WHERE starts_with(texto, '{head}')
         )
     """

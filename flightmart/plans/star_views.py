@@ -40,7 +40,8 @@ def stored_facts(warehouse: Warehouse) -> DataFrame:
     facts = lookup(facts, warehouse.read(DIM_ROUTE), "ruta_key")
     for column, dimension in LABEL_DIMENSIONS.items():
         label = normalize_label(*dimension.unique).alias(column)
-        facts = lookup(facts, warehouse.read(dimension).select(*dimension.key, label), dimension.key)
+        labels = warehouse.read(dimension).select(*dimension.key, label)
+        facts = lookup(facts, labels, dimension.key)
     return facts.select(*_COLUMNS)
 
 

@@ -36,7 +36,7 @@ def fact_rejects(
 
 
 def fact_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account in one row for the flights and delay minutes that a first fact load keeps or loses."""
+    """Account for the flights and delay minutes that a first fact load keeps or loses."""
     sources = Sources(spark, source_dir)
     loaded, keyless = F.col(REASONS) == "", any_of(unresolvable_keys().values())
     rows_when_joined = F.greatest("delays", F.lit(1))
@@ -50,7 +50,8 @@ def fact_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(0).alias("minutes_logged"),
         F.when(loaded, F.col("minutos_retraso")).alias("minutes_loaded"),
     )
-    tallies = union_all([per_flight, sources.delays.selectExpr("minutos_retraso AS minutes_logged")])
+    per_delay = sources.delays.selectExpr("minutos_retraso AS minutes_logged")
+    tallies = union_all([per_flight, per_delay])
     return tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns))
 
 

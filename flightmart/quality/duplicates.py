@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.text import fold, plain_label, strip
 from flightmart.operators.constraints import repeated_keys
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import with_group_figures
 from flightmart.sources.operational import Sources
 
 
@@ -16,10 +16,11 @@ def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     person = ["nombre", "pais", "edad"]
     folded = {name: fold(strip(name)) for name in ("nombre", "pais")}
-    customers = Sources(spark, source_dir).customers.withColumns(folded).where("nombre <> ''")
-    groups = repeated_keys(customers, person, F.min("id_cliente").alias("kept_id"))
-    members = lookup(customers, groups, person, "inner")
-    return members.selectExpr("id_cliente", "kept_id", "row_count AS group_size")
+    complete = Sources(spark, source_dir).customers.dropna(subset=person)
+    customers = complete.where(strip("nombre") != "").withColumns(folded)
+    figures = [F.min("id_cliente").alias("kept_id"), F.count("*").alias("group_size")]
+    members = with_group_figures(customers, person, "id_cliente", *figures)
+    return members.where("group_size > 1").select("id_cliente", "kept_id", "group_size")
 
 
 def duplicate_delays(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.text import empty_as_null, plain_label
 from flightmart.operators.frames import union_all
 from flightmart.operators.graph.components import connected_components
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import lookup, with_group_figures
 from flightmart.runtime import written
 from flightmart.sources.operational import Sources
 
@@ -38,6 +38,8 @@ PLAUSIBLE_AGES = (1, 120)
 SHORTEST_MISTYPED_WORD = 4
 
 _DETAILS = ["name", "country", "age"]
+_HAS_TWO_WORDS = "name LIKE '% %'"
+_HAS_THREE_WORDS = "name LIKE '% % %'"
 
 
 def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -93,12 +95,12 @@ def _comparable(customers: DataFrame) -> DataFrame:
 
 def _with_profile(records: DataFrame) -> DataFrame:
     """Add as ``profile`` the lowest id with the same, sufficient details, or else the own id."""
-    named = records.where("name LIKE '% %'")
-    sufficient = named.where("age IS NOT NULL OR (country IS NOT NULL AND name LIKE '% % %')")
-    repeated = sufficient.groupBy(*_DETAILS).agg(*_id_range("id_cliente")).where("lowest < highest")
-    return lookup(named, repeated, _DETAILS, match_nulls=True).selectExpr(
+    named = records.where(_HAS_TWO_WORDS)
+    sufficient = f"age IS NOT NULL OR (country IS NOT NULL AND {_HAS_THREE_WORDS})"
+    lowest = F.min("id_cliente").alias("lowest")
+    return with_group_figures(named, _DETAILS, "id_cliente", lowest).selectExpr(
         *records.columns,
-        "coalesce(lowest, id_cliente) AS profile",
+        f"IF({sufficient}, lowest, id_cliente) AS profile",
         "country IS NOT NULL AND age IS NOT NULL AS complete",
     )
 
@@ -118,11 +120,10 @@ def _mistyped(profiles: DataFrame) -> DataFrame:
     # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
     crowds = words.groupBy("crowd").count().where("count > 1")
     suspects = lookup(words, crowds, "crowd", "left_semi")
-    keyed = suspects.select("profile", *all_but_one_word, F.explode(_slips()).alias("slip"))
-    keyed = written(keyed)
-    key = [*all_but_one_word, "slip"]
-    shared = keyed.groupBy(*key).agg(*_id_range("profile")).where("lowest < highest")
-    return lookup(keyed, shared, key, "inner").where("profile > lowest").select("profile", "lowest")
+    slips = suspects.select("profile", F.explode(_slips()).alias("slip"), *all_but_one_word)
+    key = ["slip", *all_but_one_word]
+    matched = with_group_figures(written(slips), key, "profile", *_id_range("profile"))
+    return matched.where("lowest < highest AND lowest < profile").select("profile", "lowest")
 
 
 def _slips() -> Column:
@@ -141,7 +142,7 @@ def _completed_by_name(profiles: DataFrame) -> DataFrame:
     complete = _namesakes_of_incomplete(profiles).where("complete")
     sole = complete.groupBy("name").agg(bearer, F.count("*").alias("bearers")).where("bearers = 1")
     named = lookup(profiles.where("NOT complete"), sole, "name", "inner")
-    agreeing = named.where("age = bearer.age OR (country = bearer.country AND name LIKE '% % %')")
+    agreeing = named.where(f"age = bearer.age OR (country = bearer.country AND {_HAS_THREE_WORDS})")
     return agreeing.select("profile", "bearer.profile")
 
 

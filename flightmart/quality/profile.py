@@ -8,7 +8,9 @@ from flightmart.schemas.operational import OPERATIONAL_TABLES
 from flightmart.sources.operational import Sources
 from flightmart.tablespec import TableSpec
 
-_LISTING = {"column_no": "int", "tabla": "string", "column_name": "string", "type": "string"}
+_COLUMN = ["tabla", "column_name"]
+_COUNTS = ["row_count", "null_count", "distinct_count"]
+_EXTREMES = ["min_value", "max_value"]
 
 
 def profile(tables: dict[TableSpec, DataFrame]) -> DataFrame:
@@ -17,16 +19,9 @@ def profile(tables: dict[TableSpec, DataFrame]) -> DataFrame:
     All cells go through one count per distinct value, so each table is scanned once and the
     exact distinct counts of all columns share a shuffle.
     """
-    columns = [(table, name) for table in tables for name in table.columns]
-    numbers = {column: number for number, column in enumerate(columns)}
-
-    def cells(table: TableSpec) -> DataFrame:
-        values = (f"{numbers[table, name]}, {_cell(name, kind)}" for name, kind in table.columns.items())
-        stacked = f"stack({len(table.columns)}, {', '.join(values)})"
-        return tables[table].selectExpr(f"{stacked} AS (column_no, text, number)")
-
-    counted = union_all(map(cells, tables)).groupBy("column_no", "text", "number").count()
-    figures = counted.groupBy("column_no").agg(
+    cells = union_all(_cells(table, rows) for table, rows in tables.items())
+    values = cells.groupBy(*cells.columns).count()
+    figures = values.groupBy(*_COLUMN).agg(
         F.expr("sum(count) AS row_count"),
         F.expr("sum(count) FILTER (WHERE text IS NULL AND number IS NULL) AS null_count"),
         F.expr("count(text) + count(number) AS distinct_count"),
@@ -34,15 +29,14 @@ def profile(tables: dict[TableSpec, DataFrame]) -> DataFrame:
         F.expr("min(number) AS min_value"),
         F.expr("max(number) AS max_value"),
     )
-    listing = [(numbers[t, name], t.name, name, t.columns[name]) for t, name in columns]
-    described = literal_table(figures.sparkSession, _LISTING, listing).join(figures, "column_no", "left")
-    return described.selectExpr(
-        "tabla",
-        "column_name",
-        *(f"coalesce({n}, 0) AS {n}" for n in ("row_count", "null_count", "distinct_count")),
-        "max_length",
-        *(f"IF(type = 'date', NULL, {n}) AS {n}" for n in ("min_value", "max_value")),
+    declared = literal_table(
+        cells.sparkSession,
+        dict.fromkeys([*_COLUMN, "sql_type"], "string"),
+        [(table.name, *column) for table in tables for column in table.columns.items()],
     )
+    extremes = {name: F.expr(f"IF(sql_type = 'date', NULL, {name})") for name in _EXTREMES}
+    described = declared.join(figures, _COLUMN, "left").fillna(0, _COUNTS)
+    return described.withColumns(extremes).drop("sql_type")
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,8 +45,14 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile({table: sources.read(table) for table in OPERATIONAL_TABLES})
 
 
-def _cell(name: str, sql_type: str) -> str:
-    """Return SQL for a cell as a text and a number, of which its type fills one."""
-    if sql_type == "string":
-        return f"{name}, bigint(NULL)"
-    return f"string(NULL), bigint({f'unix_date({name})' if sql_type == 'date' else name})"
+def _cells(table: TableSpec, rows: DataFrame) -> DataFrame:
+    """Return one row per cell, with its value as ``text`` or as ``number``."""
+    cells = []
+    for name, sql_type in table.columns.items():
+        if sql_type == "string":
+            text, number = name, "NULL"
+        else:
+            text, number = "NULL", f"unix_date({name})" if sql_type == "date" else name
+        cells.append(f"'{name}', string({text}), bigint({number})")
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"
+    return rows.selectExpr(f"'{table.name}' AS tabla", stacked)

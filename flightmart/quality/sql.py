@@ -22,18 +22,19 @@ def _orphans(table: str, key: str, column: str, parent: str) -> str:
     return f"""
         SELECT '{table}' AS tabla, {key} AS row_id, '{column}' AS column_name,
                {column} AS missing_id,
-               {column} IN (SELECT {column} FROM {parent}_cambios WHERE NOT borrado) AS arrives_later
+               {column} IN (SELECT {column} FROM {parent}_cambios WHERE NOT borrado)
+                   AS arrives_later
         FROM {table} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL
     """
 
 
-def _drift(dimension: str, table: str, key: str, attributes: list[str], stored: str) -> str:
+def _drift(dimension: str, table: str, key: str, held: list[str], stored: str = "true") -> str:
     return f"""
         SELECT * EXCLUDE (borrado) FROM (
             SELECT '{dimension}' AS tabla, {key} AS row_id, borrado,
-                   unnest({["*", *attributes]}) AS column_name,
-                   unnest([NULL, {", ".join(f"s.{name}" for name in attributes)}]) AS stored_value,
-                   unnest([NULL, {", ".join(f"c.{name}" for name in attributes)}]) AS source_value
+                   unnest({["*", *held]}) AS column_name,
+                   unnest([NULL, {", ".join(f"s.{name}" for name in held)}]) AS stored_value,
+                   unnest([NULL, {", ".join(f"c.{name}" for name in held)}]) AS source_value
             FROM (SELECT * FROM {table} WHERE {stored}) s
             JOIN {latest_changes(table, key)} c USING ({key})
         )
@@ -162,7 +163,7 @@ CUSTOMER_SUMMARY_MERGE_AUDIT = f"""
 """
 
 DIMENSION_DRIFT = f"""
-    {_drift("dim_clientes", "clientes", "id_cliente", ["nombre", "pais", "nivel_frecuencia"], "true")}
+    {_drift("dim_clientes", "clientes", "id_cliente", ["nombre", "pais", "nivel_frecuencia"])}
     UNION ALL
     {_drift("dim_vuelo", "vuelos", "id_vuelo", ["origen", "destino", "clase"], FITS_DIM_FLIGHT)}
 """

@@ -61,8 +61,10 @@ def booking_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources(spark, source_dir)
     standing = sources.bookings.where(~booking_is_cancelled())
-    dated = lookup(standing, sources.flights.select("id_vuelo", "fecha_salida"), "id_vuelo", "inner")
-    lead_times = dated.select(normalize_label("clase").alias("clase"), days_ahead().alias("days_ahead"))
+    departures = sources.flights.select("id_vuelo", "fecha_salida")
+    lead_times = lookup(standing, departures, "id_vuelo", "inner").withColumns(
+        {"clase": normalize_label("clase"), "days_ahead": days_ahead()}
+    )
     in_hand = F.expr("group_size - last_position + frequency")
     return histogram(lead_times.where("days_ahead >= 0"), ["clase"], "days_ahead").select(
         "clase",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.text import normalize_label
+from flightmart.operators.frames import union_all
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import histogram
 from flightmart.schemas.operational import CREW
@@ -16,15 +17,15 @@ def crew_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     There are only a few roles, so ranks come from a count per number of hours instead of from
     sorting each role's members in one task.
     """
-    crew = Sources(spark, source_dir).read(CREW).withColumns(
-        {"rol": normalize_label("rol"), "hours": F.col("horas_trabajadas_mes")}
-    )
+    crew = Sources(spark, source_dir).read(CREW).withColumn("rol", normalize_label("rol"))
+    crew = crew.withColumnRenamed("horas_trabajadas_mes", "hours")
     means = crew.groupBy("rol").agg(F.avg("hours").alias("role_mean_hours"))
     ranks = histogram(crew, ["rol"], "hours").selectExpr(
         "rol", "hours", "group_size - last_position + 1 AS role_rank"
     )
-    ranked = lookup(crew, ranks, ["rol", "hours"], match_nulls=True)
-    return lookup(ranked, means, "rol", match_nulls=True).selectExpr(
+    unknown_hours = means.select("rol")
+    figures = lookup(union_all([ranks, unknown_hours]), means, "rol", match_nulls=True)
+    return lookup(crew, figures, ["rol", "hours"], match_nulls=True).selectExpr(
         "id_tripulacion",
         "rol",
         "try_divide(hours, vuelos_asignados) AS hours_per_flight",

@@ -14,7 +14,8 @@ from flightmart.sources.operational import Sources
 def frequent_definitions_compared(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross the three meanings of "frequent": the flag, the tier and the flights booked."""
     sources = Sources(spark, source_dir)
-    booked = booked_flights(sources.bookings).groupBy("id_cliente").agg(F.count("*").alias("booked"))
+    flights = booked_flights(sources.bookings)
+    booked = flights.groupBy("id_cliente").agg(F.count("*").alias("booked"))
     customers = sources.customers.join(booked, "id_cliente", "left").fillna({"booked": 0})
     return customers.groupBy(
         "cliente_frecuente",
@@ -29,7 +30,7 @@ def customer_disruption(spark: SparkSession, source_dir: str) -> DataFrame:
     outcomes = (
         sources.flights.select("id_vuelo", flight_is_cancelled().alias("cancelled"))
         .join(delays_per_flight(sources.delays), "id_vuelo", "left")
-        .selectExpr("id_vuelo", "cancelled", "IF(cancelled, 0, coalesce(summed_minutes, 0)) AS delay")
+        .withColumn("delay", F.expr("IF(cancelled, 0, coalesce(summed_minutes, 0))"))
     )
     flights = lookup(booked_flights(sources.bookings), outcomes, "id_vuelo", "inner")
     return flights.groupBy("id_cliente").agg(

@@ -65,7 +65,9 @@ def airport_delay_bands(
     departures = sources.flights.dropna(subset="origen").where(~flight_is_cancelled())
     delayed = lookup(departures, delays_per_flight(sources.delays), "id_vuelo")
     counts = _count_per_band(F.expr("coalesce(summed_minutes, 0)"), bands)
-    airports = delayed.groupBy("origen").agg(F.count("*").alias("departures"), counts.alias("bands"))
+    airports = delayed.groupBy("origen").agg(
+        F.count("*").alias("departures"), counts.alias("bands")
+    )
     return airports.select("origen", "departures", F.inline("bands")).select(
         "origen", "band", "flights", percent("flights", "departures").alias("share_pct")
     )

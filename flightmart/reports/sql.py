@@ -69,7 +69,9 @@ TOP_DELAYED_ROUTES = f"""
     SELECT anio, trimestre, (row_number() OVER worst_first)::INT AS place,
            origen, destino, flights, delay_minutes, worst_flight
     FROM routes
-    WINDOW worst_first AS (PARTITION BY anio, trimestre ORDER BY delay_minutes DESC, origen, destino)
+    WINDOW worst_first AS (
+        PARTITION BY anio, trimestre ORDER BY delay_minutes DESC, origen, destino
+    )
     QUALIFY place <= 10
 """
 
@@ -142,7 +144,8 @@ BOOKING_CURVE = f"""
 CUSTOMER_COHORT_RETENTION = """
     WITH bookings AS (
         SELECT id_cliente, fecha_reserva,
-               date_trunc('month', min(fecha_reserva) OVER (PARTITION BY id_cliente))::DATE AS cohort
+               min(date_trunc('month', fecha_reserva)::DATE) OVER (PARTITION BY id_cliente)
+                   AS cohort
         FROM reservas WHERE id_cliente IS NOT NULL AND fecha_reserva IS NOT NULL
     ), sizes AS (
         SELECT cohort, count(DISTINCT id_cliente) AS cohort_size FROM bookings GROUP BY cohort

@@ -48,7 +48,8 @@ def parse_inserts(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
         return F.coalesce(*(F.when(F.col("tabla") == t.name, expression(t)) for t in tables))
 
     has_shape = per_table(lambda table: F.col("texto").rlike(head + _values_pattern(table)))
-    literals = F.regexp_extract_all("texto", F.lit(f"{_SQL_TEXT}|{_SQL_INTEGER}|NULL"), 0)
+    values = F.substr("texto", F.instr("texto", "("))
+    literals = F.regexp_extract_all(values, F.lit(f"{_SQL_TEXT}|{_SQL_INTEGER}|NULL"), 0)
     split = _with_once(named.where("tabla <> ''"), "literals", F.when(has_shape, literals))
     return split.withColumn("row_id", per_table(_key_if_values_fit))
 

@@ -43,10 +43,9 @@ class Warehouse:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for spec in specs:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
             folders = self.table(spec).data_folders()
             scans = [f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders]
-            rows = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+            rows = " UNION ALL ".join(scans) or f"SELECT {', '.join(spec.select_list())} LIMIT 0"
             self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{spec.name} AS {rows}")
 
 

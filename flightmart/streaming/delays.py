@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmart.operators.frames import union_all
 from flightmart.operators.joins import lookup
 from flightmart.operators.merge import with_keys_of
 from flightmart.schemas.operational import DELAYS, FLIGHTS
@@ -38,14 +39,15 @@ def start_daily_delays(
     totals = warehouse.table(DAILY_DELAYS)
 
     def apply(batch: DataFrame, batch_id: str) -> None:
-        delayed = with_keys_of(sources.flights, batch.select("id_vuelo").distinct(), FLIGHTS.key)
-        logged = lookup(batch, delayed.select("id_vuelo", "origen"), "id_vuelo").selectExpr(
-            *DAILY_DELAYS.key,
-            "1L AS delays",
-            "coalesce(minutos_retraso, 0L) AS total_minutes",
-            "minutos_retraso AS max_minutes",
+        logged = batch.groupBy("id_vuelo", "fecha").agg(
+            F.count("*").alias("delays"),
+            F.zeroifnull(F.sum("minutos_retraso")).alias("total_minutes"),
+            F.max("minutos_retraso").alias("max_minutes"),
         )
-        updated = totals.read().unionByName(logged).groupBy(*DAILY_DELAYS.key).agg(
+        delayed = with_keys_of(sources.flights, batch.select("id_vuelo").distinct(), FLIGHTS.key)
+        located = lookup(logged, delayed.select("id_vuelo", "origen"), "id_vuelo")
+        days = union_all([totals.read(), located]).groupBy(*DAILY_DELAYS.key)
+        updated = days.agg(
             F.sum("delays").alias("delays"),
             F.sum("total_minutes").alias("total_minutes"),
             F.max("max_minutes").alias("max_minutes"),

@@ -25,7 +25,7 @@ REPLAY_BATCHES = 3
 
 def watch_folder(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the table's declared schema."""
-    return spark.readStream.schema(spec.schema).option("recursiveFileLookup", True).parquet(location)
+    return spark.readStream.schema(spec.schema).parquet(location, recursiveFileLookup=True)
 
 
 def start_stream(

@@ -42,7 +42,8 @@ def apply_flight_changes(changes: DataFrame, delays: DataFrame, warehouse: Wareh
     def store_facts() -> None:
         versions = warehouse.table(FACT_VERSIONS)
         latest = keep_last(accepted(assessed), FLIGHTS.key, CHANGE_ORDER)
-        newer = checkpoint(newer_rows(versions.read_for(flights), latest, FLIGHTS.key, CHANGE_ORDER))
+        stored = versions.read_for(flights)
+        newer = checkpoint(newer_rows(stored, latest, FLIGHTS.key, CHANGE_ORDER))
         # Versions go last: after a stop in between, the same rows are found newer once more.
         warehouse.table(FACT_FLIGHT).patch(newer)
         versions.patch(newer)

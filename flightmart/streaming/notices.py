@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.airline import booking_is_cancelled, flight_is_cancelled
 from flightmart.operators.frames import union_all
-from flightmart.operators.joins import lookup
-from flightmart.operators.merge import with_keys_of, without_keys_of
-from flightmart.runtime import checkpoint, concurrently
+from flightmart.operators.joins import broadcast_if_small, lookup, row_bytes
+from flightmart.runtime import checkpoint, checkpoint_measuring, concurrently
 from flightmart.schemas.operational import BOOKINGS, FLIGHT_CHANGES, FLIGHTS
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
@@ -33,21 +32,33 @@ NOTICES = TableSpec(
 
 
 def issue_notices(events: DataFrame, warehouse: Warehouse) -> None:
-    """Remember a batch of bookings and cancellations, then write the notices that it touches."""
+    """Write the notices that a batch of bookings and cancellations calls for, and remember it.
+
+    A flight cancelled in this batch concerns all its bookings, an earlier one only the new ones.
+    """
     bookings, cancellations = warehouse.table(STANDING_BOOKINGS), warehouse.table(CANCELLATIONS)
     booked = events.where("id_reserva IS NOT NULL").select(*STANDING_BOOKINGS.columns)
-    heard = events.where("id_reserva IS NULL").select(*CANCELLATIONS.columns)
-    flights = cancellations.read_for(heard).unionByName(heard).groupBy("id_vuelo")
-    concurrently(
+    heard = events.where("id_reserva IS NULL").selectExpr(*CANCELLATIONS.columns, "true AS is_news")
+    flights = (
+        union_all([heard, cancellations.read_for(events)])
+        .groupBy("id_vuelo")
+        .agg(F.min("cancelled_at").alias("cancelled_at"), F.expr("count(is_news) > 0 AS is_news"))
+    )
+    _, (flights, measured) = concurrently(
         warehouse.spark,
         lambda: bookings.append(bookings.unseen(booked, small_batch=True)),
-        lambda: cancellations.patch(flights.agg(F.min("cancelled_at").alias("cancelled_at"))),
+        lambda: checkpoint_measuring(flights, size=F.zeroifnull(F.sum(row_bytes(flights)))),
+    )
+    cancelled = broadcast_if_small(flights, measured["size"])
+    notices = [
+        lookup(bookings.read(), cancelled.where("is_news"), "id_vuelo", "inner"),
+        lookup(booked, cancelled.where("NOT is_news"), "id_vuelo", "inner"),
+    ]
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(NOTICES).patch(union_all(notices)),
+        lambda: cancellations.patch(flights.where("is_news")),
     )
-    cancelled_now = heard.select("id_vuelo").distinct()
-    affected = with_keys_of(bookings.read(), cancelled_now, FLIGHTS.key)
-    touched = affected.unionByName(without_keys_of(booked, cancelled_now, FLIGHTS.key))
-    notices = lookup(touched, cancellations.read_for(events), "id_vuelo", "inner")
-    warehouse.table(NOTICES).patch(notices)
 
 
 def start_cancellation_notices(

@@ -91,7 +91,8 @@ def _contributions(states: DataFrame, sign: int) -> DataFrame:
 
 
 def _totals(*parts: DataFrame) -> DataFrame:
-    sums = union_all(parts).groupBy(*ROUTE).agg(*(F.sum(name).alias(name) for name in _CONTRIBUTION))
+    routes = union_all(parts).groupBy(*ROUTE)
+    sums = routes.agg(*(F.sum(name).alias(name) for name in _CONTRIBUTION))
     seats = {
         "asientos_disponibles": F.expr("IF(known_capacities > 0, asientos_disponibles, NULL)"),
         "asientos_ocupados": F.expr("IF(known_occupancies > 0, asientos_ocupados, NULL)"),

@@ -1,6 +1,6 @@
 """The declaration of a table: its columns and the rules that its rows must meet."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +50,19 @@ class TableSpec:
 
         A column that the batch lacks takes its default, or null. A null that it supplies stays.
         """
-        supplied = set(batch.columns)
+        return batch.selectExpr(*self.select_list(supplied=batch.columns))
 
-        def typed(name: str, sql_type: str) -> str:
-            value = name if name in supplied else self.defaults.get(name, "NULL")
-            return f"CAST({value} AS {sql_type}) AS {name}"
-
-        return batch.selectExpr(*(typed(*column) for column in self.columns.items()))
+    def select_list(self, supplied: Collection[str] = ()) -> list[str]:
+        """Return SQL for each column: its typed value if it is ``supplied``, else its default."""
+        values = {**self.defaults, **{name: name for name in supplied}}
+        return [
+            f"CAST({values.get(name, 'NULL')} AS {sql_type}) AS {name}"
+            for name, sql_type in self.columns.items()
+        ]
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """Return a DataFrame with this table's columns and no rows."""
-        return self.conform(spark.range(0).select()).limit(0)
+        return spark.range(0).selectExpr(*self.select_list()).limit(0)
 
     def rejects(self, columns: Mapping[str, str], key: tuple[str, ...]) -> "TableSpec":
         """Declare the companion table that keeps the rows this one refuses, with the reasons."""

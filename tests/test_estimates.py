@@ -24,7 +24,7 @@ def test_distinct_customers_are_within_five_percent(scattered, make_sources):
     draw = random.Random(8)
     customers = [f"P{number}" for number in range(30_000)] + ["agency"] * 15_000 + ["", None] * 500
     flights = draw_flights(draw, 90_000)
-    bookings = [booking(f"B{n}", draw.choice(customers), booked) for n, booked in enumerate(flights)]
+    bookings = [booking(f"B{n}", draw.choice(customers), seat) for n, seat in enumerate(flights)]
     exact = defaultdict(list)
     for row in bookings:
         origin, destination = ROUTES.get(row["id_vuelo"], (None, None))

@@ -1,7 +1,5 @@
 """CSV staging and SQL dumps give back exactly what was put in."""
 
-from pathlib import Path
-
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -102,10 +100,10 @@ def test_statement_broken_over_two_lines_of_a_file_is_malformed(spark, tmp_path)
 
 def test_warehouse_is_built_from_a_dump_alone(spark, tmp_path, warehouse):
     tables = {"vuelos": [flight("V1"), flight("V2", None)], "clientes": [customer("P1")]}
-    Path(tmp_path, "archive.sql").write_text("\n".join(insert_statements(tables)))
+    (tmp_path / "archive.sql").write_text("\n".join(insert_statements(tables)))
 
-    sizes = dict(rows_of(refresh_from_dump(spark, str(tmp_path), warehouse.location, "archive.sql")))
+    report = refresh_from_dump(spark, str(tmp_path), warehouse.location, "archive.sql")
 
     expected = {"vuelos": 2, "dim_vuelo": 2, "dim_clientes": 1, "resumen_clientes": 0}
-    assert sizes.items() >= expected.items()
+    assert dict(rows_of(report)).items() >= expected.items()
     assert rows_of(stored_facts(warehouse), "id_vuelo", "origen") == [("V1", "AAA")]

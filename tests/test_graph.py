@@ -22,13 +22,15 @@ def solved_pagerank(legs):
         flows[airports.index(destination), airports.index(origin)] += 1
     flows[:, flows.sum(axis=0) == 0] = 1
     system = np.eye(len(airports)) - 0.85 * flows / flows.sum(axis=0)
-    return dict(zip(airports, np.linalg.solve(system, np.full(len(airports), 0.15 / len(airports)))))
+    jumps = np.full(len(airports), 0.15 / len(airports))
+    return dict(zip(airports, np.linalg.solve(system, jumps)))
 
 
 def test_airport_rank_is_the_fixed_point(spark, make_sources):
     ring = [(f"R{stop}", f"R{(stop + 1) % 11}") for stop in range(11)]
     star = [(f"S{spoke}", "HUB") for spoke in range(30)] + [("HUB", "S0")] * 9
-    legs = [*ring, *star, ("HUB", "R0"), ("HUB", "END"), ("HUB", "HUB"), ("LOOP", "LOOP"), ("", "S1")]
+    oddities = [("HUB", "END"), ("HUB", "HUB"), ("LOOP", "LOOP"), ("", "S1")]
+    legs = [*ring, *star, ("HUB", "R0"), *oddities]
     ignored = [(None, "HUB"), ("HUB", "TOO LONG")]
     sources = make_sources(vuelos=[flight(f"V{n}", *leg) for n, leg in enumerate(legs + ignored)])
 

@@ -75,7 +75,8 @@ def test_each_link_is_explained(resolved):
         "C1": (3, "rare_name"),
         "B3": (1, None),
     }
-    assert {name: (resolved[name].records, resolved[name].matched_by) for name in expected} == expected
+    explained = {name: (resolved[name].records, resolved[name].matched_by) for name in expected}
+    assert explained == expected
 
 
 def test_no_customers_give_no_people(spark, make_sources):

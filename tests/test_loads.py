@@ -32,7 +32,8 @@ def test_new_label_is_numbered_on_although_it_sorts_first(make_sources, warehous
     for classes in (["Turista", "Negocios"], ["Turista", "Básica", None]):
         flights = [flight(f"V{n}", clase=name) for n, name in enumerate(classes)]
         load_labels(make_sources(vuelos=flights).flights, warehouse, "clase")
-    assert rows_of(warehouse.read(star.DIM_CLASS)) == [(1, "Negocios"), (2, "Turista"), (3, "Básica")]
+    numbered = [(1, "Negocios"), (2, "Turista"), (3, "Básica")]
+    assert rows_of(warehouse.read(star.DIM_CLASS)) == numbered
 
 
 def test_stored_customer_keeps_key_and_name(make_sources, warehouse):
@@ -103,7 +104,8 @@ def test_reports_are_the_same_from_the_warehouse_and_the_sources(spark, make_sou
 def test_bookings_without_a_key_are_kept_with_what_they_lack(spark, make_sources, warehouse):
     bookings = [booking("B1", "P1", "V1"), booking("B2", "P9", "V1"), booking("B3", None, None)]
     sources = make_sources(vuelos=[flight("V1")], clientes=[customer("P1")], reservas=bookings)
-    assert rows_of(fact_booking(spark, sources.location, warehouse.location)) == [("B1", 1, 1, 32, 0)]
+    facts = fact_booking(spark, sources.location, warehouse.location)
+    assert rows_of(facts) == [("B1", 1, 1, 32, 0)]
     lacking = rows_of(warehouse.read(BOOKING_REJECTS), "id_reserva", "reasons")
     assert lacking == [("B2", "id_cliente_pk"), ("B3", "id_cliente_pk,id_vuelo_pk")]
 
@@ -118,7 +120,8 @@ def test_occupancy_weighs_flights_by_capacity(make_sources, warehouse):
     load_route_occupancy(make_sources(vuelos=rows).flights, warehouse)
     expected = [("AAA-BBB", 2, 300, 190, Decimal("63.33")), ("aaa-BBB", 1, 0, 80, None)]
     assert rows_of(warehouse.read(star.ROUTE_STATS)) == expected
-    assert rows_of(warehouse.read(UNLABELLED_ROUTES), "origen", "reasons") == [(None, "ruta:missing")]
+    unlabelled = rows_of(warehouse.read(UNLABELLED_ROUTES), "origen", "reasons")
+    assert unlabelled == [(None, "ruta:missing")]
 
 
 def test_customer_share_stays_a_single_row(make_sources, warehouse):
@@ -140,4 +143,5 @@ def test_summary_stages_can_be_repeated_and_later_deliveries_upsert(make_sources
         (2, "Zuria", 3, None, "Ocasional"),
         (3, "Zuria", 12, None, "Frecuente"),
     ]
-    assert rows_of(warehouse.read(SUMMARY_REJECTS), "posicion", "reasons") == [(5, "nombre:too_long")]
+    refused = rows_of(warehouse.read(SUMMARY_REJECTS), "posicion", "reasons")
+    assert refused == [(5, "nombre:too_long")]

@@ -30,8 +30,8 @@ OBSERVED = {
     """,
     occupancy_forecast: """
         SELECT id_vuelo,
-               IF(capacidad > 0 AND ocupacion / capacidad BETWEEN 0 AND 2, ocupacion / capacidad, NULL)
-                   AS load_factor
+               CASE WHEN capacidad > 0 AND ocupacion / capacidad BETWEEN 0 AND 2
+                    THEN ocupacion / capacidad END AS load_factor
         FROM vuelos WHERE year(fecha_salida) = 2026
     """,
     booking_cancellation_model: f"""
@@ -115,10 +115,11 @@ def test_suggestions_come_from_the_closest_peers_and_are_new(make_sources):
     routes = {"sun": ("HOME", "SUN"), "sea": ("home ", "SEA"), "ice": ("FAR", "ICE")}
     trips = [("P1", "sun"), ("P2", "sun"), ("P2", "sea"), ("P3", "sun"), *[("P4", "ice")] * 50]
     bookings = [booking(f"B{number}", *trip) for number, trip in enumerate(trips)]
+    ignored = [booking("X", "P1", "ice", estado="Anulada"), booking("Y", None, "ice")]
     sources = make_sources(
         vuelos=[flight(name, *route) for name, route in routes.items()],
         clientes=[*map(customer, ["P1", "P2", "P3", "P5"]), customer("P4", pais=None)],
-        reservas=[*bookings, booking("X", "P1", "ice", estado="Anulada"), booking("Y", None, "ice")],
+        reservas=[*bookings, *ignored],
     )
     assert rows_of(recommend_destinations(sources, per_customer=1, min_peers=3)) == [
         ("P1", 1, "SEA", 1 / 3, "home_airport"),

@@ -14,7 +14,7 @@ from flightmart.operators.constraints import broken_primary_keys, orphans, repea
 from flightmart.operators.dedupe import keep_first, keep_last
 from flightmart.operators.frames import literal_table
 from flightmart.operators.heavy_hitters import heavy_hitters
-from flightmart.operators.joins import left_join_children, lookup
+from flightmart.operators.joins import left_join_children, lookup, with_group_figures
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.ranking import histogram, median, percentile, top_per_group
 from tests.support import frame, ordered, rows_of
@@ -98,6 +98,14 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
     assert rows_of(lookup(rows, table, "id", match_nulls=True)) == [(None, 2), ("", 1), ("b", None)]
 
 
+def test_group_figures_reach_every_row_without_gathering_the_hot_group(events, event_rows):
+    sized = with_group_figures(event_rows, ["owner"], "moment", F.count("*").alias("size"))
+    rows = sized.withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(owner for owner, _, _ in events)
+    assert ordered(row[:-1] for row in rows) == ordered((*row, sizes[row[0]]) for row in events)
+    assert max(Counter(row.task for row in rows if row.owner == "hot").values()) < sizes["hot"] / 2
+
+
 def test_parents_appear_once_per_child_or_once_alone(spark):
     parents = frame(spark, "id int", zip([1, 2]))
     children = frame(spark, "id int, child string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
@@ -106,7 +114,8 @@ def test_parents_appear_once_per_child_or_once_alone(spark):
 
 def test_nulls_break_primary_keys_but_not_unique_or_foreign_keys(spark):
     rows = frame(spark, "id int", zip([1, 1, 2, 3, None, None]))
-    assert rows_of(broken_primary_keys(rows, ["id"])) == [(None, 2, "null_key"), (1, 2, "repeated_key")]
+    broken = [(None, 2, "null_key"), (1, 2, "repeated_key")]
+    assert rows_of(broken_primary_keys(rows, ["id"])) == broken
     assert rows_of(repeated_keys(rows, ["id"])) == [(1, 2)]
     assert rows_of(orphans(rows, frame(spark, "id int", zip([1, 2])), "id")) == [(3,)]
 

@@ -32,7 +32,7 @@ def refreshed(spark, sources, tmp_path_factory):
 
 def test_second_refresh_publishes_nothing(sources, refreshed):
     versions = set(Path(refreshed.location).glob("*/_version-*"))
-    assert {version.parent.name for version in versions} >= {table.name for table in WAREHOUSE_TABLES}
+    assert {path.parent.name for path in versions} >= {table.name for table in WAREHOUSE_TABLES}
     refresh(sources, refreshed)
     assert set(Path(refreshed.location).glob("*/_version-*")) == versions
 

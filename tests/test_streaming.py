@@ -77,7 +77,8 @@ def test_late_and_rejected_changes_do_not_replace_a_fact(spark, make_sources, wa
     sources = make_sources(vuelos=[flight("V1")], vuelos_cambios=changes)
     facts = stream_fact_flight(spark, sources.location, warehouse.location, batches=4)
     assert rows_of(facts, "id_vuelo", "origen") == [("V1", "NEW")]
-    assert rows_of(warehouse.read(CHANGE_REJECTS), "id_cambio", "reasons") == [(3, "asientos_ocupados")]
+    refused = rows_of(warehouse.read(CHANGE_REJECTS), "id_cambio", "reasons")
+    assert refused == [(3, "asientos_ocupados")]
 
 
 def test_earlier_cancellation_arriving_later_corrects_the_notice(spark, make_sources):
