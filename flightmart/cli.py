@@ -1,6 +1,7 @@
 """The command line: list the jobs, run one, or refresh a warehouse between two databases."""
 
 import argparse
+import difflib
 import inspect
 import json
 import logging
@@ -34,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'flightmart list'")
+    run.add_argument("job", type=_job_name, help="a name from 'flightmart list'")
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--warehouse", help="warehouse folder; without it a load is a trial run")
     run.add_argument("--database", type=Path, help="JSON file with connection settings")
@@ -89,6 +90,13 @@ def _database(spark: SparkSession, settings: Path) -> Database:
     return Database(spark, **json.loads(settings.read_text(encoding="utf-8")))
 
 
+def _job_name(name: str) -> str:
+    if name not in JOBS:
+        (closest,) = difflib.get_close_matches(name, JOBS, n=1, cutoff=0)
+        raise argparse.ArgumentTypeError(f"there is no job {name}; did you mean {closest}?")
+    return name
+
+
 def _setting(text: str) -> tuple[str, object]:
     """Read ``name=value``, where the value is JSON or else plain text."""
     name, separator, value = text.partition("=")

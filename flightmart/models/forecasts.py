@@ -31,7 +31,7 @@ def delay_risk_model(spark: SparkSession, source_dir: str, year: int = SCORED_YE
     flights = sources.flights.join(delayed, "id_vuelo", "left").fillna({"delayed": 0})
     features = {
         "origin": normalize_label("origen"),
-        "time_of_day": minute_of_day("hora_salida") / MINUTES_PER_DAY - 0.5,
+        "time_of_day": F.round(minute_of_day("hora_salida") / MINUTES_PER_DAY - 0.5, 1),
         **_calendar_features(),
     }
     training, scoring = _of_year(flights, year - 1), _of_year(flights, year)
@@ -63,10 +63,10 @@ def booking_cancellation_model(
     bookings = lookup(sources.bookings, sources.customers, "id_cliente")
     bookings = lookup(bookings, sources.flights.select("id_vuelo", "fecha_salida"), "id_vuelo")
     bookings = bookings.withColumn("cancelled", booking_is_cancelled().cast("int"))
-    # Lead time is measured against a month, which an unknown one therefore stands for.
+    # Lead time counts in doublings from one month, which an unknown one therefore stands for.
     months_ahead = (F.when(days_ahead() < 0, 0).otherwise(days_ahead()) + 1) / 30
     features = {
-        "lead_time": F.log(months_ahead),
+        "lead_time": F.round(F.log2(months_ahead)) / 2,
         "class": normalize_label("clase"),
         "country": normalize_label("pais"),
         "tier": normalize_label("nivel_frecuencia"),
@@ -84,7 +84,7 @@ def _of_year(flights: DataFrame, year: int) -> DataFrame:
 
 def _calendar_features() -> dict[str, Column]:
     """Describe the day of departure by its weekday and its place on the circle of the seasons."""
-    season = F.dayofyear("fecha_salida") * (math.tau / 365.25)
+    season = F.month("fecha_salida") * (math.tau / 12)
     return {
         "weekday": F.weekday("fecha_salida").cast("string"),
         "season_sine": F.sin(season),

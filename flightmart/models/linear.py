@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightmart.models.fitting import fit
 from flightmart.runtime import checkpoint_measuring
 
-FEATURE_SLOTS = 1 << 15
+FEATURE_SLOTS = 1 << 14
 
 # The pull of each weight towards 0, in rows' worth of evidence. It matters for rare values only.
 PRIOR_STRENGTH = 5.0
@@ -53,13 +53,22 @@ def _fit_and_apply(
     features: Mapping[str, Column],
     label: str,
 ) -> DataFrame | None:
-    """Text features count as categories, and numeric ones as quantities."""
+    """Text features count as categories, and numeric ones as quantities.
+
+    Equal examples are merged into one with a weight, so the solver's many passes do not each read
+    the whole history. Features should therefore take few distinct values.
+    """
     inputs = {f"feature_{name}": value for name, value in features.items()}
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)
-    labelled = training.dropna(subset=label).withColumns(inputs).select(label, *inputs)
-    examples, measured = checkpoint_measuring(labelled, examples=F.count("*"))
-    if not measured["examples"]:
+    # A classifier needs each label apart, whereas least squares needs only their mean.
+    alike = [*inputs, label] if isinstance(estimator, LogisticRegression) else inputs
+    labelled = training.dropna(subset=label).withColumns(inputs).groupBy(*alike)
+    examples, measured = checkpoint_measuring(
+        labelled.agg(F.avg(label).alias("target"), F.count("*").alias("weight")),
+        rows=F.sum("weight"),
+    )
+    if not measured["rows"]:
         return None
-    estimator.setLabelCol(label).setRegParam(PRIOR_STRENGTH / measured["examples"])
-    model = fit(estimator, hasher.transform(examples))
+    estimator.setRegParam(PRIOR_STRENGTH / measured["rows"])
+    model = fit(estimator.setLabelCol("target").setWeightCol("weight"), hasher.transform(examples))
     return model.transform(hasher.transform(scoring.withColumns(inputs)))

@@ -14,40 +14,39 @@ from flightmart.functions.text import plain_label
 from flightmart.operators.dedupe import keep_first
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import top_per_group
-from flightmart.runtime import written
+from flightmart.runtime import checkpoint, written
 from flightmart.schemas.operational import ROUTE
 from flightmart.sources.operational import Sources
 
 # The habits of fewer people than this say less than those of the next wider group.
 MIN_PEERS = 50
 
+# Each peer group is blended with this many average customers, which steadies the small ones.
+PRIOR_PEERS = 100
+
 _PEER_GROUP = ["basis", "peer_group"]
 
 
 def recommend_destinations(
-    sources: Sources, per_customer: int, min_peers: int = MIN_PEERS
+    sources: Sources, per_customer: int, min_peers: int = MIN_PEERS, prior_peers: int = PRIOR_PEERS
 ) -> DataFrame:
     """Return each customer's best airports among those they have not flown to or from.
 
     ``basis`` names the customer's closest peer group that is large enough, and ``score`` is the
-    share of that group which has booked a flight there.
+    blended share of that group which has booked a flight there.
     """
     known = written(_known_airports(sources))
     members = written(_peer_groups(sources.customers, known))
-    sizes = members.groupBy(*_PEER_GROUP).agg(F.count("*").alias("peers"))
-    usable = sizes.where(f"peers >= {min_peers} OR basis = 'everyone'")
-    closest = keep_first(lookup(members, usable, _PEER_GROUP, "inner"), ["id_cliente"], ["width"])
+    rankings = written(_ranked_destinations(members, known, min_peers, prior_peers))
+    ranked_groups = rankings.where("popularity_rank = 1")
+    usable = lookup(members, ranked_groups, _PEER_GROUP, "left_semi")
+    closest = keep_first(usable, ["id_cliente"], ["width"])
     depth = F.sequence(F.lit(1), F.col("known_airports") + per_customer)
-    offers = lookup(
-        closest.withColumn("popularity_rank", F.explode(depth)),
-        _ranked_destinations(members, known),
-        [*_PEER_GROUP, "popularity_rank"],
-        "inner",
-    )
+    wanted = closest.withColumn("popularity_rank", F.explode(depth))
+    offers = lookup(wanted, rankings, [*_PEER_GROUP, "popularity_rank"], "inner")
     new = offers.join(known, ["id_cliente", "airport"], "left_anti")
-    return top_per_group(new, ["id_cliente"], ["popularity_rank"], per_customer).selectExpr(
-        "id_cliente", "place", "airport AS destino", "visitors / peers AS score", "basis"
-    )
+    best = top_per_group(new, ["id_cliente"], ["popularity_rank"], per_customer)
+    return best.selectExpr("id_cliente", "place", "airport AS destino", "score", "basis")
 
 
 def destination_recommendations(
@@ -85,9 +84,17 @@ def _peer_groups(customers: DataFrame, known: DataFrame) -> DataFrame:
     return groups.dropna(subset="peer_group")
 
 
-def _ranked_destinations(members: DataFrame, known: DataFrame) -> DataFrame:
-    """Rank the airports of each peer group. The window sees one row per airport."""
+def _ranked_destinations(
+    members: DataFrame, known: DataFrame, min_peers: int, prior_peers: int
+) -> DataFrame:
+    """Rank the airports of each peer group that is large enough, at one row per airport."""
     visits = lookup(known.where("arrivals > 0"), members, "id_cliente", "inner")
     visitors = visits.groupBy(*_PEER_GROUP, "airport").agg(F.count("*").alias("visitors"))
-    most_visited_first = Window.partitionBy(*_PEER_GROUP).orderBy(F.desc("visitors"), "airport")
-    return visitors.withColumn("popularity_rank", F.row_number().over(most_visited_first))
+    sizes = members.groupBy(*_PEER_GROUP).agg(F.count("*").alias("peers"))
+    large_enough = sizes.where(f"peers >= {min_peers} OR basis = 'everyone'")
+    counted = checkpoint(lookup(visitors, large_enough, _PEER_GROUP, "inner"))
+    overall = counted.where("basis = 'everyone'").selectExpr("airport", "visitors / peers AS share")
+    score = F.expr(f"(visitors + {prior_peers} * share) / (peers + {prior_peers})")
+    best_first = Window.partitionBy(*_PEER_GROUP).orderBy(F.desc("score"), "airport")
+    scored = lookup(counted, overall, "airport").withColumn("score", score)
+    return scored.withColumn("popularity_rank", F.row_number().over(best_first))

@@ -80,7 +80,7 @@ def with_measures(
     }
     measures = {name: F.expr(f"coalesce({origin}, 0)") for name, origin in origins.items()}
     measures["cancelado_flag"] = flight_is_cancelled().cast("int")
-    return lookup(flights, flight_delays, "id_vuelo").withColumns(measures)
+    return flights.join(flight_delays, "id_vuelo", "left").withColumns(measures)
 
 
 def with_date_key(flights: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -140,12 +140,12 @@ def with_reject_reasons(
 
 def assess_flights(
     flights: DataFrame,
-    delays: DataFrame,
+    flight_delays: DataFrame,
     warehouse: Warehouse,
     policy: DelayPolicy = DelayPolicy.LAST,
 ) -> DataFrame:
     """Add the fact's columns to flights, and the ``reasons`` for which each would be rejected."""
-    measured = with_measures(flights, delays_per_flight(delays), policy)
+    measured = with_measures(flights, flight_delays, policy)
     return with_reject_reasons(with_keys(measured, warehouse), unresolved_keys(), policy.fact)
 
 
@@ -153,13 +153,9 @@ def load_fact(
     sources: Sources, warehouse: Warehouse, policy: DelayPolicy = DelayPolicy.LAST
 ) -> LoadReport:
     """Load flights against the stored dimensions, replacing rows by flight and deleting none."""
-    assessed = assess_flights(sources.flights, sources.delays, warehouse, policy)
-    stored_columns = {**policy.fact.columns, **policy.rejects.columns}
-    return load_with_rejects(
-        assessed.select(*stored_columns),
-        warehouse.table(policy.fact),
-        warehouse.table(policy.rejects),
-    )
+    assessed = assess_flights(sources.flights, delays_per_flight(sources.delays), warehouse, policy)
+    fact, rejects = warehouse.table(policy.fact), warehouse.table(policy.rejects)
+    return load_with_rejects(assessed, fact, rejects)
 
 
 def load_star(

@@ -32,8 +32,12 @@ def keep_rejects(assessed: DataFrame, rejects: Table) -> None:
 def load_with_rejects(assessed: DataFrame, target: Table, rejects: Table) -> LoadReport:
     """Replace by key the accepted rows of a batch in ``target``, and keep the others."""
     is_accepted = F.col(REASONS) == ""
+    needed = {**rejects.spec.columns, **target.spec.columns}
+    # Source columns are carried along for the few rejected rows only.
+    source_only = needed.keys() - {*target.spec.columns, *rejects.spec.key, REASONS}
+    slim = assessed.withColumns({name: F.when(~is_accepted, F.col(name)) for name in source_only})
     assessed, counts = checkpoint_measuring(
-        assessed, loaded=F.count_if(is_accepted), rejected=F.count_if(~is_accepted)
+        slim.select(*needed), loaded=F.count_if(is_accepted), rejected=F.count_if(~is_accepted)
     )
     changed, _ = concurrently(
         target.spark,

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.operators.frames import union_all
 from flightmart.operators.joins import with_group_figures
 from flightmart.plans.refresh import refresh
-from flightmart.runtime import concurrently, written
+from flightmart.runtime import checkpoint, concurrently
 from flightmart.schemas.operational import CUSTOMERS, DELIVERIES, DUMP_LINES, OPERATIONAL_TABLES
 from flightmart.schemas.star import WAREHOUSE_TABLES
-from flightmart.sources.lines import inserted_rows, parse_inserts, read_numbered_lines
+from flightmart.sources.lines import parse_inserts, read_numbered_lines
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tablespec import TableSpec
@@ -31,17 +32,9 @@ def restore(
     The first well-formed statement for a key is ``loaded``; later ones are ``repeated``. Those and
     the ``malformed`` ones go to quarantine. Rows that are stored already are left as they are.
     """
-    statements = written(parse_inserts(lines, tables), partition_by="tabla")
-    account = _with_outcome(statements)
-
-    def load(table: TableSpec) -> None:
-        database.table(table).insert_unseen(inserted_rows(statements, table), order=["posicion"])
-
-    concurrently(
-        database.spark,
-        lambda: database.table(DUMP_QUARANTINE).insert_unseen(account.where("outcome <> 'loaded'")),
-        *(partial(load, table) for table in tables),
-    )
+    loads = (partial(_restore_table, lines, database, table) for table in tables)
+    account = checkpoint(_with_outcome(union_all(concurrently(database.spark, *loads))))
+    database.table(DUMP_QUARANTINE).insert_unseen(account.where("outcome <> 'loaded'"))
     return account.select("posicion", "tabla", "row_id", "outcome")
 
 
@@ -92,6 +85,15 @@ def _dump_lines(sources: Sources, dump_file: str | None) -> DataFrame:
     return read_numbered_lines(sources.spark, f"{sources.location}/{dump_file}")
 
 
+def _restore_table(lines: DataFrame, database: Warehouse, table: TableSpec) -> DataFrame:
+    """Load one table, and return its statements with their key as ``row_id`` if well formed."""
+    statements = checkpoint(parse_inserts(lines, table))
+    rows = statements.where("well_formed").select("posicion", *table.columns)
+    database.table(table).insert_unseen(rows, order=["posicion"])
+    row_id = f"IF(well_formed, {table.key[0]}, NULL) AS row_id"
+    return statements.selectExpr(*DUMP_LINES.columns, f"'{table.name}' AS tabla", row_id)
+
+
 def _with_outcome(statements: DataFrame) -> DataFrame:
     first = F.min("posicion").alias("first_posicion")
     compared = with_group_figures(statements, ["row_id", "tabla"], "posicion", first)

@@ -63,6 +63,5 @@ def flight_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     if warehouse_dir is None:
         return expected_facts(Sources(spark, source_dir))
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.table(FACT_FLIGHT).exists():
-        raise FileNotFoundError(f"{FACT_FLIGHT.name} has not been loaded into {warehouse_dir}")
+    warehouse.require(FACT_FLIGHT)
     return stored_facts(warehouse)

@@ -120,7 +120,9 @@ def dimension_drift(
         if warehouse_dir is None:
             members = storable(sources.read(table), dimension)
         else:
-            members = Warehouse(spark, warehouse_dir).read(dimension)
+            warehouse = Warehouse(spark, warehouse_dir)
+            warehouse.require(dimension)
+            members = warehouse.read(dimension)
         found = drift(members, sources.latest_changes(table), table.key[0], attributes)
         findings.append(found.selectExpr(f"'{dimension.name}' AS tabla", "*"))
     return union_all(findings)

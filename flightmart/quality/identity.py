@@ -115,15 +115,21 @@ def _mistyped(profiles: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(words) AS (position, word)")
         .where(F.length("word") >= SHORTEST_MISTYPED_WORD)
         .withColumn("other_words", F.expr(f"trim(concat({before}, ' ', {after}))"))
-        .withColumn("crowd", F.xxhash64(*all_but_one_word))
     )
     # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
-    crowds = words.groupBy("crowd").count().where("count > 1")
-    suspects = lookup(words, crowds, "crowd", "left_semi")
-    slips = suspects.select("profile", F.explode(_slips()).alias("slip"), *all_but_one_word)
+    suspects = _possibly_shared(words, all_but_one_word)
     key = ["slip", *all_but_one_word]
-    matched = with_group_figures(written(slips), key, "profile", *_id_range("profile"))
-    return matched.where("lowest < highest AND lowest < profile").select("profile", "lowest")
+    slips = written(suspects.withColumn("slip", F.explode(_slips())).select("profile", *key))
+    candidates = written(_possibly_shared(slips, key))
+    matched = with_group_figures(candidates, key, "profile", F.min("profile").alias("lowest"))
+    return matched.where("lowest < profile").select("profile", "lowest")
+
+
+def _possibly_shared(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the many rows whose key is unique, which counting its hash proves cheaply."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1")
+    return lookup(hashed, repeated, "key_hash", "left_semi")
 
 
 def _slips() -> Column:
@@ -134,7 +140,8 @@ def _slips() -> Column:
     pair = f"least({this}, {following}), '~', greatest({this}, {following})"
     either_order = f"concat({head}, {pair}, substr(word, i + 2))"
     patterns = f"i -> array({any_letter}, {extra_letter}, {either_order})"
-    return F.expr(f"flatten(transform(sequence(1, length(word) + 1), {patterns}))")
+    per_letter = F.expr(f"transform(sequence(1, length(word) + 1), {patterns})")
+    return F.array_distinct(F.flatten(per_letter))
 
 
 def _completed_by_name(profiles: DataFrame) -> DataFrame:
@@ -153,7 +160,9 @@ def _completed_by_flight(records: DataFrame, bookings: DataFrame) -> DataFrame:
     gaps = "stack(3, country, NULL, NULL, age, NULL, NULL) AS (country, age)"
     copies = seats.where("complete").selectExpr("id_vuelo", "name", "profile", gaps)
     key = ["id_vuelo", *_DETAILS]
-    aboard = copies.groupBy(*key).agg(*_id_range("profile"))
+    aboard = copies.groupBy(*key).agg(
+        F.min("profile").alias("lowest"), F.max("profile").alias("highest")
+    )
     fitting = lookup(seats.where("NOT complete"), aboard, key, "inner", match_nulls=True)
     choices = fitting.groupBy("profile").agg(
         F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
@@ -164,7 +173,3 @@ def _completed_by_flight(records: DataFrame, bookings: DataFrame) -> DataFrame:
 def _namesakes_of_incomplete(records: DataFrame) -> DataFrame:
     names = records.where("NOT complete").select("name").distinct()
     return lookup(records, names, "name", "left_semi")
-
-
-def _id_range(column: str) -> list[Column]:
-    return [F.min(column).alias("lowest"), F.max(column).alias("highest")]

@@ -63,7 +63,7 @@ def airport_delay_bands(
         bands = literal_table(spark, BAND_COLUMNS, DEFAULT_BANDS)
     sources = Sources(spark, source_dir)
     departures = sources.flights.dropna(subset="origen").where(~flight_is_cancelled())
-    delayed = lookup(departures, delays_per_flight(sources.delays), "id_vuelo")
+    delayed = departures.join(delays_per_flight(sources.delays), "id_vuelo", "left")
     counts = _count_per_band(F.expr("coalesce(summed_minutes, 0)"), bands)
     airports = delayed.groupBy("origen").agg(
         F.count("*").alias("departures"), counts.alias("bands")

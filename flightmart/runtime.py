@@ -1,10 +1,12 @@
 """What jobs need from the cluster: a session, shared scratch space and side-by-side actions."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,10 +15,14 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
+    # Split hot keys in joins, and hash rather than sort a side whose partitions prove small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let Spark remove checkpoints that are no longer used, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load is many short queries. These lower the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -45,11 +51,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_single_process(spark):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or posixpath.normpath(urlparse(configured).path) not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flightmart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flightmart-"))
     return context.getCheckpointDir()
 
 
@@ -64,21 +73,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the aggregates in ``metrics`` during the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def written(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def written(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in shared storage, and read that.
 
-    Unlike a checkpoint it can be pruned by column and partition, and Spark knows its true size.
+    Unlike a checkpoint it can be pruned by column, and Spark knows its true size.
     A checkpoint inherits an estimate, which a loop of self-joins would multiply without end.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark writes to a path literally but reads it as a pattern, and so would not find its own files.
+_GLOB_CHARACTERS = frozenset("*?[]{}\\")
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
@@ -13,6 +16,8 @@ class Folder:
         root = self._new_path(location)
         self._file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._file_system.makeQualified(root).toString()
+        if not _GLOB_CHARACTERS.isdisjoint(self.location):
+            raise ValueError(f"Choose a folder without wildcard characters: {self.location}")
 
     def path(self, name: str) -> str:
         """Return the full location of ``name``."""

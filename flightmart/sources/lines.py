@@ -5,7 +5,7 @@ must be accounted for one by one are matched against a strict pattern instead. T
 possessive, so they take linear time and no stack on long values.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,32 +33,31 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     return number_rows(lines, ["file", "split", "line"], "posicion").select("posicion", "texto")
 
 
-def parse_inserts(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    """Keep the lines that start a one-row ``INSERT`` into one of ``tables``, and take them apart.
+def parse_inserts(lines: DataFrame, table: TableSpec) -> DataFrame:
+    """Keep the lines that start a one-row ``INSERT`` into ``table``, and add its columns to them.
 
-    Adds ``tabla``, the ``literals`` between the brackets, and the row's key as ``row_id``. The
-    key is null if the statement is malformed: it needs one value per column, each of the column's
-    type, and a key that is not ``NULL``.
+    ``well_formed`` tells whether the statement has one value per column, each of the column's type,
+    and a key that is not ``NULL``. The columns mean nothing where it does not.
     """
-    spelled = "|".join(table.name.capitalize() for table in tables)
-    head = rf"\AINSERT INTO ({spelled}) VALUES "
-    named = lines.withColumn("tabla", F.lower(F.regexp_extract("texto", head, 1)))
-
-    def per_table(expression: Callable[[TableSpec], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("tabla") == t.name, expression(t)) for t in tables))
-
-    has_shape = per_table(lambda table: F.col("texto").rlike(head + _values_pattern(table)))
-    values = F.substr("texto", F.instr("texto", "("))
+    head = f"INSERT INTO {table.name.capitalize()} VALUES "
+    values = F.substr("texto", F.lit(len(head) + 1))
+    patterns = (_SQL_LITERALS.get(sql_type, _SQL_INTEGER) for sql_type in table.columns.values())
+    shape = ",".join(f" *+(?:{pattern}|NULL) *+" for pattern in patterns)
+    has_shape = values.rlike(rf"\A\({shape}\);\z")
     literals = F.regexp_extract_all(values, F.lit(f"{_SQL_TEXT}|{_SQL_INTEGER}|NULL"), 0)
-    split = _with_once(named.where("tabla <> ''"), "literals", F.when(has_shape, literals))
-    return split.withColumn("row_id", per_table(_key_if_values_fit))
+    statements = lines.where(F.col("texto").startswith(head))
+    split = _with_once(statements, "_literals", F.when(has_shape, literals))
 
-
-def inserted_rows(statements: DataFrame, table: TableSpec) -> DataFrame:
-    """Return ``posicion`` and the typed row of each well-formed, parsed insert into ``table``."""
-    own = statements.where(f"tabla = '{table.name}' AND row_id IS NOT NULL")
-    values = _typed_values(table)
-    return own.selectExpr("posicion", *(f"{value} AS {name}" for name, value in values.items()))
+    columns = {}
+    checks = [f"{name} IS NOT NULL" for name in table.key]
+    for index, (name, sql_type) in enumerate(table.columns.items()):
+        literal = f"_literals[{index}]"
+        text = _unquoted(literal, "'") if sql_type in _SQL_LITERALS else literal
+        columns[name] = F.expr(f"IF({literal} = 'NULL', NULL, try_cast({text} AS {sql_type}))")
+        if sql_type != "string":
+            checks.append(f"({literal} = 'NULL' OR {name} IS NOT NULL)")
+    typed = split.withColumns(columns)
+    return typed.withColumn("well_formed", F.expr(" AND ".join(checks))).drop("_literals")
 
 
 def with_csv_record(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -82,31 +81,6 @@ def with_csv_record(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return split.withColumns({**values, **flags}).drop("_fields")
 
 
-def _values_pattern(table: TableSpec) -> str:
-    literals = (_SQL_LITERALS.get(sql_type, _SQL_INTEGER) for sql_type in table.columns.values())
-    return r"\(" + ",".join(f" *+(?:{literal}|NULL) *+" for literal in literals) + r"\);\z"
-
-
-def _typed_values(table: TableSpec) -> dict[str, str]:
-    """Return SQL for each column's value; null for ``NULL`` and for a literal that does not fit."""
-    values = {}
-    for index, (name, sql_type) in enumerate(table.columns.items()):
-        text = _unquoted(f"literals[{index}]", "'")
-        values[name] = f"IF(literals[{index}] = 'NULL', NULL, try_cast({text} AS {sql_type}))"
-    return values
-
-
-def _key_if_values_fit(table: TableSpec) -> Column:
-    values = _typed_values(table)
-    all_fit = " AND ".join(
-        f"(literals[{index}] = 'NULL' OR {values[name]} IS NOT NULL)"
-        for index, (name, sql_type) in enumerate(table.columns.items())
-        if sql_type != "string"
-    )
-    (key,) = table.key
-    return F.expr(f"IF({all_fit or 'true'}, string({values[key]}), NULL)")
-
-
 def _unquoted(value: str, quote: str) -> str:
     """Return SQL that strips the quotes from a quoted ``value`` and halves the doubled ones."""
     mark = f"chr({ord(quote)})"

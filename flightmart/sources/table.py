@@ -46,7 +46,7 @@ class _Version:
 
 
 class Table:
-    """A stored table. It reads as empty until its first load creates it.
+    """A stored table. A load creates it if it is missing, and until then it reads as empty.
 
     A batch must hold one row per key, unless the load is given an order to choose by. Loads return
     the number of rows they added or changed, and leave an existing table as it is when that is 0.
@@ -61,8 +61,14 @@ class Table:
         """Return the table as it is now. Later loads do not change the returned rows."""
         return self._rows(self._current())
 
+    def create_if_missing(self) -> None:
+        """Record the table and its columns, without rows. An existing table is left as it is."""
+        version = self._current()
+        if version.number == 0:
+            self._publish(version)
+
     def exists(self) -> bool:
-        """Tell whether some load has created the table."""
+        """Tell whether the table has been created."""
         return self._current().number > 0
 
     def is_empty(self) -> bool:

@@ -5,13 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.frames import union_all
-from flightmart.runtime import scratch_folder
+from flightmart.runtime import concurrently, scratch_folder
 from flightmart.sources.table import Table
 from flightmart.tablespec import TableSpec
 
 
 class Warehouse:
-    """The tables below ``location``, which is created by the first load.
+    """The tables below ``location``, which is created with the first of them.
 
     Without a location it is a new, empty warehouse in the shared scratch space, for trial runs.
     """
@@ -20,6 +20,15 @@ class Warehouse:
         self.spark = spark
         self.location = location or scratch_folder(spark, "warehouse")
 
+    def create_tables(self, specs: Iterable[TableSpec]) -> None:
+        """Create the missing tables, and fail early if an existing one has other columns."""
+        concurrently(self.spark, *(self.table(spec).create_if_missing for spec in specs))
+
+    def require(self, spec: TableSpec) -> None:
+        """Fail unless a table exists, so that a mistyped location does not pass for empty."""
+        if not self.table(spec).exists():
+            raise FileNotFoundError(f"There is no table {spec.name} in {self.location}")
+
     def table(self, spec: TableSpec) -> Table:
         """Open a table for loading."""
         return Table(self.spark, f"{self.location}/{spec.name}", spec)

@@ -32,7 +32,7 @@ def start_customer_dimension(
     changes: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Key new customers by their first change, after those of ``sources``. None is updated."""
-    if not warehouse.table(DIM_CUSTOMER).exists():
+    if warehouse.table(DIM_CUSTOMER).is_empty():
         load_customers(sources.customers, warehouse)
 
     def apply(batch: DataFrame, _batch_id: str) -> None:

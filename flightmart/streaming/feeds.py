@@ -83,7 +83,7 @@ def _cut(rows: DataFrame, arrival: Column, batches: int, feed: Folder) -> None:
     ordered = rows.withColumn("_arrival", arrival.cast("double"))
     bounds = ordered.approxQuantile("_arrival", [n / batches for n in range(1, batches)], 0.01)
     passed = (F.when(F.col("_arrival") > bound, 1).otherwise(0) for bound in bounds)
-    batch = F.format_string("%06d", sum(passed, F.lit(0)))
+    batch = F.lpad(sum(passed, F.lit(0)).cast("string"), 6, "0")
     draft = f"cutting-{uuid.uuid4().hex}"
     batched = ordered.withColumn("batch", batch).drop("_arrival")
     batched.write.partitionBy("batch").parquet(feed.path(draft))

@@ -10,7 +10,7 @@ from flightmart.operators.constraints import accepted, rejected
 from flightmart.operators.dedupe import keep_last
 from flightmart.operators.merge import newer_rows, with_keys_of
 from flightmart.plans.dimensions import add_fact_members
-from flightmart.plans.flight_fact import assess_flights, load_star
+from flightmart.plans.flight_fact import assess_flights, delays_per_flight, load_star
 from flightmart.plans.star_views import stored_facts
 from flightmart.runtime import checkpoint, concurrently
 from flightmart.schemas.operational import CHANGE_ORDER, FLIGHT_CHANGES, FLIGHTS
@@ -33,9 +33,13 @@ def apply_flight_changes(changes: DataFrame, delays: DataFrame, warehouse: Wareh
     Deletions are ignored, since the fact keeps every flight it has seen.
     """
     flights = changes.where("NOT borrado")
-    add_fact_members(flights, warehouse)
     own_delays = with_keys_of(delays, flights.select("id_vuelo").distinct(), FLIGHTS.key)
-    assessed = assess_flights(flights, own_delays, warehouse)
+    _, flight_delays = concurrently(
+        warehouse.spark,
+        lambda: add_fact_members(flights, warehouse),
+        lambda: checkpoint(delays_per_flight(own_delays)),
+    )
+    assessed = assess_flights(flights, flight_delays, warehouse)
     columns = {**FLIGHT_CHANGES.columns, **FACT_FLIGHT.columns}
     assessed = checkpoint(assessed.select(*columns, REASONS))
 
@@ -57,8 +61,8 @@ def apply_flight_changes(changes: DataFrame, delays: DataFrame, warehouse: Wareh
 def start_flight_fact(
     changes: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Follow a stream of flight changes, first loading the fact from ``sources`` if it is new."""
-    if not warehouse.table(FACT_FLIGHT).exists():
+    """Follow a stream of flight changes. An empty fact is first loaded from ``sources``."""
+    if warehouse.table(FACT_FLIGHT).is_empty():
         load_star(sources, warehouse)
 
     def apply(batch: DataFrame, _batch_id: str) -> None:

@@ -32,3 +32,16 @@ def test_refresh_then_report_from_the_warehouse(spark, make_sources, warehouse,
 def test_option_that_a_job_does_not_take_is_refused():
     with pytest.raises(SystemExit, match="takes no colour"):
         main(["run", "crew_workload", "--source", "anywhere", "--set", "colour=red"])
+
+
+def test_mistyped_job_gets_a_suggestion(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "route_ocupancy", "--source", "anywhere"])
+    assert "did you mean route_occupancy?" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("folder", "error"), [("typo", FileNotFoundError), ("a[1]", ValueError)])
+def test_unusable_warehouse_is_not_taken_for_an_empty_one(make_sources, tmp_path, folder, error):
+    places = ["--source", make_sources().location, "--warehouse", str(tmp_path / folder)]
+    with pytest.raises(error):
+        main(["run", "dimension_drift", *places])

@@ -121,7 +121,7 @@ def test_suggestions_come_from_the_closest_peers_and_are_new(make_sources):
         clientes=[*map(customer, ["P1", "P2", "P3", "P5"]), customer("P4", pais=None)],
         reservas=[*bookings, *ignored],
     )
-    assert rows_of(recommend_destinations(sources, per_customer=1, min_peers=3)) == [
+    assert rows_of(recommend_destinations(sources, 1, min_peers=3, prior_peers=0)) == [
         ("P1", 1, "SEA", 1 / 3, "home_airport"),
         ("P3", 1, "SEA", 1 / 3, "home_airport"),
         ("P4", 1, "SUN", 3 / 5, "everyone"),

@@ -40,8 +40,8 @@ def test_second_refresh_publishes_nothing(sources, refreshed):
 def test_refresh_that_failed_between_dimensions_is_completed(sources, refreshed, warehouse):
     with failing_once(DIM_ROUTE), pytest.raises(OSError, match="stopped"):
         refresh(sources, warehouse)
-    assert warehouse.table(DIM_CLASS).exists()
-    assert not warehouse.table(DIM_ROUTE).exists() and not warehouse.table(FACT_FLIGHT).exists()
+    assert not warehouse.table(DIM_CLASS).is_empty()
+    assert warehouse.table(DIM_ROUTE).is_empty() and warehouse.table(FACT_FLIGHT).is_empty()
     refresh(sources, warehouse)
     assert content(warehouse) == content(refreshed)
 
