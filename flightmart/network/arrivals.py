@@ -27,16 +27,15 @@ def earliest_by_airport(timed: DataFrame, start: str, not_before: int, transfer:
     flights = timed.where(F.col("departs") >= not_before)
     links = Links.of(flights.selectExpr("origen AS src", "destino AS dst", "departs", "arrives"))
     best = links.nodes.where(F.col("node") == start).selectExpr(
-        "node AS airport", f"bigint({not_before - transfer}) AS reached", "true AS improved"
+        "node", f"bigint({not_before - transfer}) AS reached", "true AS improved"
     )
     while True:
         for _ in range(LEGS_PER_CHECKPOINT):
             best = _one_leg_further(best, links, transfer)
         best, status = checkpoint_measuring(best, improved=F.count_if("improved"))
         if not status["improved"]:
-            return best.where(F.col("airport") != start).drop("improved")
-        reached = links.per_node(best.selectExpr("airport AS dst", "reached"))
-        known = lookup(links.rows, reached, "dst")
+            return best.where(F.col("node") != start).selectExpr("node AS airport", "reached")
+        known = lookup(links.rows, links.per_node(best.selectExpr("node AS dst", "reached")), "dst")
         useful = known.where("stay OR reached IS NULL OR arrives < reached")
         links = Links.storing(useful.drop("reached"))
 
@@ -58,9 +57,9 @@ def earliest_arrivals(
 
 
 def _one_leg_further(best: DataFrame, links: Links, transfer: int) -> DataFrame:
-    catchable = f"airport = src AND (stay OR (improved AND departs >= reached + {transfer}))"
+    catchable = f"improved AND departs >= reached + {transfer}"
     soonest, before = "min(IF(stay, reached, arrives))", "min(IF(stay, reached, NULL))"
-    offers = links.joined_to(links.per_node(best), catchable).groupBy(F.expr("dst AS airport"))
+    offers = links.joined_to(links.per_node(best), "src", catchable).groupBy(F.expr("dst AS node"))
     return offers.agg(
         F.expr(f"{soonest} AS reached"), F.expr(f"{soonest} IS DISTINCT FROM {before} AS improved")
     )

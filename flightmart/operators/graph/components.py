@@ -35,13 +35,13 @@ def _labels(edges: DataFrame) -> DataFrame:
     """
     both_ways = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
     links = written(both_ways.distinct())
-    labels = links.where("src = dst").selectExpr("src AS node", "xxhash64(src) AS label")
+    labels = links.where("src = dst").selectExpr("src", "xxhash64(src) AS label")
     for _ in range(STEPS_PER_PASS):
-        offers = labels.join(links, F.expr("node = src")).groupBy(F.expr("dst AS node"))
+        offers = lookup(links, labels, "src", "inner").groupBy(F.expr("dst AS src"))
         lowest = F.min("label")
         labels = offers.agg(lowest.alias("label"), (lowest < F.max("label")).alias("open"))
     labels, status = checkpoint_measuring(labels, open=F.count_if("open"))
-    labels = labels.drop("open")
+    labels = labels.selectExpr("src AS node", "label")
     if not status["open"]:
         return labels.withColumn("pass", F.lit(0))
     merged = _renamed(links.where("src < dst"), labels).where("src <> dst")

@@ -44,9 +44,14 @@ class Links:
         """Mark for broadcast, if nodes are few, a state no larger than their ``stay`` edges."""
         return broadcast_if_small(state, self.node_bytes)
 
-    def joined_to(self, state: DataFrame, condition: str) -> DataFrame:
-        """Join a loop's state to the links, which are broadcast if they are small."""
-        return state.join(broadcast_if_small(self.rows, self.size_bytes), F.expr(condition))
+    def joined_to(self, state: DataFrame, end: str, only_if: str = "true") -> DataFrame:
+        """Join the state of each ``node`` to the links that have it at one ``end``.
+
+        Small links are broadcast. For large ones the comparison is null-safe, so that Spark can
+        split a hub's links for the reason given at :func:`~flightmart.operators.joins.lookup`.
+        """
+        links = broadcast_if_small(self.rows, self.size_bytes)
+        return state.join(links, F.expr(f"node <=> {end} AND (stay OR ({only_if}))"))
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def _cycle(estimate: DataFrame, links: Links) -> tuple[DataFrame, np.ndarray]:
     unused = (f"0D AS {name}" for name in earlier)
     stepped = estimate.selectExpr("node", "x", *unused, f"error AS {newest}")
     for _ in range(STEPS_PER_CYCLE):
-        stepped = links.joined_to(stepped, "node = src").groupBy(F.expr("dst AS node")).agg(*step)
+        stepped = links.joined_to(stepped, "src").groupBy(F.expr("dst AS node")).agg(*step)
     pairs = combinations_with_replacement(_ERRORS, 2)
     sums = F.expr(f"array({', '.join(f'sum({left} * {right})' for left, right in pairs)})")
     stepped, measured = checkpoint_measuring(stepped, products=sums)

@@ -46,7 +46,7 @@ def reach(edges: DataFrame) -> DataFrame:
 
 
 def _one_hop_further(found: DataFrame, links: Links) -> DataFrame:
-    offers = links.joined_to(found, "node = dst AND (stay OR fresh <> 0)")
+    offers = links.joined_to(found, "dst", only_if="fresh <> 0")
     own = (
         F.expr(f"bit_or(IF(stay, {name}, 0)) AS {name}")
         for name in ("seen", "direct", "max_hops", "total_hops")

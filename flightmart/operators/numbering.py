@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.dedupe import keep_first
 from flightmart.runtime import checkpoint_measuring
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -12,13 +13,14 @@ _ROW_BITS = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add the column ``name``, which numbers the rows from 1 without gaps by a unique ``order``.
+    """Add the column ``name``, which numbers the rows from 1 without gaps by ``order``.
 
-    The rows are sorted into ranges and counted within each; a range then starts where the ones
-    before it end. Range bounds are sampled and would differ between two evaluations, so the
-    sorted rows are checkpointed before they are counted.
+    Of rows that tie, only one is kept. The rows are sorted into ranges and counted within each; a
+    range then starts where the ones before it end. Range bounds are sampled and would differ
+    between two evaluations, so the sorted rows are checkpointed before they are counted.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    distinct = keep_first(rows.repartitionByRange(*order), key=order, order=[])
+    ranged = distinct.sortWithinPartitions(*order)
     within_range = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1
     placed, seen = checkpoint_measuring(
         ranged.withColumns({"_range": F.spark_partition_id(), name: within_range}),

@@ -53,7 +53,7 @@ def add_members(
     order: Sequence[str] = (),
     small_batch: bool = False,
 ) -> int:
-    """Give the storable, unseen ones among distinct ``candidates`` the next keys, and store them.
+    """Give the storable, unseen ones among ``candidates`` the next keys, and store them.
 
     Keys follow ``order``, by default the natural key, and leave no gaps. They do not depend on how
     the candidates are partitioned. Returns the number of new members.

@@ -4,13 +4,13 @@ Spark can neither merge into plain Parquet nor overwrite a table that it is read
 therefore writes a new folder and then publishes a small version file that lists the folders of
 the table. Until that file appears readers see the old table, so a load can stop at any moment.
 
-A load writes only the rows that it adds or changes. The table is rewritten when those changes
-have grown large or numerous enough to slow reading. One job at a time may write to a table.
+A load writes only the rows that it adds or changes. Small folders are merged when there are many,
+and the whole table is rewritten once much of it has changed. One job at a time may write to it.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ from flightmart.runtime import write_counting
 from flightmart.sources.files import Folder
 from flightmart.tablespec import TableSpec
 
-REWRITE_ABOVE_FOLDERS = 32
-REWRITE_ABOVE_PATCHED_SHARE = 0.5
+MERGE_ABOVE_FOLDERS = 16
+REWRITE_ABOVE_PATCHED_SHARE = 0.25
 
 
 class SchemaMismatch(Exception):
@@ -33,9 +33,9 @@ class SchemaMismatch(Exception):
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. Folders are listed oldest first, with their row counts.
+    """The content of a version file. Folders are listed with their row counts.
 
-    A row in ``patches`` supersedes the row with its key in ``base`` and in earlier patches.
+    A row in ``patches`` supersedes the row with its key in ``base`` and in the patches before it.
     """
 
     schema: str
@@ -80,8 +80,7 @@ class Table:
 
         For a small batch this only scans the table, and spares later joins from shuffling it.
         """
-        key = self.spec.natural_key
-        return with_keys_of(self.read(), batch.select(*key).distinct(), key)
+        return self._rows(self._current(), batch.select(*self.spec.natural_key).distinct())
 
     def unseen(self, batch: DataFrame, small_batch: bool = False) -> DataFrame:
         """Keep the rows of ``batch`` whose natural key is not stored.
@@ -162,14 +161,20 @@ class Table:
         else:
             version = replace(version, base={**version.base, **written})
         if written or version.number == 0:
-            self._publish(self._rewritten(version) if self._is_fragmented(version) else version)
+            self._publish(self._tidied(version))
         return sum(written.values())
 
-    @staticmethod
-    def _is_fragmented(version: _Version) -> bool:
-        patched_limit = REWRITE_ABOVE_PATCHED_SHARE * sum(version.base.values())
-        folders = len(version.base) + len(version.patches)
-        return folders > REWRITE_ABOVE_FOLDERS or sum(version.patches.values()) > patched_limit
+    def _tidied(self, version: _Version) -> _Version:
+        base, patches = version.base, version.patches
+        if sum(patches.values()) > REWRITE_ABOVE_PATCHED_SHARE * sum(base.values()):
+            return self._rewritten(version)
+        if len(patches) > MERGE_ABOVE_FOLDERS:
+            return replace(version, patches=self._write(self._latest_patches(version)))
+        if len(base) > MERGE_ABOVE_FOLDERS:
+            smaller_half = sorted(base, key=base.get)[: len(base) // 2]
+            others = {name: rows for name, rows in base.items() if name not in smaller_half}
+            return replace(version, base=others | self._write(self._scan(smaller_half)))
+        return version
 
     def _rewritten(self, version: _Version) -> _Version:
         return replace(version, base=self._write(self._rows(version)), patches={})
@@ -179,21 +184,24 @@ class Table:
         count = write_counting(self.spec.conform(rows), self._folder.path(name))
         return {name: count} if count else {}
 
-    def _rows(self, version: _Version) -> DataFrame:
-        base = self._scan(*version.base)
+    def _rows(self, version: _Version, keys: DataFrame | None = None) -> DataFrame:
+        base = self._scan(version.base, keys)
         if not version.patches:
             return base
-        patches = [self._scan(name) for name in version.patches]
-        latest = patches[0]
-        if len(patches) > 1:
-            aged = (patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(patches))
-            latest = keep_last(union_all(aged), self.spec.key, ["_age"]).drop("_age")
-        return replace_rows(base, latest, self.spec.key)
-
-    def _scan(self, *names: str) -> DataFrame:
-        if not names:
+        return replace_rows(base, self._latest_patches(version, keys), self.spec.key)
+
+    def _latest_patches(self, version: _Version, keys: DataFrame | None = None) -> DataFrame:
+        patches = [self._scan([name], keys) for name in version.patches]
+        if len(patches) == 1:
+            return patches[0]
+        dated = (patch.withColumn("_load", F.lit(load)) for load, patch in enumerate(patches))
+        return keep_last(union_all(dated), self.spec.key, ["_load"]).drop("_load")
+
+    def _scan(self, folders: Collection[str], keys: DataFrame | None = None) -> DataFrame:
+        if not folders:
             return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.schema).parquet(*map(self._folder.path, names))
+        rows = self.spark.read.schema(self.spec.schema).parquet(*map(self._folder.path, folders))
+        return rows if keys is None else with_keys_of(rows, keys, keys.columns)
 
     def _current(self) -> _Version:
         name = self._folder.last_name("_version-*.json")

@@ -45,6 +45,13 @@ def test_stored_customer_keeps_key_and_name(make_sources, warehouse):
     assert stored == [(1, "P5", "First"), (2, "P1", "Lower id")]
 
 
+def test_customer_listed_twice_gets_one_key(make_sources, warehouse):
+    twice = [customer("P1", "B"), customer("P1", "A"), customer("P2", "C")]
+    load_customers(make_sources(clientes=twice).customers, warehouse)
+    stored = rows_of(warehouse.read(star.DIM_CUSTOMER), "id_cliente_pk", "nombre")
+    assert stored == [(1, "A"), (2, "C")]
+
+
 def test_unfit_airports_are_rejected_and_use_no_key(make_sources, warehouse):
     rows = [flight("V1", None), flight("V2", "SIXSIX"), flight("V3", "ZZZ"), flight("V4", "AAA")]
     flights = make_sources(vuelos=rows).flights

@@ -41,7 +41,7 @@ def test_numbers_are_dense_and_independent_of_partitioning(spark, scattered):
     names = [f"{letter}{number}" for letter in "aZé😀～" for number in range(100)]
     expected = [(name, number) for number, name in enumerate(sorted(names), 1)]
     for session, partitions in ((spark, 1), (scattered, 7)):
-        rows = frame(session, "name string", zip(names)).repartition(partitions)
+        rows = frame(session, "name string", zip(names + names[::7])).repartition(partitions)
         assert rows_of(number_rows(rows, ["name"], "number")) == expected
 
 

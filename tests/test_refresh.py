@@ -38,6 +38,7 @@ def test_second_refresh_publishes_nothing(sources, refreshed):
 
 
 def test_refresh_that_failed_between_dimensions_is_completed(sources, refreshed, warehouse):
+    warehouse.create_tables([DIM_ROUTE])
     with failing_once(DIM_ROUTE), pytest.raises(OSError, match="stopped"):
         refresh(sources, warehouse)
     assert not warehouse.table(DIM_CLASS).is_empty()

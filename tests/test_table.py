@@ -118,7 +118,7 @@ def test_replayed_batch_counts_once(people):
 
 
 def test_any_sequence_of_loads_behaves_like_a_dictionary(warehouse, batch, monkeypatch):
-    monkeypatch.setattr(table_module, "REWRITE_ABOVE_FOLDERS", 5)
+    monkeypatch.setattr(table_module, "MERGE_ABOVE_FOLDERS", 3)
     draw = random.Random(5)
     table = warehouse.table(PEOPLE)
     expected = {key: (key, "first", 0) for key in range(5, 60)}
@@ -137,6 +137,15 @@ def test_any_sequence_of_loads_behaves_like_a_dictionary(warehouse, batch, monke
         assert rows_of(table.read()) == ordered(expected.values())
 
 
+def test_many_small_appends_do_not_pile_up_as_folders(people, batch, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_ABOVE_FOLDERS", 3)
+    added = [(key, "new", 0) for key in range(3, 9)]
+    for row in added:
+        people.append(batch(row))
+    assert len(people.data_folders()) <= 3
+    assert rows_of(people.read()) == [*STORED, *added]
+
+
 def test_registered_views_show_the_tables_to_sql(spark, warehouse, people, batch):
     people.patch(batch((2, "patched", 0)))
     nobody = replace(PEOPLE, name="nobody")
