@@ -25,7 +25,7 @@ STEPS_PER_CYCLE = 8
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Return the ``score`` of each ``node``, given edges with a positive ``weight``.
 
     Scores add up to 1, and each has a relative error of at most about twice ``tolerance``.

@@ -123,19 +123,23 @@ def unresolvable_keys() -> dict[str, Column]:
     """Tell for each key whether a flight would lack it even in dimensions loaded from itself."""
     in_calendar = f"fecha_salida BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'"
     return {
-        "fecha_key": F.expr(f"({in_calendar}) IS NOT TRUE"),
+        "fecha_key": F.expr(f"fecha_salida IS NULL OR NOT {in_calendar}"),
         "ruta_key": breaks_any(declared_rules(DIM_ROUTE, ROUTE)),
         "clase_key": F.isnull("clase"),
         "estado_key": F.isnull("estado"),
     }
 
 
+def oversized_measures(fact: TableSpec = FACT_FLIGHT) -> dict[str, Column]:
+    """Tell for each measure whether it lies outside the range of its column in ``fact``."""
+    return {name: fits_type(name, fact.columns[name]).broken for name in FACT_MEASURES}
+
+
 def with_reject_reasons(
     measured: DataFrame, lacking_keys: Mapping[str, Column], fact: TableSpec = FACT_FLIGHT
 ) -> DataFrame:
     """Add ``reasons``: the keys that a flight lacks, then its measures too large for ``fact``."""
-    too_large = {name: fits_type(name, fact.columns[name]).broken for name in FACT_MEASURES}
-    return measured.withColumn(REASONS, list_reasons({**lacking_keys, **too_large}))
+    return measured.withColumn(REASONS, list_reasons({**lacking_keys, **oversized_measures(fact)}))
 
 
 def assess_flights(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.functions.dates import date_key
 from flightmart.functions.text import normalize_label
-from flightmart.operators.constraints import accepted
+from flightmart.operators.constraints import any_of
 from flightmart.operators.joins import lookup
 from flightmart.plans.dimensions import LABEL_DIMENSIONS
 from flightmart.plans.flight_fact import (
     delays_per_flight,
+    oversized_measures,
     unresolvable_keys,
     with_measures,
     with_reject_reasons,
@@ -53,7 +54,12 @@ def first_load_outcome(sources: Sources) -> DataFrame:
 
 def expected_facts(sources: Sources) -> DataFrame:
     """Return what :func:`stored_facts` would give after a first load of ``sources``."""
-    flights = accepted(first_load_outcome(sources)).withColumnRenamed("fecha_salida", "fecha_cal")
+    keyed = sources.flights
+    for lacks_key in unresolvable_keys().values():
+        keyed = keyed.where(~lacks_key)
+    measured = with_measures(keyed, delays_per_flight(sources.delays))
+    fitting = measured.where(~any_of(oversized_measures().values()))
+    flights = fitting.withColumnRenamed("fecha_salida", "fecha_cal")
     labels = {column: normalize_label(column) for column in LABEL_DIMENSIONS}
     return flights.withColumns({"fecha_key": date_key("fecha_cal"), **labels}).select(*_COLUMNS)
 

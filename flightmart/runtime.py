@@ -104,7 +104,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them finish before the first failure is raised, so none is left writing behind the
     caller's back.
     """
-    inherit_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit_job_properties(action)) for action in actions]
+    # Each action needs its own copy of the job properties, in which Spark keeps per-query state.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]

@@ -37,7 +37,7 @@ def test_airport_rank_is_the_fixed_point(spark, make_sources):
     ranked = airport_rank(spark, sources.location).collect()
 
     scores = {row.airport: row.score for row in ranked}
-    assert scores == pytest.approx(solved_pagerank(legs), rel=2e-8)
+    assert scores == pytest.approx(solved_pagerank(legs), rel=2e-9)
     departures = Counter({row.airport: row.departures for row in ranked})
     assert departures == Counter(origin for origin, _ in legs)
 

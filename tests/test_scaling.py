@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether jobs survive large and skewed tables."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,13 @@ def test_scan_reads_only_the_columns_it_needs(spark, small_sample):
     assert "struct<origen:string,destino:string,capacidad:int,ocupacion:int>" in plan
 
 
+def test_reports_push_the_calendar_down_to_the_scan(spark, small_sample):
+    verbose = spark.newSession()
+    verbose.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = final_plan(JOBS["monthly_route_kpis"](verbose, small_sample))
+    assert "GreaterThanOrEqual(fecha_salida,2025-01-01)" in plan
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "anything")
 
@@ -85,3 +94,14 @@ def test_side_by_side_actions_inherit_the_callers_job_properties(spark):
         assert concurrently(spark, lambda: context.getLocalProperty("owner")) == ["nightly"]
     finally:
         context.setLocalProperty("owner", None)
+
+
+def test_side_by_side_actions_do_not_see_each_others_job_properties(spark):
+    both_have_set = Barrier(2, timeout=60)
+
+    def set_and_read(owner):
+        spark.sparkContext.setLocalProperty("owner", owner)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert concurrently(spark, lambda: set_and_read("a"), lambda: set_and_read("b")) == ["a", "b"]
