@@ -59,7 +59,7 @@ def _route_minutes(timed: DataFrame, span: int) -> DataFrame:
     days = f"sequence(floor(since / {MINUTES_PER_DAY}), floor(minute / {MINUTES_PER_DAY}))"
     return (
         events.withColumn("day", F.explode(F.expr(days)))
-        .groupBy("airport", "day", "minute", "other")
+        .groupBy("minute", "day", "airport", "other")
         .agg(
             F.max("wanted").alias("wanted"),
             F.sum("flights").alias("flights"),
@@ -75,8 +75,8 @@ def _onward_by_route(route_minutes: DataFrame, span: int) -> DataFrame:
     Sums over a range are differences of running sums, because Spark would add up a sliding frame
     afresh for every row. All windows share one shuffle.
     """
-    airport_day = Window.partitionBy("airport", "day")
-    route_day = Window.partitionBy("airport", "day", "other")
+    airport_day = Window.partitionBy("day", "airport")
+    route_day = Window.partitionBy("day", "airport", "other")
 
     def to_elsewhere(name: str) -> Column:
         sums = []
@@ -87,7 +87,7 @@ def _onward_by_route(route_minutes: DataFrame, span: int) -> DataFrame:
             sums.append(until_end - F.coalesce(too_early, F.lit(0)))
         return sums[0] - sums[1]
 
-    totals = route_minutes.repartition("airport", "day").withColumns(
+    totals = route_minutes.repartition("day", "airport").withColumns(
         {"connections": to_elsewhere("flights"), "onward_seats": to_elsewhere("seats")}
     )
     first = "CASE WHEN connections = 0 THEN NULL WHEN next.other = other THEN next.alternative"
@@ -100,7 +100,7 @@ def _with_next_departure(route_minutes: DataFrame) -> DataFrame:
 
     It comes with its ``alternative``: the first flight after it that goes somewhere else.
     """
-    airport_day = Window.partitionBy("airport", "day")
+    airport_day = Window.partitionBy("day", "airport")
     backwards = airport_day.orderBy(F.desc("minute"), F.desc("first_flight"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     from_here = backwards.rowsBetween(Window.unboundedPreceding, 0)

@@ -75,7 +75,7 @@ def _chained(stretches: DataFrame, continues: str) -> DataFrame:
 
     The result tells whether a merged stretch ``opens`` or ``closes`` that customer and hour.
     """
-    in_order = Window.partitionBy("id_cliente", "hour").orderBy("departs", "first_flight")
+    in_order = Window.partitionBy("hour", "id_cliente").orderBy("departs", "first_flight")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = stretches.withColumns(
         {

@@ -103,9 +103,13 @@ def approx_route_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     routes = bookings.groupBy(*ROUTE).agg(F.count("*").alias("bookings"), sketch)
     # Spark's rollup of no rows has no grand total. This row supplies one and adds nothing to it.
     nothing = literal_table(spark, {"bookings": "bigint"}, [(0,)])
-    levels = union_all([routes, nothing]).rollup(*ROUTE).agg(
+    merged = F.hll_union_agg("sketch", True)
+    # Merging a sketch with itself makes it forget the order in which it met its customers.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
+    rollup = union_all([routes, nothing]).rollup(*ROUTE)
+    levels = rollup.agg(
         F.sum("bookings").alias("bookings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("customers"),
+        estimate.alias("customers"),
         F.grouping("origen").alias("is_network"),
     )
     return levels.where("bookings > 0 OR is_network = 1").drop("is_network")

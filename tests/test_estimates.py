@@ -41,6 +41,17 @@ def test_distinct_customers_are_within_five_percent(scattered, make_sources):
         assert (counted, estimate) == (len(booked), pytest.approx(len(set(booked)), rel=0.05))
 
 
+def test_estimate_ignores_repeats_and_the_order_of_bookings(spark, make_sources):
+    sizes = {"V1": 9_000, "V2": 900, "V3": 3_000}
+    seats = [(f"P{number}", booked) for booked, size in sizes.items() for number in range(size)]
+    estimates = []
+    for listed in (seats, seats[::-1] + seats[::3]):
+        bookings = [booking(f"B{number}", *seat) for number, seat in enumerate(listed)]
+        sources = make_sources(vuelos=FLIGHT_ROWS, reservas=bookings)
+        estimates.append(rows_of(approx_route_customers(spark, sources.location).drop("bookings")))
+    assert estimates[0] == estimates[1]
+
+
 def test_network_without_bookings_has_a_total_of_zero(spark, make_sources):
     assert rows_of(approx_route_customers(spark, make_sources().location)) == [(None, None, 0, 0)]
 
