@@ -53,10 +53,11 @@ def _fit_and_apply(
     features: Mapping[str, Column],
     label: str,
 ) -> DataFrame | None:
-    """Text features count as categories, and numeric ones as quantities.
+    """Fit on ``training`` and apply to ``scoring``; None if there is nothing to learn from.
 
-    Equal examples are merged into one with a weight, so the solver's many passes do not each read
-    the whole history. Features should therefore take few distinct values.
+    Text features count as categories, and numeric ones as quantities. Equal examples are merged
+    into one with a weight, so the solver's many passes do not each read the whole history.
+    Features should therefore take few distinct values.
     """
     inputs = {f"feature_{name}": value for name, value in features.items()}
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS)

@@ -33,7 +33,8 @@ def restore(
     the ``malformed`` ones go to quarantine. Rows that are stored already are left as they are.
     """
     loads = (partial(_restore_table, lines, database, table) for table in tables)
-    account = checkpoint(_with_outcome(union_all(concurrently(database.spark, *loads))))
+    statements = union_all(concurrently(database.spark, *loads))
+    account = checkpoint(_with_outcome(statements))
     database.table(DUMP_QUARANTINE).insert_unseen(account.where("outcome <> 'loaded'"))
     return account.select("posicion", "tabla", "row_id", "outcome")
 

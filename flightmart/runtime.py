@@ -1,6 +1,5 @@
 """What jobs need from the cluster: a session, shared scratch space and side-by-side actions."""
 
-import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -53,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if configured:
-        if current is None or posixpath.normpath(urlparse(configured).path) not in current:
+        if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
         if not is_single_process(spark):

@@ -2,19 +2,21 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.dedupe import keep_last
 from flightmart.runtime import checkpoint
 from flightmart.schemas import operational
+from flightmart.sources.table import Table
 from flightmart.tablespec import TableSpec
 
 
 class Sources:
     """The tables ``<location>/<name>.parquet``, each a file or a folder of files.
 
-    They are read with their declared schemas. ``overrides`` supplies some tables from elsewhere,
-    such as a database or a restored dump.
+    They are read with their declared schemas. A folder into which a dump has been restored serves
+    as well. ``overrides`` supplies some tables from elsewhere, such as a database.
     """
 
     def __init__(
@@ -31,7 +33,14 @@ class Sources:
         """Return the rows of one table."""
         if spec in self._overrides:
             return self._overrides[spec]
-        return self.spark.read.schema(spec.schema).parquet(f"{self.location}/{spec.name}.parquet")
+        path = f"{self.location}/{spec.name}"
+        try:
+            return self.spark.read.schema(spec.schema).parquet(f"{path}.parquet")
+        except AnalysisException:
+            restored = Table(self.spark, path, spec)
+            if not restored.exists():
+                raise
+            return restored.read()
 
     @property
     def flights(self) -> DataFrame:

@@ -34,15 +34,17 @@ NOTICES = TableSpec(
 def issue_notices(events: DataFrame, warehouse: Warehouse) -> None:
     """Write the notices that a batch of bookings and cancellations calls for, and remember it.
 
-    A flight cancelled in this batch concerns all its bookings, an earlier one only the new ones.
+    A cancellation is news if no earlier one is known. News concerns all bookings of the flight,
+    whereas a known cancellation concerns only those in this batch.
     """
     bookings, cancellations = warehouse.table(STANDING_BOOKINGS), warehouse.table(CANCELLATIONS)
     booked = events.where("id_reserva IS NOT NULL").select(*STANDING_BOOKINGS.columns)
-    heard = events.where("id_reserva IS NULL").selectExpr(*CANCELLATIONS.columns, "true AS is_news")
-    flights = (
-        union_all([heard, cancellations.read_for(events)])
-        .groupBy("id_vuelo")
-        .agg(F.min("cancelled_at").alias("cancelled_at"), F.expr("count(is_news) > 0 AS is_news"))
+    heard = events.where("id_reserva IS NULL").select(*CANCELLATIONS.columns)
+    known = cancellations.read_for(events).withColumn("known_at", F.col("cancelled_at"))
+    reports = union_all([heard, known]).groupBy("id_vuelo")
+    flights = reports.agg(
+        F.expr("min(cancelled_at) AS cancelled_at"),
+        F.expr("min(cancelled_at) IS DISTINCT FROM min(known_at) AS is_news"),
     )
     _, (flights, measured) = concurrently(
         warehouse.spark,
@@ -54,11 +56,9 @@ def issue_notices(events: DataFrame, warehouse: Warehouse) -> None:
         lookup(bookings.read(), cancelled.where("is_news"), "id_vuelo", "inner"),
         lookup(booked, cancelled.where("NOT is_news"), "id_vuelo", "inner"),
     ]
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(NOTICES).patch(union_all(notices)),
-        lambda: cancellations.patch(flights.where("is_news")),
-    )
+    # Cancellations go last: after a stop in between, the same ones are news once more.
+    warehouse.table(NOTICES).patch(union_all(notices))
+    cancellations.patch(flights.where("is_news"))
 
 
 def start_cancellation_notices(

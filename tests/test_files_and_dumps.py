@@ -12,6 +12,7 @@ from flightmart.runtime import scratch_folder
 from flightmart.schemas.operational import OPERATIONAL_TABLES
 from flightmart.sources.csv_staging import CsvStage, read_csv
 from flightmart.sources.lines import read_numbered_lines
+from flightmart.sources.operational import Sources
 from tests.awkward import awkward_tables
 from tests.rows import customer, flight, lines
 from tests.support import frame, ordered, rows_of
@@ -86,7 +87,7 @@ def test_dump_restores_every_value_and_a_rerun_adds_nothing(spark, make_sources,
 
     for spec in OPERATIONAL_TABLES:
         expected = ordered(map(row.get, spec.columns) for row in tables[spec.name])
-        assert rows_of(warehouse.read(spec)) == expected
+        assert rows_of(Sources(spark, warehouse.location).read(spec)) == expected
     quarantined = [(3, repeated, "repeated"), (len(statements) + 3, cut_short, "malformed")]
     assert rows_of(warehouse.read(DUMP_QUARANTINE), "posicion", "texto", "outcome") == quarantined
 

@@ -16,7 +16,7 @@ from flightmart.streaming.customers import (
 from flightmart.streaming.delays import DAILY_DELAYS, stream_daily_delays
 from flightmart.streaming.feeds import watch_folder
 from flightmart.streaming.flight_fact import CHANGE_REJECTS, FACT_VERSIONS, stream_fact_flight
-from flightmart.streaming.notices import NOTICES, stream_cancellation_notices
+from flightmart.streaming.notices import CANCELLATIONS, NOTICES, stream_cancellation_notices
 from flightmart.streaming.occupancy import (
     FLIGHT_STATES,
     LIVE_OCCUPANCY,
@@ -37,6 +37,7 @@ from tests.support import differences, duckdb_over, equivalent_sql, failing_once
         (stream_customer_summary, LIVE_SUMMARY, True),
         (stream_daily_delays, DAILY_DELAYS, True),
         (stream_cancellation_notices, NOTICES, False),
+        (stream_cancellation_notices, CANCELLATIONS, True),
     ],
 )
 def test_stream_resumes_after_a_stop(spark, make_sources, warehouse, job, table, after_storing):
