@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.dedupe import keep_last
 from flightmart.runtime import checkpoint
 from flightmart.schemas import operational
+from flightmart.sources.files import Folder
 from flightmart.sources.table import Table
 from flightmart.tablespec import TableSpec
 
@@ -33,14 +33,12 @@ class Sources:
         """Return the rows of one table."""
         if spec in self._overrides:
             return self._overrides[spec]
-        path = f"{self.location}/{spec.name}"
-        try:
-            return self.spark.read.schema(spec.schema).parquet(f"{path}.parquet")
-        except AnalysisException:
-            restored = Table(self.spark, path, spec)
-            if not restored.exists():
-                raise
-            return restored.read()
+        folder, file_name = Folder(self.spark, str(self.location)), f"{spec.name}.parquet"
+        if not folder.exists(file_name):
+            restored = Table(self.spark, folder.path(spec.name), spec)
+            if restored.exists():
+                return restored.read()
+        return self.spark.read.schema(spec.schema).parquet(folder.path(file_name))
 
     @property
     def flights(self) -> DataFrame:
