@@ -1,9 +1,10 @@
 """Running a tokenizer over a column of texts, encoding each distinct word only once."""
 
 import os
+import re
 from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import islice
 from pathlib import Path
@@ -25,6 +26,8 @@ LONGEST_REMEMBERED_WORD = 48
 # First bytes of the UTF-8 characters that may be white space.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+_MARKER = b" ^"
+_JOINABLE = re.compile(rb" [^\x00-\x20\xc2\xe1-\xe3^][^^]*")
 _PROBE = "It's a test, isn't it.\n\n  Of   the 12 345 e.g.,a.b ÉTÉ \u0301x \t(New York).\n end. "
 
 
@@ -74,12 +77,15 @@ class Encoder(ABC):
             self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._packed([words[each].decode() for each in missing])):
-            found[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = ids
+        new = self._encode_words([words[place] for place in missing])
+        for place in missing:
+            found[place] = new[words[place]]
+        self._known.update(item for item in new.items() if len(item[0]) <= LONGEST_REMEMBERED_WORD)
         return found
 
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        return dict(zip(words, self._packed([word.decode() for word in words])))
+
     def _packed(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self.encode_texts(texts)]
 
@@ -101,11 +107,23 @@ class JsonTokenizer(Encoder):
 
     def encode_texts(self, texts: list[str]) -> Iterable[list[int]]:
         """Encode each text on its own, few at a time because the library's results are large."""
-        remaining = iter(texts)
-        while some := list(islice(remaining, 1024)):
+        for some in _in_runs(texts, 32):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield encoding.ids
 
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words in long runs with a marker after each, which halves the library's cost."""
+        joinable = list(filter(_JOINABLE.fullmatch, words))
+        runs = [_MARKER.join([*run, b""]).decode() for run in _in_runs(joinable, 256)]
+        marker, *encoded = self._packed([_MARKER.decode(), *runs])
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)
+        ends = np.flatnonzero(ids == int.from_bytes(marker[:ID_BYTES], "little"))
+        if len(marker) != ID_BYTES or len(ends) != len(joinable):
+            return super()._encode_words(words)
+        packed = cut_bytes(np.delete(ids, ends), np.r_[0, ends - np.arange(len(ends))])
+        found = dict(zip(joinable, packed.to_numpy(False)))
+        return found | super()._encode_words([word for word in words if word not in found])
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -144,6 +162,10 @@ def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), offsets // ID_BYTES
 
 
+def _in_runs(items: list, size: int) -> Iterator[list]:
+    return (items[start : start + size] for start in range(0, len(items), size))
+
+
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
