@@ -34,9 +34,9 @@ REPEAT_WINDOW = 8
 
 # Tukey's "far out": this many interquartile ranges beyond a quartile.
 FENCE_WIDTH = 3.0
-# A group's quartiles lean towards those of the next wider group, as if that added so many texts.
-PRIOR_DOCUMENTS = 20
-# Ratios of texts shorter than this are noisy, and get more slack by the square root of the shortfall.
+# A group's sketch starts with this many documents at each quartile of the next wider group.
+PRIOR_DOCUMENTS = 10
+# Ratios of shorter texts are noisy, and get more slack by the square root of the shortfall.
 STEADY_WORDS = 100
 
 GROUP = ("lang", "source")
@@ -133,13 +133,13 @@ def fences(sketches: DataFrame) -> DataFrame:
     group = ["signal"]
     quartiles = quantile_sketch.quantiles(sketches, group, shares)
     for narrower in GROUP:
-        wider = quartiles.select(*group, F.struct(*shares).alias("wider"))
-        own = quantile_sketch.quantiles(sketches, [*group, narrower], shares)
-        trust = F.col("count") / (F.col("count") + PRIOR_DOCUMENTS)
-        quartiles = lookup(own, wider, group, "inner", match_nulls=True).withColumns(
-            {name: trust * F.col(name) + (1 - trust) * F.col("wider")[name] for name in shares}
-        )
+        subgroups = sketches.select(*group, narrower).distinct()
+        inherited = lookup(subgroups, quartiles, group, "inner", match_nulls=True)
         group = [*group, narrower]
+        typical = inherited.withColumn("value", F.explode(F.array(*shares)))
+        prior = quantile_sketch.sketch(typical, group, "value", PRIOR_DOCUMENTS)
+        merged = sketches.select(*prior.columns).union(prior)
+        quartiles = quantile_sketch.quantiles(merged, group, shares)
     reach = f"{FENCE_WIDTH} * (third - first)"
     entry = F.expr(f"struct(signal, struct(first - {reach} AS low, third + {reach} AS high))")
     return quartiles.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))

@@ -16,10 +16,11 @@ RELATIVE_ERROR = 0.005
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
-def sketch(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def sketch(rows: DataFrame, group: Sequence[str], value: str, weight: int = 1) -> DataFrame:
     """Count the non-negative values of each group by ``bucket``. Zero has the null bucket."""
     bucket = F.ceil(F.log(value) / log(_GROWTH)).alias("bucket")
-    return rows.where(F.col(value).isNotNull()).groupBy(*group, bucket).count()
+    known = rows.where(F.col(value).isNotNull())
+    return known.groupBy(*group, bucket).agg((F.count("*") * weight).alias("count"))
 
 
 def merge(sketches: DataFrame, group: Sequence[str]) -> DataFrame:

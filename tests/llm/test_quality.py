@@ -86,9 +86,10 @@ def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, medium_sampl
     labelled = quality_rules(spark, medium_sample).join(
         read_table(spark, medium_sample, "labels"), "doc_id"
     )
-    outcomes = Counter(rows_of(labelled, "quality", "kept"))
-    assert outcomes[1, False] <= 0.01 * outcomes[1, True]
-    assert outcomes[0, True] <= 0.05 * outcomes[0, False]
+    # The base rules are fixed, and also take good documents that are merely short.
+    outcomes = Counter(rows_of(labelled.where("NOT base_failed"), "quality", "kept"))
+    assert outcomes[1, False] == 0
+    assert outcomes[0, True] < 0.05 * outcomes[0, False]
 
 
 def test_merged_sketches_give_quantiles_within_their_error(scattered):
