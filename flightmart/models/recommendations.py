@@ -1,9 +1,11 @@
 """New destinations for each customer, from where similar customers fly.
 
-Customers are similar when they share a home airport, and less so when they share only a country.
+Customers are similar when they share a favourite destination, a home airport or a country.
 Comparing customers in pairs, or scoring every destination for everyone, would be quadratic. Each
-peer group instead ranks its destinations once, and a customer reads down that ranking just far
-enough to get past the airports they know. Every customer has one vote, however much they book.
+peer group instead ranks its destinations once, and a customer reads down the ranking of each of
+their groups just far enough to get past the airports they know. Since one group is everyone, a
+list is full as long as any booked destination is new. Every traveller has one vote, however much
+they book.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,42 +13,45 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.airline import booking_is_cancelled
 from flightmart.functions.text import plain_label
-from flightmart.operators.dedupe import keep_first
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import top_per_group
 from flightmart.runtime import checkpoint, written
 from flightmart.schemas.operational import ROUTE
 from flightmart.sources.operational import Sources
 
-# The habits of fewer people than this say less than those of the next wider group.
-MIN_PEERS = 50
-
-# Each peer group is blended with this many average customers, which steadies the small ones.
+# Each peer group is blended with this many average travellers, which steadies the small ones.
 PRIOR_PEERS = 100
 
+# What the customers of a peer group share, from the narrowest group to the widest.
+_BASES = ["favourite", "home_airport", "country", "everyone"]
 _PEER_GROUP = ["basis", "peer_group"]
 
 
 def recommend_destinations(
-    sources: Sources, per_customer: int, min_peers: int = MIN_PEERS, prior_peers: int = PRIOR_PEERS
+    sources: Sources, per_customer: int, prior_peers: int = PRIOR_PEERS
 ) -> DataFrame:
     """Return each customer's best airports among those they have not flown to or from.
 
-    ``basis`` names the customer's closest peer group that is large enough, and ``score`` is the
-    blended share of that group which has booked a flight there.
+    ``score`` is the blended share of travellers who have booked a flight there, in the peer group
+    where that share is highest. ``basis`` names the group; on a tie, the narrowest.
     """
     known = written(_known_airports(sources))
     members = written(_peer_groups(sources.customers, known))
-    rankings = written(_ranked_destinations(members, known, min_peers, prior_peers))
-    ranked_groups = rankings.where("popularity_rank = 1")
-    usable = lookup(members, ranked_groups, _PEER_GROUP, "left_semi")
-    closest = keep_first(usable, ["id_cliente"], ["width"])
+    rankings = written(_ranked_destinations(members, known, prior_peers))
     depth = F.sequence(F.lit(1), F.col("known_airports") + per_customer)
-    wanted = closest.withColumn("popularity_rank", F.explode(depth))
+    wanted = members.withColumn("popularity_rank", F.explode(depth))
     offers = lookup(wanted, rankings, [*_PEER_GROUP, "popularity_rank"], "inner")
-    new = offers.join(known, ["id_cliente", "airport"], "left_anti")
-    best = top_per_group(new, ["id_cliente"], ["popularity_rank"], per_customer)
-    return best.selectExpr("id_cliente", "place", "airport AS destino", "score", "basis")
+    scored = offers.groupBy("id_cliente", "airport").agg(
+        *(F.expr(f"max(IF(basis = '{basis}', score, NULL)) AS {basis}") for basis in _BASES)
+    )
+    new = scored.join(known, ["id_cliente", "airport"], "left_anti")
+    best_first = [F.desc("score"), "airport"]
+    best = top_per_group(
+        new.withColumn("score", F.greatest(*_BASES)), ["id_cliente"], best_first, per_customer
+    )
+    basis = F.coalesce(*(F.when(F.col(basis) == F.col("score"), basis) for basis in _BASES))
+    destination = F.col("airport").alias("destino")
+    return best.select("id_cliente", "place", destination, "score", basis.alias("basis"))
 
 
 def destination_recommendations(
@@ -69,30 +74,26 @@ def _known_airports(sources: Sources) -> DataFrame:
 
 
 def _peer_groups(customers: DataFrame, known: DataFrame) -> DataFrame:
-    """Place each customer in up to three groups. Home is the airport they leave from most."""
+    """Place each customer in their groups, by where they fly to and leave from most."""
     travellers = known.groupBy("id_cliente").agg(
-        F.expr("min_by(airport, struct(-departures, arrivals, airport)) AS home"),
-        F.count("*").alias("known_airports"),
+        F.expr("min_by(airport, struct(-arrivals, departures, airport)) AS favourite"),
+        F.expr("min_by(airport, struct(-departures, arrivals, airport)) AS home_airport"),
+        F.count("*").cast("int").alias("known_airports"),
     )
-    countries = customers.select("id_cliente", plain_label("pais").alias("country"))
-    groups = countries.join(travellers, "id_cliente", "left").selectExpr(
-        "id_cliente",
-        "int(coalesce(known_airports, 0)) AS known_airports",
-        "stack(3, 1, 'home_airport', home, 2, 'country', country, 3, 'everyone', '')"
-        " AS (width, basis, peer_group)",
+    countries = customers.select(
+        "id_cliente", plain_label("pais").alias("country"), F.lit("").alias("everyone")
     )
+    described = countries.join(travellers, "id_cliente", "left").fillna({"known_airports": 0})
+    groups = described.unpivot(["id_cliente", "known_airports"], _BASES, *_PEER_GROUP)
     return groups.dropna(subset="peer_group")
 
 
-def _ranked_destinations(
-    members: DataFrame, known: DataFrame, min_peers: int, prior_peers: int
-) -> DataFrame:
-    """Rank the airports of each peer group that is large enough, at one row per airport."""
+def _ranked_destinations(members: DataFrame, known: DataFrame, prior_peers: int) -> DataFrame:
+    """Rank the airports of each peer group, at one row per airport."""
     visits = lookup(known.where("arrivals > 0"), members, "id_cliente", "inner")
     visitors = visits.groupBy(*_PEER_GROUP, "airport").agg(F.count("*").alias("visitors"))
-    sizes = members.groupBy(*_PEER_GROUP).agg(F.count("*").alias("peers"))
-    large_enough = sizes.where(f"peers >= {min_peers} OR basis = 'everyone'")
-    counted = checkpoint(lookup(visitors, large_enough, _PEER_GROUP, "inner"))
+    sizes = members.groupBy(*_PEER_GROUP).agg(F.expr("count_if(known_airports > 0) AS peers"))
+    counted = checkpoint(lookup(visitors, sizes, _PEER_GROUP, "inner"))
     overall = counted.where("basis = 'everyone'").selectExpr("airport", "visitors / peers AS share")
     score = F.expr(f"(visitors + {prior_peers} * share) / (peers + {prior_peers})")
     best_first = Window.partitionBy(*_PEER_GROUP).orderBy(F.desc("score"), "airport")

@@ -121,14 +121,39 @@ def test_suggestions_come_from_the_closest_peers_and_are_new(make_sources):
         clientes=[*map(customer, ["P1", "P2", "P3", "P5"]), customer("P4", pais=None)],
         reservas=[*bookings, *ignored],
     )
-    assert rows_of(recommend_destinations(sources, 1, min_peers=3, prior_peers=0)) == [
+    assert rows_of(recommend_destinations(sources, 1, prior_peers=0)) == [
         ("P1", 1, "SEA", 1 / 3, "home_airport"),
+        ("P2", 1, "ICE", 1 / 4, "everyone"),
         ("P3", 1, "SEA", 1 / 3, "home_airport"),
-        ("P4", 1, "SUN", 3 / 5, "everyone"),
-        ("P5", 1, "SUN", 3 / 4, "country"),
+        ("P4", 1, "SUN", 3 / 4, "everyone"),
+        ("P5", 1, "SUN", 1.0, "country"),
     ]
 
 
+def travelling(make_sources, trips):
+    """Build sources from triples of a customer, an origin and a destination."""
+    return make_sources(
+        vuelos=[flight("-".join(route), *route) for route in {trip[1:] for trip in trips}],
+        clientes=list(map(customer, {trip[0] for trip in trips})),
+        reservas=[booking(f"B{n}", trip[0], "-".join(trip[1:])) for n, trip in enumerate(trips)],
+    )
+
+
+def test_groups_of_any_size_fill_their_lists_from_wider_ones(spark, make_sources):
+    trips = [(f"{size}/{n}", f"H{size}", f"D{size}") for size in (1, 49, 50) for n in range(size)]
+    found = destination_recommendations(spark, travelling(make_sources, trips).location)
+    expected = sorted((trip[0], place) for trip in trips for place in (1, 2))
+    assert rows_of(found, "id_cliente", "place") == expected
+
+
+def test_a_shared_taste_beats_plain_popularity(spark, make_sources):
+    skiers = [(f"S{n}", "HOME", resort) for n in range(150) for resort in ("ALPS", "ALPS", "FJORD")]
+    others = [(f"O{n}", "HOME", "CITY") for n in range(200)]
+    sources = travelling(make_sources, [*skiers, *others, ("new", "HOME", "ALPS")])
+    found = destination_recommendations(spark, sources.location).where("id_cliente = 'new'")
+    assert rows_of(found, "place", "destino") == [(1, "FJORD"), (2, "CITY")]
+
+
 def test_suggestions_foresee_where_customers_go_next(spark, medium_sample):
     sources = Sources(spark, medium_sample)
     earlier = F.col("fecha_reserva") < F.lit(NEXT_YEAR)
