@@ -9,16 +9,17 @@ The rules, from the strongest:
 ``same_details``
     Same country and age, and the same words in the name, in any order and spelling of accents.
 ``typing_error``
-    Same country and age, and names that differ in one word by a letter that is wrong, missing,
-    extra or swapped with its neighbour.
+    Same country and age, and names that differ by one letter that is wrong, missing, extra or
+    swapped with its neighbour, where that letter is a small part of the whole name.
 ``shared_flight``
     A record that lacks its country or age has the name of a complete one, does not contradict it,
     and is booked on one of its flights.
 ``rare_name``
     A record that lacks its country or age agrees on the other with the only person of its name.
 
-Strangers often share a short name and a country, so without an age only a shared flight links such
-a record. An incomplete record is linked only if it fits one person, so it never joins two people.
+Strangers often share a name and a country. Without an age, a name therefore counts only if its
+words are so unusual among all customers that a namesake is unlikely. An incomplete record is
+linked only if it fits one person, so it never joins two people.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,19 +35,23 @@ from flightmart.sources.operational import Sources
 # Other ages are placeholders such as 0, -1 and 999.
 PLAUSIBLE_AGES = (1, 120)
 
-# Shorter words that differ by a letter are usually different names.
-SHORTEST_MISTYPED_WORD = 4
+# What is typed in place of a name, in its comparable form.
+PLACEHOLDER_NAMES = ("", "A N", "DESCONOCIDO", "NOMBRE SIN", "NONE", "NULL", "UNKNOWN")
+
+# The share of a name that a typing error may change.
+MAX_MISTYPED_SHARE = 0.12
+
+# A name is distinctive if chance would give it to at most this many customers.
+MAX_EXPECTED_NAMESAKES = 0.01
 
 _DETAILS = ["name", "country", "age"]
-_HAS_TWO_WORDS = "name LIKE '% %'"
-_HAS_THREE_WORDS = "name LIKE '% % %'"
 
 
 def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Give each customer the lowest id of the same person as ``person_id``.
 
     ``records`` counts that person's ids, and ``matched_by`` lists the rules that link this record
-    to another. A name of fewer than two words identifies nobody.
+    to another. A missing name, or a placeholder for one, identifies nobody.
     """
     records = written(_with_profile(written(_comparable(customers))))
     profiles = records.where("id_cliente = profile")
@@ -95,16 +100,28 @@ def _comparable(customers: DataFrame) -> DataFrame:
 
 def _with_profile(records: DataFrame) -> DataFrame:
     """Add as ``profile`` the lowest id with the same, sufficient details, or else the own id."""
-    named = records.where(_HAS_TWO_WORDS)
-    sufficient = f"age IS NOT NULL OR (country IS NOT NULL AND {_HAS_THREE_WORDS})"
+    named = records.where(~F.col("name").isin(*PLACEHOLDER_NAMES))
+    named = written(lookup(named, _distinctive_names(named), "name"))
+    sufficient = "age IS NOT NULL OR (country IS NOT NULL AND distinctive)"
     lowest = F.min("id_cliente").alias("lowest")
     return with_group_figures(named, _DETAILS, "id_cliente", lowest).selectExpr(
-        *records.columns,
+        *named.columns,
         f"IF({sufficient}, lowest, id_cliente) AS profile",
         "country IS NOT NULL AND age IS NOT NULL AS complete",
     )
 
 
+def _distinctive_names(records: DataFrame) -> DataFrame:
+    """Tell for each name if it is ``distinctive``, supposing that words combine at random."""
+    names = records.select("name").distinct()
+    words = names.withColumn("word", F.explode(F.split("name", " ")))
+    total = names.agg(F.count("*")).scalar()
+    shares = words.groupBy("word").count().select("word", (F.col("count") / total).alias("share"))
+    chances = lookup(words, shares, "word").groupBy("name").agg(F.product("share").alias("chance"))
+    distinctive = F.col("chance") * total <= MAX_EXPECTED_NAMESAKES
+    return chances.select("name", distinctive.alias("distinctive"))
+
+
 def _mistyped(profiles: DataFrame) -> DataFrame:
     """Link profiles that agree in all but one word, where that word is one slip apart."""
     all_but_one_word = ["other_words", "country", "age"]
@@ -113,13 +130,14 @@ def _mistyped(profiles: DataFrame) -> DataFrame:
     words = (
         profiles.withColumn("words", F.split("name", " "))
         .selectExpr("*", "posexplode(words) AS (position, word)")
-        .where(F.length("word") >= SHORTEST_MISTYPED_WORD)
         .withColumn("other_words", F.expr(f"trim(concat({before}, ' ', {after}))"))
     )
     # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
     suspects = _possibly_shared(words, all_but_one_word)
     key = ["slip", *all_but_one_word]
-    slips = written(suspects.withColumn("slip", F.explode(_slips())).select("profile", *key))
+    letters = F.expr("length(trim(concat(other_words, ' ', replace(slip, '~'))))")
+    spelled = suspects.withColumn("slip", F.explode(_slips()))
+    slips = written(spelled.where(letters * MAX_MISTYPED_SHARE >= 1).select("profile", *key))
     candidates = written(_possibly_shared(slips, key))
     matched = with_group_figures(candidates, key, "profile", F.min("profile").alias("lowest"))
     return matched.where("lowest < profile").select("profile", "lowest")
@@ -149,7 +167,7 @@ def _completed_by_name(profiles: DataFrame) -> DataFrame:
     complete = _namesakes_of_incomplete(profiles).where("complete")
     sole = complete.groupBy("name").agg(bearer, F.count("*").alias("bearers")).where("bearers = 1")
     named = lookup(profiles.where("NOT complete"), sole, "name", "inner")
-    agreeing = named.where(f"age = bearer.age OR (country = bearer.country AND {_HAS_THREE_WORDS})")
+    agreeing = named.where("age = bearer.age OR (country = bearer.country AND distinctive)")
     return agreeing.select("profile", "bearer.profile")
 
 

@@ -26,10 +26,14 @@ CUSTOMERS = [
     customer("C2 no country", "Dask, Orlo Vantrel", pais=""),
     customer("C3 contradicts", "Orlo Vantrel Dask", edad=None, pais="Surlandia"),
     customer("D0", "Ana Brel"),
-    customer("D1 short word", "Ava Brel"),
-    customer("D2 short name without age", "Ana Brel", edad=None),
+    customer("D1 slip in a short name", "Ava Brel"),
+    customer("D2 common name without age", "Ana Brel", edad=None),
     *(customer(f"E{n}", name) for n, name in enumerate([None, None, "", "", "NULL", "NULL"])),
     *(customer(f"F{n:03}", "Hoto Kluster") for n in range(300)),
+    *(customer(f"G{n} no word break", "山田太郎") for n in range(2)),
+    customer("G2 another given name", "山田次郎"),
+    customer("H0", "Ana Belmont Ruiz"),
+    customer("H1 slip in a short word", "Anna Belmont Ruiz"),
 ]
 
 SEATS = [
@@ -41,7 +45,7 @@ SEATS = [
     ("C0", "V3"),
     ("C3 contradicts", "V3"),
     ("D0", None),
-    ("D2 short name without age", None),
+    ("D2 common name without age", None),
 ]
 
 
@@ -64,6 +68,8 @@ def test_exactly_the_same_people_are_linked(resolved):
         "B0": {"B0", "B4"},
         "C0": {"C0", "C1", "C2"},
         "F000": {f"F{number:03}" for number in range(300)},
+        "G0": {"G0", "G1"},
+        "H0": {"H0", "H1"},
     }
 
 
