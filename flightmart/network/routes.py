@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators.graph.components import connected_components
-from flightmart.operators.graph.pagerank import pagerank
+from flightmart.operators.graph.pagerank import TOLERANCE, pagerank
 from flightmart.operators.graph.reach import reach
 from flightmart.plans.dimensions import storable
 from flightmart.runtime import checkpoint
@@ -18,12 +18,15 @@ def airport_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return reach(routes).toDF("airport", "reachable", "nonstop", "max_legs", "total_legs")
 
 
-def airport_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score airports as hubs with PageRank, weighing each route by its flights."""
+def airport_rank(spark: SparkSession, source_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Score airports as hubs with PageRank, weighing each route by its flights.
+
+    Every digit of relative accuracy that ``tolerance`` asks for costs about the same time.
+    """
     legs = _legs(spark, source_dir)
     routes = checkpoint(legs.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     departures = routes.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("departures"))
-    return pagerank(routes).join(departures, "node", "left").selectExpr(
+    return pagerank(routes, tolerance=tolerance).join(departures, "node", "left").selectExpr(
         "node AS airport", "coalesce(departures, 0) AS departures", "score"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.frames import union_all
-from flightmart.operators.joins import broadcast_if_small, row_bytes
+from flightmart.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
 from flightmart.runtime import checkpoint_measuring
 
 
@@ -44,6 +44,11 @@ class Links:
         """Mark for broadcast, if nodes are few, a state no larger than their ``stay`` edges."""
         return broadcast_if_small(state, self.node_bytes)
 
+    def beside(self, state: DataFrame, part: str) -> DataFrame:
+        """Keep each independent ``part`` of a state in one task, if all tasks get all links."""
+        is_small = fits_broadcast(state.sparkSession, self.size_bytes)
+        return state.repartition(part) if is_small else state
+
     def joined_to(self, state: DataFrame, end: str, only_if: str = "true") -> DataFrame:
         """Join the state of each ``node`` to the links that have it at one ``end``.
 

@@ -19,13 +19,14 @@ from flightmart.operators.graph.links import Links
 from flightmart.operators.joins import lookup
 from flightmart.runtime import checkpoint_measuring
 
+TOLERANCE = 1e-9
 STEPS_PER_CYCLE = 8
 
 # The error that is left in ``x``, and what becomes of it after each step of a cycle.
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
     """Return the ``score`` of each ``node``, given edges with a positive ``weight``.
 
     Scores add up to 1, and each has a relative error of at most about twice ``tolerance``.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.frames import union_all
 from flightmart.operators.graph.links import Links
 from flightmart.operators.numbering import number_rows
 from flightmart.runtime import checkpoint_measuring
@@ -17,7 +18,9 @@ def reach(edges: DataFrame) -> DataFrame:
     and the summed length of the shortest paths as ``max_hops`` and ``total_hops``.
 
     This is a multi-source breadth-first search (Then et al., 2014). No pairs of nodes are listed:
-    a row holds 64 targets as the bits of a ``word``, and only newly found bits move on.
+    a row holds 64 targets as the bits of a ``word``, and only newly found bits move on. Words
+    are independent of each other, so one that has stopped growing is retired, and with small edges
+    a word takes several hops within its task.
     """
     links = Links.of(edges)
     nodes = number_rows(links.nodes, ["node"], "number")
@@ -31,13 +34,16 @@ def reach(edges: DataFrame) -> DataFrame:
         "0 AS max_hops",
         "0L AS total_hops",
     )
-    growing = True
+    finished, growing = [], True
     while growing:
+        found = links.beside(found, "word")
         for _ in range(STEPS_PER_CHECKPOINT):
             found = _one_hop_further(found, links)
-        found, progress = checkpoint_measuring(found, growing=F.expr("count_if(fresh <> 0)"))
-        growing = progress["growing"]
-    return found.groupBy("node").agg(
+        stored, progress = checkpoint_measuring(found, growing=F.expr("count_if(fresh <> 0)"))
+        open_words = links.per_node(stored.where("fresh <> 0").select("word").distinct())
+        finished.append(stored.join(open_words, "word", "left_anti"))
+        found, growing = stored.join(open_words, "word", "left_semi"), progress["growing"]
+    return union_all(finished).groupBy("node").agg(
         F.expr("sum(bit_count(seen)) - 1 AS reachable"),
         F.sum("direct").alias("direct"),
         F.max("max_hops").alias("max_hops"),

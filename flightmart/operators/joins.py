@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 256
@@ -72,5 +72,9 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
 
     This is for checkpoints, whose size Spark only guesses. A larger table is shuffled as usual.
     """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(table) if measured_bytes <= threshold else table
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, measured_bytes) else table
+
+
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Tell whether a measured size is within the session's threshold for broadcasts."""
+    return measured_bytes <= spark._jconf.autoBroadcastJoinThreshold()
