@@ -1,12 +1,37 @@
 """The ways in which a batch meets a keyed table. Both must hold at most one row per key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import lookup
 
+MAX_PUSHED_KEYS = 200
+
+# Parquet tests longer lists only by their lowest and highest value.
+_VALUES_PER_LIST = 10
+
+
+def scan_filter(keys: DataFrame) -> Column:
+    """Return a condition that all rows with these keys meet, by which a Parquet scan can skip.
+
+    Many keys would hit most pages anyway; their condition is simply true.
+    """
+    few = keys.take(MAX_PUSHED_KEYS + 1)
+    if not 0 < len(few) <= MAX_PUSHED_KEYS:
+        return F.lit(bool(few))
+
+    def among(name: str, found: tuple) -> Column:
+        values = sorted(set(found) - {None})
+        starts = range(0, len(values), _VALUES_PER_LIST)
+        tests = (F.col(name).isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
+        return reduce(or_, tests, F.isnull(name) & (None in found))
+
+    return reduce(and_, map(among, keys.columns, zip(*few)))
+
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``other``."""
@@ -23,6 +48,13 @@ def replace_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return without_keys_of(stored, batch, key).unionByName(batch)
 
 
+def changed_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows of a batch that are new or differ from the stored one, joining by key alone."""
+    values = F.struct(F.lit(True), *(name for name in stored.columns if name not in key))
+    compared = lookup(batch, stored.select(*key, values.alias("_old")), key, match_nulls=True)
+    return compared.where(~F.col("_old").eqNullSafe(values)).drop("_old")
+
+
 def upserted_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str]
 ) -> DataFrame:

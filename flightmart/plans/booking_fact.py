@@ -27,6 +27,7 @@ FACT_BOOKING = TableSpec(
     key=("id_reserva",),
     required=("id_cliente_pk", "id_vuelo_pk"),
     foreign_keys={"id_cliente_pk": DIM_CUSTOMER, "id_vuelo_pk": DIM_FLIGHT},
+    layout=("id_vuelo_pk", "id_reserva"),
 )
 BOOKING_REJECTS = FACT_BOOKING.rejects(BOOKINGS.columns, BOOKINGS.key)
 

@@ -104,6 +104,7 @@ FACT_FLIGHT = TableSpec(
     required=tuple(FACT_KEYS),
     defaults=dict.fromkeys((*FACT_MEASURES, "cancelado_flag"), "0"),
     foreign_keys=FACT_KEYS,
+    layout=("fecha_key", "id_vuelo"),
 )
 
 OCCUPANCY_FIGURES = {

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,17 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def fill_new(self, prefix: str, write: Callable[[str], int]) -> dict[str, int]:
+        """Have ``write`` store rows in a new subfolder, and map its name to their number.
+
+        If there are none, the subfolder that was just made is removed again.
+        """
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        if count := write(self.path(name)):
+            return {name: count}
+        self._file_system.delete(self._hadoop_path(name), True)
+        return {}
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken."""
         if self.exists(new_name):
@@ -70,3 +82,33 @@ class Folder:
 
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
+
+
+class Runs:
+    """A folder whose content is replaced by writing a new numbered subfolder.
+
+    A run supersedes the earlier ones once it is complete. A stopped write thus leaves the previous
+    content readable, and nothing is deleted from a folder that the caller named.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._folder = Folder(spark, location)
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill the folder of the next run, and make that the current one."""
+        previous = self._folder.last_name("run-*") or "run-0"
+        run = f"run-{int(previous.removeprefix('run-')) + 1:09d}"
+        write(self._folder.path(run))
+        self._folder.publish_text(f"_complete-{run}", "")
+
+    def current_folder(self) -> str:
+        """Return the folder with the files of the last complete run."""
+        marker = self._folder.last_name("_complete-run-*")
+        if marker is None:
+            raise FileNotFoundError(f"Nothing has been staged in {self._folder.location}")
+        return self._folder.path(marker.removeprefix("_complete-"))
+
+    def unused_folders(self) -> list[str]:
+        """List the runs before the current one, which can be expired."""
+        current = self.current_folder()
+        return [run for run in map(self._folder.path, self._folder.names("run-*")) if run < current]

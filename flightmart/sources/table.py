@@ -9,16 +9,24 @@ and the whole table is rewritten once much of it has changed. One job at a time
 """
 
 import json
-import uuid
-from collections.abc import Collection, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators.dedupe import keep_first, keep_last
 from flightmart.operators.frames import union_all
-from flightmart.operators.merge import replace_rows, upserted_rows, with_keys_of, without_keys_of
+from flightmart.operators.merge import (
+    changed_rows,
+    replace_rows,
+    scan_filter,
+    upserted_rows,
+    with_keys_of,
+    without_keys_of,
+)
 from flightmart.runtime import write_counting
 from flightmart.sources.files import Folder
 from flightmart.tablespec import TableSpec
@@ -26,6 +34,8 @@ from flightmart.tablespec import TableSpec
 MERGE_ABOVE_FOLDERS = 16
 REWRITE_ABOVE_PATCHED_SHARE = 0.25
 
+_Scan = Callable[[Collection[str]], DataFrame]
+
 
 class SchemaMismatch(Exception):
     """A stored table has other columns than its declaration. It is never altered to fit."""
@@ -59,7 +69,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the table as it is now. Later loads do not change the returned rows."""
-        return self._rows(self._current())
+        return self._rows(self._current(), self._scan)
 
     def create_if_missing(self) -> None:
         """Record the table and its columns, without rows. An existing table is left as it is."""
@@ -75,12 +85,26 @@ class Table:
         """Tell, without reading data, whether the table has no rows."""
         return not self._current().base
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
-        """Return the stored rows whose natural key occurs in ``batch``.
+    def least_row_count(self) -> int:
+        """Return, without reading data, how many rows were stored other than as patches."""
+        return sum(self._current().base.values())
+
+    def read_for(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Return the stored rows whose natural key occurs in ``batch``, without shuffling the rest.
 
-        For a small batch this only scans the table, and spares later joins from shuffling it.
+        For a small batch, only the pages that may hold its keys are read if the table's layout
+        follows them. ``by`` names other columns to match on, which a stored row never changes.
         """
-        return self._rows(self._current(), batch.select(*self.spec.natural_key).distinct())
+        version = self._current()
+        if not version.base:
+            return self.spec.empty(self.spark)
+        keys = batch.select(*(by or self.spec.natural_key))
+        possible = scan_filter(keys)
+
+        def scan(folders: Collection[str]) -> DataFrame:
+            return with_keys_of(self._scan(folders).where(possible), keys.distinct(), keys.columns)
+
+        return self._rows(version, scan)
 
     def unseen(self, batch: DataFrame, small_batch: bool = False) -> DataFrame:
         """Keep the rows of ``batch`` whose natural key is not stored.
@@ -101,7 +125,7 @@ class Table:
         """Add new keys and replace the rows of known ones. The last by ``order`` wins."""
         rows = self.spec.conform(keep_last(batch, self.spec.key, order) if order else batch)
         if not self.is_empty():
-            rows = without_keys_of(rows, self.read(), list(self.spec.columns))
+            rows = changed_rows(self.read(), rows, self.spec.key)
         return self.patch(rows)
 
     def upsert_columns(self, batch: DataFrame, update: Sequence[str]) -> int:
@@ -132,9 +156,12 @@ class Table:
         """Add rows whose keys are known to be new."""
         return self._add(rows, supersedes=False)
 
-    def patch(self, rows: DataFrame) -> int:
-        """Add or replace rows by key without looking at the stored ones."""
-        return self._add(rows, supersedes=True)
+    def patch(self, rows: DataFrame, batch_id: str | None = None) -> int:
+        """Add or replace rows by key without looking at the stored ones.
+
+        A ``batch_id`` has the same effect as in :meth:`overwrite`.
+        """
+        return self._add(rows, supersedes=True, batch_id=batch_id)
 
     def data_folders(self) -> list[str]:
         """Return Parquet folders that hold exactly the table, first merging in any patches."""
@@ -153,9 +180,12 @@ class Table:
         unused = set(self._folder.names("rows-*")) - {*version.base, *version.patches}
         return [self._folder.path(name) for name in sorted(unused)]
 
-    def _add(self, rows: DataFrame, supersedes: bool) -> int:
+    def _add(self, rows: DataFrame, supersedes: bool, batch_id: str | None = None) -> int:
         version = self._current()
-        written = self._write(rows)
+        if batch_id is not None and batch_id == version.batch_id:
+            return 0
+        version = replace(version, batch_id=batch_id or version.batch_id)
+        written = self._write(rows, in_ranges=not version.base)
         if supersedes and version.base:
             version = replace(version, patches={**version.patches, **written})
         else:
@@ -169,7 +199,7 @@ class Table:
         if sum(patches.values()) > REWRITE_ABOVE_PATCHED_SHARE * sum(base.values()):
             return self._rewritten(version)
         if len(patches) > MERGE_ABOVE_FOLDERS:
-            return replace(version, patches=self._write(self._latest_patches(version)))
+            return replace(version, patches=self._write(self._latest_patches(version, self._scan)))
         if len(base) > MERGE_ABOVE_FOLDERS:
             smaller_half = sorted(base, key=base.get)[: len(base) // 2]
             others = {name: rows for name, rows in base.items() if name not in smaller_half}
@@ -177,37 +207,49 @@ class Table:
         return version
 
     def _rewritten(self, version: _Version) -> _Version:
-        return replace(version, base=self._write(self._rows(version)), patches={})
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = f"rows-{uuid.uuid4().hex}"
-        count = write_counting(self.spec.conform(rows), self._folder.path(name))
-        return {name: count} if count else {}
-
-    def _rows(self, version: _Version, keys: DataFrame | None = None) -> DataFrame:
-        base = self._scan(version.base, keys)
-        if not version.patches:
-            return base
-        return replace_rows(base, self._latest_patches(version, keys), self.spec.key)
+        return replace(version, base=self._write(self._rows(version, self._scan)), patches={})
+
+    def _write(self, rows: DataFrame, in_ranges: bool = True) -> dict[str, int]:
+        """Write a folder in the table's layout. An addition is sorted only within its files."""
+        rows, layout = self.spec.conform(rows), self.spec.layout
+        if layout:
+            dealt = rows.repartitionByRange(*layout) if in_ranges else rows
+            rows = dealt.sortWithinPartitions(*layout)
+        return self._folder.fill_new("rows", partial(write_counting, rows))
+
+    def _rows(self, version: _Version, scan: _Scan) -> DataFrame:
+        rows = scan(version.base)
+        if version.patches:
+            rows = replace_rows(rows, self._latest_patches(version, scan), self.spec.key)
+        return rows.where(self.spec.present_if) if self.spec.present_if else rows
 
-    def _latest_patches(self, version: _Version, keys: DataFrame | None = None) -> DataFrame:
-        patches = [self._scan([name], keys) for name in version.patches]
+    def _latest_patches(self, version: _Version, scan: _Scan) -> DataFrame:
+        patches = [scan([name]) for name in version.patches]
         if len(patches) == 1:
             return patches[0]
         dated = (patch.withColumn("_load", F.lit(load)) for load, patch in enumerate(patches))
         return keep_last(union_all(dated), self.spec.key, ["_load"]).drop("_load")
 
-    def _scan(self, folders: Collection[str], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self.spec.empty(self.spark)
-        rows = self.spark.read.schema(self.spec.schema).parquet(*map(self._folder.path, folders))
-        return rows if keys is None else with_keys_of(rows, keys, keys.columns)
+        return self.spark.read.schema(self.spec.schema).parquet(*map(self._folder.path, folders))
+
+    def _last_number(self) -> int:
+        """Find the last version by doubling and halving, since a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("_version-*.json")
-        if name is None:
+        if not (number := self._last_number()):
             return _Version(self.spec.schema)
-        version = _Version(**json.loads(self._folder.read_text(name)))
+        version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
         if version.schema != self.spec.schema:
             raise SchemaMismatch(
                 f"{self._folder.location} holds ({version.schema}), not ({self.spec.schema})"
@@ -217,5 +259,8 @@ class Table:
     def _publish(self, changed: _Version) -> None:
         """Publish the successor of the version that was read. Fails if it already has one."""
         version = replace(changed, number=changed.number + 1)
-        name = f"_version-{version.number:012d}.json"
-        self._folder.publish_text(name, json.dumps(asdict(version)))
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+
+
+def _version_file(number: int) -> str:
+    return f"_version-{number:012d}.json"

@@ -20,6 +20,9 @@ class TableSpec:
         max_length: Longest text, in code points, that a column accepts.
         defaults: SQL literal that a column takes when a batch leaves it out.
         foreign_keys: The table whose primary key a column points to.
+        times_of_day: Text columns of the form ``HH:mm`` that a database holds as times.
+        layout: Columns by which stored rows are sorted, so that a filter on them skips data.
+        present_if: SQL condition of a stored row. Writing one that fails it removes its key.
     """
 
     name: str
@@ -30,6 +33,9 @@ class TableSpec:
     max_length: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: Mapping[str, "TableSpec"] = field(default_factory=dict)
+    times_of_day: tuple[str, ...] = ()
+    layout: tuple[str, ...] = ()
+    present_if: str | None = None
 
     @property
     def schema(self) -> str:

@@ -72,6 +72,7 @@ def test_empty_and_repeated_batches_publish_nothing(warehouse, people, batch):
         assert people.insert_unseen(rows) == people.replace_by_key(rows) == 0
         assert people.upsert_columns(rows, ["name"]) == 0
     assert versions_of(warehouse) == before
+    assert people.unused_folders() == []
 
 
 def test_failed_write_leaves_the_table_as_it_was(people, batch):
