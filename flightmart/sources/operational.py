@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.dedupe import keep_last
-from flightmart.runtime import checkpoint
+from flightmart.runtime import checkpoint, scratch_folder
 from flightmart.schemas import operational
 from flightmart.sources.files import Folder
 from flightmart.sources.table import Table
@@ -28,6 +28,7 @@ class Sources:
         self.spark = spark
         self.location = location
         self._overrides = dict(overrides or {})
+        self._side_tables: dict[TableSpec, Table] = {}
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Return the rows of one table."""
@@ -65,6 +66,17 @@ class Sources:
         """Customer totals as delivered; a customer may recur within and across deliveries."""
         return self.read(operational.DELIVERIES)
 
+    def side_table(self, spec: TableSpec, rows: DataFrame) -> Table:
+        """Store rows derived from these sources in scratch space, for a stream to look up by key.
+
+        That happens once. A stream sees later source rows when it is started with new sources.
+        """
+        if spec not in self._side_tables:
+            table = Table(self.spark, scratch_folder(self.spark, spec.name), spec)
+            table.overwrite(rows)
+            self._side_tables[spec] = table
+        return self._side_tables[spec]
+
     def replacing(self, overrides: Mapping[TableSpec, DataFrame]) -> "Sources":
         """Return these sources with other rows for some tables."""
         return Sources(self.spark, self.location, {**self._overrides, **overrides})

@@ -24,6 +24,7 @@ LIVE_SUMMARY = replace(
     CUSTOMER_SUMMARY,
     name="resumen_clientes_en_vivo",
     columns={**CUSTOMER_SUMMARY.columns, **DELIVERIES.types_of(*DELIVERY_ORDER)},
+    layout=CUSTOMER_SUMMARY.key,
 )
 LIVE_SUMMARY_REJECTS = LIVE_SUMMARY.rejects(DELIVERIES.columns, key=DELIVERY_ORDER)
 
@@ -54,7 +55,7 @@ def start_customer_summary(
         concurrently(
             warehouse.spark,
             lambda: summary.patch(newer),
-            lambda: rejects.insert_unseen(rejected(batch)),
+            lambda: rejects.append(rejects.unseen(rejected(batch), small_batch=True)),
         )
 
     assessed = with_reasons(with_category(without_empty_text(deliveries)), LIVE_SUMMARY)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.operators.frames import union_all
 from flightmart.operators.joins import lookup
-from flightmart.operators.merge import with_keys_of
+from flightmart.runtime import checkpoint
 from flightmart.schemas.operational import DELAYS, FLIGHTS
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
@@ -25,34 +25,33 @@ DAILY_DELAYS = TableSpec(
         "max_minutes": "int",
     },
     key=("fecha", "origen"),
+    layout=("fecha", "origen"),
+)
+FLIGHT_ORIGINS = TableSpec(
+    "origenes", FLIGHTS.types_of("id_vuelo", "origen"), FLIGHTS.key, layout=FLIGHTS.key
 )
 
 
 def start_daily_delays(
     delays: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch of delays to the stored totals. An unknown flight has the null airport.
+    """Add each batch of delays to the totals it touches. An unknown flight has the null airport.
 
     Airports are looked up batch by batch. A join in the stream itself would shuffle all flights
     for every batch, and could not split a flight with very many delays.
     """
     totals = warehouse.table(DAILY_DELAYS)
+    origins = sources.side_table(FLIGHT_ORIGINS, sources.flights)
 
     def apply(batch: DataFrame, batch_id: str) -> None:
-        logged = batch.groupBy("id_vuelo", "fecha").agg(
-            F.count("*").alias("delays"),
-            F.zeroifnull(F.sum("minutos_retraso")).alias("total_minutes"),
-            F.max("minutos_retraso").alias("max_minutes"),
-        )
-        delayed = with_keys_of(sources.flights, batch.select("id_vuelo").distinct(), FLIGHTS.key)
-        located = lookup(logged, delayed.select("id_vuelo", "origen"), "id_vuelo")
-        days = union_all([totals.read(), located]).groupBy(*DAILY_DELAYS.key)
-        updated = days.agg(
-            F.sum("delays").alias("delays"),
-            F.sum("total_minutes").alias("total_minutes"),
-            F.max("max_minutes").alias("max_minutes"),
+        located = lookup(batch, origins.read_for(batch), "id_vuelo").selectExpr(
+            *DAILY_DELAYS.key,
+            "1 AS delays",
+            "coalesce(minutos_retraso, 0) AS total_minutes",
+            "minutos_retraso AS max_minutes",
         )
-        totals.overwrite(updated, batch_id)
+        added = checkpoint(_per_day(located))
+        totals.patch(_per_day(union_all([totals.read_for(added), added])), batch_id)
 
     return start_stream(delays.dropna(subset="fecha"), apply, warehouse, DAILY_DELAYS, every)
 
@@ -68,3 +67,11 @@ def stream_daily_delays(
     start = partial(start_daily_delays, sources=sources, warehouse=warehouse)
     replay(sources, {DELAYS: F.unix_date("fecha")}, start, warehouse, DAILY_DELAYS, batches)
     return warehouse.read(DAILY_DELAYS)
+
+
+def _per_day(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy(*DAILY_DELAYS.key).agg(
+        F.sum("delays").alias("delays"),
+        F.sum("total_minutes").alias("total_minutes"),
+        F.max("max_minutes").alias("max_minutes"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.operators.constraints import accepted, rejected
 from flightmart.operators.dedupe import keep_last
-from flightmart.operators.merge import newer_rows, with_keys_of
+from flightmart.operators.merge import newer_rows
 from flightmart.plans.dimensions import add_fact_members
 from flightmart.plans.flight_fact import assess_flights, delays_per_flight, load_star
 from flightmart.plans.star_views import stored_facts
@@ -16,28 +16,37 @@ from flightmart.runtime import checkpoint, concurrently
 from flightmart.schemas.operational import CHANGE_ORDER, FLIGHT_CHANGES, FLIGHTS
 from flightmart.schemas.star import FACT_FLIGHT
 from flightmart.sources.operational import Sources
+from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
 from flightmart.streaming.feeds import REPLAY_BATCHES, replay, start_stream
 from flightmart.tablespec import REASONS, TableSpec
 
 # The change that each fact row comes from. Rows of the first load have none.
 FACT_VERSIONS = TableSpec(
-    "fact_vuelo_versiones", FLIGHT_CHANGES.types_of("id_vuelo", *CHANGE_ORDER), FLIGHTS.key
+    "fact_vuelo_versiones",
+    FLIGHT_CHANGES.types_of("id_vuelo", *CHANGE_ORDER),
+    FLIGHTS.key,
+    layout=FLIGHTS.key,
+)
+FLIGHT_DELAYS = TableSpec(
+    "retrasos_por_vuelo",
+    {"id_vuelo": "string", "delays": "bigint", "last_minutes": "int"},
+    FLIGHTS.key,
+    layout=FLIGHTS.key,
 )
 CHANGE_REJECTS = FLIGHT_CHANGES.rejects(FLIGHT_CHANGES.columns, FLIGHT_CHANGES.key)
 
 
-def apply_flight_changes(changes: DataFrame, delays: DataFrame, warehouse: Warehouse) -> None:
+def apply_flight_changes(changes: DataFrame, delays: Table, warehouse: Warehouse) -> None:
     """Store the latest acceptable version of each flight, unless a later one is stored.
 
     Deletions are ignored, since the fact keeps every flight it has seen.
     """
     flights = changes.where("NOT borrado")
-    own_delays = with_keys_of(delays, flights.select("id_vuelo").distinct(), FLIGHTS.key)
     _, flight_delays = concurrently(
         warehouse.spark,
         lambda: add_fact_members(flights, warehouse),
-        lambda: checkpoint(delays_per_flight(own_delays)),
+        lambda: checkpoint(delays.read_for(flights)),
     )
     assessed = assess_flights(flights, flight_delays, warehouse)
     columns = {**FLIGHT_CHANGES.columns, **FACT_FLIGHT.columns}
@@ -53,7 +62,8 @@ def apply_flight_changes(changes: DataFrame, delays: DataFrame, warehouse: Wareh
         versions.patch(newer)
 
     def store_rejects() -> None:
-        warehouse.table(CHANGE_REJECTS).insert_unseen(rejected(assessed).distinct())
+        rejects = warehouse.table(CHANGE_REJECTS)
+        rejects.append(rejects.unseen(rejected(assessed).distinct(), small_batch=True))
 
     concurrently(warehouse.spark, store_facts, store_rejects)
 
@@ -64,9 +74,10 @@ def start_flight_fact(
     """Follow a stream of flight changes. An empty fact is first loaded from ``sources``."""
     if warehouse.table(FACT_FLIGHT).is_empty():
         load_star(sources, warehouse)
+    delays = sources.side_table(FLIGHT_DELAYS, delays_per_flight(sources.delays))
 
     def apply(batch: DataFrame, _batch_id: str) -> None:
-        apply_flight_changes(batch, sources.delays, warehouse)
+        apply_flight_changes(batch, delays, warehouse)
 
     return start_stream(changes, apply, warehouse, FACT_FLIGHT, every)
 

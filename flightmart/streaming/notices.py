@@ -21,10 +21,16 @@ from flightmart.streaming.feeds import REPLAY_BATCHES, replay, start_stream
 from flightmart.tablespec import TableSpec
 
 STANDING_BOOKINGS = TableSpec(
-    "reservas_vigentes", BOOKINGS.types_of("id_reserva", "id_cliente", "id_vuelo"), BOOKINGS.key
+    "reservas_vigentes",
+    BOOKINGS.types_of("id_reserva", "id_cliente", "id_vuelo"),
+    key=("id_vuelo", "id_reserva"),
+    layout=("id_vuelo", "id_reserva"),
 )
 CANCELLATIONS = TableSpec(
-    "cancelaciones", {"id_vuelo": "string", "cancelled_at": "timestamp_ntz"}, FLIGHTS.key
+    "cancelaciones",
+    {"id_vuelo": "string", "cancelled_at": "timestamp_ntz"},
+    FLIGHTS.key,
+    layout=FLIGHTS.key,
 )
 NOTICES = TableSpec(
     "avisos_cancelacion", {**STANDING_BOOKINGS.columns, **CANCELLATIONS.columns}, BOOKINGS.key
@@ -52,8 +58,9 @@ def issue_notices(events: DataFrame, warehouse: Warehouse) -> None:
         lambda: checkpoint_measuring(flights, size=F.zeroifnull(F.sum(row_bytes(flights)))),
     )
     cancelled = broadcast_if_small(flights, measured["size"])
+    affected = bookings.read_for(flights.where("is_news"), by=FLIGHTS.key)
     notices = [
-        lookup(bookings.read(), cancelled.where("is_news"), "id_vuelo", "inner"),
+        lookup(affected, cancelled.where("is_news"), "id_vuelo", "inner"),
         lookup(booked, cancelled.where("NOT is_news"), "id_vuelo", "inner"),
     ]
     # Cancellations go last: after a stop in between, the same ones are news once more.

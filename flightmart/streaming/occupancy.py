@@ -23,6 +23,7 @@ FLIGHT_STATES = TableSpec(
     "vuelos_vigentes",
     FLIGHT_CHANGES.types_of("id_vuelo", *CHANGE_ORDER, "borrado", *ROUTE, "capacidad", "ocupacion"),
     FLIGHTS.key,
+    layout=FLIGHTS.key,
 )
 
 # The two counts tell when a sum has lost its last value and must become null again.
@@ -35,6 +36,8 @@ LIVE_OCCUPANCY = TableSpec(
         "known_occupancies": "bigint",
     },
     key=ROUTE,
+    layout=ROUTE,
+    present_if="vuelos_totales > 0",
 )
 
 # What one flight adds to the totals of its route.
@@ -53,8 +56,9 @@ def apply_occupancy_changes(changes: DataFrame, batch_id: str, warehouse: Wareho
     latest = keep_last(FLIGHT_STATES.conform(changes), FLIGHTS.key, CHANGE_ORDER)
     newer = checkpoint(newer_rows(states.read_for(changes), latest, FLIGHTS.key, CHANGE_ORDER))
     added, taken_back = _contributions(newer, 1), _contributions(newer.select("replaced.*"), -1)
+    moved = union_all([added, taken_back])
     # States go last. After a stop in between, the batch id keeps the totals from moving twice.
-    routes.overwrite(_totals(routes.read(), added, taken_back), batch_id)
+    routes.patch(_totals(routes.read_for(moved), moved), batch_id)
     states.patch(newer)
 
 
@@ -97,4 +101,4 @@ def _totals(*parts: DataFrame) -> DataFrame:
         "asientos_disponibles": F.expr("IF(known_capacities > 0, asientos_disponibles, NULL)"),
         "asientos_ocupados": F.expr("IF(known_occupancies > 0, asientos_ocupados, NULL)"),
     }
-    return with_occupancy(sums.where("vuelos_totales > 0").withColumns(seats))
+    return with_occupancy(sums.withColumns(seats))
