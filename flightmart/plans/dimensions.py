@@ -2,9 +2,11 @@
 
 They only ever gain members. A stored member keeps its surrogate key and its attributes, so facts
 that point to it stay valid. Members are matched on their exact text.
+
+Routes, classes and statuses all come from one small aggregate of the flights.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,9 @@ from flightmart.operators.constraints import breaks_any, declared_rules, with_re
 from flightmart.operators.frames import union_all
 from flightmart.operators.numbering import number_rows
 from flightmart.plans.date_dimension import load_calendar
+from flightmart.plans.occupancy import seat_totals
 from flightmart.plans.rejects import keep_rejects
-from flightmart.runtime import concurrently
+from flightmart.runtime import checkpoint, concurrently, written
 from flightmart.schemas.operational import FLIGHTS, ROUTE
 from flightmart.schemas.star import (
     CUSTOMER_ATTRIBUTES,
@@ -28,6 +31,7 @@ from flightmart.schemas.star import (
     FLIGHT_ATTRIBUTES,
 )
 from flightmart.sources.operational import Sources
+from flightmart.sources.table import Table
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tablespec import TableSpec
 
@@ -59,12 +63,14 @@ def add_members(
     the candidates are partitioned. Returns the number of new members.
     """
     table = warehouse.table(dimension)
-    (key,) = dimension.key
     unseen = table.unseen(storable(candidates, dimension), small_batch)
-    members = number_rows(unseen, order or dimension.unique, key)
-    if not table.is_empty():
-        members = members.withColumn(key, F.col(key) + table.read().agg(F.max(key)).scalar())
-    return table.append(members)
+    return table.append(_keyed(unseen, table, order or dimension.unique))
+
+
+def flight_groups(flights: DataFrame) -> DataFrame:
+    """Store the first flight and the seats of each exact route, class and status."""
+    groups = flights.groupBy(*ROUTE, *LABEL_DIMENSIONS)
+    return checkpoint(groups.agg(F.min("id_vuelo").alias("id_vuelo"), *seat_totals()))
 
 
 def flown_routes(flights: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def load_flights(flights: DataFrame, warehouse: Warehouse) -> int:
 
 def load_fact_dimensions(flights: DataFrame, warehouse: Warehouse) -> None:
     """Load the four dimensions that the flight fact points to."""
-    concurrently(warehouse.spark, *_fact_dimension_loads(flights, warehouse))
+    _load_from_groups(flights, warehouse)
 
 
 def add_fact_members(flights: DataFrame, warehouse: Warehouse) -> None:
@@ -111,14 +117,18 @@ def add_fact_members(flights: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def load_all_dimensions(sources: Sources, warehouse: Warehouse) -> None:
-    """Load all six dimensions. After a stop, running this again completes the work."""
-    concurrently(
+def load_all_dimensions(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Load all six dimensions, and return the :func:`flight_groups` for further use.
+
+    After a stop, running this again completes the work.
+    """
+    groups, *_ = concurrently(
         warehouse.spark,
+        lambda: _load_from_groups(sources.flights, warehouse),
         lambda: load_flights(sources.flights, warehouse),
         lambda: load_customers(sources.customers, warehouse),
-        *_fact_dimension_loads(sources.flights, warehouse),
     )
+    return groups
 
 
 def load_dimensions(
@@ -174,12 +184,23 @@ def dim_flight(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     return warehouse.read(DIM_FLIGHT)
 
 
-def _fact_dimension_loads(flights: DataFrame, warehouse: Warehouse) -> list[Callable[[], int]]:
-    return [
-        lambda: load_routes(flights, warehouse),
-        *(partial(load_labels, flights, warehouse, column) for column in LABEL_DIMENSIONS),
-        lambda: load_calendar(warehouse),
-    ]
+def _load_from_groups(flights: DataFrame, warehouse: Warehouse) -> DataFrame:
+    groups, _ = concurrently(
+        warehouse.spark, lambda: flight_groups(flights), lambda: load_calendar(warehouse)
+    )
+    labels = (partial(load_labels, groups, warehouse, column) for column in LABEL_DIMENSIONS)
+    concurrently(warehouse.spark, lambda: load_routes(groups, warehouse), *labels)
+    return groups
+
+
+def _keyed(members: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    (key,) = table.spec.key
+    numbered = number_rows(members, order, key)
+    if not (stored := table.least_row_count()):
+        return numbered
+    # Keys count from 1, so this filter keeps the highest and lets the scan skip nearly all others.
+    highest = table.read().where(F.col(key) >= stored).agg(F.max(key)).scalar()
+    return numbered.withColumn(key, F.col(key) + F.coalesce(highest, F.lit(stored)))
 
 
 def _load_keeping_rejects(
@@ -189,9 +210,12 @@ def _load_keeping_rejects(
     candidates: DataFrame,
     order: Sequence[str],
 ) -> int:
-    added, _ = concurrently(
+    table = warehouse.table(dimension)
+    unseen = written(table.unseen(candidates))
+    members, _ = concurrently(
         warehouse.spark,
-        lambda: add_members(warehouse, dimension, candidates, order),
-        lambda: keep_rejects(with_reasons(candidates, dimension), warehouse.table(rejects)),
+        lambda: _keyed(storable(unseen, dimension), table, order),
+        lambda: keep_rejects(with_reasons(unseen, dimension), warehouse.table(rejects)),
     )
-    return added
+    # Members go last: once stored, they are no longer unseen and would not leave the rejects.
+    return table.append(members)

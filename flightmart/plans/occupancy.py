@@ -1,6 +1,6 @@
 """How full each route flies: seats filled over seats offered, cancelled flights included."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.airline import route_label
@@ -8,7 +8,7 @@ from flightmart.functions.ratios import percent_decimal
 from flightmart.functions.text import fold
 from flightmart.operators.constraints import accepted, with_reasons
 from flightmart.plans.rejects import keep_rejects
-from flightmart.runtime import concurrently
+from flightmart.runtime import checkpoint, concurrently
 from flightmart.schemas.operational import FLIGHTS, ROUTE
 from flightmart.schemas.star import OCCUPANCY_FIGURES, ROUTE_STATS
 from flightmart.sources.operational import Sources
@@ -19,13 +19,20 @@ UNLABELLED_ROUTES = ROUTE_STATS.rejects({**FLIGHTS.types_of(*ROUTE), **OCCUPANCY
 _TOTALS = ("vuelos_totales", "asientos_disponibles", "asientos_ocupados")
 
 
+def seat_totals() -> list[Column]:
+    """Aggregate flights to their number and their seats. Each sum skips its own nulls."""
+    figures = (F.count("*"), F.sum("capacidad"), F.sum("ocupacion"))
+    return [figure.alias(name) for figure, name in zip(figures, _TOTALS)]
+
+
 def route_totals(flights: DataFrame) -> DataFrame:
-    """Count flights and add up seats per exact directed route. Each sum skips its own nulls."""
-    return flights.groupBy(*ROUTE).agg(
-        F.count("*").alias("vuelos_totales"),
-        F.sum("capacidad").alias("asientos_disponibles"),
-        F.sum("ocupacion").alias("asientos_ocupados"),
-    )
+    """Count flights and add up seats per exact directed route."""
+    return flights.groupBy(*ROUTE).agg(*seat_totals())
+
+
+def merged_route_totals(subtotals: DataFrame) -> DataFrame:
+    """Return :func:`route_totals` from the :func:`seat_totals` of finer groups."""
+    return subtotals.groupBy(*ROUTE).agg(*(F.sum(total).alias(total) for total in _TOTALS))
 
 
 def with_occupancy(totals: DataFrame) -> DataFrame:
@@ -35,12 +42,17 @@ def with_occupancy(totals: DataFrame) -> DataFrame:
 
 
 def load_route_occupancy(flights: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the stored figures of the routes in ``flights``. Routes no longer flown stay.
+    """Replace the stored figures of the routes in ``flights``. Routes no longer flown stay."""
+    store_route_occupancy(checkpoint(route_totals(flights)), warehouse)
+
+
+def store_route_occupancy(totals: DataFrame, warehouse: Warehouse) -> None:
+    """Store :func:`route_totals` under their route's label, with the occupancy.
 
     A route with a null airport has no label and is rejected. Airports may contain hyphens, so two
     routes can share a label; the one with the greater origin is stored.
     """
-    routes = with_occupancy(route_totals(flights)).withColumn("ruta", route_label())
+    routes = with_occupancy(totals).withColumn("ruta", route_label())
     assessed = with_reasons(routes, ROUTE_STATS)
     concurrently(
         warehouse.spark,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.constraints import accepted, rejected
+from flightmart.operators.constraints import accepted, any_of, rejected
 from flightmart.runtime import checkpoint_measuring, concurrently
 from flightmart.sources.table import Table
 from flightmart.tablespec import REASONS
@@ -30,20 +30,31 @@ def keep_rejects(assessed: DataFrame, rejects: Table) -> None:
 
 
 def load_with_rejects(assessed: DataFrame, target: Table, rejects: Table) -> LoadReport:
-    """Replace by key the accepted rows of a batch in ``target``, and keep the others."""
+    """Replace by key the accepted rows of a batch in ``target``, and keep the others.
+
+    Rejected rows, and a batch without an accepted one, are logged as warnings.
+    """
     is_accepted = F.col(REASONS) == ""
     needed = {**rejects.spec.columns, **target.spec.columns}
     # Source columns are carried along for the few rejected rows only.
     source_only = needed.keys() - {*target.spec.columns, *rejects.spec.key, REASONS}
     slim = assessed.withColumns({name: F.when(~is_accepted, F.col(name)) for name in source_only})
     assessed, counts = checkpoint_measuring(
-        slim.select(*needed), loaded=F.count_if(is_accepted), rejected=F.count_if(~is_accepted)
+        slim.select(*needed),
+        loaded=F.count_if(is_accepted),
+        rejected=F.count_if(~is_accepted),
+        unkeyed=F.count_if(any_of(map(F.isnull, target.spec.foreign_keys))),
     )
     changed, _ = concurrently(
         target.spark,
         lambda: target.replace_by_key(accepted(assessed)),
         lambda: keep_rejects(assessed, rejects),
     )
-    report = LoadReport(**counts, changed=changed)
-    log.info("%s: %s", target.spec.name, report)
+    name, report = target.spec.name, LoadReport(counts["loaded"], counts["rejected"], changed)
+    log.info("%s: %s", name, report)
+    if report.rejected:
+        message = "%s: dropped %d rows, %d of them for missing keys; see %s"
+        log.warning(message, name, report.rejected, counts["unkeyed"], rejects.spec.name)
+    if not report.loaded:
+        log.warning("%s: no row is left to load", name)
     return report

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from flightmart.operators.frames import union_all
 from flightmart.operators.joins import with_group_figures
 from flightmart.plans.refresh import refresh
-from flightmart.runtime import checkpoint, concurrently
+from flightmart.runtime import checkpoint, concurrently, written
 from flightmart.schemas.operational import CUSTOMERS, DELIVERIES, DUMP_LINES, OPERATIONAL_TABLES
 from flightmart.schemas.star import WAREHOUSE_TABLES
-from flightmart.sources.lines import parse_inserts, read_numbered_lines
+from flightmart.sources.lines import insert_head, parse_inserts, read_numbered_lines
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
 from flightmart.tablespec import TableSpec
@@ -31,11 +31,14 @@ def restore(
 
     The first well-formed statement for a key is ``loaded``; later ones are ``repeated``. Those and
     the ``malformed`` ones go to quarantine. Rows that are stored already are left as they are.
+    The dump is read once, to sort its lines by table.
     """
-    loads = (partial(_restore_table, lines, database, table) for table in tables)
-    statements = union_all(concurrently(database.spark, *loads))
-    account = checkpoint(_with_outcome(statements))
-    database.table(DUMP_QUARANTINE).insert_unseen(account.where("outcome <> 'loaded'"))
+    named = (F.when(F.col("texto").startswith(insert_head(table)), table.name) for table in tables)
+    tagged = written(lines.withColumn("tabla", F.coalesce(*named)).dropna(subset="tabla"), "tabla")
+    loads = (partial(_restore_table, tagged, database, table) for table in tables)
+    account = checkpoint(_with_outcome(union_all(concurrently(database.spark, *loads))))
+    refused = tagged.join(account.where("outcome <> 'loaded'"), ["posicion", "tabla"])
+    database.table(DUMP_QUARANTINE).insert_unseen(refused)
     return account.select("posicion", "tabla", "row_id", "outcome")
 
 
@@ -88,11 +91,12 @@ def _dump_lines(sources: Sources, dump_file: str | None) -> DataFrame:
 
 def _restore_table(lines: DataFrame, database: Warehouse, table: TableSpec) -> DataFrame:
     """Load one table, and return its statements with their key as ``row_id`` if well formed."""
-    statements = checkpoint(parse_inserts(lines, table))
+    own = lines.where(F.col("tabla") == table.name)
+    statements = checkpoint(parse_inserts(own, table).drop("texto"))
     rows = statements.where("well_formed").select("posicion", *table.columns)
     database.table(table).insert_unseen(rows, order=["posicion"])
     row_id = f"IF(well_formed, {table.key[0]}, NULL) AS row_id"
-    return statements.selectExpr(*DUMP_LINES.columns, f"'{table.name}' AS tabla", row_id)
+    return statements.selectExpr("posicion", "tabla", row_id)
 
 
 def _with_outcome(statements: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ possessive, so they take linear time and no stack on long values.
 """
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,31 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     return number_rows(lines, ["file", "split", "line"], "posicion").select("posicion", "texto")
 
 
+def insert_head(table: TableSpec) -> str:
+    """Return how an ``INSERT`` into a table begins, up to the bracket before its values."""
+    return f"INSERT INTO {table.name.capitalize()} VALUES "
+
+
+def insert_statement(table: TableSpec) -> Column:
+    """Write a row of ``table`` as the statement that :func:`parse_inserts` reads."""
+
+    def literal(name: str, sql_type: str) -> Column:
+        text, quote = F.col(name).cast("string"), F.lit("'")
+        if sql_type in _SQL_LITERALS:
+            text = F.concat(quote, F.replace(text, quote, F.lit("''")), quote)
+        return F.coalesce(text, F.lit("NULL"))
+
+    values = F.concat_ws(", ", *starmap(literal, table.columns.items()))
+    return F.concat(F.lit(f"{insert_head(table)}("), values, F.lit(");"))
+
+
 def parse_inserts(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Keep the lines that start a one-row ``INSERT`` into ``table``, and add its columns to them.
 
     ``well_formed`` tells whether the statement has one value per column, each of the column's type,
     and a key that is not ``NULL``. The columns mean nothing where it does not.
     """
-    head = f"INSERT INTO {table.name.capitalize()} VALUES "
+    head = insert_head(table)
     values = F.substr("texto", F.lit(len(head) + 1))
     patterns = (_SQL_LITERALS.get(sql_type, _SQL_INTEGER) for sql_type in table.columns.values())
     shape = ",".join(f" *+(?:{pattern}|NULL) *+" for pattern in patterns)

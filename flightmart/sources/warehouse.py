@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.frames import union_all
 from flightmart.runtime import concurrently, scratch_folder
+from flightmart.sources.files import Folder
 from flightmart.sources.table import Table
 from flightmart.tablespec import TableSpec
 
@@ -47,16 +48,23 @@ class Warehouse:
     def register(self, database: str, specs: Iterable[TableSpec]) -> None:
         """Let SQL users query the tables as views in a catalog database, created if missing.
 
-        The views show the tables as they are now. Registering again after a refresh therefore
-        moves dashboards from one complete warehouse to the next.
+        The views show the tables as they are now. The warehouse remembers the database, and each
+        refresh ends by moving its views from one complete warehouse to the next.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        home = Folder(self.spark, f"{self.location}/_databases")
+        location = home.path(database).replace("'", "''")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{location}'")
+        home.make_folder(database)
         for spec in specs:
             folders = self.table(spec).data_folders()
             scans = [f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders]
             rows = " UNION ALL ".join(scans) or f"SELECT {', '.join(spec.select_list())} LIMIT 0"
             self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{spec.name} AS {rows}")
 
+    def registered_databases(self) -> list[str]:
+        """List the catalog databases in which tables of this warehouse have been registered."""
+        return Folder(self.spark, f"{self.location}/_databases").names("*")
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
