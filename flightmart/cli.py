@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or refresh a warehouse between two databases."""
+"""The command line: list the jobs, run one, or operate a warehouse."""
 
 import argparse
 import difflib
@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from flightmart.catalog import JOBS, summary_of
-from flightmart.plans.database import extract_tables, publish_warehouse
+from flightmart.plans.database import refresh_from, snapshot
+from flightmart.plans.flight_fact import load_fact_only
+from flightmart.plans.publishing import publish_warehouse
 from flightmart.plans.refresh import refresh
 from flightmart.runtime import build_session
 from flightmart.schemas.star import WAREHOUSE_TABLES
@@ -50,6 +52,26 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--warehouse", required=True, help="warehouse folder")
     sync.add_argument("--from-database", type=Path, help="read flights, customers and delays here")
     sync.add_argument("--to-database", type=Path, help="publish the ten warehouse tables here")
+
+    fact = commands.add_parser("fact", help="load the flight fact against the stored dimensions")
+    fact.set_defaults(command=_fact)
+    fact.add_argument("--source", required=True, help="folder of the source tables")
+    fact.add_argument("--warehouse", required=True, help="warehouse folder")
+
+    views = commands.add_parser("register", help="let SQL users read the warehouse by name")
+    views.set_defaults(command=_register)
+    views.add_argument("--warehouse", required=True, help="warehouse folder")
+    views.add_argument("--name", required=True, help="database in Spark's catalog")
+
+    publish = commands.add_parser("publish", help="copy the warehouse to a relational database")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("--warehouse", required=True, help="warehouse folder")
+    publish.add_argument("--to-database", type=Path, required=True, help="connection settings")
+
+    copy = commands.add_parser("snapshot", help="copy the operational tables out of a database")
+    copy.set_defaults(command=_snapshot)
+    copy.add_argument("--from-database", type=Path, required=True, help="connection settings")
+    copy.add_argument("--target", required=True, help="folder for the copies")
     return parser
 
 
@@ -79,13 +101,37 @@ def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     sources, warehouse = Sources(spark, arguments.source), Warehouse(spark, arguments.warehouse)
     if arguments.from_database:
-        sources = sources.replacing(extract_tables(_database(spark, arguments.from_database)))
-    refresh(sources, warehouse)
+        refresh_from(_database(spark, arguments.from_database), sources, warehouse)
+    else:
+        refresh(sources, warehouse)
     if arguments.to_database:
-        publish_warehouse(warehouse, _database(spark, arguments.to_database))
+        _publish(arguments)
     warehouse.row_counts(WAREHOUSE_TABLES).show(truncate=False)
 
 
+def _fact(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    load_fact_only(Sources(spark, arguments.source), Warehouse(spark, arguments.warehouse))
+
+
+def _register(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    for table in WAREHOUSE_TABLES:
+        warehouse.require(table)
+    warehouse.register(arguments.name, WAREHOUSE_TABLES)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    database = _database(spark, arguments.to_database)
+    publish_warehouse(Warehouse(spark, arguments.warehouse), database)
+
+
+def _snapshot(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    snapshot(_database(spark, arguments.from_database), Warehouse(spark, arguments.target))
+
+
 def _database(spark: SparkSession, settings: Path) -> Database:
     return Database(spark, **json.loads(settings.read_text(encoding="utf-8")))
 

@@ -162,6 +162,13 @@ def load_fact(
     return load_with_rejects(assessed, fact, rejects)
 
 
+def load_fact_only(sources: Sources, warehouse: Warehouse) -> LoadReport:
+    """Load the fact by itself. Its four dimensions must have been stored, and gain no member."""
+    for dimension in FACT_KEYS.values():
+        warehouse.require(dimension)
+    return load_fact(sources, warehouse)
+
+
 def load_star(
     sources: Sources, warehouse: Warehouse, policy: DelayPolicy = DelayPolicy.LAST
 ) -> LoadReport:

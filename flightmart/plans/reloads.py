@@ -19,7 +19,7 @@ from flightmart.plans.dimensions import (
     load_labels,
     load_routes,
 )
-from flightmart.plans.flight_fact import load_star, unresolved_keys, with_keys
+from flightmart.plans.flight_fact import load_fact_only, load_star, unresolved_keys, with_keys
 from flightmart.plans.occupancy import load_route_occupancy
 from flightmart.plans.star_views import stored_facts
 from flightmart.runtime import concurrently
@@ -28,6 +28,7 @@ from flightmart.schemas.star import (
     CUSTOMER_ATTRIBUTES,
     DIM_CUSTOMER,
     DIM_ROUTE,
+    FACT_FLIGHT,
     FACT_KEYS,
     ROUTE_STATS,
 )
@@ -97,6 +98,16 @@ def fact_flight_reload(
     return stored_facts(warehouse).drop("fecha_cal")
 
 
+def fact_only_run(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the changed flights into the fact alone, against dimensions from before the changes."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    first_load = partial(load_fact_dimensions, sources.flights, warehouse)
+    load_fact_only(_after_first_load(sources, FLIGHTS, first_load), warehouse)
+    return warehouse.read(FACT_FLIGHT)
+
+
 def fact_late_dimension_recovery(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

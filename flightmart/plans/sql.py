@@ -1,7 +1,7 @@
 """What each load returns, restated in DuckDB SQL under the job's name."""
 
+from flightmart.schemas.operational import OPERATIONAL_TABLES
 from flightmart.sql_fragments import (
-    FACTS,
     FITS_DIM_FLIGHT,
     FITS_SUMMARY,
     HAS_KEYS,
@@ -23,6 +23,7 @@ from flightmart.sql_fragments import (
     latest_changes,
     with_last_delay,
 )
+from flightmart.tablespec import TableSpec
 
 _BOTH_LOADS_OF_FLIGHTS = f"""(
     SELECT *, 1 AS load_no FROM vuelos UNION ALL BY NAME SELECT *, 2 AS load_no FROM {LATER_FLIGHTS}
@@ -117,21 +118,28 @@ LOAD_DIMENSIONS = f"""
     UNION ALL SELECT 'dim_vuelo', count(*), max(id_vuelo_pk) FROM ({DIM_FLIGHT})
 """
 
-FACT_FLIGHT = f"""
-    WITH classes AS (
-        SELECT {label("clase_nombre")} AS clase, max(clase_key) AS clase_key
-        FROM ({DIM_CLASS}) GROUP BY 1
-    ), statuses AS (
-        SELECT {label("estado_nombre")} AS estado, max(estado_key) AS estado_key
-        FROM ({DIM_STATUS}) GROUP BY 1
-    )
-    SELECT id_vuelo, fecha_key, ruta_key, clase_key, estado_key,
-           asientos_totales, asientos_ocupados, minutos_retraso, cancelado_flag
-    FROM (SELECT {SPELLED_OUT_FACT} FROM {FACTS})
-    JOIN ({DIM_ROUTE}) USING (origen, destino)
-    JOIN classes USING (clase)
-    JOIN statuses USING (estado)
-"""
+
+def _keyed_facts(flights: str) -> str:
+    return f"""
+        WITH classes AS (
+            SELECT {label("clase_nombre")} AS clase, max(clase_key) AS clase_key
+            FROM ({DIM_CLASS}) GROUP BY 1
+        ), statuses AS (
+            SELECT {label("estado_nombre")} AS estado, max(estado_key) AS estado_key
+            FROM ({DIM_STATUS}) GROUP BY 1
+        )
+        SELECT id_vuelo, fecha_key, ruta_key, clase_key, estado_key,
+               asientos_totales, asientos_ocupados, minutos_retraso, cancelado_flag
+        FROM (SELECT {SPELLED_OUT_FACT} FROM {facts_of(flights)})
+        JOIN ({DIM_ROUTE}) USING (origen, destino)
+        JOIN classes USING (clase)
+        JOIN statuses USING (estado)
+    """
+
+
+FACT_FLIGHT = _keyed_facts("vuelos")
+
+FACT_ONLY_RUN = _keyed_facts(LATER_FLIGHTS)
 
 FACT_FLIGHT_SUMMED_DELAYS = f"""
     SELECT id_vuelo, strftime(fecha_salida, '%Y%m%d')::INT AS fecha_key,
@@ -412,3 +420,23 @@ DUMP_LOAD_CUSTOMERS = f"""
     FROM ({_statements("Clientes")}) WHERE row_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY posicion) = 1
 """
+
+
+def _inserts(number: int, table: TableSpec) -> str:
+    quoted = "chr(39) || replace({}::VARCHAR, chr(39), chr(39) || chr(39)) || chr(39)"
+    values = ", ".join(
+        f"coalesce({('{}::VARCHAR' if 'int' in kind else quoted).format(name)}, 'NULL')"
+        for name, kind in table.columns.items()
+    )
+    return f"""
+        SELECT {number} AS table_no, {table.key[0]} AS row_id,
+               'INSERT INTO {table.name.title()} VALUES (' || concat_ws(', ', {values}) || ');'
+                   AS texto
+        FROM {table.name}
+    """
+
+
+DUMP_EXPORT = f"""
+    SELECT row_number() OVER (ORDER BY table_no, row_id) AS posicion, texto
+    FROM ({" UNION ALL ".join(_inserts(*numbered) for numbered in enumerate(OPERATIONAL_TABLES))})
+"""

@@ -29,6 +29,24 @@ def test_refresh_then_report_from_the_warehouse(spark, make_sources, warehouse,
     assert rows_of(spark.read.parquet(output), "place", "worst_flight") == [(1, "V2")]
 
 
+def test_registered_names_follow_later_loads_and_the_fact_runs_alone(
+    spark, make_sources, warehouse, caplog
+):
+    def run(command, *flights):
+        source = make_sources(vuelos=list(flights)).location
+        main([command, "--source", source, "--warehouse", warehouse.location])
+
+    run("refresh", flight("V1"))
+    main(["register", "--warehouse", warehouse.location, "--name", "operated"])
+    run("fact", flight("V2"), flight("V3", "NEW"))
+    assert "dropped 1 rows, 1 of them for missing keys" in caplog.text
+    run("fact", flight("V3", "NEW"))
+    assert "fact_vuelo: no row is left to load" in caplog.text
+    run("refresh", flight("V1", ocupacion=5))
+    seen = spark.sql("SELECT id_vuelo, asientos_ocupados FROM operated.fact_vuelo")
+    assert rows_of(seen) == [("V1", 5), ("V2", 80)]
+
+
 def test_option_that_a_job_does_not_take_is_refused():
     with pytest.raises(SystemExit, match="takes no colour"):
         main(["run", "crew_workload", "--source", "anywhere", "--set", "colour=red"])

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightmart.plans.customer_summary import CSV_QUARANTINE, CSV_RECORDS, summary_csv_ingest
-from flightmart.plans.restore import DUMP_QUARANTINE, dump_restore, refresh_from_dump
+from flightmart.plans.export import dump_export
+from flightmart.plans.restore import DUMP_QUARANTINE, dump_restore, refresh_from_dump, restore
 from flightmart.plans.star_views import stored_facts
 from flightmart.runtime import scratch_folder
 from flightmart.schemas.operational import OPERATIONAL_TABLES
@@ -51,6 +52,7 @@ def test_stage_shows_only_the_last_complete_write(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         stage.overwrite(spark.range(1).select(F.raise_error("stopped").cast("int").alias("id")))
     assert rows_of(stage.read("id bigint")) == [(7,)]
+    assert stage.unused_folders() == [f"file:{tmp_path}/run-000000001"]
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -108,3 +110,16 @@ def test_warehouse_is_built_from_a_dump_alone(spark, tmp_path, warehouse):
     expected = {"vuelos": 2, "dim_vuelo": 2, "dim_clientes": 1, "resumen_clientes": 0}
     assert dict(rows_of(report)).items() >= expected.items()
     assert rows_of(stored_facts(warehouse), "id_vuelo", "origen") == [("V1", "AAA")]
+
+
+def test_exported_dump_is_in_order_and_restores_to_the_same_rows(
+    scattered, make_sources, warehouse, tmp_path
+):
+    sources = make_sources(**awkward_tables(3))
+    dump = dump_export(scattered, sources.location, str(tmp_path / "dump"))
+    files = sorted(tmp_path.glob("dump/run-000000001/part-*"))
+    statements = "".join(f"{text}\n" for _, text in rows_of(dump))
+    assert b"".join(path.read_bytes() for path in files).decode() == statements
+    restore(dump, warehouse)
+    for table in OPERATIONAL_TABLES:
+        assert rows_of(warehouse.read(table)) == rows_of(sources.read(table))

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from flightmart.plans.publishing import warehouse_sql_access
 from flightmart.plans.refresh import refresh, refresh_warehouse_restart
 from flightmart.quality.integrity import IntegrityError, violations
 from flightmart.schemas.operational import CUSTOMERS, FLIGHTS
 from flightmart.schemas.star import DIM_CLASS, DIM_ROUTE, FACT_FLIGHT, WAREHOUSE_TABLES
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
-from tests.rows import flight
+from tests.rows import change, flight
 from tests.support import failing_once, frame, rows_of
 
 
@@ -55,6 +56,19 @@ def test_restarted_refresh_ends_like_an_uninterrupted_one(spark, sources, wareho
     assert content(warehouse) == content(uninterrupted)
 
 
+def test_sql_sees_the_current_rows_after_each_refresh(spark, make_sources):
+    changes = [change(1, 1, flight("V1", ocupacion=7)), change(2, 1, flight("V2", clase="Nueva"))]
+    sources = make_sources(vuelos=[flight("V1")], vuelos_cambios=changes)
+    seen = rows_of(warehouse_sql_access(spark, sources.location))
+    assert len(seen) == 20
+    assert [row for row in seen if row[1] in ("dim_clase", "fact_vuelo")] == [
+        (1, "dim_clase", "clase_key,clase_nombre", 1, None),
+        (1, "fact_vuelo", ",".join(FACT_FLIGHT.columns), 1, 80),
+        (2, "dim_clase", "clase_key,clase_nombre", 2, None),
+        (2, "fact_vuelo", ",".join(FACT_FLIGHT.columns), 2, 87),
+    ]
+
+
 def test_verification_names_every_broken_rule(spark, make_sources, warehouse):
     classes = [(1, "Turista"), (1, "Negocios"), (2, "Turista"), (3, None)]
     warehouse.table(DIM_CLASS).append(frame(spark, DIM_CLASS.schema, classes))
