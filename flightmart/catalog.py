@@ -33,6 +33,7 @@ from flightmart.plans.dimensions import (
     dim_status,
     load_dimensions,
 )
+from flightmart.plans.export import dump_export
 from flightmart.plans.flight_fact import (
     fact_flight,
     fact_flight_summed_delays,
@@ -40,6 +41,7 @@ from flightmart.plans.flight_fact import (
 )
 from flightmart.plans.loyalty import booking_tier_as_of, customer_tier_history, customer_tier_upsert
 from flightmart.plans.occupancy import route_occupancy, route_occupancy_folded
+from flightmart.plans.publishing import warehouse_publish, warehouse_sql_access
 from flightmart.plans.refresh import refresh_warehouse, refresh_warehouse_restart
 from flightmart.plans.reloads import (
     dim_customer_reload,
@@ -47,6 +49,7 @@ from flightmart.plans.reloads import (
     dim_route_reload,
     fact_flight_reload,
     fact_late_dimension_recovery,
+    fact_only_run,
     route_occupancy_reload,
 )
 from flightmart.plans.restore import dump_load_customers, dump_restore, refresh_from_dump
@@ -56,6 +59,7 @@ from flightmart.quality.audits import (
     fact_load_audit,
     fact_rejects,
 )
+from flightmart.quality.cleaning import clean_sources
 from flightmart.quality.duplicates import duplicate_customers, duplicate_delays
 from flightmart.quality.identity import customer_identity_resolution
 from flightmart.quality.profile import source_profile
@@ -120,6 +124,7 @@ _JOBS = (
     dim_customer_reload,
     fact_flight_reload,
     fact_late_dimension_recovery,
+    fact_only_run,
     route_occupancy_reload,
     fact_booking,
     database_extract,
@@ -130,6 +135,9 @@ _JOBS = (
     dump_restore,
     dump_load_customers,
     refresh_from_dump,
+    dump_export,
+    warehouse_publish,
+    warehouse_sql_access,
     fact_rejects,
     fact_load_audit,
     customer_summary_merge_audit,
@@ -143,6 +151,7 @@ _JOBS = (
     check_foreign_keys,
     check_warehouse_fit,
     label_spellings,
+    clean_sources,
     booking_market_report,
     booking_curve,
     customer_cohort_retention,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.text import fold, plain_label, strip
-from flightmart.operators.constraints import repeated_keys
 from flightmart.operators.joins import with_group_figures
 from flightmart.sources.operational import Sources
 
@@ -14,9 +13,14 @@ def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Case, accents and outer white space do not count. Customers who lack a detail are left alone.
     """
+    return repeated_people(Sources(spark, source_dir).customers)
+
+
+def repeated_people(registered: DataFrame) -> DataFrame:
+    """Return the customers of :func:`duplicate_customers` with ``kept_id`` and ``group_size``."""
     person = ["nombre", "pais", "edad"]
     folded = {name: fold(strip(name)) for name in ("nombre", "pais")}
-    complete = Sources(spark, source_dir).customers.dropna(subset=person)
+    complete = registered.dropna(subset=person)
     customers = complete.where(strip("nombre") != "").withColumns(folded)
     figures = [F.min("id_cliente").alias("kept_id"), F.count("*").alias("group_size")]
     members = with_group_figures(customers, person, "id_cliente", *figures)
@@ -26,12 +30,13 @@ def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find delays logged again under a new id, and the minutes by which they inflate any sum.
 
-    Entries are the same delay if flight, day, minutes and reason agree, in any spelling.
+    Entries for one flight are the same delay if day, minutes and reason agree, in any spelling.
+    Entries that both lack a detail agree on it.
     """
-    delays = Sources(spark, source_dir).delays.fillna({"motivo": ""})
-    repeated = repeated_keys(
-        delays.withColumn("motivo", plain_label("motivo")),
-        ["id_vuelo", "fecha", "motivo", "minutos_retraso"],
-        F.min("id_retraso").alias("kept_id"),
+    delays = Sources(spark, source_dir).delays.dropna(subset="id_vuelo").fillna({"motivo": ""})
+    reason = plain_label("motivo").alias("motivo")
+    counted = delays.groupBy("id_vuelo", "fecha", reason, "minutos_retraso").agg(
+        F.count("*").alias("row_count"), F.min("id_retraso").alias("kept_id")
     )
-    return repeated.withColumn("excess_minutes", F.expr("(row_count - 1) * minutos_retraso"))
+    excess = F.expr("(row_count - 1) * coalesce(minutos_retraso, 0)")
+    return counted.where("row_count > 1").withColumn("excess_minutes", excess)

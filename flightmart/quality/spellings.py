@@ -7,7 +7,7 @@ from flightmart.functions.text import normalize_label, plain_label
 from flightmart.operators.frames import union_all
 from flightmart.operators.joins import lookup
 from flightmart.runtime import checkpoint
-from flightmart.schemas.operational import BOOKINGS, CREW, CUSTOMERS, FLIGHTS
+from flightmart.schemas.operational import BOOKINGS, CREW, CUSTOMERS, FLIGHTS, ROUTE
 from flightmart.sources.operational import Sources
 
 LABEL_COLUMNS = {
@@ -21,10 +21,17 @@ LABEL_COLUMNS = {
 def label_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the stray spellings of each label beside the usual one, as a worklist for cleaning.
 
-    The loads and reports see through case and outer white space but not through accents.
-    ``splits_reports`` marks the spellings that therefore show up as a label of their own.
+    ``splits_reports`` marks the spellings that show up as a label of their own. That is every one
+    of an airport, since airports compare exactly. For the other labels the loads and reports see
+    through case and outer white space, but not through accents.
     """
-    sources = Sources(spark, source_dir)
+    differs = normalize_label("spelling") != normalize_label("usual_spelling")
+    splits = F.col("column_name").isin(*ROUTE) | differs
+    return stray_spellings(Sources(spark, source_dir)).withColumn("splits_reports", splits)
+
+
+def stray_spellings(sources: Sources) -> DataFrame:
+    """Pair each spelling with the commonest one of its label and column, where those differ."""
     cells = union_all(
         sources.read(table)
         .withColumn("tabla", F.lit(table.name))
@@ -36,5 +43,4 @@ def label_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     label = ["tabla", "column_name", "label"]
     commonest = F.expr("min_by(spelling, struct(-row_count, spelling)) AS usual_spelling")
     compared = lookup(spellings, spellings.groupBy(*label).agg(commonest), label).drop("label")
-    splits = normalize_label("spelling") != normalize_label("usual_spelling")
-    return compared.where("spelling <> usual_spelling").withColumn("splits_reports", splits)
+    return compared.where("spelling <> usual_spelling")

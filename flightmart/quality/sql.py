@@ -184,8 +184,8 @@ DUPLICATE_CUSTOMERS = f"""
 DUPLICATE_DELAYS = f"""
     SELECT id_vuelo, fecha, coalesce({plain_label("motivo")}, '') AS motivo, minutos_retraso,
            count(*) AS row_count, min(id_retraso) AS kept_id,
-           (sum(minutos_retraso) - minutos_retraso)::BIGINT AS excess_minutes
-    FROM retrasos WHERE id_vuelo IS NOT NULL AND fecha IS NOT NULL AND minutos_retraso IS NOT NULL
+           coalesce(sum(minutos_retraso) - minutos_retraso, 0)::BIGINT AS excess_minutes
+    FROM retrasos WHERE id_vuelo IS NOT NULL
     GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
 """
 
@@ -197,7 +197,9 @@ _LABEL_CELLS = " UNION ALL ".join(
 )
 
 LABEL_SPELLINGS = f"""
-    SELECT *, {label("spelling")} <> {label("usual_spelling")} AS splits_reports FROM (
+    SELECT *, column_name IN ('origen', 'destino')
+              OR {label("spelling")} <> {label("usual_spelling")} AS splits_reports
+    FROM (
         SELECT tabla, column_name, spelling, count(*) AS row_count,
                first_value(spelling) OVER commonest_first AS usual_spelling
         FROM ({_LABEL_CELLS}) WHERE spelling IS NOT NULL GROUP BY tabla, column_name, spelling
@@ -207,3 +209,54 @@ LABEL_SPELLINGS = f"""
         )
     ) WHERE spelling <> usual_spelling
 """
+
+
+def _usual(table: str, column: str) -> str:
+    return f"""coalesce((
+        SELECT usual_spelling FROM strays
+        WHERE tabla = '{table}' AND column_name = '{column}' AND spelling = raw.{column}
+    ), raw.{column})"""
+
+
+_RESPELLED = {
+    table.name: " OR ".join(f"{_usual(table.name, column)} <> raw.{column}" for column in columns)
+    for table, columns in LABEL_COLUMNS.items()
+}
+
+CLEAN_SOURCES = f"""
+    WITH strays AS ({LABEL_SPELLINGS}), people AS (
+        SELECT id_cliente, {_RESPELLED["clientes"]} AS changed, IF(
+            {label("nombre")} <> '' AND pais IS NOT NULL AND edad IS NOT NULL,
+            min(id_cliente) OVER (PARTITION BY
+                {folded(label("nombre"))}, {folded(label(_usual("clientes", "pais")))}, edad
+            ),
+            id_cliente
+        ) AS person
+        FROM clientes raw
+    ), account (tabla, row_id, changed, kept_id) AS (
+        SELECT 'vuelos', id_vuelo, {_RESPELLED["vuelos"]}, id_vuelo FROM vuelos raw
+        UNION ALL SELECT 'tripulacion', id_tripulacion, {_RESPELLED["tripulacion"]}, id_tripulacion
+        FROM tripulacion raw
+        UNION ALL SELECT 'clientes', * FROM people
+        UNION ALL SELECT 'reservas', id_reserva,
+            {_RESPELLED["reservas"]} OR person <> raw.id_cliente,
+            CASE WHEN raw.id_cliente IS DISTINCT FROM people.id_cliente
+                   OR raw.id_vuelo IS DISTINCT FROM vuelos.id_vuelo THEN NULL
+                 WHEN raw.id_cliente IS NULL OR raw.id_vuelo IS NULL THEN id_reserva
+                 ELSE min(id_reserva) OVER (PARTITION BY person, raw.id_vuelo, fecha_reserva,
+                     {_usual("reservas", "clase")}, {_usual("reservas", "estado")}) END
+        FROM reservas raw
+        LEFT JOIN people ON people.id_cliente = raw.id_cliente
+        LEFT JOIN vuelos ON vuelos.id_vuelo = raw.id_vuelo
+        UNION ALL SELECT 'retrasos', id_retraso, false,
+            CASE WHEN id_vuelo IS NULL THEN id_retraso
+                 WHEN id_vuelo IN (SELECT id_vuelo FROM vuelos) THEN min(id_retraso)
+                     OVER (PARTITION BY id_vuelo, motivo, minutos_retraso, fecha) END
+        FROM retrasos
+    )
+    SELECT tabla, row_id,
+           CASE WHEN kept_id IS NULL THEN 'orphan' WHEN kept_id <> row_id THEN 'merged'
+                WHEN changed THEN 'changed' ELSE 'unchanged' END AS outcome,
+           kept_id
+    FROM account
+"""

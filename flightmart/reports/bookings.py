@@ -12,10 +12,11 @@ from flightmart.functions.airline import (
 )
 from flightmart.functions.dates import month_number
 from flightmart.functions.ratios import percent
-from flightmart.functions.text import normalize_label
+from flightmart.functions.text import normalize_label, plain_label
 from flightmart.operators.frames import literal_table, union_all
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import histogram, median
+from flightmart.runtime import written
 from flightmart.schemas.operational import ROUTE
 from flightmart.sources.operational import Sources
 
@@ -37,7 +38,9 @@ def booking_market_report(spark: SparkSession, source_dir: str) -> DataFrame:
     dated = sources.bookings.dropna(subset="fecha_reserva").withColumns(
         {"booking_month": F.trunc("fecha_reserva", "month"), "estado": normalize_label("estado")}
     )
-    bookings = lookup(dated, countries, "id_cliente")
+    departures = sources.flights.select("id_vuelo", "fecha_salida")
+    joined = lookup(lookup(dated, countries, "id_cliente"), departures, "id_vuelo")
+    bookings = written(joined.select(*market, "estado", "id_cliente", days_ahead().alias("days")))
     counts = bookings.groupBy(*market).agg(
         F.count("*").alias("bookings"),
         *(
@@ -46,9 +49,7 @@ def booking_market_report(spark: SparkSession, source_dir: str) -> DataFrame:
         ),
         F.count_distinct("id_cliente").alias("customers"),
     )
-    departures = sources.flights.select("id_vuelo", "fecha_salida")
-    lead_times = lookup(bookings, departures, "id_vuelo").withColumn("days", days_ahead())
-    medians = histogram(lead_times, market, "days").groupBy(*market).agg(
+    medians = histogram(bookings, market, "days").groupBy(*market).agg(
         median("days").alias("median_days_ahead")
     )
     return lookup(counts, medians, market, match_nulls=True)
@@ -57,13 +58,14 @@ def booking_market_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def booking_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show per cabin class what share of bookings is in hand each number of days before take-off.
 
-    Cancelled bookings, and those entered after the flight, are left out.
+    All spellings of a class give one curve. Cancelled bookings, and those entered after the
+    flight, are left out.
     """
     sources = Sources(spark, source_dir)
     standing = sources.bookings.where(~booking_is_cancelled())
     departures = sources.flights.select("id_vuelo", "fecha_salida")
     lead_times = lookup(standing, departures, "id_vuelo", "inner").withColumns(
-        {"clase": normalize_label("clase"), "days_ahead": days_ahead()}
+        {"clase": plain_label("clase"), "days_ahead": days_ahead()}
     )
     in_hand = F.expr("group_size - last_position + frequency")
     return histogram(lead_times.where("days_ahead >= 0"), ["clase"], "days_ahead").select(

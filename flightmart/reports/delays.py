@@ -1,6 +1,6 @@
 """Where delays come from: by reason and by departure airport."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.airline import flight_is_cancelled
@@ -21,7 +21,6 @@ DEFAULT_BANDS = [
     ("long", 60, 179),
     ("severe", 180, None),
 ]
-MAX_BANDS = 100
 
 # An estimated quantile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 2000
@@ -64,13 +63,15 @@ def airport_delay_bands(
     sources = Sources(spark, source_dir)
     departures = sources.flights.dropna(subset="origen").where(~flight_is_cancelled())
     delayed = departures.join(delays_per_flight(sources.delays), "id_vuelo", "left")
-    counts = _count_per_band(F.expr("coalesce(summed_minutes, 0)"), bands)
-    airports = delayed.groupBy("origen").agg(
-        F.count("*").alias("departures"), counts.alias("bands")
-    )
-    return airports.select("origen", "departures", F.inline("bands")).select(
-        "origen", "band", "flights", percent("flights", "departures").alias("share_pct")
+    minutes = delayed.groupBy("origen", F.expr("coalesce(summed_minutes, 0) AS minutes")).count()
+    all_bands = bands.agg(F.collect_list(F.struct(*BAND_COLUMNS))).scalar()
+    tried = minutes.withColumn("bands", all_bands).select("*", F.posexplode("bands"))
+    inside = "minutes BETWEEN nvl(col.first_minute, minutes) AND nvl(col.last_minute, minutes)"
+    counted = tried.groupBy("origen", "pos", "col.band").agg(
+        F.expr(f"sum(IF({inside}, count, 0)) AS flights"), F.sum("count").alias("departures")
     )
+    share = percent("flights", "departures").alias("share_pct")
+    return counted.select("origen", "band", "flights", share)
 
 
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,17 +82,3 @@ def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     quantiles = F.percentile_approx("minutos_retraso", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     airports = delays.groupBy("origen").agg(F.count("*").alias("delays"), quantiles.alias("q"))
     return airports.selectExpr("origen", "delays", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
-
-
-def _count_per_band(minutes: Column, bands: DataFrame) -> Column:
-    """Aggregate to an array of ``band, flights``: a counter per band instead of a range join."""
-    definitions = bands.select(*BAND_COLUMNS).take(MAX_BANDS + 1)
-    if not 0 < len(definitions) <= MAX_BANDS:
-        raise ValueError(f"Give between 1 and {MAX_BANDS} bands.")
-    counters = []
-    for name, first, last in definitions:
-        inside = F.lit(True) if first is None else minutes >= first
-        if last is not None:
-            inside &= minutes <= last
-        counters.append(F.struct(F.lit(name).alias("band"), F.count_if(inside).alias("flights")))
-    return F.array(*counters)

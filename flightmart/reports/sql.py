@@ -8,6 +8,7 @@ from flightmart.sql_fragments import (
     SUMMED_DELAYS,
     category,
     label,
+    plain_label,
 )
 
 MONTHLY_ROUTE_KPIS = f"""
@@ -131,7 +132,7 @@ BOOKING_MARKET_REPORT = f"""
 
 BOOKING_CURVE = f"""
     WITH days AS (
-        SELECT {label("clase")} AS clase, (fecha_salida - fecha_reserva)::INT AS days_ahead,
+        SELECT {plain_label("clase")} AS clase, (fecha_salida - fecha_reserva)::INT AS days_ahead,
                count(*) AS bookings
         FROM reservas JOIN (SELECT id_vuelo, fecha_salida FROM vuelos) USING (id_vuelo)
         WHERE fecha_reserva <= fecha_salida AND NOT ({IS_ANNULLED}) GROUP BY 1, 2
