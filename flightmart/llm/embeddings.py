@@ -117,7 +117,7 @@ class Quantised:
 
 
 def _compare_tiles(distinct: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Deal the vectors of each length into tiles, and compare every tile with itself and the rest."""
+    """Deal the vectors of each length into tiles, and compare each with itself and the rest."""
     sized = distinct.withColumn("width", F.size("embedding"))
     counts = sized.groupBy("width").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     dealt = lookup(sized, written(counts), "width", "inner")

@@ -85,8 +85,9 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     found = []
     for shortest in [0, *lengths[lengths <= capacity // 3]]:
         middle = lengths[(lengths >= shortest) & (2 * lengths <= capacity - shortest)]
-        rows = np.column_stack([capacity - shortest - middle, middle, np.full_like(middle, shortest)])
-        found.append(rows[histogram[rows[:, 0]] > 0])
+        longest = capacity - shortest - middle
+        rows = np.column_stack([longest, middle, np.full_like(middle, shortest)])
+        found.append(rows[histogram[longest] > 0])
     return np.concatenate(found)
 
 

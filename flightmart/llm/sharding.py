@@ -66,8 +66,8 @@ def _buckets(sizes: DataFrame, max_bytes: int, global_depth: int) -> DataFrame:
         oversized = tree.where(f"splits AND depth = {deepest}").select("shard")
         if oversized.isEmpty():
             return union_all(finished)
-        inside = lookup(sizes.withColumn("shard", _bucket(deepest)), oversized, "shard", "left_semi")
-        sizes = written(inside.drop("shard"))
+        placed = sizes.withColumn("shard", _bucket(deepest))
+        sizes = written(lookup(placed, oversized, "shard", "left_semi").drop("shard"))
         shallowest, deepest = deepest + 1, min(deepest + BITS_PER_PASS, HASH_BITS)
 
 

@@ -127,7 +127,8 @@ class _BlockSteps:
         """List for each slice the block's distinct keys in order, and their counts up to two."""
         _, hashes = WordWindows(block["text"].combine_chunks(), self.window_words).hashed()
         cells, counts = np.unique(self._cells(hashes), return_counts=True)
-        return _by_slice(block, cells >> 32, keys=cells.astype(np.uint32), counts=_up_to_two(counts))
+        slices, keys = cells >> 32, cells.astype(np.uint32)
+        return _by_slice(block, slices, keys=keys, counts=_up_to_two(counts))
 
     def digest(self, block: pa.Table, estimates: pa.Table) -> pa.Table:
         """List for each slice the distinct digests of the windows that may repeat.

@@ -125,7 +125,8 @@ def _write_file(
         boundaries = EliasFano.of(offsets).to_bytes()
         names = EliasFano.of(named - lowest).to_bytes() if len(named) else b""
         sizes = (offsets[-1], len(boundaries), len(names))
-        stream.write(boundaries + names + _FOOTER.pack(*sizes, lowest or 0, id_type.itemsize, MAGIC))
+        footer = _FOOTER.pack(*sizes, lowest or 0, id_type.itemsize, MAGIC)
+        stream.write(boundaries + names + footer)
     figures = {
         "first_doc_id": lowest,
         "last_doc_id": highest,

@@ -81,7 +81,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     prepare_workers(spark)
     listed = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     schema = StructType.fromDDL(RECORDS)
-    return listed.select("path").mapInArrow(partial(_read_archives, to_arrow_schema(schema)), schema)
+    reader = partial(_read_archives, to_arrow_schema(schema))
+    return listed.select("path").mapInArrow(reader, schema)
 
 
 def _write_archive(

@@ -41,7 +41,8 @@ def test_groups_are_those_of_comparing_all_pairs(scattered, tile_size):
     vectors = np.vstack([vectors, [vectors[5]] * 400, vectors[:3] * 2])
     linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     lowest = lowest_linked(range(len(vectors)), np.argwhere(linked).tolist())
-    table = scattered.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    schema = "vec_id long, embedding array<float>"
+    table = scattered.createDataFrame(enumerate(vectors.tolist()), schema)
     assert rows_of(embedding_groups(table, tile_size=tile_size)) == [
         (number, linked[number].sum(), root, number == root) for number, root in lowest.items()
     ]

@@ -21,8 +21,9 @@ def plain_scan(text, templates, min_dice):
     breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?])\s")
     found = {}
     for own in map(bigrams, {text, *(part for end in breaks for part in re.split(end, text))}):
-        scores = ((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
-        minus_dice, name = min(scores)
+        minus_dice, name = min(
+            (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates
+        )
         if -minus_dice >= min_dice:
             found[name] = max(found.get(name, 0), -minus_dice)
     return sorted(found.items(), key=lambda item: (-item[1], item[0]))
@@ -55,7 +56,7 @@ def test_notices_and_wrapped_texts_are_named_and_mere_mentions_are_not(spark):
         f"{prose(1, 20_000)}\nRELEASED under the MIT licence!": ["MIT"],
         f"# Made-up Authors\n#\n{header}\n\n{prose(2, 500)}": ["Apache-2.0"],
         "Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0": ["CC-BY-4.0", "CC-BY-NC-4.0"],
-        "Copyright 2020 by a made-up firm. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "Copyright a made-up firm. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
         "She studied at MIT and drove under the bridge without a license.": [],
     }
     assert [[name for name, _ in found] for found in scanned(spark, cases)] == list(cases.values())

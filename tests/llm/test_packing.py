@@ -83,7 +83,8 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(scattered):
     table = with_clashing_columns(documents(scattered, rows), "ids", "piece", "length")
     placed = place_pieces(cut_pieces(table, JsonTokenizer(path), 0, capacity), capacity)
     pieces = placed.collect()
-    assert ordered((row.doc_id, row.piece, row.start, row.ids) for row in pieces) == ordered(expected)
+    found = [(row.doc_id, row.piece, row.start, row.ids) for row in pieces]
+    assert ordered(found) == ordered(expected)
     count_valid_sequences(((row.sequence_id, row.offset, row.length) for row in pieces), capacity)
     sequences = dict(rows_of(assemble_sequences(placed), "sequence_id", "ids"))
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in pieces)
@@ -93,7 +94,8 @@ def test_places_ignore_the_partitioning_and_other_columns_are_passed_on(spark, s
     rows = [(number, 0, 5 if number % 3 else number % 16 + 1) for number in range(200)]
     clashing = with_clashing_columns(frame(scattered, PIECES, rows[::-1]), "row", "rank", "offset")
     placed = place_pieces(clashing.repartition(5), 16).where("row = 'row' AND rank = 'rank'")
-    assert rows_of(placed.drop("row", "rank")) == rows_of(place_pieces(frame(spark, PIECES, rows), 16))
+    plain = place_pieces(frame(spark, PIECES, rows), 16)
+    assert rows_of(placed.drop("row", "rank")) == rows_of(plain)
 
 
 def test_no_pieces_need_no_sequence_and_impossible_ones_are_refused(spark):

@@ -20,7 +20,8 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({start + n for start in starts for n in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed

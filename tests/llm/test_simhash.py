@@ -41,9 +41,8 @@ def test_groups_are_those_of_comparing_all_pairs(scattered):
     texts = [*ODD_TEXTS, "TWO words", prose(3, 20_000), *near_copies]
     prints = list(map(plain_fingerprint, texts))
     ids = range(len(texts))
-    lowest = lowest_linked(
-        ids, (pair for pair in combinations(ids, 2) if distance(*map(prints.__getitem__, pair)) <= 3)
-    )
+    close = [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 3]
+    lowest = lowest_linked(ids, close)
     assert len(set(lowest.values())) < len(set(prints))
     rows = [*enumerate(texts), (3, "one"), (None, "ONE"), (None, "alone")]
     table = with_clashing_columns(documents(scattered, rows), "fingerprint", "root", "component_id")

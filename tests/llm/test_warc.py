@@ -23,7 +23,8 @@ def record(kind, name, *concurrent, block=b"", more=""):
 
 
 def test_the_greatest_id_holds_each_payload_and_the_others_revisit_it(scattered, tmp_path):
-    bodies = [None, "", "<p>é😀</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", prose(1, 10**5)]
+    lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
+    bodies = [None, "", "<p>é😀</p>", lookalike, prose(1, 100_000)]
     urls = [None, "", "http://example.org/ñ a\r\nWARC-Type: x", "https://example.com/?q=1#top"]
     pages = [(n, urls[n % 4], bodies[n % 5] if n < 9 else "hot") for n in range(60)]
     pages += [(None, urls[3], "hot"), (70, urls[3], "alone")]
@@ -47,7 +48,7 @@ def test_the_greatest_id_holds_each_payload_and_the_others_revisit_it(scattered,
 
 
 def test_small_payloads_are_stored_every_time_and_come_back_whole(spark, tmp_path):
-    pages = frame(spark, PAGES, [(1, None, "é"), (2, None, "é"), (3, None, "abc"), (4, None, "abc")])
+    pages = frame(spark, PAGES, [(n, None, html) for n, html in enumerate(["é", "abc"] * 2)])
     write_warc(pages, str(tmp_path), min_revisit_bytes=3)
     captures = resolve_revisits(assemble_captures(read_warc(spark, str(tmp_path))))
     described = ("response.record_type", "response.payload", "original.response.payload")
@@ -78,7 +79,7 @@ def test_records_are_joined_whichever_names_the_other_and_across_files(spark, tm
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures = sorted(assemble_captures(read_warc(spark, str(tmp_path))).collect())
     assert [
-        (row.capture_id, bool(row.response), [each.record_id for each in row.requests + row.metadata])
+        (row.capture_id, bool(row.response), [one.record_id for one in row.requests + row.metadata])
         for row in captures
     ] == [
         ("<a>", True, ["<ask-a>", "<about-a-1>", "<about-a-2>"]),
