@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -14,6 +15,15 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def flat_items(
+    packed: pa.Array | pa.ChunkedArray, kind: DTypeLike
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unpack the fixed-size items of all blobs, and return them with the offsets between blobs."""
+    whole = packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed
+    data, offsets = flat_bytes(whole)
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Return the stretches of ``data`` between item offsets as binary values, without copying."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]

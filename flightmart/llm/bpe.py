@@ -21,8 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import join_runs
-from flightmart.llm.tokenizing import Encoder, flat_ids, with_token_ids
+from flightmart.llm.arrays import flat_items, join_runs
+from flightmart.llm.tokenizing import ID_TYPE, Encoder, with_token_ids
 from flightmart.llm.workers import prepare_workers
 
 # The split pattern of GPT-2: contractions, letters, digits, other signs and white space.
@@ -58,7 +58,7 @@ def decode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(packed: pa.Array) -> pa.Array:
-        ids, offsets = flat_ids(packed)
+        ids, offsets = flat_items(packed, ID_TYPE)
         tokens = shared.value.take(ids)
         if tokens.null_count:
             raise IndexError("An id is missing from the vocabulary.")

@@ -4,11 +4,13 @@ A unit vector ``u`` is stored as int8 codes and a scale, which give ``u'`` with
 ``e = |u - u'|``. By Cauchy-Schwarz, ``u·v <= u'·v' + e_u + (1 + e_u) e_v``. Only pairs for which
 that bound reaches the threshold are computed again in double precision, so no link is lost.
 
-Copies of a vector are merged first. Every two tiles then meet in one task, which returns link
-counts and a spanning forest instead of pairs. The products grow with the square of the distinct
-vectors; that is the price of an exact answer.
+Copies of a vector are merged first. Every two tiles of codes then meet in one task, and only the
+vectors that this leaves in doubt are fetched in full. Tasks return link counts and a spanning
+forest, never pairs. The products grow with the square of the distinct vectors; that is the price
+of an exact answer.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.llm.arrays import flat_items
 from flightmart.llm.components import lowest_reachable, stars
 from flightmart.llm.workers import prepare_workers
 from flightmart.operators.joins import lookup
@@ -29,6 +32,9 @@ _ROWS_AT_ONCE = 1024
 _COMPONENTS_AT_ONCE = 1 << 18
 # Far more than the rounding of the few single-precision steps that follow the exact product.
 _ROUNDING = 1e-5
+_TILES = """width int, n_tiles long, tile long,
+    nodes binary, codes binary, scales binary, errors binary"""
+_SUSPECTS = "width int, low long, high long, tile long, node long"
 _FINDINGS = "node long, links long, parent long"
 
 
@@ -53,7 +59,9 @@ def embedding_groups(
     counted = merged.agg(F.min("vec_id").alias("lowest_id"), F.count("*").alias("copies"))
     distinct = written(counted.withColumn("node", F.monotonically_increasing_id()))
 
-    findings = written(_compare_tiles(distinct, min_cosine, tile_size))
+    suspects = _screen_tiles(_quantised_tiles(distinct, tile_size), min_cosine)
+    meetings = lookup(suspects, distinct, "node", "inner").groupBy("width", "low", "high")
+    findings = written(meetings.applyInArrow(lambda met: _confirm(met, min_cosine), _FINDINGS))
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
     roots = lowest_reachable(findings.where("parent < node").select("node", "parent"))
     nodes = distinct.join(degrees.join(roots, "node", "left"), "node", "left").selectExpr(
@@ -71,10 +79,8 @@ def embedding_groups(
 
 @dataclass(frozen=True)
 class Quantised:
-    """Vectors in full precision, and their directions as int8 codes with a bound on the error."""
+    """The directions of vectors as int8 codes, each with its scale and the length of its error."""
 
-    vectors: np.ndarray
-    norms: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
@@ -82,15 +88,14 @@ class Quantised:
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Quantised":
         """Quantise the rows of a matrix, none of which may be zero."""
-        vectors = vectors.astype(np.float64)
-        # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        norms = np.linalg.norm(vectors, axis=1)
-        units = vectors / norms[:, None]
+        vectors = _in_range(vectors)
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         scales = np.abs(units).max(axis=1) / 127
         codes = np.rint(units / scales[:, None]).astype(np.int8)
-        errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
-        return cls(vectors, norms, codes, scales, errors)
+        return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
+
+    def __getitem__(self, rows: slice) -> "Quantised":
+        return Quantised(self.codes[rows], self.scales[rows], self.errors[rows])
 
     def candidates(self, other: "Quantised", min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """Return the pairs of rows whose cosine may reach ``min_cosine``."""
@@ -107,57 +112,51 @@ class Quantised:
         possible = estimates + (1 + self.errors[rows]) * other.errors[columns] >= needed[rows]
         return rows[possible], columns[possible]
 
-    def cosines(self, rows: np.ndarray, other: "Quantised", columns: np.ndarray) -> np.ndarray:
-        """Compute the cosine of each given pair in double precision."""
-        dots = np.empty(len(rows))
-        step = max(1, _COMPONENTS_AT_ONCE // self.vectors.shape[1])
-        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-            dots[part] = np.vecdot(self.vectors[rows[part]], other.vectors[columns[part]])
-        return dots / (self.norms[rows] * other.norms[columns])
-
 
-def _compare_tiles(distinct: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Deal the vectors of each length into tiles, and compare each with itself and the rest."""
-    sized = distinct.withColumn("width", F.size("embedding"))
-    counts = sized.groupBy("width").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    dealt = lookup(sized, written(counts), "width", "inner")
-    grouped = dealt.groupBy("width", "n_tiles", F.expr("pmod(xxhash64(node), n_tiles) AS tile"))
-    tiles = grouped.agg(F.expr("collect_list(struct(node, copies, embedding)) AS members"))
-    sent = tiles.selectExpr(
-        "width",
-        "n_tiles",
-        "tile",
-        "members.node AS nodes",
-        "members.copies AS copies",
-        "flatten(members.embedding) AS numbers",
-    ).withColumn("partner", F.expr("explode(sequence(0, n_tiles - 1))"))
-    meetings = sent.withColumns(
-        {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-    )
-    return meetings.groupBy("width", "low", "high").applyInArrow(
-        lambda meeting: _compare(meeting, min_cosine), _FINDINGS
-    )
+def _quantised_tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
+    """Deal the vectors of each length into tiles, and return each tile's codes as one row."""
 
+    def quantise(tile: pa.Table) -> pa.Table:
+        parts = {"nodes": tile["node"].to_numpy(), **vars(Quantised.of(_matrix(tile)))}
+        place = {name: tile[name][:1] for name in ("width", "n_tiles", "tile")}
+        return pa.table(place | {name: [values.tobytes()] for name, values in parts.items()})
 
-def _compare(meeting: pa.Table, min_cosine: float) -> pa.Table:
-    """Find the links between two tiles, or within one, and sum them up by ``node``."""
-    nodes, copies, numbers = (
-        meeting[name].combine_chunks().flatten().to_numpy()
-        for name in ("nodes", "copies", "numbers")
-    )
-    vectors, first_size = numbers.reshape(len(nodes), -1), len(meeting["nodes"][0])
-    lefts = _parts(vectors, 0, first_size)
-    rights = _parts(vectors, first_size, len(nodes)) or lefts
+    sized = distinct.select("node", "embedding", F.size("embedding").alias("width"))
+    counts = sized.groupBy("width").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    counted = lookup(sized, written(counts), "width", "inner")
+    dealt = counted.withColumn("tile", F.expr("pmod(xxhash64(node), n_tiles)"))
+    return dealt.groupBy("width", "tile").applyInArrow(quantise, _TILES)
+
+
+def _screen_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """List for each meeting of a ``low`` and a ``high`` tile the nodes that may link there."""
+
+    def screen(meeting: pa.Table) -> pa.Table:
+        nodes, offsets = flat_items(meeting["nodes"], np.int64)
+        codes = flat_items(meeting["codes"], np.int8)[0].reshape(len(nodes), -1)
+        scales, errors = (flat_items(meeting[name], np.float64)[0] for name in ("scales", "errors"))
+        in_doubt = np.zeros(len(nodes), bool)
+        for rows, columns in _candidates(Quantised(codes, scales, errors), offsets[1], min_cosine):
+            in_doubt[rows] = in_doubt[columns] = True
+        homes = np.searchsorted(offsets, np.flatnonzero(in_doubt), "right") - 1
+        places = meeting.select(["width", "low", "high", "tile"]).take(homes)
+        return places.append_column("node", pa.array(nodes[in_doubt]))
+
+    sent = tiles.withColumn("partner", F.expr("explode(sequence(0, n_tiles - 1))"))
+    ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    return sent.withColumns(ends).groupBy("width", *ends).applyInArrow(screen, _SUSPECTS)
+
+
+def _confirm(meeting: pa.Table, min_cosine: float) -> pa.Table:
+    """Decide the candidates of one meeting in double precision, and sum the links up by node."""
+    meeting = meeting.sort_by("tile")
+    tiles, nodes, copies = (meeting[name].to_numpy() for name in ("tile", "node", "copies"))
+    vectors, first_size = _in_range(_matrix(meeting)), np.count_nonzero(tiles == tiles[0])
     links = np.zeros(len(nodes), np.int64)
     children = parents = np.empty(0, np.int64)
-    for (left_start, left), (right_start, right) in product(lefts, rights):
-        if left_start > right_start:
-            continue
-        rows, columns = left.candidates(right, min_cosine)
-        once = rows + left_start < columns + right_start
-        rows, columns = rows[once], columns[once]
-        close = left.cosines(rows, right, columns) >= min_cosine
-        rows, columns = rows[close] + left_start, columns[close] + right_start
+    for rows, columns in _candidates(Quantised.of(vectors), first_size, min_cosine):
+        close = _cosines(vectors, rows, columns) >= min_cosine
+        rows, columns = rows[close], columns[close]
         np.add.at(links, rows, copies[columns])
         np.add.at(links, columns, copies[rows])
         children, parents = stars(np.r_[children, nodes[rows]], np.r_[parents, nodes[columns]])
@@ -171,7 +170,38 @@ def _compare(meeting: pa.Table, min_cosine: float) -> pa.Table:
     )
 
 
-def _parts(vectors: np.ndarray, start: int, stop: int) -> list[tuple[int, Quantised]]:
-    """Quantise a range of rows in parts whose products fit the processor's cache."""
-    starts = range(start, stop, _ROWS_AT_ONCE)
-    return [(at, Quantised.of(vectors[at : min(at + _ROWS_AT_ONCE, stop)])) for at in starts]
+def _candidates(
+    stacked: Quantised, first_size: int, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the candidate pairs between two stacked tiles, or within a single one.
+
+    The product is taken in parts that fit the processor's cache.
+    """
+    lefts = _slices(0, first_size, _ROWS_AT_ONCE)
+    rights = _slices(first_size, len(stacked.codes), _ROWS_AT_ONCE) or lefts
+    for left, right in product(lefts, rights):
+        if left.start <= right.start:
+            rows, columns = stacked[left].candidates(stacked[right], min_cosine)
+            rows, columns = rows + left.start, columns + right.start
+            yield rows[rows < columns], columns[rows < columns]
+
+
+def _cosines(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    dots, norms = np.empty(len(rows)), np.linalg.norm(vectors, axis=1)
+    for part in _slices(0, len(rows), max(1, _COMPONENTS_AT_ONCE // vectors.shape[1])):
+        dots[part] = np.vecdot(vectors[rows[part]], vectors[columns[part]])
+    return dots / (norms[rows] * norms[columns])
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _in_range(vectors: np.ndarray) -> np.ndarray:
+    """Scale rows by powers of two, which is exact, so that squares neither overflow nor vanish."""
+    vectors = vectors.astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _slices(start: int, stop: int, size: int) -> list[slice]:
+    return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmart.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges
+from flightmart.llm.arrays import cut_bytes, flat_items, offsets_of, ranges
 from flightmart.llm.columns import restore, set_aside
 from flightmart.llm.word_windows import DIGEST, MIXERS, WordWindows
 from flightmart.llm.workers import prepare_workers
@@ -86,8 +86,8 @@ def remove_repeated_passages(
 
 def estimate_repeats(sketches: pa.Table) -> pa.Table:
     """Merge the blocks' sketches of one slice, and tell each which of its keys may repeat."""
-    keys, offsets = _items(sketches["keys"], np.uint32)
-    counts = _items(sketches["counts"], np.uint8)[0].astype(np.uint32)
+    keys, offsets = flat_items(sketches["keys"], np.uint32)
+    counts = flat_items(sketches["counts"], np.uint8)[0].astype(np.uint32)
     bits = max(1, COUNTERS_PER_WINDOW * len(keys) - 1).bit_length()
     repeated = np.ones(len(keys), bool)
     for columns in _count_min_columns(keys, bits):
@@ -105,10 +105,10 @@ def _count_min_columns(keys: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 
 def _confirm_repeats(candidates: pa.Table) -> pa.Table:
     """Group the digests of one slice, and tell each block which of its windows do repeat."""
-    digests, offsets = _items(candidates["digests"], DIGEST)
+    digests, offsets = flat_items(candidates["digests"], DIGEST)
     groups = cut_bytes(digests, np.arange(len(digests) + 1)).dictionary_encode().indices.to_numpy()
-    repeated = np.bincount(groups, _items(candidates["counts"], np.uint8)[0])[groups] > 1
-    windows = _items(candidates["windows"], np.uint32)[0][repeated]
+    repeated = np.bincount(groups, flat_items(candidates["counts"], np.uint8)[0])[groups] > 1
+    windows = flat_items(candidates["windows"], np.uint32)[0][repeated]
     confirmed = cut_bytes(windows, offsets_of(repeated)[offsets])
     return pa.concat_tables(
         pa.table({"block": candidates["block"], "windows": answer})
@@ -163,7 +163,7 @@ class _BlockSteps:
         block = _in_order(block).drop_columns("block")
         original = block["text"].combine_chunks()
         words = WordWindows(original, self.window_words)
-        windows = np.sort(_items(repeats["windows"], np.uint32)[0]).astype(np.int64)
+        windows = np.sort(flat_items(repeats["windows"], np.uint32)[0]).astype(np.int64)
         texts, spans = words.without(windows)
         texts = pc.if_else(original.is_valid(), texts, original)
         return (
@@ -181,7 +181,7 @@ class _BlockSteps:
         windows, hashes = words.hashed()
         cells, places = np.unique(self._cells(hashes), return_inverse=True)
         asked = np.unique(cells >> 32, return_counts=True)[1]
-        answers, offsets = _items(estimates.sort_by("slice")["repeated"], np.uint8)
+        answers, offsets = flat_items(estimates.sort_by("slice")["repeated"], np.uint8)
         marked = np.unpackbits(answers)[ranges(8 * offsets[:-1], asked)].view(bool)
         return windows[marked[places]]
 
@@ -199,11 +199,5 @@ def _by_slice(block: pa.Table, slices: np.ndarray, **items: np.ndarray) -> pa.Ta
     return pa.table({"slice": distinct, "block": sender, **packed})
 
 
-def _items(packed: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Unpack the items of all rows, and return them with the offsets between the rows."""
-    data, offsets = flat_bytes(packed.combine_chunks())
-    return data.view(kind), offsets // np.dtype(kind).itemsize
-
-
 def _up_to_two(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 2).astype(np.uint8)

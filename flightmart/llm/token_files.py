@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import bounded_slices, cut_bytes, offsets_of
+from flightmart.llm.arrays import bounded_slices, cut_bytes, flat_items, offsets_of
 from flightmart.llm.elias_fano import EliasFano
-from flightmart.llm.tokenizing import ID_TYPE, JsonTokenizer, flat_ids, with_token_ids
+from flightmart.llm.tokenizing import ID_TYPE, JsonTokenizer, with_token_ids
 from flightmart.llm.workers import empty_folder, open_file, prepare_workers, published_file
 from flightmart.sources.files import Folder
 
@@ -115,7 +115,7 @@ def _write_file(
     doc_ids, lengths = [], []
     with published_file(f"{folder}/{name}") as stream:
         for batch in chain([first], batches):
-            ids, offsets = flat_ids(batch["ids"])
+            ids, offsets = flat_items(batch["ids"], ID_TYPE)
             stream.write(ids.astype(id_type))
             # A view would keep the whole batch in memory.
             doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())

@@ -156,12 +156,6 @@ def token_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("long")
 
 
-def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ids of all values in one array, and the offsets between the values."""
-    data, offsets = flat_bytes(packed)
-    return data.view(ID_TYPE), offsets // ID_BYTES
-
-
 def _in_runs(items: list, size: int) -> Iterator[list]:
     return (items[start : start + size] for start in range(0, len(items), size))
 
