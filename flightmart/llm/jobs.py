@@ -148,3 +148,19 @@ def embedding_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _page_id(metadata: str) -> Column:
     return F.get(metadata, 0)["fields"][PAGE_ID_FIELD].cast("long")
+
+
+_JOBS = (
+    quality_rules,
+    license_scan,
+    simhash_near_dedup,
+    substring_dedup,
+    embedding_near_dedup,
+    byte_pair_round_trip,
+    best_fit_packing,
+    token_file_round_trip,
+    hash_sharding,
+    warc_round_trip,
+)
+
+JOBS = {job.__name__: job for job in _JOBS}

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from flightmart.llm import jobs, sql
+from flightmart.llm.__main__ import main
 from flightmart.runtime import written
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import differences, rows_of
@@ -43,6 +44,13 @@ def test_exactly_the_documents_with_a_notice_get_a_licence(spark, small_sample,
     assert rows_of(found, "doc_id") == sorted(noticed) != []
 
 
+def test_a_job_runs_from_the_command_line(spark, small_sample, texts, tmp_path):
+    folders = ["--result", str(tmp_path / "result"), "--output-dir", str(tmp_path / "shards")]
+    main(["hash_sharding", "--source", small_sample, *folders])
+    assert dict(rows_of(spark.read.parquet(folders[3]), "doc_id", "text")) == texts
+    assert spark.read.parquet(folders[1]).count() == len(texts)
+
+
 def test_each_stage_removes_its_cases_and_leaves_clean_documents_alone(spark):
     clean = {n: prose(n, 100 + 20 * n) for n in range(40)}
     passage = prose(99, 60)
