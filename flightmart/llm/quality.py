@@ -99,7 +99,7 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_repeat_words": let(F.col("words"), _repeat_words),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
     }

@@ -20,7 +20,6 @@ from flightmart.llm.arrays import bounded_slices, offsets_of, ranges
 from flightmart.llm.columns import restore, set_aside
 from flightmart.llm.components import LINKS, lowest_reachable, stars
 from flightmart.llm.workers import prepare_workers
-from flightmart.operators.dedupe import keep_first
 from flightmart.operators.joins import lookup
 from flightmart.runtime import written
 
@@ -73,8 +72,11 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     survivors = groups.where("doc_id = component_id").select("doc_id").distinct()
     rows = set_aside(documents, "doc_id", "text")
-    named = keep_first(rows.where("doc_id IS NOT NULL"), ["doc_id"], ["text"])
-    kept = named.join(survivors, "doc_id", "left_semi").unionByName(rows.where("doc_id IS NULL"))
+    # A hash decides between rows of one id, because not every type of column can be ordered.
+    content = F.xxhash64("text", F.to_json(F.struct(*rows.drop("text").columns)))
+    chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct(*rows.columns), content).alias("row"))
+    named = chosen.join(survivors, "doc_id", "left_semi").select("row.*")
+    kept = named.union(rows.where("doc_id IS NULL"))
     return restore(kept, documents)
 
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightmart.llm.arrays import cut_bytes, flat_items, offsets_of, ranges
@@ -75,9 +76,9 @@ def remove_repeated_passages(
         lambda block, answers: steps.digest(block, answers), _CANDIDATES
     )
     repeats = candidates.groupBy("slice").applyInArrow(_confirm_repeats, _REPEATS)
+    schema = StructType([*rows.schema, *StructType.fromDDL(_CUTS)])
     cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda block, answers: steps.cut(block, answers),
-        StructType([*rows.schema, *StructType.fromDDL(_CUTS)]),
+        lambda block, answers: steps.cut(block, answers).cast(to_arrow_schema(schema)), schema
     )
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.length)")
     counted = cut.withColumn("n_removed", removed)

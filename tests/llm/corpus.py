@@ -48,8 +48,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Add text columns that hold their own name."""
-    return rows.withColumns({name: F.lit(name) for name in names})
+    """Add text columns that hold their own name, and some of types that are hard to carry."""
+    awkward = {"tags": F.expr("map('a', array(1))"), "seen": F.expr("timestamp_seconds(86400)")}
+    return rows.withColumns({name: F.lit(name) for name in names} | awkward)
 
 
 def lowest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

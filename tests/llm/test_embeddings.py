@@ -56,7 +56,8 @@ def test_odd_vectors_link_with_nothing_and_odd_rows_like_any_other(spark):
         (30, [1e-300, 1e-300]),
         (31, [1e300, 1e300]),
         (None, [1.0, 1.0]),
-        *[(40, [-1.0, -1.0])] * 2,
+        (40, [-1.0, 0.0]),
+        (40, [-1.0, -0.0]),
     ]
     schema = "vec_id long, embedding array<double>"
     table = with_clashing_columns(spark.createDataFrame(rows, schema), "node", "kept", "n_links")

@@ -88,8 +88,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(7, one), (4, one.upper()), (5, other), (5, other), (8, None), (9, ""), (None, one)]
     table = with_clashing_columns(documents(spark, rows), "component_id", "aside_0", "a.b")
     kept = drop_near_duplicates(table)
+    expected = table.where("nvl(doc_id, 0) NOT IN (7, 9)").dropDuplicates(["doc_id"])
     assert kept.dtypes == table.dtypes
-    assert rows_of(kept) == rows_of(table.where("nvl(doc_id, 0) NOT IN (7, 9)").distinct())
+    assert rows_of(kept) == rows_of(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):
