@@ -8,9 +8,10 @@ from flightmart.runtime import written
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
+RECORDS_PER_ROW = 10_000
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """Return ``capture_id``, the ``response``, and the arrays ``requests`` and ``metadata``.
 
     Records belong together when either names the other as concurrent, since crawlers differ in
@@ -20,6 +21,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A request or metadata record without a capture gets a row of its own, with a null response. A
     record that occurs twice counts once. Records without an id, or of other types, belong to no
     capture. The arrays are ordered by record id.
+
+    Args:
+        records_per_row: A capture with more requests and metadata than this continues in further
+            rows, which have a ``part`` above 0 and no response.
     """
     relevant = records.where(F.col("record_type").isin(*CAPTURE_TYPES, *COMPANION_TYPES))
     nested = relevant.select("record_id", F.struct("*").alias("record"))
@@ -28,7 +33,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     captures = stored.where(is_capture).dropDuplicates(["record_id"]).toDF("capture_id", "response")
     companions = stored.where(~is_capture).dropDuplicates(["record_id"])
 
-    owned = companions.join(_owners(stored), "record_id", "left")
+    owners = written(_owners(stored))
+    parts = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    counted = lookup(owners, written(parts.where("parts > 1")), "capture_id")
+    owned = companions.join(counted, "record_id", "left").selectExpr(
+        "nvl(capture_id, record_id) AS capture_id",
+        "int(pmod(xxhash64(record_id), nvl(parts, 1))) AS part",
+        "record",
+    )
     arrays = (
         F.array_sort(
             F.collect_list(F.when(F.col("record.record_type") == kind, F.col("record"))),
@@ -36,8 +48,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         ).alias(name)
         for kind, name in zip(COMPANION_TYPES, ("requests", "metadata"))
     )
-    gathered = owned.groupBy(F.expr("nvl(capture_id, record_id) AS capture_id")).agg(*arrays)
-    return captures.join(gathered, "capture_id", "full").withColumns(
+    key = ["capture_id", "part"]
+    gathered = owned.groupBy(*key).agg(*arrays)
+    return captures.withColumn("part", F.lit(0)).join(gathered, key, "full").withColumns(
         {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
     )
 
@@ -49,7 +62,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """
     captures = written(captures).withColumn("refers_to", F.col("response.refers_to"))
     revisited = captures.select(F.col("refers_to").alias("capture_id")).distinct()
-    originals = captures.join(revisited, "capture_id", "left_semi").select(
+    originals = captures.where("part = 0").join(revisited, "capture_id", "left_semi").select(
         F.col("capture_id").alias("refers_to"), F.struct("response", "metadata").alias("original")
     )
     # Only revisits are joined, or all other captures would share the null key.

@@ -92,6 +92,14 @@ def test_records_are_joined_whichever_names_the_other_and_across_files(spark, tm
     assert response.payload == b"body\r\n\r\nmore"
 
 
+def test_a_capture_with_very_many_records_continues_in_further_rows(spark, tmp_path):
+    notes = [record("metadata", f"note-{number:03}", "a") for number in range(100)]
+    (tmp_path / "crowded.warc").write_bytes(b"".join([record("response", "a"), *notes]))
+    rows = sorted(assemble_captures(read_warc(spark, str(tmp_path)), records_per_row=40).collect())
+    assert [(row.part, bool(row.response)) for row in rows] == [(0, True), (1, False), (2, False)]
+    assert len({note.record_id for row in rows for note in row.metadata}) == len(notes)
+
+
 def test_a_damaged_archive_is_named(spark, tmp_path):
     # Cut short on purpose.
     (tmp_path / "cut.warc").write_bytes(record("response", "a", block=b"x" * 100)[:-50])
