@@ -95,7 +95,7 @@ def test_places_ignore_the_partitioning_and_other_columns_are_passed_on(spark, s
     clashing = with_clashing_columns(frame(scattered, PIECES, rows[::-1]), "row", "rank", "offset")
     placed = place_pieces(clashing.repartition(5), 16).where("row = 'row' AND rank = 'rank'")
     plain = place_pieces(frame(spark, PIECES, rows), 16)
-    assert rows_of(placed.drop("row", "rank")) == rows_of(plain)
+    assert rows_of(placed, *plain.columns) == rows_of(plain)
 
 
 def test_no_pieces_need_no_sequence_and_impossible_ones_are_refused(spark):
