@@ -71,28 +71,24 @@ def judge_quality(documents: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
     any other. Repeated rows are counted and returned as often as they occur. A value that lies
     exactly on a threshold passes.
     """
-    counts = written(measure(documents))
-    return apply_fences(counts, written(fences(sketch_signals(counts, signals))), signals)
+    return _judged(measure(documents.select("doc_id", "text", *GROUP)).drop("text"), signals)
 
 
 def filter_quality(documents: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """Keep the documents that :func:`judge_quality` keeps, with all their columns.
 
-    Each row gets its own verdict, even if its id is null or shared.
+    The texts are stored beside their counts, so they need not be shuffled to meet their verdicts.
+    Each row thus gets its own, even if its id is null or shared.
     """
-    key = ["doc_id", "row_hash"]
-    rejected = written(judge_quality(documents, signals).where("NOT kept").select(*key).distinct())
-    rows = set_aside(documents, "doc_id", "text", *GROUP).withColumn("row_hash", _row_hash())
-    return restore(lookup(rows, rejected, key, "left_anti", match_nulls=True), documents)
+    judged = _judged(measure(set_aside(documents, "text", *GROUP)), signals)
+    return restore(judged.where("kept"), documents)
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Reduce each document to its id, its group and the counts that the rules are made of."""
+    """Add the counts that the rules are made of, and ``base_failed``."""
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = documents.select(
-        "doc_id", "text", *GROUP, words(text).alias("words"), lines.alias("lines")
-    )
+    split = documents.withColumns({"words": words(text), "lines": lines})
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -103,14 +99,9 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
     }
-    measured = split.select(
-        "doc_id",
-        *GROUP,
-        _row_hash().alias("row_hash"),
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-    )
+    measured = split.withColumns({name: count.cast("long") for name, count in counts.items()})
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return measured.withColumn("base_failed", F.expr(failed))
+    return measured.drop("words", "lines").withColumn("base_failed", F.expr(failed))
 
 
 def sketch_signals(counts: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
@@ -156,6 +147,11 @@ def apply_fences(
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_signals) = 0"))
 
 
+def _judged(counts: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    stored = written(counts)
+    return apply_fences(stored, written(fences(sketch_signals(stored, signals))), signals)
+
+
 def _is_outside(signal: Signal) -> Column:
     value, fence = F.expr(signal.ratio), F.col("fences")[signal.name]
     slack = signal.slack * F.expr(f"sqrt(greatest(1, {STEADY_WORDS} / n_words))")
@@ -163,10 +159,6 @@ def _is_outside(signal: Signal) -> Column:
     return too_high | (value < fence.low - slack) if signal.low_is_bad else too_high
 
 
-def _row_hash() -> Column:
-    return F.xxhash64("text", *GROUP)
-
-
 def _repeat_words(text_words: Column) -> Column:
     """Count the words in windows that occur twice or more.
 
