@@ -10,7 +10,7 @@ A corpus is a folder of ``part-*.tokens`` files in ascending ``doc_id`` order an
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounded_slices, cut_bytes, flat_items, offsets_of
 from flightmart.llm.elias_fano import EliasFano
-from flightmart.llm.tokenizing import ID_TYPE, JsonTokenizer, with_token_ids
+from flightmart.llm.tokenizing import ID_TYPE, JsonTokenizer
 from flightmart.llm.workers import empty_folder, open_file, prepare_workers, published_file
 from flightmart.sources.files import Folder
 
@@ -43,11 +43,20 @@ def write_token_files(
     A null or empty text is stored as the end id alone. Every row is stored: those without an id
     come first, and those that share one are ordered by their text.
     """
-    location = empty_folder(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    prepare_workers(spark)
+    location = empty_folder(spark, folder)
     id_type = np.dtype("<u2") if max(tokenizer.vocabulary_size - 1, end_id) < 1 << 16 else ID_TYPE
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    # Encoding inside the writer spares each task a second Python process.
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = flat_items(shared.value.encode(texts), ID_TYPE)
+        return np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1
+
     ranged = documents.select("doc_id", "text").repartitionByRange("doc_id")
-    encoded = with_token_ids(ranged.sortWithinPartitions("doc_id", "text"), tokenizer, end_id)
-    files = encoded.drop("text").mapInArrow(partial(_write_file, location, id_type), _FILES)
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
+    files = ordered.mapInArrow(partial(_write_file, location, encode), _FILES)
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet(f"{location}/manifest")
@@ -107,25 +116,28 @@ class TokenFile:
 
 
 def _write_file(
-    folder: str, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """Write a task's documents, given their ids end to end and their lengths by ``encode``."""
     if (first := next(batches, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():08d}.tokens"
     doc_ids, lengths = [], []
     with published_file(f"{folder}/{name}") as stream:
         for batch in chain([first], batches):
-            ids, offsets = flat_items(batch["ids"], ID_TYPE)
-            stream.write(ids.astype(id_type))
+            ids, sizes = encode(batch["text"])
+            stream.write(ids)
+            lengths.append(sizes)
             # A view would keep the whole batch in memory.
             doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
-            lengths.append(np.diff(offsets))
         named, offsets = np.concatenate(doc_ids), offsets_of(np.concatenate(lengths))
         lowest, highest = named[[0, -1]].tolist() if len(named) else (None, None)
         boundaries = EliasFano.of(offsets).to_bytes()
         names = EliasFano.of(named - lowest).to_bytes() if len(named) else b""
         sizes = (offsets[-1], len(boundaries), len(names))
-        footer = _FOOTER.pack(*sizes, lowest or 0, id_type.itemsize, MAGIC)
+        footer = _FOOTER.pack(*sizes, lowest or 0, ids.itemsize, MAGIC)
         stream.write(boundaries + names + footer)
     figures = {
         "first_doc_id": lowest,
