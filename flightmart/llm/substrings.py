@@ -16,7 +16,7 @@ Blocks and their order depend on content alone, and any task can be run again.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,10 @@ from flightmart.llm.word_windows import DIGEST, MIXERS, WordWindows
 from flightmart.llm.workers import prepare_workers
 
 WINDOW_WORDS = 35
-BLOCK_BYTES = 6 << 20
+MIN_BLOCK_BYTES = 6 << 20
 BLOCKS_PER_SLICE = 2
+# What a block sends to one slice stands for this much text at least, or row overhead would prevail.
+MIN_BYTES_PER_MESSAGE = 200
 # With three rows, under 2% of the unique windows pass the sketch.
 COUNTERS_PER_WINDOW = 4
 
@@ -45,7 +47,7 @@ _CUTS = "n_words long, removed_spans array<struct<start: long, length: long>>"
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` each word in a window whose words also start anywhere else.
 
@@ -55,13 +57,15 @@ def remove_repeated_passages(
     a document whatever its id, so repeated rows repeat each other's passages.
 
     Args:
-        block_bytes: About how much text a task holds at once. It never changes the result.
+        block_bytes: About how much text a task holds at once. It never changes the result, and
+            defaults to :func:`block_size_for` the corpus.
     """
     if window_words < 1:
         raise ValueError("A window must have at least one word.")
     spark = documents.sparkSession
     prepare_workers(spark)
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block_bytes = block_bytes or block_size_for(total)
     n_blocks = max(ceil(total / block_bytes), spark.sparkContext.defaultParallelism)
     steps = _BlockSteps(window_words, ceil(n_blocks / BLOCKS_PER_SLICE))
 
@@ -85,6 +89,15 @@ def remove_repeated_passages(
     return restore(counted, documents, "n_words", "n_removed", "removed_spans")
 
 
+def block_size_for(corpus_bytes: int) -> int:
+    """Size the blocks so that their messages stay in proportion to the corpus.
+
+    Every block writes to every slice. From about 400 GB on, blocks therefore grow with the square
+    root of the corpus, to 100 MB at 100 TB.
+    """
+    return max(MIN_BLOCK_BYTES, isqrt(corpus_bytes * MIN_BYTES_PER_MESSAGE // BLOCKS_PER_SLICE))
+
+
 def estimate_repeats(sketches: pa.Table) -> pa.Table:
     """Merge the blocks' sketches of one slice, and tell each which of its keys may repeat."""
     keys, offsets = flat_items(sketches["keys"], np.uint32)

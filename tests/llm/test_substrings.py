@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightmart.llm.substrings import estimate_repeats, remove_repeated_passages
+from flightmart.llm.substrings import block_size_for, estimate_repeats, remove_repeated_passages
 from flightmart.llm.word_windows import WordWindows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import final_plan, ordered
@@ -102,3 +102,8 @@ def test_the_sketch_passes_every_repeat_and_few_unique_windows():
     assert passed[:500].all()
     assert passed[30_000:31_000].all()
     assert passed[500:30_000].mean() < 0.02
+
+
+def test_blocks_grow_with_the_square_root_of_a_very_large_corpus():
+    assert block_size_for(0) == block_size_for(30 * 10**9) == 6 << 20
+    assert [block_size_for(size) for size in (10**12, 10**14)] == [10**7, 10**8]
