@@ -15,6 +15,7 @@ from flightmart.llm.embeddings import embedding_groups
 from flightmart.llm.licenses import scan_licenses
 from flightmart.llm.packing import cut_pieces, place_pieces
 from flightmart.llm.quality import judge_quality
+from flightmart.llm.scans import on_all_cores
 from flightmart.llm.sharding import hash_prefix, write_shards
 from flightmart.llm.simhash import near_duplicate_groups
 from flightmart.llm.substrings import remove_repeated_passages
@@ -43,12 +44,13 @@ def best_fit_packing(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and return the place of each piece."""
-    return place_pieces(training_pieces(read_table(spark, source_dir), tokenizer_dir).drop("ids"))
+    documents = on_all_cores(read_table(spark, source_dir))
+    return place_pieces(training_pieces(documents, tokenizer_dir).drop("ids"))
 
 
 def simhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints lie within three bits of each other."""
-    groups = near_duplicate_groups(read_table(spark, source_dir))
+    groups = near_duplicate_groups(on_all_cores(read_table(spark, source_dir)))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -57,7 +59,8 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and digest both results."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_table(spark, source_dir), ranks), ranks).select(
+    documents = on_all_cores(read_table(spark, source_dir))
+    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
         "doc_id",
         token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -93,7 +96,7 @@ def hash_sharding(spark: SparkSession, source_dir: str, output_dir: str | None =
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name each document's best matching licence, if any, and all the licences that it holds."""
     best = F.get("licenses", 0)
-    return scan_licenses(read_table(spark, source_dir)).select(
+    return scan_licenses(on_all_cores(read_table(spark, source_dir))).select(
         "doc_id",
         *(best[field].alias(field) for field in ("license", "dice", "passage")),
         F.concat_ws(",", F.sort_array("licenses.license")).alias("all_licenses"),
@@ -121,7 +124,7 @@ def warc_round_trip(
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every document by the base rules and by the norms of its language and source."""
-    return judge_quality(read_table(spark, source_dir)).select(
+    return judge_quality(on_all_cores(read_table(spark, source_dir))).select(
         "doc_id",
         "n_words",
         "word_chars",
