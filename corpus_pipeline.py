@@ -13,6 +13,7 @@ from flightmart.llm.columns import restore, set_aside
 from flightmart.llm.jobs import read_table, training_pieces
 from flightmart.llm.packing import place_pieces
 from flightmart.llm.quality import filter_quality
+from flightmart.llm.scans import on_all_cores
 from flightmart.llm.simhash import drop_near_duplicates
 from flightmart.llm.substrings import remove_repeated_passages
 from flightmart.runtime import written
@@ -54,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a corpus folder through all stages."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+        docs = written(stage(spark, on_all_cores(docs), sf_dir))
     return docs
