@@ -1,9 +1,11 @@
 """Finding licences in documents by the Dice coefficient of their word bigrams.
 
 The scan is one expression of built-in functions, with no shuffle and no Python on the executors.
+Most texts are never split into words: one pattern shows that they lack the bigrams a match needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ MIN_DICE = 0.8
 
 # Where paragraphs, lines and sentences end. A line with nothing but comment signs is blank.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s")
+_WORD, _GAP = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]++"
 # Keeps rounding from pruning a template that lies exactly on a bound.
 _ROUNDING = 1e-9
 
@@ -41,11 +44,17 @@ def scan_licenses(
     prepared = _template_bigrams(documents.sparkSession, templates)
     # To reach min_dice, two sets must share this much of either. That bounds their sizes.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
-    cues = sorted({cue for _, bigrams in prepared for cue in _cues(bigrams, least_share)})
+    most_bigrams = max(len(bigrams) for _, bigrams in prepared) / least_share
+    cues = _any_bigram(cue for _, bigrams in prepared for cue in _cues(bigrams, least_share))
     table = _table([(names.index(name), bigrams) for name, bigrams in prepared])
 
     def has_cue(text: Column) -> Column:
-        return F.exists(normalised_words(text), lambda word: word.isin(cues))
+        return _folded(text).rlike(cues)
+
+    def may_match(passage: Column) -> Column:
+        # Every distinct word but the last starts a bigram of its own.
+        fewest_bigrams = F.size(F.array_distinct(normalised_words(passage))) - 1
+        return has_cue(passage) & (fewest_bigrams <= most_bigrams)
 
     def best_match(passage: Column) -> Column:
         best = let(_bigrams(passage), lambda own: _closest(own, table, least_share))
@@ -57,7 +66,7 @@ def scan_licenses(
 
     text = or_empty("text")
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _BREAKS)))
-    scored = F.transform(F.filter(passages, has_cue), best_match)
+    scored = F.transform(F.filter(passages, may_match), best_match)
     matches = F.sort_array(F.filter(scored, lambda match: -match.minus_dice >= min_dice))
     found = F.transform(let(matches, _first_of_each_license), described)
     return documents.withColumn("licenses", F.when(has_cue(text), found).otherwise(F.array()))
@@ -65,8 +74,11 @@ def scan_licenses(
 
 def normalised_words(text: Column) -> Column:
     """Return the runs of letters and digits in lower case, with one spelling of "license"."""
-    folded = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(_folded(text), F.lit(_WORD), 0)
+
+
+def _folded(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _bigrams(text: Column) -> Column:
@@ -85,14 +97,25 @@ def _template_bigrams(
 
 
 def _cues(bigrams: list[str], least_share: float) -> list[str]:
-    """Pick words of which every passage that matches the template must contain one.
+    """Pick bigrams of which every passage that matches the template must contain one.
 
     A match may miss only so many bigrams, so it shares one of any selection that is larger. Long
-    words are chosen because they tend to be rare.
+    ones are chosen because they tend to be rare.
     """
     may_miss = len(bigrams) - ceil(least_share * len(bigrams))
-    longer_words = [max(bigram.split(" "), key=len) for bigram in bigrams]
-    return sorted(longer_words, key=len, reverse=True)[: may_miss + 1]
+    return sorted(bigrams, key=len, reverse=True)[: may_miss + 1]
+
+
+def _any_bigram(bigrams: Iterable[str]) -> str:
+    """Write a pattern that occurs in every folded text with one of the bigrams.
+
+    Alternatives are grouped by their first letter, so that few are tried at the start of a word.
+    """
+    branches = (
+        f"{initial}(?:{'|'.join(bigram[1:].replace(' ', _GAP) for bigram in group)})"
+        for initial, group in groupby(sorted(set(bigrams)), key=lambda bigram: bigram[0])
+    )
+    return f"(?<![a-z0-9])(?:{'|'.join(branches)})"
 
 
 def _table(templates: list[tuple[int, list[str]]]) -> Column:

@@ -68,6 +68,13 @@ def test_the_threshold_and_the_size_bounds_are_inclusive_and_ties_go_by_name(spa
     assert found == [[("a", 0.8)], [("c", 0.8)], []]
 
 
+def test_a_notice_is_found_in_any_script_between_any_signs_and_however_often_it_repeats(spark):
+    templates = [("greek", "Άδεια χρήσης 2"), ("han", "𠮷田 著作権 所有")]
+    texts = ["«ΆΔΕΙΑ» — ΧΡΉΣΗΣ_2", "😀𠮷田、著作権\u3000所有。", "άδεια χρήσης 2 " * 5000, "άδεια 2"]
+    found = scanned(spark, texts, templates=templates)
+    assert found == [[("greek", 1.0)], [("han", 1.0)], [("greek", 0.8)], []]
+
+
 def test_odd_rows_have_no_licence_and_the_scan_is_native(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, None)]
     result = scan_licenses(with_clashing_columns(documents(spark, rows), "licenses", "bigrams"))
