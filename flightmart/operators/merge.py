@@ -18,19 +18,23 @@ _VALUES_PER_LIST = 10
 def scan_filter(keys: DataFrame) -> Column:
     """Return a condition that all rows with these keys meet, by which a Parquet scan can skip.
 
-    Many keys would hit most pages anyway; their condition is simply true.
+    Each column is tested for its values if they are few, such as the days of a batch, and for
+    their range otherwise.
     """
-    few = keys.take(MAX_PUSHED_KEYS + 1)
-    if not 0 < len(few) <= MAX_PUSHED_KEYS:
-        return F.lit(bool(few))
 
-    def among(name: str, found: tuple) -> Column:
-        values = sorted(set(found) - {None})
+    def covering(name: str) -> Column:
+        column = F.col(name)
+        found = {value for (value,) in keys.select(name).distinct().take(MAX_PUSHED_KEYS + 1)}
+        if len(found) > MAX_PUSHED_KEYS:
+            extremes = keys.agg(F.min(name), F.max(name), F.bool_or(column.isNull()))
+            lowest, highest, has_null = extremes.first()
+            return column.between(lowest, highest) | (column.isNull() & has_null)
+        values = sorted(found - {None})
         starts = range(0, len(values), _VALUES_PER_LIST)
-        tests = (F.col(name).isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
-        return reduce(or_, tests, F.isnull(name) & (None in found))
+        tests = (column.isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
+        return reduce(or_, tests, column.isNull() & (None in found))
 
-    return reduce(and_, map(among, keys.columns, zip(*few)))
+    return reduce(and_, map(covering, keys.columns))
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,6 +33,8 @@ from flightmart.tablespec import TableSpec
 
 MERGE_ABOVE_FOLDERS = 16
 REWRITE_ABOVE_PATCHED_SHARE = 0.25
+# A smaller table is scanned sooner than a batch is searched for its keys.
+SKIP_PAGES_ABOVE_ROWS = 200_000
 
 _Scan = Callable[[Collection[str]], DataFrame]
 
@@ -92,14 +94,15 @@ class Table:
     def read_for(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Return the stored rows whose natural key occurs in ``batch``, without shuffling the rest.
 
-        For a small batch, only the pages that may hold its keys are read if the table's layout
-        follows them. ``by`` names other columns to match on, which a stored row never changes.
+        Of a large table whose layout follows the keys, only the pages that may hold them are read.
+        ``by`` names other columns to match on, which a stored row never changes.
         """
         version = self._current()
         if not version.base:
             return self.spec.empty(self.spark)
         keys = batch.select(*(by or self.spec.natural_key))
-        possible = scan_filter(keys)
+        is_large = sum(version.base.values()) > SKIP_PAGES_ABOVE_ROWS
+        possible = scan_filter(keys) if is_large else F.lit(True)
 
         def scan(folders: Collection[str]) -> DataFrame:
             return with_keys_of(self._scan(folders).where(possible), keys.distinct(), keys.columns)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.operators.merge import MAX_PUSHED_KEYS, changed_rows
+from flightmart.operators.merge import MAX_PUSHED_KEYS, changed_rows, scan_filter
 from flightmart.plans.dimensions import load_all_dimensions
 from flightmart.plans.occupancy import load_route_occupancy
 from flightmart.plans.refresh import refresh
@@ -98,6 +98,32 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, warehouse):
         assert rows_of(states.read_for(frame(spark, "id_vuelo string", many)), "id_vuelo") == many
 
 
+def test_a_large_batch_of_recent_flights_skips_the_older_ones(spark, warehouse):
+    states = warehouse.table(FLIGHT_STATES)
+    states.overwrite(shuffled_flights(spark))
+    found = states.read_for(shuffled_flights(spark).where("id_vuelo >= 'V395000'"))
+    assert scanned_rows(found) <= STORED_ROWS / 8
+    assert found.count() == 5000
+
+
+def test_a_large_batch_of_few_days_far_apart_skips_the_days_between(spark, warehouse):
+    rows = spark.range(STORED_ROWS).selectExpr(
+        "date_from_unix_date(int(id DIV 400)) AS fecha", "string(id % 400) AS origen"
+    )
+    totals = warehouse.table(DAILY_DELAYS)
+    totals.overwrite(rows)
+    found = totals.read_for(rows.where("unix_date(fecha) IN (0, 999)"))
+    assert scanned_rows(found) <= STORED_ROWS / 8
+    assert found.count() == 800
+
+
+@pytest.mark.parametrize("size", [0, 3, MAX_PUSHED_KEYS + 50])
+def test_the_filter_of_a_batch_keeps_all_its_keys_and_nulls(spark, size):
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 1) AS many", "nullif(id % 3, 2) AS few")
+    possible = scan_filter(rows.where(f"id < {size}").drop("id"))
+    assert rows_of(rows.where(possible), "id") == rows_of(spark.range(size))
+
+
 def test_a_batch_of_delays_writes_only_the_totals_it_touches(spark, make_sources, warehouse):
     days = [date(2025, 1, 1) + timedelta(number) for number in range(20)]
     delays = [delay(f"M{n}", "V1", 5, fecha=day) for n, day in enumerate(days + days[-1:] * 18)]
