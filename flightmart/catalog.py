@@ -23,7 +23,7 @@ from flightmart.plans.customer_summary import (
     customer_summary_from_bookings,
     summary_csv_ingest,
 )
-from flightmart.plans.database import database_extract, database_publish
+from flightmart.plans.database import database_publish
 from flightmart.plans.date_dimension import dim_date_extend
 from flightmart.plans.dimensions import (
     dim_class,
@@ -127,7 +127,6 @@ _JOBS = (
     fact_only_run,
     route_occupancy_reload,
     fact_booking,
-    database_extract,
     database_publish,
     customer_tier_upsert,
     customer_tier_history,

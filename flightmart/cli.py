@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from flightmart.catalog import JOBS, summary_of
-from flightmart.plans.database import refresh_from, snapshot
+from flightmart.plans.database import flights_with_delays, refresh_from, snapshot
 from flightmart.plans.flight_fact import load_fact_only
 from flightmart.plans.publishing import publish_warehouse
 from flightmart.plans.refresh import refresh
@@ -72,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     copy.set_defaults(command=_snapshot)
     copy.add_argument("--from-database", type=Path, required=True, help="connection settings")
     copy.add_argument("--target", required=True, help="folder for the copies")
+
+    extract = commands.add_parser("extract", help="read flights and their delays from a database")
+    extract.set_defaults(command=_extract)
+    extract.add_argument("--from-database", type=Path, required=True, help="connection settings")
+    extract.add_argument("--output", required=True, help="new folder for the result")
     return parser
 
 
@@ -132,6 +137,11 @@ def _snapshot(arguments: argparse.Namespace) -> None:
     snapshot(_database(spark, arguments.from_database), Warehouse(spark, arguments.target))
 
 
+def _extract(arguments: argparse.Namespace) -> None:
+    database = _database(build_session(), arguments.from_database)
+    flights_with_delays(database).write.parquet(arguments.output)
+
+
 def _database(spark: SparkSession, settings: Path) -> Database:
     return Database(spark, **json.loads(settings.read_text(encoding="utf-8")))
 

@@ -350,13 +350,6 @@ BOOKING_TIER_AS_OF = f"""
       ON s.id_cliente = r.id_cliente AND r.fecha_reserva::TIMESTAMP > s.registrado
 """
 
-DATABASE_EXTRACT = """
-    SELECT id_vuelo, id_retraso, origen, destino, fecha_salida AS fecha_src, clase AS clase_src,
-           estado AS estado_src, capacidad AS asientos_totales, ocupacion AS asientos_ocupados,
-           coalesce(minutos_retraso, 0) AS minutos_retraso
-    FROM vuelos LEFT JOIN retrasos USING (id_vuelo)
-"""
-
 DATABASE_PUBLISH = f"""
     WITH batch AS {_CUSTOMER_BATCH}
     SELECT id_cliente, nombre, pais, nivel_frecuencia FROM batch

@@ -1,10 +1,15 @@
 """The command line."""
 
+import json
+from dataclasses import replace
+
 import pytest
 
 from flightmart.catalog import JOBS
 from flightmart.cli import main
+from flightmart.schemas.operational import DELAYS, FLIGHTS
 from flightmart.schemas.star import FACT_FLIGHT
+from flightmart.sources.jdbc import embedded_database
 from tests.rows import delay, flight
 from tests.support import rows_of
 
@@ -47,6 +52,19 @@ def test_registered_names_follow_later_loads_and_the_fact_runs_alone(
     assert rows_of(seen) == [("V1", 5), ("V2", 80)]
 
 
+def test_extract_stores_each_flight_with_each_of_its_delays(spark, make_sources, tmp_path):
+    delays = [delay("M1", "V1", 5), delay("M2", "V1", 7), delay("M3", "V9", 1)]
+    sources = make_sources(vuelos=[flight("V1"), flight("V2")], retrasos=delays)
+    settings, output = tmp_path / "operations.json", str(tmp_path / "extract")
+    with embedded_database(spark) as database:
+        database.replace_by_key(FLIGHTS, sources.flights)
+        database.replace_by_key(replace(DELAYS, foreign_keys={}), sources.delays)
+        settings.write_text(json.dumps({"url": database._url}))
+        main(["extract", "--from-database", str(settings), "--output", output])
+    stored = rows_of(spark.read.parquet(output), "id_vuelo", "minutos_retraso")
+    assert stored == [("V1", 5), ("V1", 7), ("V2", 0)]
+
+
 def test_option_that_a_job_does_not_take_is_refused():
     with pytest.raises(SystemExit, match="takes no colour"):
         main(["run", "crew_workload", "--source", "anywhere", "--set", "colour=red"])
