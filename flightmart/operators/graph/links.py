@@ -1,14 +1,18 @@
 """Preparing edges for repeated joins."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.frames import union_all
-from flightmart.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
+from flightmart.operators.joins import broadcast_if_small, fits_broadcast, lookup, row_bytes
 from flightmart.runtime import checkpoint_measuring
 
+LINKS_PER_SLICE = 100_000
+
 
 @dataclass(frozen=True)
 class Links:
@@ -59,6 +63,46 @@ class Links:
         return state.join(links, F.expr(f"node <=> {end} AND (stay OR ({only_if}))"))
 
 
+@dataclass(frozen=True)
+class PlacedLinks:
+    """Links that stay in their partitions, while each step sends them the state of their source.
+
+    Each of the ``nodes`` has the number of ``slices`` that its links are cut into.
+    """
+
+    rows: DataFrame
+    nodes: DataFrame
+
+    def joined_to(self, state: DataFrame) -> DataFrame:
+        """Join the state of each ``node``, which includes its ``slices``, to the links from it."""
+        copies = state.withColumn("copy", F.expr("explode(sequence(0L, slices - 1))"))
+        return copies.join(self.rows, F.expr("node = src AND copy = slice"))
+
+
+@contextmanager
+def placed_by_source(links: Links, links_per_slice: int = LINKS_PER_SLICE) -> Iterator[PlacedLinks]:
+    """Shuffle and sort links once for all steps of a loop, unless they can be broadcast.
+
+    The links of a hub are cut into slices, which go to different partitions. Only a cache lets
+    Spark remember a partitioning; what a lost executor held is rebuilt from the checkpoint.
+    """
+    spark = links.rows.sparkSession
+    if fits_broadcast(spark, links.size_bytes):
+        whole = links.rows.selectExpr("*", "0L AS slice")
+        yield PlacedLinks(F.broadcast(whole), links.nodes.selectExpr("node", "1L AS slices"))
+        return
+    sources = links.rows.groupBy("src").agg(F.ceil(F.count("*") / links_per_slice).alias("slices"))
+    sliced = lookup(links.rows, sources, "src", "inner").selectExpr(
+        *links.rows.columns, "pmod(xxhash64(dst), slices) AS slice"
+    )
+    partitions, key = int(spark.conf.get("spark.sql.shuffle.partitions")), ["src", "slice"]
+    placed = sliced.repartition(partitions, *key).sortWithinPartitions(*key).cache()
+    try:
+        yield PlacedLinks(placed, sources.toDF("node", "slices"))
+    finally:
+        placed.unpersist()
+
+
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Return each ``node`` at either end of an edge."""
     return edges.selectExpr("explode(array(src, dst)) AS node").distinct()

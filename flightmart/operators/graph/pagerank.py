@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.graph.links import Links
+from flightmart.operators.graph.links import LINKS_PER_SLICE, Links, PlacedLinks, placed_by_source
 from flightmart.operators.joins import lookup
 from flightmart.runtime import checkpoint_measuring
 
@@ -26,18 +26,30 @@ STEPS_PER_CYCLE = 8
 _ERRORS = [f"error_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
-    """Return the ``score`` of each ``node``, given edges with a positive ``weight``.
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = TOLERANCE,
+    links_per_slice: int = LINKS_PER_SLICE,
+) -> DataFrame:
+    """Return the ``score`` of each ``node``, given edges with both ends and a positive ``weight``.
 
     Scores add up to 1, and each has a relative error of at most about twice ``tolerance``.
+
+    Args:
+        links_per_slice: A node with more edges than this has them spread over several tasks.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
     links = Links.of(lookup(edges, outgoing, "src").select("src", "dst", share))
+    with placed_by_source(links, links_per_slice) as placed:
+        return _scores(placed, damping, tolerance)
+
 
-    estimate, status = _measured(links.nodes.selectExpr("node", "0D AS x", "1D AS error"))
+def _scores(links: PlacedLinks, damping: float, tolerance: float) -> DataFrame:
+    estimate, status = _measured(links.nodes.selectExpr("*", "0D AS x", "1D AS error"))
     combining = True
     while status["largest_error"] > tolerance:
         stepped, products = _cycle(estimate, links)
@@ -49,19 +61,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERAN
     return estimate.select("node", (F.col("x") / status["total"]).alias("score"))
 
 
-def _cycle(estimate: DataFrame, links: Links) -> tuple[DataFrame, np.ndarray]:
+def _cycle(estimate: DataFrame, links: PlacedLinks) -> tuple[DataFrame, np.ndarray]:
     """Pass the error along the edges repeatedly. Returns each step and their inner products.
 
     Every step shifts the error columns down by one, so all steps have the same shape.
     """
     *earlier, newest = _ERRORS
-    kept = [("x", "x"), *pairwise(_ERRORS)]
+    kept = [("slices", "slices"), ("x", "x"), *pairwise(_ERRORS)]
     step = [F.expr(f"sum(IF(stay, {value}, 0)) AS {name}") for name, value in kept]
     step.append(F.expr(f"sum(IF(stay, 0, share * {newest})) AS {newest}"))
     unused = (f"0D AS {name}" for name in earlier)
-    stepped = estimate.selectExpr("node", "x", *unused, f"error AS {newest}")
+    stepped = estimate.selectExpr("node", "slices", "x", *unused, f"error AS {newest}")
     for _ in range(STEPS_PER_CYCLE):
-        stepped = links.joined_to(stepped, "src").groupBy(F.expr("dst AS node")).agg(*step)
+        stepped = links.joined_to(stepped).groupBy(F.expr("dst AS node")).agg(*step)
     pairs = combinations_with_replacement(_ERRORS, 2)
     sums = F.expr(f"array({', '.join(f'sum({left} * {right})' for left, right in pairs)})")
     stepped, measured = checkpoint_measuring(stepped, products=sums)
@@ -81,7 +93,7 @@ def _combined(stepped: DataFrame, weights: np.ndarray) -> DataFrame:
     """Average the estimates after each step. Step ``k`` has absorbed all errors before it."""
     absorbed = 1 - np.cumsum(weights)
     improved = (F.col("x") + _weighted_errors(absorbed)).alias("x")
-    return stepped.select("node", improved, _weighted_errors(weights).alias("error"))
+    return stepped.select("node", "slices", improved, _weighted_errors(weights).alias("error"))
 
 
 def _weighted_errors(weights: np.ndarray) -> Column:

@@ -1,5 +1,6 @@
 """Graph algorithms on shapes that are hard for them: long chains, rings, stars and dead ends."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -10,9 +11,11 @@ import pytest
 from flightmart.network.arrivals import earliest_arrivals
 from flightmart.network.routes import airport_rank
 from flightmart.operators.graph.components import connected_components
+from flightmart.operators.graph.links import Links, placed_by_source
+from flightmart.operators.graph.pagerank import pagerank
 from flightmart.operators.graph.reach import reach
 from tests.rows import flight
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 
 def solved_pagerank(legs):
@@ -48,6 +51,25 @@ def test_airport_rank_of_trivial_networks(spark, make_sources, legs, expected):
     assert rows_of(airport_rank(spark, sources.location)) == expected
 
 
+def test_ranks_are_right_when_a_hub_is_cut_into_slices(scattered):
+    legs = [*((0, spoke) for spoke in range(1, 30)), *((spoke, 0) for spoke in range(1, 20))]
+    edges = frame(scattered, "src int, dst int, weight int", [(*leg, 1) for leg in legs])
+    scores = dict(rows_of(pagerank(edges, tolerance=1e-6, links_per_slice=4)))
+    assert scores == pytest.approx(solved_pagerank(legs), rel=2e-6)
+
+
+def test_placed_links_spread_a_hub_and_are_not_shuffled_again(scattered):
+    links = Links.of(frame(scattered, "src int, dst int", [(0, spoke) for spoke in range(1, 400)]))
+    with placed_by_source(links, links_per_slice=10) as placed:
+        tasks = placed.rows.where("src = 0").selectExpr("spark_partition_id()")
+        assert max(Counter(rows_of(tasks)).values()) < 200
+        joined = placed.joined_to(placed.nodes)
+        shuffles = re.findall(r"hashpartitioning\(src\S+ slice.*\), (\w+)", final_plan(joined))
+        assert set(shuffles) == {"REPARTITION_BY_NUM"}
+        assert rows_of(joined, "src", "dst") == rows_of(links.rows, "src", "dst")
+    assert not placed.rows.is_cached
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [*pairwise(range(500)), *((spoke, 699) for spoke in range(600, 699)), (900, 900)]
     expected = [(node, 0, 500) for node in range(500)]
