@@ -52,21 +52,49 @@ def decode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Null ids decode to no bytes. An id outside the vocabulary is an error.
     """
     prepare_workers(documents.sparkSession)
-    by_id = {rank: token for token, rank in ranks.items()}
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+    shared = documents.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
     @F.arrow_udf("binary")
     def decoded(packed: pa.Array) -> pa.Array:
-        ids, offsets = flat_items(packed, ID_TYPE)
-        tokens = shared.value.take(ids)
-        if tokens.null_count:
-            raise IndexError("An id is missing from the vocabulary.")
-        return join_runs(tokens, offsets)
+        return _decoded(packed, shared.value)
 
     return documents.withColumn("decoded", decoded("ids"))
 
 
+def encode_and_decode(
+    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Add or replace ``ids`` and ``decoded``, as :func:`encode` and then :func:`decode` do.
+
+    Chaining those two gives each task two Python processes. This needs one.
+    """
+    prepare_workers(documents.sparkSession)
+    vocabulary = BytePairEncoder(ranks, pattern), _tokens_by_id(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoder, tokens = shared.value
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "decoded"])
+
+    both = round_trip("text")
+    return documents.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+
+def _decoded(packed: pa.Array, tokens_by_id: pa.Array) -> pa.Array:
+    ids, offsets = flat_items(packed, ID_TYPE)
+    tokens = tokens_by_id.take(ids)
+    if tokens.null_count:
+        raise IndexError("An id is missing from the vocabulary.")
+    return join_runs(tokens, offsets)
+
+
 class BytePairEncoder(Encoder):
     """Encodes texts by a table of ranks, which must hold every single byte."""
 

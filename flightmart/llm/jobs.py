@@ -60,7 +60,7 @@ def byte_pair_round_trip(
     """Encode every document with byte-level BPE, decode it again, and digest both results."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
     documents = on_all_cores(read_table(spark, source_dir))
-    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
+    return bpe.encode_and_decode(documents, ranks).select(
         "doc_id",
         token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from flightmart.llm import bpe
 from flightmart.llm.tokenizing import JsonTokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import ordered, rows_of
+from tests.support import final_plan, ordered, rows_of
 
 TRICKY = st.text("ab AZ'stl.,^1\n\t\r\x1c\x85  é́Σİß—日😀", max_size=30)
 
@@ -89,12 +89,22 @@ def test_a_vocabulary_must_hold_every_byte():
         bpe.BytePairEncoder({b"a": 0})
 
 
-def test_odd_and_very_long_rows_survive_a_round_trip(spark, ranks):
+def encode_then_decode(table, ranks):
+    return bpe.decode(bpe.encode(table, ranks), ranks)
+
+
+@pytest.mark.parametrize("round_trip", [encode_then_decode, bpe.encode_and_decode])
+def test_odd_and_very_long_rows_survive_a_round_trip(spark, ranks, round_trip):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000), "ab" * 10_000]), (3, "one"), (None, "no id")]
     table = with_clashing_columns(documents(spark, rows), "ids", "decoded")
-    result = bpe.decode(bpe.encode(table, ranks), ranks)
+    result = round_trip(table, ranks)
     expected = library_bpe(ranks)
     assert rows_of(result, "doc_id", "ids", "decoded") == ordered(
         (doc_id, expected(text), (text or "").encode()) for doc_id, text in rows
     )
-    assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
+    assert round_trip(documents(spark, []), ranks).collect() == []
+
+
+def test_a_round_trip_calls_python_once(spark, ranks):
+    plan = final_plan(bpe.encode_and_decode(documents(spark, [(1, "one")]), ranks))
+    assert (plan.count("ArrowEvalPython"), plan.count("round_trip(")) == (1, 1)
