@@ -17,12 +17,19 @@ from flightmart.operators.frames import literal_table
 
 MIN_DICE = 0.8
 
-# Where paragraphs, lines and sentences end. A line with nothing but comment signs is blank.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s")
+# Cuts a text into pieces after each line and sentence, without dropping a character.
+_BREAK = r"(?<=\n|[.!?]\s)"
 _WORD, _GAP = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]++"
 # Keeps rounding from pruning a template that lies exactly on a bound.
 _ROUNDING = 1e-9
 
+# A run of pieces, with its bigrams that are ``known`` from some template and its ``other`` ones.
+_RUN = "struct<first: int, known: array<string>, other: array<string>>"
+_MATCH = (
+    "struct<minus_dice: double, license: int, first: int, last: int, template: int,"
+    " shared: array<string>>"
+)
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -31,9 +38,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add or replace ``licenses``: each ``license`` found, its best ``dice`` and that ``passage``.
 
-    The whole text and each of its paragraphs, lines and sentences is given to the most similar
-    template, if one reaches ``min_dice``. Ties go to the first licence by name, and the list is
-    ordered in the same way. It is empty for a null or empty text. Rows are scanned one by one.
+    Every run of consecutive lines or sentences, from a single one to the whole text, is given to
+    the most similar template, if one reaches ``min_dice``. Ties go to the first licence by name,
+    and the list is ordered in the same way. It is empty for a null or empty text. Rows are scanned
+    one by one.
+
+    A part of one licence often resembles another. A match therefore does not count if all that it
+    shares with its template also stands in a template that the document matches better.
 
     Args:
         templates: Pairs of a licence and one of its texts, each of at least two words.
@@ -44,32 +55,21 @@ def scan_licenses(
     prepared = _template_bigrams(documents.sparkSession, templates)
     # To reach min_dice, two sets must share this much of either. That bounds their sizes.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
-    most_bigrams = max(len(bigrams) for _, bigrams in prepared) / least_share
     cues = _any_bigram(cue for _, bigrams in prepared for cue in _cues(bigrams, least_share))
     table = _table([(names.index(name), bigrams) for name, bigrams in prepared])
 
-    def has_cue(text: Column) -> Column:
-        return _folded(text).rlike(cues)
-
-    def may_match(passage: Column) -> Column:
-        # Every distinct word but the last starts a bigram of its own.
-        fewest_bigrams = F.size(F.array_distinct(normalised_words(passage))) - 1
-        return has_cue(passage) & (fewest_bigrams <= most_bigrams)
-
-    def best_match(passage: Column) -> Column:
-        best = let(_bigrams(passage), lambda own: _closest(own, table, least_share))
-        return best.withField("passage", passage)
-
     def described(match: Column) -> Column:
+        run = F.slice(pieces, match.first + 1, match.last - match.first + 1)
+        passage = F.regexp_replace(F.array_join(run, ""), r"\s\z", "")
         name = F.lit(names)[match.license].alias("license")
-        return F.struct(name, (-match.minus_dice).alias("dice"), match.passage.alias("passage"))
+        return F.struct(name, (-match.minus_dice).alias("dice"), passage.alias("passage"))
 
     text = or_empty("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _BREAKS)))
-    scored = F.transform(F.filter(passages, may_match), best_match)
-    matches = F.sort_array(F.filter(scored, lambda match: -match.minus_dice >= min_dice))
-    found = F.transform(let(matches, _first_of_each_license), described)
-    return documents.withColumn("licenses", F.when(has_cue(text), found).otherwise(F.array()))
+    pieces = F.split(text, _BREAK)
+    matches = let(_piece_bigrams(pieces), lambda own: _matches(own, table, min_dice, least_share))
+    found = F.transform(let(matches, lambda ranked: _first_of_each(ranked, "license")), described)
+    has_cue = _folded(text).rlike(cues)
+    return documents.withColumn("licenses", F.when(has_cue, found).otherwise(F.array()))
 
 
 def normalised_words(text: Column) -> Column:
@@ -127,23 +127,160 @@ def _table(templates: list[tuple[int, list[str]]]) -> Column:
     return F.expr(f"array({', '.join(rows)})")
 
 
-def _closest(own: Column, table: Column, least_share: float) -> Column:
+def _piece_bigrams(pieces: Column) -> Column:
+    """List the pieces that hold words, by ``place``.
+
+    Each has its ``own`` bigrams and those it ``adds`` to a run, which include one across the break.
+    """
+
+    def with_words(piece: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), normalised_words(piece).alias("words"))
+
+    def with_bigrams(piece: Column, previous: Column) -> Column:
+        across = F.array(F.concat_ws(" ", F.element_at(previous.words, -1), piece.words[0]))
+        return let(
+            word_ngrams(piece.words, 2),
+            lambda own: _struct(place=piece.place, own=own, adds=F.concat(across, own)),
+        )
+
+    def paired(worded: Column) -> Column:
+        return F.transform(worded, lambda piece, at: with_bigrams(piece, F.get(worded, at - 1)))
+
+    worded = F.filter(F.transform(pieces, with_words), lambda piece: F.size(piece.words) > 0)
+    return let(worded, paired)
+
+
+def _matches(pieces: Column, table: Column, min_dice: float, least_share: float) -> Column:
+    """Rank a text's matches, trying only the templates of which the whole text holds enough."""
+
+    def candidates(table: Column) -> Column:
+        def held_by(known: Column) -> Column:
+            def enough(template: Column) -> Column:
+                shared = F.size(F.array_intersect(known, template.bigrams))
+                return shared >= F.size(template.bigrams) * least_share
+
+            return F.filter(table, enough)
+
+        return let(F.array_intersect(F.flatten(pieces.adds), F.flatten(table.bigrams)), held_by)
+
+    def ranked(templates: Column) -> Column:
+        matches = F.sort_array(_matching_runs(pieces, templates, min_dice, least_share))
+        whole = let(matches, lambda found: _without_fragments(found, templates))
+        return F.when(F.size(templates) > 0, whole).otherwise(_empty(_MATCH))
+
+    return let(let(table, candidates), ranked)
+
+
+def _matching_runs(
+    pieces: Column, templates: Column, min_dice: float, least_share: float
+) -> Column:
+    """Score all runs of pieces in one pass, which carries along those that could still match.
+
+    A run ends once it holds more other bigrams than the largest template allows. Runs that end at
+    the same piece contain one another, so those of equal size are equal and the shortest stands
+    for all. The templates thus bound the number of open runs, however much a text repeats itself.
+    """
+
+    def advance(state: Column, piece: Column) -> Column:
+        def parted(bigrams: Column) -> Column:
+            return let(
+                F.array_intersect(state.wording, bigrams),
+                lambda known: _struct(
+                    first=piece.place, known=known, other=F.array_except(bigrams, known)
+                ),
+            )
+
+        def extended(added: Column) -> Column:
+            return F.transform(
+                state.runs,
+                lambda run: _struct(
+                    first=run.first,
+                    known=F.array_union(run.known, added.known),
+                    other=F.array_union(run.other, added.other),
+                ),
+            )
+
+        def still_open(runs: Column) -> Column:
+            def needed(run: Column, at: Column) -> Column:
+                differs = (at == F.size(runs) - 1) | (_size(run) > _size(F.get(runs, at + 1)))
+                return (F.size(run.other) <= state.most_other) & differs
+
+            return F.filter(runs, needed)
+
+        def is_new(match: Column) -> Column:
+            def as_good(seen: Column) -> Column:
+                alike = (seen.template == match.template) & (seen.shared == match.shared)
+                return (seen.minus_dice <= match.minus_dice) & alike
+
+            return (-match.minus_dice >= min_dice) & ~F.exists(state.matches, as_good)
+
+        def scored(runs: Column) -> Column:
+            likely = F.filter(runs, lambda run: F.size(run.known) >= _size(run) * least_share)
+            best = F.transform(likely, lambda run: _closest(run, piece, templates, least_share))
+            matches = F.concat(state.matches, F.filter(best, is_new))
+            return state.withField("runs", runs).withField("matches", matches)
+
+        runs = F.concat(let(parted(piece.adds), extended), F.array(parted(piece.own)))
+        return let(let(runs, still_open), scored)
+
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template.bigrams)))
+    start = _struct(
+        wording=F.array_distinct(F.flatten(templates.bigrams)),
+        most_other=largest / least_share - largest,
+        runs=_empty(_RUN),
+        matches=_empty(_MATCH),
+    )
+    return F.aggregate(pieces, start, advance).matches
+
+
+def _closest(run: Column, last: Column, templates: Column, least_share: float) -> Column:
     """Score the templates whose size allows a match, and return the best. Null if there is none."""
 
-    def size_allows(template: Column) -> Column:
+    def score(template: Column, number: Column) -> Column:
+        def match(shared: Column) -> Column:
+            return _struct(
+                minus_dice=-2 * F.size(shared) / (_size(run) + size),
+                license=template.license,
+                first=run.first,
+                last=last.place,
+                template=number,
+                shared=shared,
+            )
+
         size = F.size(template.bigrams)
-        return size.between(F.size(own) * least_share, F.size(own) / least_share)
+        size_allows = size.between(_size(run) * least_share, _size(run) / least_share)
+        return F.when(size_allows, let(F.array_intersect(template.bigrams, run.known), match))
+
+    return F.array_min(F.transform(templates, score))
 
-    def score(template: Column) -> Column:
-        shared = F.size(F.array_intersect(own, template.bigrams))
-        dice = 2 * shared / (F.size(own) + F.size(template.bigrams))
-        return F.struct((-dice).alias("minus_dice"), template.license.alias("license"))
 
-    return F.array_min(F.transform(F.filter(table, size_allows), score))
+def _without_fragments(matches: Column, templates: Column) -> Column:
+    """Drop the ranked matches whose shared bigrams all stand in a template that matches better."""
 
+    def explains(better: Column, match: Column) -> Column:
+        unexplained = F.array_except(match.shared, templates[better.template].bigrams)
+        return (better.minus_dice < match.minus_dice) & (F.size(unexplained) == 0)
 
-def _first_of_each_license(matches: Column) -> Column:
+    def unexplained_by(best: Column) -> Column:
+        return F.filter(matches, lambda match: ~F.exists(best, lambda one: explains(one, match)))
+
+    return let(_first_of_each(matches, "template"), unexplained_by)
+
+
+def _first_of_each(matches: Column, field: str) -> Column:
     def first(number: Column) -> Column:
-        return F.filter(matches, lambda match: match.license == number)[0]
+        return F.filter(matches, lambda match: match[field] == number)[0]
+
+    return F.transform(F.array_distinct(matches[field]), first)
+
+
+def _size(run: Column) -> Column:
+    return F.size(run.known) + F.size(run.other)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
 
-    return F.transform(F.array_distinct(matches.license), first)
+def _empty(element_type: str) -> Column:
+    return F.array().cast(f"array<{element_type}>")

@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -18,14 +18,19 @@ def bigrams(text):
 
 
 def plain_scan(text, templates, min_dice):
-    breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?])\s")
-    found = {}
-    for own in map(bigrams, {text, *(part for end in breaks for part in re.split(end, text))}):
-        minus_dice, name = min(
-            (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates
+    ends = {0, len(text), *(end.end() for end in re.finditer(r"\n|(?<=[.!?])\s", text))}
+    matches = []
+    for own in (bigrams(text[start:end]) for start, end in combinations(sorted(ends), 2)):
+        minus_dice, name, number = min(
+            (-2 * len(own & other) / (len(own) + len(other)), name, number)
+            for number, (name, other) in enumerate(templates)
         )
         if -minus_dice >= min_dice:
-            found[name] = max(found.get(name, 0), -minus_dice)
+            matches.append((name, -minus_dice, own, templates[number][1]))
+    found = {}
+    for name, dice, own, template in matches:
+        if not any(better > dice and own & template <= other for _, better, _, other in matches):
+            found[name] = max(found.get(name, 0), dice)
     return sorted(found.items(), key=lambda item: (-item[1], item[0]))
 
 
@@ -34,6 +39,11 @@ def scanned(spark, texts, **options):
     return [[(match.license, match.dice) for match in row.licenses] for row in sorted(result)]
 
 
+def clauses(license):
+    text = " ".join(next(text for name, text in TEMPLATES if name == license).split())
+    return re.split(r" (?=[123]\. |THIS SOFTWARE IS|You may obtain|http:|Unless)", text)
+
+
 @pytest.mark.parametrize("min_dice", [0.6, 0.8])
 def test_pruning_loses_no_match(spark, min_dice):
     pick = random.Random(7)
@@ -62,6 +72,49 @@ def test_notices_and_wrapped_texts_are_named_and_mere_mentions_are_not(spark):
     assert [[name for name, _ in found] for found in scanned(spark, cases)] == list(cases.values())
 
 
+def test_a_licence_of_several_paragraphs_lines_or_sentences_is_found_in_a_long_text(spark):
+    assert len(clauses("BSD-3-Clause")) == 5
+    cases = [
+        (name, gap, gap.join(clauses(name)))
+        for name in ("BSD-3-Clause", "BSD-2-Clause", "Apache-2.0")
+        for gap in ("\n\n", "\n", " ", "\r\n#\r\n")
+    ]
+    texts = [gap.join([f"{prose(1, 900)}.", body, prose(2, 900)]) for _, gap, body in cases]
+    result = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [row.licenses for row in result] == [[(name, 1.0, body)] for name, _, body in cases]
+
+
+def test_a_part_of_one_licence_is_not_taken_for_another_but_neighbours_are_kept(spark):
+    gpl, bsd2, bsd3 = ("\n\n".join(clauses(n)) for n in ("GPL-3.0", "BSD-2-Clause", "BSD-3-Clause"))
+    cases = {
+        textwrap.fill(gpl, 20): ["GPL-3.0"],
+        f"{bsd3}\n\n{bsd2}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"Also released under the MIT License\n{bsd3}": ["BSD-3-Clause", "MIT"],
+    }
+    assert [[name for name, _ in found] for found in scanned(spark, cases)] == list(cases.values())
+
+
+def test_a_run_may_hold_any_number_of_repeated_lines(spark):
+    body = ("\n" + "next page\n" * 2000).join(clauses("BSD-3-Clause"))
+    [found] = scanned(spark, [f"{prose(1, 900)}\n{body}\n{prose(2, 900)}"])
+    assert [name for name, _ in found] == ["BSD-3-Clause"]
+
+
+def test_pruning_loses_no_run_of_lines(spark):
+    pick = random.Random(11)
+    texts = []
+    # Made-up texts: two templates each, mangled on purpose and wrapped amid other words.
+    for number, (_, text) in enumerate(TEMPLATES[:12] * 3):
+        both = f"{text} {pick.choice(TEMPLATES)[1]}".split()
+        kept = " ".join(word for word in both if pick.random() > 0.04)
+        amid = f"{prose(number, 40)} {kept} {prose(number + 1, 40)}"
+        texts.append(textwrap.fill(amid, pick.randrange(40, 90)))
+    templates = [(name, bigrams(text)) for name, text in TEMPLATES]
+    expected = [plain_scan(text, templates, 0.8) for text in texts]
+    assert sum(map(bool, expected)) > 25
+    assert scanned(spark, texts) == expected
+
+
 def test_the_threshold_and_the_size_bounds_are_inclusive_and_ties_go_by_name(spark):
     templates = [("b", "p q r s"), ("a", "p q r s"), ("c", "v w x")]
     found = scanned(spark, ["p q r", "v w x y", "v w x y z"], templates=templates)
