@@ -17,9 +17,10 @@ The rules, from the strongest:
 ``rare_name``
     A record that lacks its country or age agrees on the other with the only person of its name.
 
-Strangers often share a name and a country. Without an age, a name therefore counts only if its
-words are so unusual among all customers that a namesake is unlikely. An incomplete record is
-linked only if it fits one person, so it never joins two people.
+Strangers often share a name and a country. Without an age, a name therefore counts only if a
+namesake among the records compared is no likelier than a second registration. Those records are the
+country's others without an age for ``same_details``, and its complete ones for ``rare_name``. An
+incomplete record is linked only if it fits one person, so it never joins two people.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,10 +42,11 @@ PLACEHOLDER_NAMES = ("", "A N", "DESCONOCIDO", "NOMBRE SIN", "NONE", "NULL", "UN
 # The share of a name that a typing error may change.
 MAX_MISTYPED_SHARE = 0.12
 
-# A name is distinctive if chance would give it to at most this many customers.
-MAX_EXPECTED_NAMESAKES = 0.01
+# The share of people who register again is measured, but taken to be at least this.
+MIN_REREGISTRATION_RATE = 0.01
 
 _DETAILS = ["name", "country", "age"]
+_COMPLETE = "country IS NOT NULL AND age IS NOT NULL"
 
 
 def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -101,25 +103,46 @@ def _comparable(customers: DataFrame) -> DataFrame:
 def _with_profile(records: DataFrame) -> DataFrame:
     """Add as ``profile`` the lowest id with the same, sufficient details, or else the own id."""
     named = records.where(~F.col("name").isin(*PLACEHOLDER_NAMES))
-    named = written(lookup(named, _distinctive_names(named), "name"))
-    sufficient = "age IS NOT NULL OR (country IS NOT NULL AND distinctive)"
+    named = written(_with_odds(named))
+    sufficient = "age IS NOT NULL OR chance * ageless_in_country <= reregistration_rate"
     lowest = F.min("id_cliente").alias("lowest")
     return with_group_figures(named, _DETAILS, "id_cliente", lowest).selectExpr(
         *named.columns,
         f"IF({sufficient}, lowest, id_cliente) AS profile",
-        "country IS NOT NULL AND age IS NOT NULL AS complete",
+        f"{_COMPLETE} AS complete",
     )
 
 
-def _distinctive_names(records: DataFrame) -> DataFrame:
-    """Tell for each name if it is ``distinctive``, supposing that words combine at random."""
-    names = records.select("name").distinct()
+def _with_odds(records: DataFrame) -> DataFrame:
+    """Add the figures that weigh a namesake against a second registration.
+
+    Records with equal details count once, so that copies of a person do not pass for strangers.
+    """
+    details = written(records.groupBy(*_DETAILS).count())
+    countries = details.groupBy("country").agg(
+        F.expr("count_if(age IS NULL) AS ageless_in_country"),
+        F.count("age").alias("complete_in_country"),
+    )
+    repeated = details.where(_COMPLETE).agg(F.expr("avg(int(count > 1))")).scalar()
+    rate = F.greatest(repeated, F.lit(MIN_REREGISTRATION_RATE))
+    with_chance = lookup(records, _name_chances(details), "name")
+    return lookup(with_chance, countries.withColumn("reregistration_rate", rate), "country")
+
+
+def _name_chances(details: DataFrame) -> DataFrame:
+    """Estimate for each name the ``chance`` that a stranger bears it.
+
+    Words are supposed to combine at random, unless the whole name is seen on more people than that.
+    """
+    names = details.groupBy("name").agg(F.expr(f"count_if({_COMPLETE}) AS bearers"))
     words = names.withColumn("word", F.explode(F.split("name", " ")))
     total = names.agg(F.count("*")).scalar()
+    people = details.where(_COMPLETE).agg(F.count("*")).scalar()
     shares = words.groupBy("word").count().select("word", (F.col("count") / total).alias("share"))
-    chances = lookup(words, shares, "word").groupBy("name").agg(F.product("share").alias("chance"))
-    distinctive = F.col("chance") * total <= MAX_EXPECTED_NAMESAKES
-    return chances.select("name", distinctive.alias("distinctive"))
+    by_name = lookup(words, shares, "word").groupBy("name", "bearers")
+    chances = by_name.agg(F.product("share").alias("at_random"))
+    seen = F.try_divide(F.col("bearers") - 1, people)
+    return chances.select("name", F.greatest("at_random", seen).alias("chance"))
 
 
 def _mistyped(profiles: DataFrame) -> DataFrame:
@@ -167,7 +190,8 @@ def _completed_by_name(profiles: DataFrame) -> DataFrame:
     complete = _namesakes_of_incomplete(profiles).where("complete")
     sole = complete.groupBy("name").agg(bearer, F.count("*").alias("bearers")).where("bearers = 1")
     named = lookup(profiles.where("NOT complete"), sole, "name", "inner")
-    agreeing = named.where("age = bearer.age OR (country = bearer.country AND distinctive)")
+    rare = "chance * complete_in_country <= reregistration_rate"
+    agreeing = named.where(f"age = bearer.age OR (country = bearer.country AND {rare})")
     return agreeing.select("profile", "bearer.profile")
 
 

@@ -59,6 +59,18 @@ def resolved(spark, tmp_path_factory):
     return {row.id_cliente.split()[0]: row for row in rows}
 
 
+def crowd(side, **values):
+    """Return strangers whose names combine ``side`` given names with as many surnames."""
+    words = [f"{number:02}" * 3 for number in range(side)]
+    names = [f"Given{one} Sur{other}" for one in words for other in words if one != other]
+    return [customer(f"Z {name}", name, **values) for name in names]
+
+
+def linked(spark, sources):
+    rows = customer_identity_resolution(spark, sources.location).where("id_cliente <> person_id")
+    return {row.id_cliente: (row.person_id, row.matched_by) for row in rows.collect()}
+
+
 def test_exactly_the_same_people_are_linked(resolved):
     people = {}
     for short_id, row in resolved.items():
@@ -85,5 +97,30 @@ def test_each_link_is_explained(resolved):
     assert explained == expected
 
 
+@pytest.mark.parametrize("side", [20, 60])
+def test_records_without_an_age_stay_linked_among_unrelated_customers(spark, make_sources, side):
+    planted = [
+        *(customer(f"A{n}", "Given000000 Sur000000", edad=None) for n in range(2)),
+        customer("B0", "Given010101 Sur010101", pais="Surlandia"),
+        customer("B1", "Given010101 Sur010101", pais="Surlandia", edad=None),
+        *(customer(f"C{age} common whole name", "Mirelda", edad=age) for age in range(1, 100)),
+        *(customer(f"D{n} common whole name", "Mirelda", edad=None) for n in range(2)),
+    ]
+    sources = make_sources(clientes=planted + crowd(side))
+    assert linked(spark, sources) == {"A1": ("A0", "same_details"), "B1": ("B0", "rare_name")}
+
+
+@pytest.mark.parametrize("registrations", [1, 2])
+def test_a_likely_namesake_is_linked_only_where_people_often_register_again(
+    spark, make_sources, registrations
+):
+    pair = [customer(f"A{n}", "Given000000 Sur000000", edad=None) for n in range(2)]
+    repeated = [customer(f"B{n}", NAME) for n in range(registrations)]
+    others = [customer(f"C{age}", NAME, edad=age) for age in (50, 60, 70)]
+    strangers = crowd(20, pais=None)[20:] + crowd(20, edad=None)[:20]
+    sources = make_sources(clientes=pair + repeated + others + strangers)
+    assert ("A1" in linked(spark, sources)) == (registrations > 1)
+
+
 def test_no_customers_give_no_people(spark, make_sources):
     assert customer_identity_resolution(spark, make_sources().location).count() == 0
