@@ -10,7 +10,8 @@ The rules, from the strongest:
     Same country and age, and the same words in the name, in any order and spelling of accents.
 ``typing_error``
     Same country and age, and names that differ by one letter that is wrong, missing, extra or
-    swapped with its neighbour, where that letter is a small part of the whole name.
+    swapped with its neighbour. Where that letter is a large part of the whole name, the records
+    must also share a flight, or the names be so rare that a stranger is unlikely to fit.
 ``shared_flight``
     A record that lacks its country or age has the name of a complete one, does not contradict it,
     and is booked on one of its flights.
@@ -39,13 +40,15 @@ PLAUSIBLE_AGES = (1, 120)
 # What is typed in place of a name, in its comparable form.
 PLACEHOLDER_NAMES = ("", "A N", "DESCONOCIDO", "NOMBRE SIN", "NONE", "NULL", "UNKNOWN")
 
-# The share of a name that a typing error may change.
+# The share of a name that a typing error may change without further evidence.
 MAX_MISTYPED_SHARE = 0.12
 
 # The share of people who register again is measured, but taken to be at least this.
 MIN_REREGISTRATION_RATE = 0.01
 
 _DETAILS = ["name", "country", "age"]
+_ALL_BUT_ONE_WORD = ["other_words", "country", "age"]
+_SLIP_KEY = ["slip", *_ALL_BUT_ONE_WORD]
 _COMPLETE = "country IS NOT NULL AND age IS NOT NULL"
 
 
@@ -59,7 +62,7 @@ def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     profiles = records.where("id_cliente = profile")
     pairs_by_rule = {
         "same_details": records.where("id_cliente <> profile").select("id_cliente", "profile"),
-        "typing_error": _mistyped(profiles.where("complete")),
+        "typing_error": _mistyped(records.where("complete"), bookings),
         "shared_flight": _completed_by_flight(records, bookings),
         "rare_name": _completed_by_name(profiles),
     }
@@ -145,25 +148,62 @@ def _name_chances(details: DataFrame) -> DataFrame:
     return chances.select("name", F.greatest("at_random", seen).alias("chance"))
 
 
-def _mistyped(profiles: DataFrame) -> DataFrame:
+def _mistyped(records: DataFrame, bookings: DataFrame) -> DataFrame:
     """Link profiles that agree in all but one word, where that word is one slip apart."""
-    all_but_one_word = ["other_words", "country", "age"]
+    profiles = records.where("id_cliente = profile")
+    # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
+    slips = written(_spelled(_possibly_shared(_each_word(profiles), _ALL_BUT_ONE_WORD)))
+    candidates = written(_possibly_shared(slips, _SLIP_KEY).drop("key_hash"))
+    short = candidates.where("short")
+    owners = lookup(records.select("id_cliente", "profile"), short, "profile", "inner")
+    booked = bookings.select("id_cliente", "id_vuelo").dropna()
+    seats = lookup(booked, owners, "id_cliente", "inner")
+    # Only a short name that is not rare needs a flight in its key.
+    convincing = candidates.where("NOT short").unionByName(_rare_short_slips(profiles))
+    keyed = written(seats.drop("id_cliente").unionByName(convincing, allowMissingColumns=True))
+    lowest = F.min("profile").alias("lowest")
+    matched = with_group_figures(keyed, [*_SLIP_KEY, "id_vuelo"], "profile", lowest)
+    return matched.where("lowest < profile").select("profile", "lowest")
+
+
+def _rare_short_slips(profiles: DataFrame) -> DataFrame:
+    """List the slips of short names that a stranger of that country and age is unlikely to fit.
+
+    A stranger may bear the name itself, or one that is as close. How often that happens shows in
+    the people of the country, of any age, who fit the slip besides the two compared.
+    """
+    short_names = profiles.where(_is_short(F.col("name")))
+    odds = ["chance", "reregistration_rate", "complete_in_country"]
+    slips = _spelled(_each_word(short_names), *odds).where("short").distinct()
+    fitting = F.count("*").alias("fitting")
+    counted = with_group_figures(slips, ["slip", "other_words", "country"], "profile", fitting)
+    peers = profiles.groupBy("country", "age").agg((F.count("*") - 1).alias("peers"))
+    strangers = "peers * (chance + (fitting - 2) / complete_in_country)"
+    return (
+        lookup(counted.where("fitting > 1"), peers, ["country", "age"], "inner")
+        .where(f"{strangers} <= reregistration_rate")
+        .select("profile", *_SLIP_KEY, "short")
+    )
+
+
+def _each_word(profiles: DataFrame) -> DataFrame:
     before = "substring_index(name, ' ', position)"
     after = "substring_index(name, ' ', position + 1 - size(words))"
-    words = (
+    return (
         profiles.withColumn("words", F.split("name", " "))
         .selectExpr("*", "posexplode(words) AS (position, word)")
         .withColumn("other_words", F.expr(f"trim(concat({before}, ' ', {after}))"))
     )
-    # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
-    suspects = _possibly_shared(words, all_but_one_word)
-    key = ["slip", *all_but_one_word]
-    letters = F.expr("length(trim(concat(other_words, ' ', replace(slip, '~'))))")
-    spelled = suspects.withColumn("slip", F.explode(_slips()))
-    slips = written(spelled.where(letters * MAX_MISTYPED_SHARE >= 1).select("profile", *key))
-    candidates = written(_possibly_shared(slips, key))
-    matched = with_group_figures(candidates, key, "profile", F.min("profile").alias("lowest"))
-    return matched.where("lowest < profile").select("profile", "lowest")
+
+
+def _spelled(words: DataFrame, *kept: str) -> DataFrame:
+    name = F.expr("trim(concat(other_words, ' ', replace(slip, '~')))")
+    slips = words.withColumn("slip", F.explode(_slips()))
+    return slips.select("profile", *_SLIP_KEY, _is_short(name).alias("short"), *kept)
+
+
+def _is_short(name: Column) -> Column:
+    return F.length(name) * MAX_MISTYPED_SHARE < 1
 
 
 def _possibly_shared(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -122,5 +122,24 @@ def test_a_likely_namesake_is_linked_only_where_people_often_register_again(
     assert ("A1" in linked(spark, sources)) == (registrations > 1)
 
 
+def test_a_slip_in_a_short_name_is_decided_by_rarity_or_a_shared_flight(spark, make_sources):
+    planted = [
+        customer("A0", "Li Wang"),
+        customer("A1", "Li Wnag"),
+        customer("A2 other age", "Li Wamg", edad=41, pais="Surlandia"),
+        *(customer(f"B{n}", f"A{letter}a Brel") for n, letter in enumerate("nvdlmrst")),
+        customer("B8", "Ava Brel"),
+        customer("C0", "山田太郎"),
+        customer("C1", "山田次郎"),
+    ]
+    seats = [("B0", "V1"), ("B8", "V1"), ("B2", "V2"), ("B3", None), ("B4", None), ("C0", "V1")]
+    bookings = [booking(f"R{number}", *seat) for number, seat in enumerate(seats)]
+    assert linked(spark, make_sources(clientes=planted + crowd(20), reservas=bookings)) == {
+        "A1": ("A0", "typing_error"),
+        "B1": ("B0", "same_details,typing_error"),
+        "B8": ("B0", "same_details"),
+    }
+
+
 def test_no_customers_give_no_people(spark, make_sources):
     assert customer_identity_resolution(spark, make_sources().location).count() == 0
