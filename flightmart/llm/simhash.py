@@ -5,6 +5,9 @@ in at most one bit. Each distinct segment value is indexed once per bit, with th
 wildcard. An equality join on those variants finds the values one bit apart, and only the
 fingerprints behind equal or neighbouring values are compared. As a variant stands for just two
 values, that join cannot be skewed.
+
+Variants and blocks are always joined by merging. Spark sizes exploded rows like the few stored ones
+they come from, and would otherwise gather hundreds of megabytes in one process to broadcast them.
 """
 
 from collections.abc import Iterator
@@ -106,7 +109,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, block_size: int) -
     crowded = values.where("blocks > 1").drop("count")
     block = F.expr("int(pmod(xxhash64(fingerprint), nvl(blocks, 1))) AS block")
     dealt = lookup(members, crowded, ["mask", "value"]).groupBy("mask", "value", block)
-    blocks = dealt.agg(F.collect_list("fingerprint"))
+    blocks = dealt.agg(F.collect_list("fingerprint")).hint("merge")
 
     pairs = _block_pairs(values)
     for side in ("low", "high"):
@@ -139,7 +142,8 @@ def _block_pairs(values: DataFrame) -> DataFrame:
     )
     clear, raised = (variants.where(f"getbit(value, wildcard) = {bit}") for bit in (0, 1))
     key = ["signature", "wildcard"]
-    neighbours = clear.join(raised.selectExpr(*key, "blocks AS high_blocks"), key).selectExpr(
+    higher = raised.selectExpr(*key, "blocks AS high_blocks").hint("merge")
+    neighbours = clear.join(higher, key).selectExpr(
         "mask", "signature", "signature | shiftleft(1L, wildcard)", "blocks", "high_blocks"
     )
     shared = values.where("count > 1").select("mask", "value", "value", "blocks", "blocks")

@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import frame, ordered, rows_of
+from tests.support import final_plan, frame, ordered, rows_of
 
 
 def signed(bits):
@@ -74,6 +74,15 @@ def test_no_close_pair_is_missed_wherever_its_bits_differ(spark, max_distance):
     assert rows_of(lowest_reachable(links)) == sorted(expected)
 
 
+def test_variants_and_blocks_are_not_broadcast_however_small_their_stored_values_are(spark):
+    prepare_workers(spark)
+    prints = spark.range(20_000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    plan = final_plan(fingerprint_links(prints, max_distance=3, block_size=16))
+    joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert joins
+    assert not any("Broadcast" in line for line in joins)
+
+
 def test_long_chains_and_hubs_settle_across_tasks(scattered):
     chain = random.Random(5).sample(range(-100, 100), 60)
     links = [*pairwise(chain), *((500, spoke) for spoke in range(501, 700)), (400, 699), (699, 400)]
