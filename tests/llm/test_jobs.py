@@ -7,11 +7,11 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from flightmart.llm import jobs, sql
+from flightmart.llm import components, jobs, sql
 from flightmart.llm.__main__ import main
 from flightmart.runtime import written
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import differences, rows_of
+from tests.support import differences, final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,24 @@ def test_each_stage_removes_its_cases_and_leaves_clean_documents_alone(spark):
     assert rows_of(pieces.where("piece = 0"), "doc_id") == [(key,) for key, _ in cut]
 
 
+def test_the_near_duplicate_stage_broadcasts_no_variants(spark, monkeypatch):
+    plans = []
+
+    def explained_and_written(rows):
+        plans.extend(final_plan(rows).splitlines())
+        return written(rows)
+
+    monkeypatch.setattr(components, "written", explained_and_written)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = documents(session, [(n, prose(n // 2, 100)) for n in range(20)])
+    kept = corpus_pipeline.keep_one_of_each_group(session, docs, "")
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(0, 20, 2)]
+    joins = [line for line in plans if "Join" in line and "signature" in line]
+    assert joins
+    assert not any("Broadcast" in line for line in joins)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
