@@ -46,6 +46,9 @@ MAX_MISTYPED_SHARE = 0.12
 # The share of people who register again is measured, but taken to be at least this.
 MIN_REREGISTRATION_RATE = 0.01
 
+# The slips of a group are sorted in memory up to this many letters, and shuffled beyond.
+MAX_LETTERS_AT_ONCE = 10_000
+
 _DETAILS = ["name", "country", "age"]
 _ALL_BUT_ONE_WORD = ["other_words", "country", "age"]
 _SLIP_KEY = ["slip", *_ALL_BUT_ONE_WORD]
@@ -59,12 +62,12 @@ def resolve_identities(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     to another. A missing name, or a placeholder for one, identifies nobody.
     """
     records = written(_with_profile(written(_comparable(customers))))
-    profiles = records.where("id_cliente = profile")
+    namesakes = written(_namesakes_of_incomplete(records))
     pairs_by_rule = {
         "same_details": records.where("id_cliente <> profile").select("id_cliente", "profile"),
         "typing_error": _mistyped(records.where("complete"), bookings),
-        "shared_flight": _completed_by_flight(records, bookings),
-        "rare_name": _completed_by_name(profiles),
+        "shared_flight": _completed_by_flight(namesakes, bookings),
+        "rare_name": _completed_by_name(namesakes.where("id_cliente = profile")),
     }
     links = written(
         union_all(
@@ -106,22 +109,24 @@ def _comparable(customers: DataFrame) -> DataFrame:
 def _with_profile(records: DataFrame) -> DataFrame:
     """Add as ``profile`` the lowest id with the same, sufficient details, or else the own id."""
     named = records.where(~F.col("name").isin(*PLACEHOLDER_NAMES))
-    named = written(_with_odds(named))
+    details = written(named.groupBy(*_DETAILS).count())
+    repeated = written(details.where("count > 1"))
+    copies = lookup(named, repeated, _DETAILS, "left_semi", match_nulls=True)
+    lowest = written(copies.groupBy(*_DETAILS).agg(F.min("id_cliente").alias("lowest")))
+    weighed = _with_odds(lookup(named, lowest, _DETAILS, match_nulls=True), details)
     sufficient = "age IS NOT NULL OR chance * ageless_in_country <= reregistration_rate"
-    lowest = F.min("id_cliente").alias("lowest")
-    return with_group_figures(named, _DETAILS, "id_cliente", lowest).selectExpr(
-        *named.columns,
-        f"IF({sufficient}, lowest, id_cliente) AS profile",
+    return weighed.selectExpr(
+        "* EXCEPT (lowest)",
+        f"IF({sufficient}, coalesce(lowest, id_cliente), id_cliente) AS profile",
         f"{_COMPLETE} AS complete",
     )
 
 
-def _with_odds(records: DataFrame) -> DataFrame:
+def _with_odds(records: DataFrame, details: DataFrame) -> DataFrame:
     """Add the figures that weigh a namesake against a second registration.
 
-    Records with equal details count once, so that copies of a person do not pass for strangers.
+    They come from the distinct ``details``, so that copies of a person do not pass for strangers.
     """
-    details = written(records.groupBy(*_DETAILS).count())
     countries = details.groupBy("country").agg(
         F.expr("count_if(age IS NULL) AS ageless_in_country"),
         F.count("age").alias("complete_in_country"),
@@ -129,7 +134,8 @@ def _with_odds(records: DataFrame) -> DataFrame:
     repeated = details.where(_COMPLETE).agg(F.expr("avg(int(count > 1))")).scalar()
     rate = F.greatest(repeated, F.lit(MIN_REREGISTRATION_RATE))
     with_chance = lookup(records, _name_chances(details), "name")
-    return lookup(with_chance, countries.withColumn("reregistration_rate", rate), "country")
+    by_country = written(countries.withColumn("reregistration_rate", rate))
+    return lookup(with_chance, by_country, "country")
 
 
 def _name_chances(details: DataFrame) -> DataFrame:
@@ -151,18 +157,17 @@ def _name_chances(details: DataFrame) -> DataFrame:
 def _mistyped(records: DataFrame, bookings: DataFrame) -> DataFrame:
     """Link profiles that agree in all but one word, where that word is one slip apart."""
     profiles = records.where("id_cliente = profile")
-    # Spelling out the slips multiplies rows, so it is done only where there is someone to match.
-    slips = written(_spelled(_possibly_shared(_each_word(profiles), _ALL_BUT_ONE_WORD)))
-    candidates = written(_possibly_shared(slips, _SLIP_KEY).drop("key_hash"))
-    short = candidates.where("short")
-    owners = lookup(records.select("id_cliente", "profile"), short, "profile", "inner")
+    candidates = written(_shared_slips(profiles, _ALL_BUT_ONE_WORD))
+    short = written(candidates.where("short"))
+    owners = written(lookup(records.select("id_cliente", "profile"), short, "profile", "inner"))
     booked = bookings.select("id_cliente", "id_vuelo").dropna()
     seats = lookup(booked, owners, "id_cliente", "inner")
     # Only a short name that is not rare needs a flight in its key.
     convincing = candidates.where("NOT short").unionByName(_rare_short_slips(profiles))
     keyed = written(seats.drop("id_cliente").unionByName(convincing, allowMissingColumns=True))
     lowest = F.min("profile").alias("lowest")
-    matched = with_group_figures(keyed, [*_SLIP_KEY, "id_vuelo"], "profile", lowest)
+    # Stored slips compress so well that Spark would broadcast millions of them.
+    matched = with_group_figures(keyed.hint("merge"), [*_SLIP_KEY, "id_vuelo"], "profile", lowest)
     return matched.where("lowest < profile").select("profile", "lowest")
 
 
@@ -174,9 +179,10 @@ def _rare_short_slips(profiles: DataFrame) -> DataFrame:
     """
     short_names = profiles.where(_is_short(F.col("name")))
     odds = ["chance", "reregistration_rate", "complete_in_country"]
-    slips = _spelled(_each_word(short_names), *odds).where("short").distinct()
+    of_any_age = ["other_words", "country"]
+    slips = written(_shared_slips(short_names, of_any_age, *odds).where("short").distinct())
     fitting = F.count("*").alias("fitting")
-    counted = with_group_figures(slips, ["slip", "other_words", "country"], "profile", fitting)
+    counted = with_group_figures(slips.hint("merge"), ["slip", *of_any_age], "profile", fitting)
     peers = profiles.groupBy("country", "age").agg((F.count("*") - 1).alias("peers"))
     strangers = "peers * (chance + (fitting - 2) / complete_in_country)"
     return (
@@ -196,10 +202,38 @@ def _each_word(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _spelled(words: DataFrame, *kept: str) -> DataFrame:
+def _shared_slips(profiles: DataFrame, group: list[str], *kept: str) -> DataFrame:
+    """List the slips that several words of a ``group`` have.
+
+    A word has three slips per letter, nearly all of them its own. The words are therefore brought
+    together first and spelled out in place. Only groups too large for that shuffle their slips.
+    """
+    columns = ["profile", *_ALL_BUT_ONE_WORD, *kept]
+    words = _each_word(profiles).select("word", *columns, F.xxhash64(*group).alias("group_hash"))
+    sizes = words.groupBy("group_hash").agg(F.sum(F.length("word")).alias("letters"))
+    large = written(sizes.where(F.col("letters") > MAX_LETTERS_AT_ONCE))
+    crowded, others = (
+        lookup(words, large, "group_hash", how).drop("group_hash")
+        for how in ("left_semi", "left_anti")
+    )
+    spelled = crowded.select(F.explode(F.expr(_slips("word"))).alias("slip"), *columns)
+    shared = union_all([_possibly_shared(spelled, ["slip", *group]), _shared_within(others, group)])
     name = F.expr("trim(concat(other_words, ' ', replace(slip, '~')))")
-    slips = words.withColumn("slip", F.explode(_slips()))
-    return slips.select("profile", *_SLIP_KEY, _is_short(name).alias("short"), *kept)
+    return shared.select("profile", *_SLIP_KEY, _is_short(name).alias("short"), *kept)
+
+
+def _shared_within(words: DataFrame, group: list[str]) -> DataFrame:
+    """Sort the slips of each small group inside one row, and keep those beside an equal one."""
+    members = F.collect_set(F.struct(*words.drop(*group).columns)).alias("members")
+    groups = words.repartition(*group).groupBy(*group).agg(members).where("size(members) > 1")
+    of_member = f"member -> transform({_slips('member.word')}, slip -> struct(slip, member))"
+    slips = f"sort_array(flatten(transform(members, {of_member}))) AS slips"
+    has_twin = "(this, i) -> this.slip IN (get(slips, i - 1).slip, get(slips, i + 1).slip)"
+    return (
+        groups.selectExpr(*group, slips)
+        .selectExpr(*group, f"inline(filter(slips, {has_twin})) AS (slip, member)")
+        .select(*group, "slip", "member.*")
+    )
 
 
 def _is_short(name: Column) -> Column:
@@ -213,21 +247,21 @@ def _possibly_shared(rows: DataFrame, key: list[str]) -> DataFrame:
     return lookup(hashed, repeated, "key_hash", "left_semi")
 
 
-def _slips() -> Column:
-    """Return patterns for ``word``. Two words share one if they are at most one slip apart."""
-    head, this, following = "left(word, i - 1)", "substr(word, i, 1)", "substr(word, i + 1, 1)"
-    any_letter = f"concat({head}, '?', substr(word, i + 1))"
-    extra_letter = f"concat({head}, '?', substr(word, i))"
+def _slips(word: str) -> str:
+    """Return SQL for the patterns of ``word``. Words at most one slip apart share one."""
+    head = f"left({word}, i - 1)"
+    this, following = f"substr({word}, i, 1)", f"substr({word}, i + 1, 1)"
+    any_letter = f"concat({head}, '?', substr({word}, i + 1))"
+    extra_letter = f"concat({head}, '?', substr({word}, i))"
     pair = f"least({this}, {following}), '~', greatest({this}, {following})"
-    either_order = f"concat({head}, {pair}, substr(word, i + 2))"
+    either_order = f"concat({head}, {pair}, substr({word}, i + 2))"
     patterns = f"i -> array({any_letter}, {extra_letter}, {either_order})"
-    per_letter = F.expr(f"transform(sequence(1, length(word) + 1), {patterns})")
-    return F.array_distinct(F.flatten(per_letter))
+    return f"array_distinct(flatten(transform(sequence(1, length({word}) + 1), {patterns})))"
 
 
 def _completed_by_name(profiles: DataFrame) -> DataFrame:
     bearer = F.min(F.struct("profile", "country", "age")).alias("bearer")
-    complete = _namesakes_of_incomplete(profiles).where("complete")
+    complete = profiles.where("complete")
     sole = complete.groupBy("name").agg(bearer, F.count("*").alias("bearers")).where("bearers = 1")
     named = lookup(profiles.where("NOT complete"), sole, "name", "inner")
     rare = "chance * complete_in_country <= reregistration_rate"
@@ -237,7 +271,8 @@ def _completed_by_name(profiles: DataFrame) -> DataFrame:
 
 def _completed_by_flight(records: DataFrame, bookings: DataFrame) -> DataFrame:
     booked = bookings.select("id_cliente", "id_vuelo").dropna()
-    seats = written(lookup(booked, _namesakes_of_incomplete(records), "id_cliente", "inner"))
+    owners = records.select("id_cliente", *_DETAILS, "profile", "complete")
+    seats = written(lookup(booked, owners, "id_cliente", "inner").drop("id_cliente"))
     # A complete record is listed under each way in which a copy of it could be incomplete.
     gaps = "stack(3, country, NULL, NULL, age, NULL, NULL) AS (country, age)"
     copies = seats.where("complete").selectExpr("id_vuelo", "name", "profile", gaps)
@@ -254,4 +289,4 @@ def _completed_by_flight(records: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def _namesakes_of_incomplete(records: DataFrame) -> DataFrame:
     names = records.where("NOT complete").select("name").distinct()
-    return lookup(records, names, "name", "left_semi")
+    return lookup(records, written(names), "name", "left_semi")

@@ -33,6 +33,19 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def passed_to(module, function: str):
+    """Collect the DataFrames that a module passes to a function as its first argument."""
+    original, passed = getattr(module, function), []
+
+    def note_and_call(rows, *args, **options):
+        passed.append(rows)
+        return original(rows, *args, **options)
+
+    with patch.object(module, function, note_and_call):
+        yield passed
+
+
 @contextmanager
 def failing_once(table: TableSpec, successes: int = 0, after_storing: bool = False):
     """Let ``successes`` loads of a table pass, and stop the next just before or after it counts."""

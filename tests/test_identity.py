@@ -2,8 +2,10 @@
 
 import pytest
 
+from flightmart.quality import identity
 from flightmart.quality.identity import customer_identity_resolution
 from tests.rows import booking, customer, write_tables
+from tests.support import passed_to
 
 NAME = "Zuria Belmont Quiñé"
 
@@ -141,5 +143,26 @@ def test_a_slip_in_a_short_name_is_decided_by_rarity_or_a_shared_flight(spark, m
     }
 
 
+def test_slips_that_nobody_shares_are_never_stored(spark, make_sources):
+    customers = [customer("A0", NAME), customer("A1", "Zuria Blemont Quiñé"), *crowd(10)]
+    with passed_to(identity, "written") as stored:
+        assert linked(spark, make_sources(clientes=customers)) == {"A1": ("A0", "typing_error")}
+    assert max(rows.count() for rows in stored if "slip" in rows.columns) == 2
+
+
+def test_slips_are_found_in_groups_too_large_to_sort_in_memory(spark, make_sources, monkeypatch):
+    monkeypatch.setattr(identity, "MAX_LETTERS_AT_ONCE", 20)
+    planted = [
+        customer("A0", NAME),
+        customer("A1", "Zuria Blemont Quiñé"),
+        customer("B0", "Given000000 Vantrel"),
+        customer("B1", "Given000000 Vantrell"),
+    ]
+    assert linked(spark, make_sources(clientes=planted + crowd(10))) == {
+        "A1": ("A0", "typing_error"),
+        "B1": ("B0", "typing_error"),
+    }
+
+
 def test_no_customers_give_no_people(spark, make_sources):
     assert customer_identity_resolution(spark, make_sources().location).count() == 0
