@@ -3,11 +3,14 @@
 Four repairs apply in order: stray spellings become the usual one, rows that refer to no customer
 or flight are set aside, customers registered twice are merged, and so are the bookings and delays
 that are then equal in all but their id.
+
+Few rows need a repair. Each one therefore first finds its exceptions from keys or hashes alone, and
+only those are joined to the whole rows.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators.constraints import any_of
@@ -38,16 +41,17 @@ def clean_sources(spark: SparkSession, source_dir: str, target_dir: str | None =
     repaired: dict[TableSpec, DataFrame] = {}
 
     def clean(table: TableSpec) -> None:
-        raw = sources.read(table).selectExpr("*", "struct(*) AS original")
-        rows = _respelled(raw, table, strays)
+        no_original = F.lit(None).cast(f"struct<{table.schema}>")
+        rows = _respelled(sources.read(table).withColumn("original", no_original), table, strays)
         if table.foreign_keys:
-            rows = _merged(_repointed(rows, table, repaired), table)
+            rows = _merged(written(_repointed(rows, table, repaired)), table)
         elif table is CUSTOMERS:
-            rows = rows.join(repeated_people(rows), "id_cliente", "left")
+            people = written(repeated_people(rows).drop("group_size"))
+            rows = written(rows.join(people, "id_cliente", "left"))
             rows = rows.withColumn("kept_id", F.coalesce("kept_id", "id_cliente"))
         else:
-            rows = rows.withColumn("kept_id", F.col(table.key[0]))
-        repaired[table] = rows = written(_with_outcome(rows, table))
+            rows = written(rows).withColumn("kept_id", F.col(table.key[0]))
+        repaired[table] = rows = _with_outcome(rows, table)
         target.table(table).overwrite(rows.where("original IS NULL"))
         set_aside = rows.where("original IS NOT NULL").select("original.*", "outcome", "kept_id")
         target.table(quarantine_of(table)).overwrite(set_aside)
@@ -63,32 +67,51 @@ def clean_sources(spark: SparkSession, source_dir: str, target_dir: str | None =
     )
 
 
+def _replaced(rows: DataFrame, table: TableSpec, column: str, value: Column) -> DataFrame:
+    """Set a column. A row carries its ``original`` values only from its first change on."""
+    before = F.when(~value.eqNullSafe(F.col(column)), F.struct(*table.columns))
+    return rows.withColumns({"original": F.coalesce("original", before), column: value})
+
+
 def _respelled(rows: DataFrame, table: TableSpec, strays: DataFrame) -> DataFrame:
     for column in LABEL_COLUMNS.get(table, ()):
         own = strays.where(f"tabla = '{table.name}' AND column_name = '{column}'")
         rows = lookup(rows, own.selectExpr(f"spelling AS {column}", "usual_spelling"), column)
-        rows = rows.withColumn(column, F.coalesce("usual_spelling", column)).drop("usual_spelling")
+        usual = F.coalesce("usual_spelling", column)
+        rows = _replaced(rows, table, column, usual).drop("usual_spelling")
     return rows
 
 
 def _repointed(rows: DataFrame, table: TableSpec, parents: dict[TableSpec, DataFrame]) -> DataFrame:
     """Point references at the ids that are kept, and mark each ``orphan``."""
-    rows = rows.withColumn("orphan", F.lit(False))
+    pointed = rows.withColumn("orphan", F.lit(False))
     for column, parent in table.foreign_keys.items():
-        found = lookup(rows, parents[parent].select(column, "kept_id"), column)
-        orphan = F.expr(f"orphan OR ({column} IS NOT NULL AND kept_id IS NULL)")
-        rows = found.withColumns({"orphan": orphan, column: F.col("kept_id")}).drop("kept_id")
-    return rows
+        references = rows.select(column).dropna().distinct()
+        # The keys of a wide table look small enough to broadcast long after they are not.
+        targets = parents[parent].select(column, "kept_id").hint("merge")
+        stale = written(references.join(targets, column, "left").where(f"NOT kept_id <=> {column}"))
+        found = lookup(pointed, stale.withColumn("lost", F.isnull("kept_id")), column)
+        found = found.withColumn("orphan", F.expr("orphan OR lost IS TRUE"))
+        reference = F.expr(f"IF(lost IS NULL, {column}, kept_id)")
+        pointed = _replaced(found, table, column, reference).drop("kept_id", "lost")
+    return pointed
 
 
 def _merged(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Add ``kept_id``: the lowest id of equal rows, the own one without a reference, or null."""
+    """Add ``kept_id``: the lowest id of equal rows, the own one without a reference, or null.
+
+    A row whose hash occurs once has no equal. The others are compared by their values.
+    """
     (key,) = table.key
     values = [name for name in table.columns if name != key]
-    grouped = with_group_figures(written(rows), values, key, F.min(key).alias("lowest"))
-    unattached = any_of(map(F.isnull, table.foreign_keys))
-    kept_id = F.when(F.col("orphan"), None).when(unattached, F.col(key)).otherwise(F.col("lowest"))
-    return grouped.withColumn("kept_id", kept_id)
+    attached = ~any_of(map(F.isnull, table.foreign_keys))
+    hashed = rows.withColumn("row_hash", F.when(attached, F.xxhash64(*values)))
+    repeated = written(hashed.groupBy("row_hash").count().where("count > 1"))
+    counted = written(lookup(hashed, repeated, "row_hash").drop("row_hash"))
+    lowest = F.min(key).alias("kept_id")
+    alike = written(with_group_figures(counted.where("count > 1"), values, key, lowest))
+    own_id = F.when(~F.col("orphan"), F.col(key))
+    return counted.where("count IS NULL").withColumn("kept_id", own_id).unionByName(alike)
 
 
 def _with_outcome(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -97,8 +120,8 @@ def _with_outcome(rows: DataFrame, table: TableSpec) -> DataFrame:
     outcome = (
         F.when(F.isnull("kept_id"), "orphan")
         .when(leaves, "merged")
-        .when(F.struct(*table.columns) != F.col("original"), "changed")
+        .when(F.isnotnull("original"), "changed")
         .otherwise("unchanged")
     )
-    original = F.when(leaves, F.col("original")).alias("original")
+    original = F.when(leaves, F.coalesce("original", F.struct(*table.columns))).alias("original")
     return rows.select(*table.columns, "kept_id", outcome.alias("outcome"), original)

@@ -6,6 +6,7 @@ from flightmart.network.connections import flight_connections
 from flightmart.network.journeys import customer_journeys, journey_demand
 from flightmart.operators.frames import literal_table
 from flightmart.plans.loyalty import booking_tier_as_of, customer_tier_history
+from flightmart.quality import cleaning
 from flightmart.quality.audits import customer_summary_merge_audit
 from flightmart.quality.cleaning import clean_sources, quarantine_of
 from flightmart.quality.duplicates import duplicate_delays
@@ -14,7 +15,7 @@ from flightmart.reports.bookings import booking_curve, booking_market_report
 from flightmart.reports.delays import BAND_COLUMNS, airport_delay_bands
 from flightmart.schemas.operational import BOOKINGS
 from tests.rows import booking, change, customer, delay, flight, total
-from tests.support import rows_of
+from tests.support import passed_to, rows_of
 
 
 def test_a_connection_leaves_45_to_240_minutes_after_arrival(spark, make_sources):
@@ -150,3 +151,29 @@ def test_repairs_build_on_each_other_and_leave_nothing_to_repair(spark, make_sou
     set_aside = rows_of(warehouse.read(quarantine_of(BOOKINGS)), "id_reserva", "estado")
     assert set_aside == [("B2", "emitida"), ("B3", "Emitida")]
     assert rows_of(clean_sources(spark, warehouse.location), "outcome") == [("unchanged",)] * 5
+
+
+def test_only_repeated_rows_are_grouped_and_only_changed_ones_are_kept_twice(
+    spark, make_sources, warehouse
+):
+    sound = [booking(f"B{n}", "P1", f"V{n}") for n in range(30)]
+    faulty = [booking("C1", "P1", "V1"), booking("C2", "P1", "V2", estado="emitida")]
+    sources = make_sources(
+        vuelos=[flight(f"V{n}") for n in range(30)],
+        clientes=[customer("P1")],
+        reservas=[*sound, *faulty, booking("C3", "P9", "V3")],
+    )
+    with (
+        passed_to(cleaning, "written") as stored,
+        passed_to(cleaning, "with_group_figures") as grouped,
+    ):
+        clean_sources(spark, sources.location, warehouse.location)
+    assert sum(rows.count() for rows in grouped) == 4
+    bookings = [rows for rows in stored if "id_reserva" in rows.columns]
+    assert max(rows.where("original IS NOT NULL").count() for rows in bookings) == 2
+    set_aside = warehouse.read(quarantine_of(BOOKINGS))
+    assert rows_of(set_aside, "id_reserva", "id_cliente", "estado", "kept_id") == [
+        ("C1", "P1", "Emitida", "B1"),
+        ("C2", "P1", "emitida", "B2"),
+        ("C3", "P9", "Emitida", None),
+    ]
