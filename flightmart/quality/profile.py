@@ -1,42 +1,59 @@
 """Column statistics, for choosing warehouse types and spotting gaps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.frames import literal_table, union_all
+from flightmart.operators.frames import union_all
+from flightmart.runtime import written
 from flightmart.schemas.operational import OPERATIONAL_TABLES
 from flightmart.sources.operational import Sources
 from flightmart.tablespec import TableSpec
 
+# About how many distinct values one task holds in memory.
+VALUES_PER_TASK = 1_000_000
+
+# Values that fill this share of a column would crowd one task, and are not dealt out.
+FREQUENT_SHARE = 0.001
+
 _COLUMN = ["tabla", "column_name"]
-_COUNTS = ["row_count", "null_count", "distinct_count"]
-_EXTREMES = ["min_value", "max_value"]
 
 
-def profile(tables: dict[TableSpec, DataFrame]) -> DataFrame:
+def profile(
+    tables: dict[TableSpec, DataFrame], values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """Describe every text, integer and date column of the tables, empty ones included.
 
-    All cells go through one count per distinct value, so each table is scanned once and the
-    exact distinct counts of all columns share a shuffle.
+    A first scan gives the counts and extremes, and estimates how many tasks the distinct values
+    of each column need. A second counts those values exactly, each column by itself.
     """
-    cells = union_all(_cells(table, rows) for table, rows in tables.items())
-    values = cells.groupBy(*cells.columns).count()
-    figures = values.groupBy(*_COLUMN).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(count) FILTER (WHERE text IS NULL AND number IS NULL) AS null_count"),
-        F.expr("count(text) + count(number) AS distinct_count"),
-        F.expr("max(length(text)) AS max_length"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
+    figures = written(union_all(_figures(table, rows) for table, rows in tables.items()))
+    by_name = {table.name: rows for table, rows in tables.items()}
+    counts = union_all(
+        distinct_values(by_name[table], column, ceil(estimate / values_per_task)).selectExpr(
+            f"'{table}' AS tabla", f"'{column}' AS column_name", "count(*) AS distinct_count"
+        )
+        for table, column, estimate in figures.select(*_COLUMN, "estimate").collect()
     )
-    declared = literal_table(
-        cells.sparkSession,
-        dict.fromkeys([*_COLUMN, "sql_type"], "string"),
-        [(table.name, *column) for table in tables for column in table.columns.items()],
-    )
-    extremes = {name: F.expr(f"IF(sql_type = 'date', NULL, {name})") for name in _EXTREMES}
-    described = declared.join(figures, _COLUMN, "left").fillna(0, _COUNTS)
-    return described.withColumns(extremes).drop("sql_type")
+    sizes = ["row_count", "null_count", "distinct_count", "max_length"]
+    return figures.join(counts, _COLUMN).select(*_COLUMN, *sizes, "min_value", "max_value")
+
+
+def distinct_values(rows: DataFrame, column: str, tasks: int) -> DataFrame:
+    """Return each non-null value of a column once, with a task holding one in ``tasks`` of them.
+
+    A plain ``distinct`` keeps all values of a file split in memory before it shuffles them, which
+    suits only a column with few.
+    """
+    values = rows.select(column).dropna()
+    if tasks <= 1:
+        return values.distinct()
+    listed = values.freqItems([column], FREQUENT_SHARE).toDF(column)
+    frequent = written(listed.select(F.explode(column).alias(column)))
+    others = values.join(F.broadcast(frequent), column, "left_anti")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return others.repartition(max(tasks, cores), column).distinct().union(frequent)
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,14 +62,22 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile({table: sources.read(table) for table in OPERATIONAL_TABLES})
 
 
-def _cells(table: TableSpec, rows: DataFrame) -> DataFrame:
-    """Return one row per cell, with its value as ``text`` or as ``number``."""
-    cells = []
-    for name, sql_type in table.columns.items():
-        if sql_type == "string":
-            text, number = name, "NULL"
-        else:
-            text, number = "NULL", f"unix_date({name})" if sql_type == "date" else name
-        cells.append(f"'{name}', string({text}), bigint({number})")
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"
-    return rows.selectExpr(f"'{table.name}' AS tabla", stacked)
+def _figures(table: TableSpec, rows: DataFrame) -> DataFrame:
+    """Return one row per column, with the figures that need no memory of its values."""
+
+    def described(name: str, sql_type: str) -> Column:
+        length = f"length({name})" if sql_type == "string" else "NULL"
+        number = "NULL" if sql_type in ("string", "date") else name
+        return F.struct(
+            F.lit(table.name).alias("tabla"),
+            F.lit(name).alias("column_name"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"count(*) - count({name}) AS null_count"),
+            F.expr(f"approx_count_distinct({name}) AS estimate"),
+            F.expr(f"max(int({length})) AS max_length"),
+            F.expr(f"min(bigint({number})) AS min_value"),
+            F.expr(f"max(bigint({number})) AS max_value"),
+        )
+
+    columns = F.array(*(described(*column) for column in table.columns.items()))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
