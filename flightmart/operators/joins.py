@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SALTS = 256
 
+# The size of a Bloom filter in 64-bit words, which bounds what is broadcast for it.
+SCREEN_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame,
@@ -61,6 +64,22 @@ def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> Data
     return lookup(children, parents, on, "inner").unionByName(childless, allowMissingColumns=True)
 
 
+def screened_anti_join(rows: DataFrame, keys: DataFrame, words: int = SCREEN_WORDS) -> DataFrame:
+    """Keep the rows that equal none of ``keys``, whose columns they have under the same types.
+
+    Rows that a Bloom filter of the keys clears stay where they are, and only the others are
+    joined. More keys than the filter suits make it clear fewer rows, but never a wrong one.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({hashed}, {words}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (48, 54))
+    screen = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.select("*", word).join(F.broadcast(screen), "_word", "left")
+    suspect = F.expr(f"(_bits & ({bits})) <=> ({bits})")
+    unmatched = tested.where(suspect).join(keys, keys.columns, "left_anti")
+    return tested.where(~suspect).unionByName(unmatched).select(*rows.columns)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """Return the size of a flat row in memory: a word per value, plus the content of each text."""
     texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")

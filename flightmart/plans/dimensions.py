@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.constraints import breaks_any, declared_rules, with_reasons
 from flightmart.operators.frames import union_all
+from flightmart.operators.merge import with_keys_of
 from flightmart.operators.numbering import number_rows
 from flightmart.plans.date_dimension import load_calendar
 from flightmart.plans.occupancy import seat_totals
@@ -56,14 +57,22 @@ def add_members(
     candidates: DataFrame,
     order: Sequence[str] = (),
     small_batch: bool = False,
+    keys_first: bool = False,
 ) -> int:
     """Give the storable, unseen ones among ``candidates`` the next keys, and store them.
 
     Keys follow ``order``, by default the natural key, and leave no gaps. They do not depend on how
     the candidates are partitioned. Returns the number of new members.
+
+    With ``keys_first`` only the candidates' natural keys meet the stored ones. That reads the
+    candidates twice, but shuffles no attributes of known members while new ones are few.
     """
-    table = warehouse.table(dimension)
-    unseen = table.unseen(storable(candidates, dimension), small_batch)
+    table, rows = warehouse.table(dimension), storable(candidates, dimension)
+    if keys_first and not table.is_empty():
+        new_keys = written(table.unseen(rows.select(*dimension.natural_key), small_batch))
+        unseen = with_keys_of(rows, new_keys, dimension.natural_key)
+    else:
+        unseen = table.unseen(rows, small_batch)
     return table.append(_keyed(unseen, table, order or dimension.unique))
 
 
@@ -94,7 +103,9 @@ def load_labels(flights: DataFrame, warehouse: Warehouse, column: str) -> int:
 def load_customers(customers: DataFrame, warehouse: Warehouse, small_batch: bool = False) -> int:
     """Add customers in the order of their ids."""
     members = customers.select("id_cliente", *CUSTOMER_ATTRIBUTES)
-    return add_members(warehouse, DIM_CUSTOMER, members, small_batch=small_batch)
+    return add_members(
+        warehouse, DIM_CUSTOMER, members, small_batch=small_batch, keys_first=not small_batch
+    )
 
 
 def load_flights(flights: DataFrame, warehouse: Warehouse) -> int:

@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.airline import flight_is_cancelled
 from flightmart.functions.text import normalize_label
-from flightmart.operators.constraints import breaks_any, declared_rules, fits_type, list_reasons
+from flightmart.operators.constraints import (
+    any_of,
+    breaks_any,
+    declared_rules,
+    fits_type,
+    list_reasons,
+)
 from flightmart.operators.joins import lookup
 from flightmart.plans.date_dimension import FIRST_DAY, LAST_DAY
 from flightmart.plans.dimensions import LABEL_DIMENSIONS, load_fact_dimensions
 from flightmart.plans.rejects import LoadReport, load_with_rejects
+from flightmart.runtime import written
 from flightmart.schemas.operational import FLIGHTS, ROUTE
 from flightmart.schemas.star import DIM_DATE, DIM_ROUTE, FACT_FLIGHT, FACT_KEYS, FACT_MEASURES
 from flightmart.sources.operational import Sources
@@ -42,6 +49,9 @@ FLIGHT_MEASURES = TableSpec(
     defaults=dict.fromkeys(FACT_MEASURES, "0"),
 )
 
+# Once a flight has its keys, only the table of rejects needs these columns.
+_REJECT_DETAILS = (*ROUTE, "fecha_salida", "hora_salida", "duracion_min", "clase")
+
 
 class DelayPolicy(Enum):
     """What ``minutos_retraso`` means for a flight with several delays. Each has its own table."""
@@ -147,17 +157,33 @@ def assess_flights(
     flight_delays: DataFrame,
     warehouse: Warehouse,
     policy: DelayPolicy = DelayPolicy.LAST,
+    far_delayed: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the fact's columns to flights, and the ``reasons`` for which each would be rejected."""
-    measured = with_measures(flights, flight_delays, policy)
-    return with_reject_reasons(with_keys(measured, warehouse), unresolved_keys(), policy.fact)
+    """Add the fact's columns to flights, and the ``reasons`` for which each would be rejected.
+
+    Given :func:`far_delayed_flights`, the flights that are sure to be accepted shed the details
+    that only rejects keep before they are shuffled to meet their delays.
+    """
+    keyed = with_keys(flights, warehouse)
+    if far_delayed is not None:
+        keyed = _without_needless_details(keyed, far_delayed, policy.fact)
+    measured = with_measures(keyed, flight_delays, policy)
+    return with_reject_reasons(measured, unresolved_keys(), policy.fact)
+
+
+def far_delayed_flights(delays: DataFrame, fact: TableSpec = FACT_FLIGHT) -> DataFrame:
+    """Store the ``id_vuelo`` of each flight with a delay too large for ``fact``."""
+    oversized = delays.where(oversized_measures(fact)["minutos_retraso"])
+    return written(oversized.select("id_vuelo").distinct())
 
 
 def load_fact(
     sources: Sources, warehouse: Warehouse, policy: DelayPolicy = DelayPolicy.LAST
 ) -> LoadReport:
     """Load flights against the stored dimensions, replacing rows by flight and deleting none."""
-    assessed = assess_flights(sources.flights, delays_per_flight(sources.delays), warehouse, policy)
+    flight_delays = delays_per_flight(sources.delays)
+    far_delayed = far_delayed_flights(sources.delays, policy.fact)
+    assessed = assess_flights(sources.flights, flight_delays, warehouse, policy, far_delayed)
     fact, rejects = warehouse.table(policy.fact), warehouse.table(policy.rejects)
     return load_with_rejects(assessed, fact, rejects)
 
@@ -214,3 +240,14 @@ def fact_insert_defaults(
     table.append(seats.join(delayed, "id_vuelo", "left_anti"))
     table.append(seats.join(delayed, "id_vuelo"))
     return table.read()
+
+
+def _without_needless_details(
+    keyed: DataFrame, far_delayed: DataFrame, fact: TableSpec
+) -> DataFrame:
+    seats = {"capacidad": "asientos_totales", "ocupacion": "asientos_ocupados"}
+    oversized = (fits_type(origin, fact.columns[name]).broken for origin, name in seats.items())
+    doubtful = any_of([*unresolved_keys().values(), *oversized, F.col("_far_delayed")])
+    flagged = keyed.join(far_delayed.withColumn("_far_delayed", F.lit(True)), "id_vuelo", "left")
+    details = {name: F.when(doubtful, F.col(name)) for name in _REJECT_DETAILS}
+    return flagged.withColumns(details).drop("_far_delayed")

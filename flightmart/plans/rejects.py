@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.constraints import accepted, any_of, rejected
-from flightmart.runtime import checkpoint_measuring, concurrently
+from flightmart.runtime import concurrently, written_measuring
 from flightmart.sources.table import Table
 from flightmart.tablespec import REASONS
 
@@ -39,7 +39,7 @@ def load_with_rejects(assessed: DataFrame, target: Table, rejects: Table) -> Loa
     # Source columns are carried along for the few rejected rows only.
     source_only = needed.keys() - {*target.spec.columns, *rejects.spec.key, REASONS}
     slim = assessed.withColumns({name: F.when(~is_accepted, F.col(name)) for name in source_only})
-    assessed, counts = checkpoint_measuring(
+    assessed, counts = written_measuring(
         slim.select(*needed),
         loaded=F.count_if(is_accepted),
         rejected=F.count_if(~is_accepted),

@@ -74,9 +74,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the aggregates in ``metrics`` during the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return _measuring(checkpoint, rows, metrics)
 
 
 def written(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -90,6 +88,11 @@ def written(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def written_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` as :func:`written` does and evaluate ``metrics`` during the same pass."""
+    return _measuring(written, rows, metrics)
+
+
 def write_counting(rows: DataFrame, folder: str) -> int:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and return their number."""
     observation = Observation()
@@ -108,3 +111,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(targets)) as pool:
         futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]
+
+
+def _measuring(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, metrics: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return store(rows.observe(observation, *named)), observation.get

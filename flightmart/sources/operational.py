@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.dedupe import keep_last
-from flightmart.runtime import checkpoint, scratch_folder
+from flightmart.operators.joins import screened_anti_join
+from flightmart.runtime import scratch_folder, written
 from flightmart.schemas import operational
 from flightmart.sources.files import Folder
 from flightmart.sources.table import Table
@@ -90,9 +91,9 @@ class Sources:
     def after_changes(self, spec: TableSpec) -> "Sources":
         """Return these sources with the whole change log of one table applied to it.
 
-        The changed table is computed once and checkpointed, because a load reads it several times.
+        The changed table is computed once and stored, because a load reads it several times.
         """
         latest = self.latest_changes(spec)
-        untouched = self.read(spec).join(latest, list(spec.key), "left_anti")
+        untouched = screened_anti_join(self.read(spec), latest.select(*spec.key))
         changed = latest.where("NOT borrado").select(*spec.columns)
-        return self.replacing({spec: checkpoint(untouched.unionByName(changed))})
+        return self.replacing({spec: written(untouched.unionByName(changed))})

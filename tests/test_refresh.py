@@ -4,15 +4,23 @@ from pathlib import Path
 
 import pytest
 
+from flightmart.plans import dimensions, flight_fact
 from flightmart.plans.publishing import warehouse_sql_access
 from flightmart.plans.refresh import refresh, refresh_warehouse_restart
 from flightmart.quality.integrity import IntegrityError, violations
 from flightmart.schemas.operational import CUSTOMERS, FLIGHTS
-from flightmart.schemas.star import DIM_CLASS, DIM_ROUTE, FACT_FLIGHT, WAREHOUSE_TABLES
+from flightmart.schemas.star import (
+    DIM_CLASS,
+    DIM_CUSTOMER,
+    DIM_ROUTE,
+    FACT_FLIGHT,
+    WAREHOUSE_TABLES,
+)
+from flightmart.sources import table as stored_tables
 from flightmart.sources.operational import Sources
 from flightmart.sources.warehouse import Warehouse
-from tests.rows import change, flight
-from tests.support import failing_once, frame, rows_of
+from tests.rows import change, customer, delay, flight
+from tests.support import failing_once, frame, passed_to, rows_of
 
 
 def content(warehouse):
@@ -56,6 +64,31 @@ def test_restarted_refresh_ends_like_an_uninterrupted_one(spark, sources, wareho
     assert content(warehouse) == content(uninterrupted)
 
 
+def test_a_reload_compares_customers_by_their_ids_alone(make_sources, warehouse):
+    known = [customer("P1"), customer("P3")]
+    dimensions.load_customers(make_sources(clientes=known).customers, warehouse)
+    later = make_sources(clientes=[*known, customer("P2", "Orlo Dask")])
+    with passed_to(stored_tables, "without_keys_of") as compared:
+        assert dimensions.load_customers(later.customers, warehouse) == 1
+    assert [rows.columns for rows in compared] == [["id_cliente"]]
+    assert rows_of(warehouse.read(DIM_CUSTOMER))[-1] == (3, "P2", "Orlo Dask", "Norlandia", "Jade")
+
+
+def test_only_flights_that_may_be_rejected_take_their_details_along(make_sources, warehouse):
+    bad = [flight("R1"), flight("R2", capacidad=40_000), flight("R3", ocupacion=-40_000)]
+    sources = make_sources(
+        vuelos=[*bad, flight("R4", estado=None), flight("V1"), flight("V2"), flight("V3")],
+        retrasos=[delay("M1", "R1", 40_000), delay("M2", "V1", 40_000), delay("M3", "V1", 5)],
+    )
+    with passed_to(flight_fact, "with_measures") as joined:
+        flight_fact.load_star(sources, warehouse)
+    assert rows_of(joined[0].where("hora_salida IS NULL"), "id_vuelo") == [("V2",), ("V3",)]
+    loaded = rows_of(warehouse.read(FACT_FLIGHT), "id_vuelo", "minutos_retraso")
+    assert loaded == [("V1", 5), ("V2", 0), ("V3", 0)]
+    rejects = warehouse.read(flight_fact.DelayPolicy.LAST.rejects)
+    assert rows_of(rejects, *FLIGHTS.columns) == rows_of(sources.flights.where("id_vuelo < 'V'"))
+
+
 def test_sql_sees_the_current_rows_after_each_refresh(spark, make_sources):
     changes = [change(1, 1, flight("V1", ocupacion=7)), change(2, 1, flight("V2", clase="Nueva"))]
     sources = make_sources(vuelos=[flight("V1")], vuelos_cambios=changes)

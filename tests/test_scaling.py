@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.catalog import JOBS
-from flightmart.operators.joins import broadcast_if_small, left_join_children, lookup
+from flightmart.operators.joins import (
+    broadcast_if_small,
+    left_join_children,
+    lookup,
+    screened_anti_join,
+)
 from flightmart.operators.ranking import top_per_group
 from flightmart.runtime import CHECKPOINT_SETTING, concurrently, scratch_folder
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +47,14 @@ def test_parent_with_a_third_of_the_children_is_split(skew_sensitive):
     assert "skew=true" in final_plan(joined.agg(F.max("payload")))
 
 
+@pytest.mark.parametrize("words", [1, 16, 4096])
+def test_a_screened_anti_join_is_exact_however_full_its_filter_is(scattered, words):
+    rows = scattered.range(2000).selectExpr("id", "string(nullif(id % 1000, 3)) AS key")
+    keys = rows.where("id % 1000 % 3 = 0").select("key")
+    expected = rows_of(rows.join(keys, "key", "left_anti"), *rows.columns)
+    assert rows_of(screened_anti_join(rows, keys, words)) == expected
+
+
 @pytest.mark.parametrize(("measured_bytes", "broadcast"), [(1000, True), (10**9, False)])
 def test_broadcast_follows_the_measured_size(spark, measured_bytes, broadcast):
     table = spark.range(5)
