@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.workers import prepare_workers
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import broadcast_or_merge, lookup
 from flightmart.runtime import written
 
 LINKS = "node long, parent long"
@@ -48,6 +48,7 @@ def lowest_reachable(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -
         if _are_stars(links):
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
+        above = broadcast_or_merge(above, links.count())
         links = lookup(links, above, "parent").selectExpr("node", "nvl(above, parent) AS parent")
 
 

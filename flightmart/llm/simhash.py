@@ -8,6 +8,7 @@ values, that join cannot be skewed.
 
 Variants and blocks are always joined by merging. Spark sizes exploded rows like the few stored ones
 they come from, and would otherwise gather hundreds of megabytes in one process to broadcast them.
+The groups are merged too, since there are nearly as many of them as documents.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from flightmart.llm.arrays import bounded_slices, offsets_of, ranges
 from flightmart.llm.columns import restore, set_aside
 from flightmart.llm.components import LINKS, lowest_reachable, stars
 from flightmart.llm.workers import prepare_workers
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import broadcast_or_merge, lookup
 from flightmart.runtime import written
 
 SEED = 42
@@ -56,13 +57,15 @@ def near_duplicate_groups(
     distinct = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id")))
     links = fingerprint_links(distinct, max_distance, block_size)
     roots = lowest_reachable(links).toDF("fingerprint", "root")
+    roots = broadcast_or_merge(roots, roots.count())
 
     def rooted(table: DataFrame) -> DataFrame:
         found = lookup(table, roots, "fingerprint")
         return found.withColumn("root", F.coalesce("root", "fingerprint"))
 
     names = rooted(distinct).groupBy("root").agg(F.min("lowest_id").alias("component_id"))
-    return lookup(rooted(rows), names, "root").select("doc_id", "fingerprint", "component_id")
+    named = lookup(rooted(rows), names.hint("merge"), "root")
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -73,7 +76,7 @@ def drop_near_duplicates(
     Of rows that share an id, one stays. Rows without an id cannot be told apart and all stay.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    survivors = groups.where("doc_id = component_id").select("doc_id").distinct()
+    survivors = groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge")
     rows = set_aside(documents, "doc_id", "text")
     # A hash decides between rows of one id, because not every type of column can be ordered.
     content = F.xxhash64("text", F.to_json(F.struct(*rows.drop("text").columns)))

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 from xxhash import xxh64_intdigest
 
+from flightmart.llm import components
 from flightmart.llm.components import LINKS, lowest_reachable
 from flightmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from flightmart.llm.workers import prepare_workers
@@ -17,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import final_plan, frame, ordered, rows_of
+from tests.support import final_plan, frame, ordered, passed_to, rows_of
 
 
 def signed(bits):
@@ -83,6 +84,38 @@ def test_variants_and_blocks_are_not_broadcast_however_small_their_stored_values
     assert not any("Broadcast" in line for line in joins)
 
 
+@pytest.mark.parametrize(
+    ("operator", "key"), [(drop_near_duplicates, "doc_id"), (near_duplicate_groups, "root")]
+)
+def test_no_table_with_a_row_for_each_document_or_group_is_broadcast(spark, operator, key):
+    plan = final_plan(operator(documents(spark, [(n, prose(n // 2, 100)) for n in range(20)])))
+    joins = [line for line in plan.splitlines() if "Join" in line and key in line]
+    assert joins
+    assert not any("Broadcast" in line for line in joins)
+
+
+def test_near_copies_are_not_broadcast_just_because_their_files_are_small(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    texts = [f"{prose(n % 10, 600)} {prose(100 + n, 6)}" for n in range(500)]
+    plan = final_plan(drop_near_duplicates(documents(session, enumerate(texts))))
+    joins = [line for line in plan.splitlines() if "Join" in line and "fingerprint" in line]
+    assert joins
+    assert not any("Broadcast" in line for line in joins)
+
+
+def test_links_are_not_broadcast_just_because_their_files_are_small(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    links = session.range(3000).where("id % 3 > 0").selectExpr("id AS node", "id - 1 AS parent")
+    with passed_to(components, "written") as steps:
+        assert rows_of(lowest_reachable(links)) == [(n, n - n % 3) for n in range(3000) if n % 3]
+    joins = [line for step in steps for line in final_plan(step).splitlines() if "Join" in line]
+    assert joins
+    assert not any("Broadcast" in line for line in joins)
+
+
 def test_long_chains_and_hubs_settle_across_tasks(scattered):
     chain = random.Random(5).sample(range(-100, 100), 60)
     links = [*pairwise(chain), *((500, spoke) for spoke in range(501, 700)), (400, 699), (699, 400)]
